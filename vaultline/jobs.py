@@ -134,3 +134,444 @@ def code_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
     t = _t(spark, folder)
     return chain.code_as_of(chain.log_blocks(t.raw_logs()), t.contract_code())
+
+
+# ---------------------------------------------------------------- duplicates
+
+
+def _batches(t: TableFolder) -> dict[str, DataFrame]:
+    """The three record batches over all raw logs, sharing one outcome frame."""
+    outcomes = enrich.log_outcomes(t.raw_logs(), t.blocks(), t.contracts(), t.contract_code())
+    return {k: enrich.records(outcomes, k) for k in ("deposit", "withdrawal", "transfer")}
+
+
+def _stored(t: TableFolder) -> dict[str, DataFrame]:
+    return {"deposit": t.deposits(), "withdrawal": t.withdrawals(), "transfer": t.transfers()}
+
+
+def existing_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import dedup
+
+    t = _t(spark, folder)
+    return dedup.existing_keys_all(_batches(t), _stored(t))
+
+
+def new_deposits(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import dedup
+
+    t = _t(spark, folder)
+    return dedup.new_rows(deposit_records(spark, folder), t.deposits(), "deposit")
+
+
+def new_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import dedup
+
+    t = _t(spark, folder)
+    return dedup.new_rows(withdrawal_records(spark, folder), t.withdrawals(), "withdrawal")
+
+
+def new_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import dedup
+
+    t = _t(spark, folder)
+    return dedup.new_rows(transfer_records(spark, folder), t.transfers(), "transfer")
+
+
+def new_events_by_log_key(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import dedup
+
+    t = _t(spark, folder)
+    batches, stored = _batches(t), _stored(t)
+    keys = stored_keys = None
+    for kind in ("deposit", "withdrawal", "transfer"):
+        k = dedup.log_keys(batches[kind], kind)
+        s = dedup.stored_log_keys(stored[kind], kind)
+        keys = k if keys is None else keys.unionByName(k)
+        stored_keys = s if stored_keys is None else stored_keys.unionByName(s)
+    return dedup.new_by_log_key(keys, stored_keys)
+
+
+def stored_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import dedup
+
+    t = _t(spark, folder)
+    batches, stored = _batches(t), _stored(t)
+    out = None
+    for kind in ("deposit", "withdrawal", "transfer"):
+        part = dedup.stored_orphans(stored[kind], batches[kind], kind)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def stored_amount_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import dedup
+
+    t = _t(spark, folder)
+    return dedup.stored_amount_conflicts(t.deposits(), deposit_records(spark, folder))
+
+
+def duplicate_raw_logs(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import dedup
+
+    return dedup.duplicate_raw_logs(_t(spark, folder).raw_logs())
+
+
+# ---------------------------------------------------------------- chunks
+
+
+def _outcomes(t: TableFolder) -> DataFrame:
+    return enrich.log_outcomes(t.raw_logs(), t.blocks(), t.contracts(), t.contract_code())
+
+
+def _bounds(t: TableFolder) -> DataFrame:
+    from vaultline.operators import chain
+
+    return chain.bounds(t.contract_code(), t.blocks())
+
+
+def _chunk_grid(t: TableFolder):
+    from vaultline.operators import chunks
+
+    ranges = chunks.range_bounds(_bounds(t))
+    return ranges, chunks.block_chunks(ranges)
+
+
+def block_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Chunks of 5,000 blocks of every vault from its deployment block to the chain head."""
+    return _chunk_grid(_t(spark, folder))[1]
+
+
+def assign_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import chunks
+
+    t = _t(spark, folder)
+    ranges, _ = _chunk_grid(t)
+    return chunks.assign_chunks(decode.validate_events(t.raw_logs()), ranges)
+
+
+def chunk_event_stats(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import chunks
+
+    t = _t(spark, folder)
+    ranges, grid = _chunk_grid(t)
+    return chunks.chunk_event_stats(_outcomes(t), grid, ranges)
+
+
+def _totals(t: TableFolder) -> DataFrame:
+    from vaultline.operators import chunks
+
+    ranges, grid = _chunk_grid(t)
+    return chunks.chunk_totals(chunks.chunk_event_stats(_outcomes(t), grid, ranges))
+
+
+def chunk_status(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import chunks
+
+    return chunks.chunk_status(_totals(_t(spark, folder)))
+
+
+def backfill_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import chunks
+
+    return chunks.backfill_summary(_totals(_t(spark, folder)))
+
+
+def backfill_progress(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import chunks
+
+    return chunks.backfill_progress(_totals(_t(spark, folder)))
+
+
+# ---------------------------------------------------------------- coverage and resume
+
+
+def _ledger(t: TableFolder) -> DataFrame:
+    from vaultline.operators import coverage
+
+    return coverage.ledger(t.coverage())
+
+
+def coverage_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import coverage
+
+    return coverage.coverage_ranges(_t(spark, folder).coverage())
+
+
+def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import coverage
+
+    t = _t(spark, folder)
+    return coverage.coverage_gaps(_ledger(t), _bounds(t))
+
+
+def open_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import coverage
+
+    t = _t(spark, folder)
+    return coverage.open_gaps(_ledger(t), _bounds(t))
+
+
+def _summary(t: TableFolder) -> DataFrame:
+    from vaultline.operators import coverage
+
+    led, b = _ledger(t), _bounds(t)
+    return coverage.coverage_summary(led, b, coverage.coverage_gaps(led, b))
+
+
+def coverage_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _summary(_t(spark, folder))
+
+
+def latest_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import coverage
+
+    return coverage.latest_checkpoint(_t(spark, folder).checkpoints(), "backfill")
+
+
+def resume_strategy(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import coverage
+
+    t = _t(spark, folder)
+    return coverage.resume_strategy(
+        _bounds(t), coverage.latest_checkpoint(t.checkpoints()), _summary(t)
+    )
+
+
+def gap_fill_plan(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import coverage
+
+    return coverage.gap_fill_plan(coverage_gaps(spark, folder))
+
+
+def indexer_status(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import chain, coverage
+
+    t = _t(spark, folder)
+    return coverage.indexer_status(
+        chain.deployment_blocks(t.contract_code()),
+        chain.chain_head(t.blocks()),
+        coverage.latest_checkpoint(t.checkpoints()),
+        _summary(t),
+    )
+
+
+def coverage_event_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import coverage
+
+    t = _t(spark, folder)
+    return coverage.coverage_event_reconciliation(t.coverage(), _outcomes(t))
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def _records(t: TableFolder, kind: str) -> DataFrame:
+    return enrich.records(_outcomes(t), kind)
+
+
+def share_balances(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import analytics
+
+    return analytics.share_balances(_records(_t(spark, folder), "transfer"))
+
+
+def holder_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import analytics
+
+    return analytics.holder_counts(share_balances(spark, folder))
+
+
+def vault_monthly_flows(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import analytics
+
+    o = _outcomes(_t(spark, folder))
+    return analytics.vault_monthly_flows(enrich.records(o, "deposit"), enrich.records(o, "withdrawal"))
+
+
+def share_price_daily(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import analytics
+
+    o = _outcomes(_t(spark, folder))
+    return analytics.share_price_daily(enrich.records(o, "deposit"), enrich.records(o, "withdrawal"))
+
+
+def top_depositors(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import analytics
+
+    return analytics.top_depositors(_records(_t(spark, folder), "deposit"))
+
+
+def distinct_depositors_approx(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import analytics
+
+    return analytics.distinct_depositors_approx(_records(_t(spark, folder), "deposit"))
+
+
+def deposit_size_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import analytics
+
+    return analytics.deposit_size_quantiles_approx(_records(_t(spark, folder), "deposit"))
+
+
+def deposit_mint_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import analytics
+
+    o = _outcomes(_t(spark, folder))
+    return analytics.deposit_mint_consistency(enrich.records(o, "deposit"), enrich.records(o, "transfer"))
+
+
+def tx_event_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import analytics
+
+    o = _outcomes(_t(spark, folder))
+    return analytics.tx_event_bundles(
+        enrich.records(o, "deposit"), enrich.records(o, "withdrawal"), enrich.records(o, "transfer")
+    )
+
+
+# ---------------------------------------------------------------- table checks
+
+
+def audit_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.operators import audit
+
+    return audit.audit_tables(_t(spark, folder))
+
+
+# ---------------------------------------------------------------- sinks and pipelines
+
+
+def _store(spark: SparkSession, folder: str):
+    """A fresh store in the shared checkpoint folder, continuing from the folder's tables."""
+    from vaultline.plans.store import EventStore
+
+    return EventStore.fresh(spark, snapshot=folder)
+
+
+def _inputs(t: TableFolder):
+    from vaultline.plans.indexing import ChainInputs
+
+    return ChainInputs.from_folder(t)
+
+
+def write_deposits(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.plans import sinks
+
+    return sinks.write_events(_store(spark, folder), deposit_records(spark, folder), "deposit")
+
+
+def write_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.plans import sinks
+
+    return sinks.write_events(_store(spark, folder), withdrawal_records(spark, folder), "withdrawal")
+
+
+def write_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.plans import sinks
+
+    return sinks.write_events(_store(spark, folder), transfer_records(spark, folder), "transfer")
+
+
+def record_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.plans import sinks
+
+    t = _t(spark, folder)
+    return sinks.record_coverage(_store(spark, folder), _inputs(t))
+
+
+def save_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.plans import sinks
+
+    t = _t(spark, folder)
+    return sinks.save_checkpoints(_store(spark, folder), _bounds(t))
+
+
+def compact_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.plans import sinks
+
+    return sinks.compact_checkpoints(_store(spark, folder))
+
+
+def migrate_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.plans import sinks
+
+    t = _t(spark, folder)
+    return sinks.migrate_coverage(_store(spark, folder), t.legacy_coverage())
+
+
+def index_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Index every named contract over the whole chain, block 0 to the head, as one range."""
+    from vaultline.operators import chain
+    from vaultline.plans import indexing
+
+    t = _t(spark, folder)
+    head = chain.chain_head(t.blocks()).select("head_block").scalar()
+    return indexing.index_range(_store(spark, folder), _inputs(t), 0, head)
+
+
+def backfill_vaults(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.plans import indexing
+
+    t = _t(spark, folder)
+    return indexing.backfill(_store(spark, folder), _inputs(t))
+
+
+def fill_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.plans import indexing
+
+    t = _t(spark, folder)
+    return indexing.fill_gaps(_store(spark, folder), _inputs(t))
+
+
+def smart_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.plans import indexing
+
+    t = _t(spark, folder)
+    return indexing.smart_backfill(_store(spark, folder), _inputs(t))
+
+
+def backfill_until_converged(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultline.plans import indexing
+
+    t = _t(spark, folder)
+    return indexing.backfill_until_converged(_store(spark, folder), _inputs(t))
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the raw log files as a stream into a fresh store; the appended events' log keys."""
+    from vaultline import streaming
+    from vaultline.streaming.ingest import ingested_events, log_stream
+
+    t = _t(spark, folder)
+    store = _store(spark, folder)
+    query = streaming.stream_ingest(
+        store,
+        log_stream(spark, t.path("raw_logs")),
+        t.blocks(),
+        t.contracts(),
+        t.contract_code(),
+        store.path("_streams/ingest"),
+    )
+    query.awaitTermination()
+    return ingested_events(store)
+
+
+def stream_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly event counts kept by a streaming query over the raw log files."""
+    from vaultline import streaming
+    from vaultline.streaming.ingest import log_stream
+
+    t = _t(spark, folder)
+    store = _store(spark, folder)
+    query = streaming.stream_hourly_activity(
+        store,
+        log_stream(spark, t.path("raw_logs")),
+        t.blocks(),
+        t.contracts(),
+        t.contract_code(),
+        store.path("_streams/hourly"),
+    )
+    query.awaitTermination()
+    return spark.read.schema("vault string, kind string, hour timestamp, events bigint").parquet(
+        store.path("hourly_activity")
+    )

@@ -125,6 +125,7 @@ TABLES: dict[str, T.StructType] = {
     "erc4626_deposits": DEPOSITS,
     "erc4626_withdrawals": WITHDRAWALS,
     "share_transfers": TRANSFERS,
+    "pending_logs": RAW_LOGS,
 }
 
 #: Stored event table of each event kind.
