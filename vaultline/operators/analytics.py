@@ -25,7 +25,7 @@ def share_balances(transfers: DataFrame) -> DataFrame:
     """Share balance of every (token, holder) from all transfers: received minus sent.
 
     Each transfer becomes a credit row for its receiver and a debit row for its sender; the zero
-    address (mints and burns) is no holder. A value too wide for decimal(38,0) makes the balance
+    address (mints and burns) is no holder; a transfer to oneself counts once. A value too wide for decimal(38,0) makes the balance
     null and sets ``wide``.
     """
     t = _by_log(transfers, "token")
@@ -33,15 +33,23 @@ def share_balances(transfers: DataFrame) -> DataFrame:
         "token",
         F.inline(
             F.array(
-                F.struct(F.col("to_addr").alias("holder"), F.col("value").alias("amount")),
-                F.struct(F.col("from_addr").alias("holder"), (-F.col("value")).alias("amount")),
+                F.struct(
+                    F.col("to_addr").alias("holder"),
+                    F.col("value").alias("amount"),
+                    F.lit(False).alias("self_debit"),
+                ),
+                F.struct(
+                    F.col("from_addr").alias("holder"),
+                    (-F.col("value")).alias("amount"),
+                    (F.col("from_addr") == F.col("to_addr")).alias("self_debit"),
+                ),
             )
         ),
     ).where(F.col("holder") != ZERO_ADDRESS)
     agg = legs.groupBy("token", "holder").agg(
         F.try_sum("amount").alias("total"),
         F.count_if(F.col("amount").isNull()).alias("wide_rows"),
-        F.count(F.lit(1)).alias("transfers"),
+        F.count_if(~F.col("self_debit")).alias("transfers"),
     )
     wide = F.col("wide_rows") > 0
     return agg.select(

@@ -15,6 +15,8 @@ once) followed by a streaming aggregation in complete mode.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,13 @@ LOG_KEY = ["kind", "address", "tx_hash", "log_index"]
 
 
 def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw logs arriving as Parquet files under ``path`` (a folder, a file or a glob)."""
+    """Raw logs arriving as Parquet files under ``path`` (a folder, a file or a glob).
+
+    The file stream source treats a plain path as a folder, so a single file is named through a
+    glob that matches only itself.
+    """
+    if os.path.isfile(path):
+        path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(RAW_LOGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
