@@ -46,9 +46,10 @@ def deployment_blocks(contract_code: DataFrame) -> DataFrame:
     return agg.select(
         "address",
         "first_code_block",
-        F.greatest(F.col("first_code_block") - DEPLOYMENT_MARGIN, F.lit(0)).alias(
-            "deployment_block"
-        ),
+        F.when(
+            F.col("first_code_block").isNotNull(),
+            F.greatest(F.col("first_code_block") - DEPLOYMENT_MARGIN, F.lit(0)),
+        ).alias("deployment_block"),
         "code_at_head",
     )
 

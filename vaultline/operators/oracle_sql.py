@@ -141,7 +141,8 @@ code AS (
 deployments AS (
     SELECT address,
         min(CASE WHEN has_code THEN block_number END) AS first_code_block,
-        greatest(min(CASE WHEN has_code THEN block_number END) - 5, 0) AS deployment_block,
+        CASE WHEN min(CASE WHEN has_code THEN block_number END) IS NOT NULL
+             THEN greatest(min(CASE WHEN has_code THEN block_number END) - 5, 0) END AS deployment_block,
         arg_max(has_code, (block_number, has_code)) AS code_at_head
     FROM code GROUP BY address
 )"""
