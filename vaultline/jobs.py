@@ -246,7 +246,9 @@ def assign_chunks(spark: SparkSession, folder: str) -> DataFrame:
 
     t = _t(spark, folder)
     ranges, _ = _chunk_grid(t)
-    return chunks.assign_chunks(decode.validate_events(t.raw_logs()), ranges)
+    return chunks.assign_chunks(
+        decode.validate_events(t.raw_logs()), ranges, ranges_bounded_by=[t.contract_code()]
+    )
 
 
 def chunk_event_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,14 +256,19 @@ def chunk_event_stats(spark: SparkSession, folder: str) -> DataFrame:
 
     t = _t(spark, folder)
     ranges, grid = _chunk_grid(t)
-    return chunks.chunk_event_stats(_outcomes(t), grid, ranges)
+    return chunks.chunk_event_stats(
+        _outcomes(t), grid, ranges, ranges_bounded_by=[t.contract_code()]
+    )
 
 
 def _totals(t: TableFolder) -> DataFrame:
     from vaultline.operators import chunks
 
     ranges, grid = _chunk_grid(t)
-    return chunks.chunk_totals(chunks.chunk_event_stats(_outcomes(t), grid, ranges))
+    stats = chunks.chunk_event_stats(
+        _outcomes(t), grid, ranges, ranges_bounded_by=[t.contract_code()]
+    )
+    return chunks.chunk_totals(stats)
 
 
 def chunk_status(spark: SparkSession, folder: str) -> DataFrame:

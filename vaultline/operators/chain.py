@@ -86,7 +86,7 @@ def code_as_of(probes: DataFrame, contract_code: DataFrame) -> DataFrame:
     intervals are few (one per code change) and broadcast behind a size check, so the probes, which
     grow with the logs and may be dominated by one busy vault, are never shuffled by address.
     """
-    intervals = checked_broadcast(code_intervals(contract_code))
+    intervals = checked_broadcast(code_intervals(contract_code), bounded_by=[contract_code])
     p = probes.alias("p")
     i = intervals.alias("i")
     cond = (

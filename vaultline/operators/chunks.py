@@ -11,6 +11,8 @@ bucket is a fixed block window, which spreads a busy vault over many keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,17 +55,23 @@ def range_bounds(bounds: DataFrame) -> DataFrame:
 
 
 def assign_chunks(
-    events: DataFrame, ranges: DataFrame, chunk_blocks: int = CHUNK_BLOCKS
+    events: DataFrame,
+    ranges: DataFrame,
+    chunk_blocks: int = CHUNK_BLOCKS,
+    ranges_bounded_by: Sequence[DataFrame] | None = None,
 ) -> DataFrame:
     """Events of addresses with a range, placed in the chunk of that range that holds their block.
 
     ``ranges`` has one row per address (address, start_block, end_block). Events outside their
     address's range, or of addresses without a range, are dropped. Adds chunk_start, chunk_end.
+    The ranges are broadcast behind a size check (on ``ranges_bounded_by`` when given, such as the
+    code history the bounds come from), so events are never shuffled by address.
     """
     r = checked_broadcast(
         ranges.where(F.col("start_block") <= F.col("end_block")).select(
             "address", F.col("start_block").alias("_lo"), F.col("end_block").alias("_hi")
-        )
+        ),
+        bounded_by=ranges_bounded_by,
     )
     b = F.col("block_number")
     placed = events.join(r, "address", "inner").where(b.between(F.col("_lo"), F.col("_hi")))
@@ -83,7 +91,8 @@ def assign_to_ranges(
     A range join stated as an equi-join: each range is listed once per ``bucket_blocks`` window it
     touches, each event looks up its own window, and the exact bounds are checked after the join.
     Ranges may overlap; an event then meets each of them. Adds range_start, range_end and any other
-    columns of ``ranges``.
+    columns of ``ranges``. The join key (address, bucket) spreads a busy address over its block
+    windows, so a shuffled join has no hot key; Spark broadcasts the ranges when they are small.
     """
     extra = [c for c in ranges.columns if c not in ("address", "start_block", "end_block")]
     r = ranges.where(F.col("start_block") <= F.col("end_block")).select(
@@ -99,7 +108,7 @@ def assign_to_ranges(
         ).alias("_bucket"),
     )
     e = events.withColumn("_bucket", F.floor(F.col("block_number") / bucket_blocks).cast("long"))
-    joined = e.join(checked_broadcast(r), ["address", "_bucket"], "inner")
+    joined = e.join(r, ["address", "_bucket"], "inner")
     return joined.where(
         F.col("block_number").between(F.col("range_start"), F.col("range_end"))
     ).drop("_bucket")
@@ -118,14 +127,19 @@ def _counted(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def chunk_event_stats(outcomes: DataFrame, chunks: DataFrame, ranges: DataFrame,
-                      chunk_blocks: int = CHUNK_BLOCKS) -> DataFrame:
+def chunk_event_stats(
+    outcomes: DataFrame,
+    chunks: DataFrame,
+    ranges: DataFrame,
+    chunk_blocks: int = CHUNK_BLOCKS,
+    ranges_bounded_by: Sequence[DataFrame] | None = None,
+) -> DataFrame:
     """Processed and failed events per chunk and kind, zeros included.
 
     Events are counted before duplicate removal. The per-chunk counts are aggregated map-side
     before the shuffle, then laid over the full chunk grid so empty chunks get zeros.
     """
-    placed = assign_chunks(_counted(outcomes), ranges, chunk_blocks)
+    placed = assign_chunks(_counted(outcomes), ranges, chunk_blocks, ranges_bounded_by)
     counts = placed.groupBy(
         "address", F.col("chunk_start").alias("start_block"), "kind"
     ).agg(

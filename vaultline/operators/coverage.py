@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.hexcodec import bare_hex
-from vaultline.operators.broadcast import checked_broadcast
 from vaultline.operators.chunks import assign_to_ranges
 
 STATUSES = ("completed", "failed", "partial")
@@ -52,9 +51,12 @@ def coverage_ranges(coverage: DataFrame) -> DataFrame:
 
 
 def _with_bounds(rows: DataFrame, bounds: DataFrame) -> DataFrame:
-    b = checked_broadcast(
-        bounds.select("address", F.col("deployment_block").alias("lo"), F.col("head_block").alias("hi"))
-    )
+    """Ledger-sized rows with their address's bounds (lo, hi).
+
+    Both sides hold a few rows per address (ledger rows are one per chunk of blocks), so a plain
+    equi-join on address is used; Spark broadcasts the bounds when its size estimate allows.
+    """
+    b = bounds.select("address", F.col("deployment_block").alias("lo"), F.col("head_block").alias("hi"))
     return rows.join(b, "address", "inner")
 
 

@@ -94,7 +94,7 @@ def with_block_time(events: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def with_contract_name(events: DataFrame, contracts: DataFrame) -> DataFrame:
     """Adds ``contract_name`` by the event's address; never drops a row."""
-    names = checked_broadcast(contract_names(contracts))
+    names = checked_broadcast(contract_names(contracts), bounded_by=[contracts])
     joined = events.join(names, "address", "left")
     return joined.select(
         *events.columns, F.coalesce("name", F.lit(UNKNOWN_CONTRACT)).alias("contract_name")
@@ -116,7 +116,8 @@ def log_outcomes(
     """
     parsed = parse_logs(logs)
     timed = parsed.join(block_times(blocks), "block_number", "left")
-    directory = checked_broadcast(vault_directory(contracts, contract_code))
+    sources = [contracts] if contract_code is None else [contracts, contract_code]
+    directory = checked_broadcast(vault_directory(contracts, contract_code), bounded_by=sources)
     named = timed.join(directory, "address", "left")
     outcome = (
         F.when(~F.col("well_formed"), "malformed")
