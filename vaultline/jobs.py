@@ -436,6 +436,23 @@ def tx_event_bundles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def vault_tvl_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """End-of-day assets and share supply of every vault through the chain head's day."""
+    from vaultline.operators import analytics, chain
+
+    t = _t(spark, folder)
+    o = _outcomes(t)
+    head_ts = chain.chain_head(t.blocks()).select("head_ts").scalar()
+    return analytics.vault_tvl_daily(enrich.records(o, "deposit"), enrich.records(o, "withdrawal"), head_ts)
+
+
+def depositor_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Depositor retention by the month of each owner's first deposit into a vault."""
+    from vaultline.operators import analytics
+
+    return analytics.depositor_cohorts(_records(_t(spark, folder), "deposit"))
+
+
 # ---------------------------------------------------------------- table checks
 
 

@@ -9,13 +9,22 @@ null instead of failing the job, and rows whose amount itself is too wide are co
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.signatures import ZERO_ADDRESS
 from vaultline.operators.enrich import utc_date
 
 
+def negated(amount: str) -> Column:
+    """``0 - amount`` for a decimal(38,0) column.
+
+    Spark's unary minus on a decimal goes through a 34-digit intermediate and fails on amounts of 35
+    to 38 digits; subtraction from zero is exact for every value that fits.
+    """
+    return F.lit(0).cast("decimal(38,0)") - F.col(amount)
+
+
 def _by_log(df: DataFrame, address: str) -> DataFrame:
     """Repeats of one log removed: one row per (address, tx_hash, log_index)."""
     return df.dropDuplicates([address, "tx_hash", "log_index"])
@@ -40,7 +49,7 @@ def share_balances(transfers: DataFrame) -> DataFrame:
                 ),
                 F.struct(
                     F.col("from_addr").alias("holder"),
-                    (-F.col("value")).alias("amount"),
+                    negated("value").alias("amount"),
                     (F.col("from_addr") == F.col("to_addr")).alias("self_debit"),
                 ),
             )
@@ -228,3 +237,117 @@ def tx_event_bundles(deposits: DataFrame, withdrawals: DataFrame, transfers: Dat
         F.array_sort(F.collect_set("kind")).alias("kinds"),
     )
     return agg
+
+
+def vault_tvl_daily(deposits: DataFrame, withdrawals: DataFrame, head_ts) -> DataFrame:
+    """Assets and shares held by each vault at the end of every UTC day.
+
+    One row per vault and calendar day, from the vault's first event day through the later of the
+    chain head's day (``head_ts``, a timestamp column or value) and its last event day, quiet days
+    included. Per day: deposit and withdrawal counts, and the net assets and shares that entered
+    (deposits minus withdrawals, over rows whose amount fits decimal(38,0)). ``tvl_assets`` and
+    ``share_supply`` are the running totals of those nets to the end of the day; ``price`` is
+    ``tvl_assets / share_supply`` when the supply is positive; ``wide_rows`` counts the events up to
+    the day whose assets or shares were too wide to add. A running total that does not fit
+    decimal(38,0), or one that includes a day whose own net did not fit, is null.
+
+    The events are first summed per (vault, day), a key that spreads a busy vault over its days;
+    only the daily rows, bounded by the calendar, are ordered per vault for the running totals.
+    """
+    cols = ["vault", "assets", "shares", "ts"]
+    d = _by_log(deposits, "vault").select(*cols, F.lit(1).alias("dir"))
+    w = _by_log(withdrawals, "vault").select(*cols, F.lit(-1).alias("dir"))
+    both = d.unionByName(w).withColumn("day", utc_date(F.unix_seconds("ts")))
+
+    def net(amount: str):
+        signed = F.when(F.col("dir") == 1, F.col(amount)).otherwise(negated(amount))
+        # null only when the day's total does not fit: a day with no fitting amount nets to zero
+        return F.when(F.count(amount) == 0, F.lit(0).cast("decimal(38,0)")).otherwise(F.try_sum(signed))
+
+    daily = both.groupBy("vault", "day").agg(
+        F.count_if(F.col("dir") == 1).alias("deposits"),
+        F.count_if(F.col("dir") == -1).alias("withdrawals"),
+        net("assets").alias("net_assets"),
+        net("shares").alias("net_shares"),
+        F.count_if(F.col("assets").isNull() | F.col("shares").isNull()).alias("wide"),
+    )
+    head_day = utc_date(F.unix_seconds(head_ts if not isinstance(head_ts, str) else F.col(head_ts)))
+    spans = daily.groupBy("vault").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    grid = spans.select(
+        "vault",
+        F.explode(
+            F.sequence("first_day", F.greatest("last_day", head_day), F.expr("INTERVAL 1 DAY"))
+        ).alias("day"),
+    )
+    dense = grid.join(daily, ["vault", "day"], "left")
+    zero = F.lit(0).cast("decimal(38,0)")
+    upto = Window.partitionBy("vault").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+
+    def running(amount: str):
+        overflowed = F.sum(F.when(F.col(amount).isNull() & F.col("deposits").isNotNull(), 1).otherwise(0))
+        return F.when(overflowed.over(upto) == 0, F.try_sum(F.coalesce(amount, zero)).over(upto))
+
+    out = dense.select(
+        "vault",
+        "day",
+        F.coalesce("deposits", F.lit(0)).alias("deposits"),
+        F.coalesce("withdrawals", F.lit(0)).alias("withdrawals"),
+        F.when(F.col("deposits").isNull(), zero).otherwise(F.col("net_assets")).alias("net_assets"),
+        F.when(F.col("deposits").isNull(), zero).otherwise(F.col("net_shares")).alias("net_shares"),
+        running("net_assets").cast("decimal(38,0)").alias("tvl_assets"),
+        running("net_shares").cast("decimal(38,0)").alias("share_supply"),
+        F.sum(F.coalesce("wide", F.lit(0))).over(upto).alias("wide_rows"),
+    )
+    price = F.when(
+        F.col("share_supply") > 0, F.col("tvl_assets").cast("double") / F.col("share_supply").cast("double")
+    )
+    return out.select(
+        "vault",
+        "day",
+        F.col("deposits").cast("long").alias("deposits"),
+        F.col("withdrawals").cast("long").alias("withdrawals"),
+        F.col("net_assets").cast("decimal(38,0)").alias("net_assets"),
+        F.col("net_shares").cast("decimal(38,0)").alias("net_shares"),
+        "tvl_assets",
+        "share_supply",
+        price.alias("price"),
+        F.col("wide_rows").cast("long").alias("wide_rows"),
+    )
+
+
+def depositor_cohorts(deposits: DataFrame) -> DataFrame:
+    """Retention of depositors by the month of their first deposit into a vault.
+
+    One row per (vault, cohort month, later or same month with a deposit from the cohort):
+    ``cohort_size`` owners made their first deposit in ``cohort_yyyymm``; ``active_owners`` of them
+    deposited again in ``yyyymm``; ``retention`` is their ratio and ``months_since`` the distance.
+
+    The months of each (vault, owner) are gathered in one aggregate, bounded by the calendar, so the
+    first month needs no second pass or join; a busy vault or a busy owner is combined map-side.
+    """
+    months = (
+        _by_log(deposits, "vault")
+        .groupBy("vault", "owner")
+        .agg(F.collect_set("yyyymm").alias("months"))
+    )
+    active = months.select(
+        "vault",
+        F.array_min("months").alias("cohort_yyyymm"),
+        F.explode("months").alias("yyyymm"),
+    )
+    counts = active.groupBy("vault", "cohort_yyyymm", "yyyymm").agg(
+        F.count(F.lit(1)).alias("active_owners")
+    )
+    cohort = Window.partitionBy("vault", "cohort_yyyymm")
+    size = F.max(F.when(F.col("yyyymm") == F.col("cohort_yyyymm"), F.col("active_owners"))).over(cohort)
+    c, m = F.col("cohort_yyyymm"), F.col("yyyymm")
+    months_since = (F.floor(m / 100) - F.floor(c / 100)) * 12 + (m % 100 - c % 100)
+    return counts.select(
+        "vault",
+        F.col("cohort_yyyymm").cast("int").alias("cohort_yyyymm"),
+        F.col("yyyymm").cast("int").alias("yyyymm"),
+        months_since.cast("int").alias("months_since"),
+        size.cast("long").alias("cohort_size"),
+        F.col("active_owners").cast("long").alias("active_owners"),
+        (F.col("active_owners") / size).alias("retention"),
+    )

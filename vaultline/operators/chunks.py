@@ -1,8 +1,8 @@
 """Block chunks, event assignment to chunks, and per-chunk status.
 
 A backfill cuts each vault's range into inclusive chunks of ``chunk_blocks`` counted from the
-range's start. The reference work fetches one chunk at a time; here every chunk of every vault is one
-plan. Events are put into chunks *arithmetically*, ``start + ((block - start) div n) * n``, against
+range's start. A single-process indexer fetches one chunk at a time; here every chunk of every vault
+is one plan. Events are put into chunks *arithmetically*, ``start + ((block - start) div n) * n``, against
 the per-vault bounds, which hold one row per vault and are broadcast behind a size check. No range
 join and no shuffle by address is needed, so a vault holding a third of all logs is no hot key. For
 arbitrary ranges (gaps, ledger rows) :func:`assign_to_ranges` joins on (address, bucket), where the

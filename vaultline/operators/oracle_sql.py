@@ -705,6 +705,74 @@ SELECT address, tx_hash, min(block_number) AS block_number,
 FROM ev GROUP BY address, tx_hash
 """
 
+_DEC38_MAX = "CAST('99999999999999999999999999999999999999' AS HUGEINT)"
+
+
+def _fits(h: str) -> str:
+    """decimal(38,0) of a HUGEINT expression, null when it does not fit."""
+    return f"CASE WHEN {h} BETWEEN -{_DEC38_MAX} AND {_DEC38_MAX} THEN CAST({h} AS DECIMAL(38,0)) END"
+
+
+VAULT_TVL_DAILY = _with(RECORDS, HEAD) + f""",
+flows AS (
+    SELECT vault, CAST(ts AS DATE) AS day, assets, shares, 1 AS dir FROM {_DEDUP_D}
+    UNION ALL
+    SELECT vault, CAST(ts AS DATE), assets, shares, -1 FROM {_DEDUP_W}
+),
+daily AS (
+    SELECT vault, day,
+        count(*) FILTER (WHERE dir = 1) AS deposits,
+        count(*) FILTER (WHERE dir = -1) AS withdrawals,
+        coalesce(sum(CAST(assets AS HUGEINT) * dir), 0) AS net_assets,
+        coalesce(sum(CAST(shares AS HUGEINT) * dir), 0) AS net_shares,
+        count(*) FILTER (WHERE assets IS NULL OR shares IS NULL) AS wide
+    FROM flows GROUP BY vault, day
+),
+grid AS (
+    SELECT vault, CAST(unnest(generate_series(min(day),
+        greatest(max(day), (SELECT CAST({_ts('head_ts')} AS DATE) FROM head)), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM daily GROUP BY vault
+),
+dense AS (
+    SELECT g.vault, g.day, coalesce(d.deposits, 0) AS deposits, coalesce(d.withdrawals, 0) AS withdrawals,
+        coalesce(d.net_assets, 0) AS net_assets, coalesce(d.net_shares, 0) AS net_shares,
+        coalesce(d.wide, 0) AS wide
+    FROM grid g LEFT JOIN daily d ON d.vault = g.vault AND d.day = g.day
+),
+running AS (
+    SELECT *,
+        sum(net_assets) OVER upto AS tvl_h,
+        sum(net_shares) OVER upto AS supply_h,
+        sum(wide) OVER upto AS wide_rows
+    FROM dense
+    WINDOW upto AS (PARTITION BY vault ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT vault, day, CAST(deposits AS BIGINT) AS deposits, CAST(withdrawals AS BIGINT) AS withdrawals,
+    {_fits('net_assets')} AS net_assets, {_fits('net_shares')} AS net_shares,
+    {_fits('tvl_h')} AS tvl_assets, {_fits('supply_h')} AS share_supply,
+    CASE WHEN supply_h > 0 THEN CAST(tvl_h AS DOUBLE) / CAST(supply_h AS DOUBLE) END AS price,
+    CAST(wide_rows AS BIGINT) AS wide_rows
+FROM running
+"""
+
+DEPOSITOR_COHORTS = _with(RECORDS) + f""",
+act AS (SELECT DISTINCT vault, owner, yyyymm FROM {_DEDUP_D}),
+firsts AS (SELECT vault, owner, min(yyyymm) AS cohort FROM act GROUP BY vault, owner),
+counts AS (
+    SELECT a.vault, f.cohort AS cohort_yyyymm, a.yyyymm, count(*) AS active_owners
+    FROM act a JOIN firsts f ON f.vault = a.vault AND f.owner = a.owner
+    GROUP BY a.vault, f.cohort, a.yyyymm
+)
+SELECT c.vault, c.cohort_yyyymm, c.yyyymm,
+    CAST((c.yyyymm // 100 - c.cohort_yyyymm // 100) * 12 + (c.yyyymm % 100 - c.cohort_yyyymm % 100) AS INTEGER)
+        AS months_since,
+    CAST(s.active_owners AS BIGINT) AS cohort_size,
+    CAST(c.active_owners AS BIGINT) AS active_owners,
+    c.active_owners / s.active_owners AS retention
+FROM counts c JOIN counts s
+    ON s.vault = c.vault AND s.cohort_yyyymm = c.cohort_yyyymm AND s.yyyymm = s.cohort_yyyymm
+"""
+
 MIGRATE_COVERAGE = f"""
 SELECT address, start_block, end_block, status, events_processed, events_failed,
     {_utc('created_at')} AS created_at, {_utc('updated_at')} AS updated_at
@@ -770,5 +838,7 @@ ORACLES: dict[str, str] = {
     "top_depositors": TOP_DEPOSITORS,
     "deposit_mint_consistency": DEPOSIT_MINT_CONSISTENCY,
     "tx_event_bundles": TX_EVENT_BUNDLES,
+    "vault_tvl_daily": VAULT_TVL_DAILY,
+    "depositor_cohorts": DEPOSITOR_COHORTS,
     "migrate_coverage": MIGRATE_COVERAGE,
 }

@@ -34,13 +34,16 @@ EVENT_SORT = {
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    It is read from the session. Only when the session names none (a local session, as in tests) a
-    fresh local folder is made and registered as the checkpoint folder.
+    It is read from the session. Only a local session (``local[...]`` master, as in tests) that names
+    none gets a fresh local folder, registered as the checkpoint folder; on a cluster a folder that
+    every executor sees is required, so its absence is an error rather than a machine-local default.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         import tempfile
 
         folder = tempfile.mkdtemp(prefix="vaultline-checkpoints-")
