@@ -58,24 +58,39 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, data_dir, tmp_path)
     assert store.read_own("indexer_coverage").count() == 0
 
 
-def test_hourly_activity_stream_equals_batch(spark, data_dir, tmp_path):
+def test_hourly_activity_stream_equals_batch_and_restart_counts_once(spark, data_dir, tmp_path):
     folder = str(data_dir / "sf0.001")
     t = TableFolder(spark, folder)
     incoming = tmp_path / "incoming"
     t.raw_logs().repartition(3).write.parquet(str(incoming))
     store = EventStore(spark, str(tmp_path / "store"))
-    q = ingest.stream_hourly_activity(
-        store,
-        ingest.log_stream(spark, str(incoming), max_files_per_trigger=1),
-        t.blocks(),
-        t.contracts(),
-        t.contract_code(),
-        str(tmp_path / "cp"),
-    )
-    q.awaitTermination()
-    streamed = spark.read.parquet(store.path("hourly_activity"))
+    assert ingest.hourly_counts(store).count() == 0
+
+    def run():
+        q = ingest.stream_hourly_activity(
+            store,
+            ingest.log_stream(spark, str(incoming), max_files_per_trigger=1),
+            t.blocks(),
+            t.contracts(),
+            t.contract_code(),
+            str(tmp_path / "cp"),
+        )
+        q.awaitTermination()
+        return q
+
+    q = run()
+    assert len([p for p in q.recentProgress if p.numInputRows > 0]) >= 2
     batch = ingest.hourly_activity(
         enrich.log_outcomes(t.raw_logs(), t.blocks(), t.contracts(), t.contract_code())
     )
     cols = ["vault", "kind", "hour", "events"]
-    assert rows_of(streamed.select(*cols).collect()) == rows_of(batch.select(*cols).collect())
+    want = rows_of(batch.select(*cols).collect())
+    assert rows_of(ingest.hourly_counts(store).select(*cols).collect()) == want
+
+    # a restart resumes after the saved position; logs fetched again later count once
+    t.raw_logs().limit(200).write.mode("append").parquet(str(incoming))
+    run()
+    assert rows_of(ingest.hourly_counts(store).select(*cols).collect()) == want
+    # each batch appended only the groups it changed
+    updates = spark.read.parquet(store.path("hourly_activity_updates"))
+    assert updates.select("batch_id").distinct().count() >= 2

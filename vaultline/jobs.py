@@ -583,7 +583,7 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly event counts kept by a streaming query over the raw log files."""
     from vaultline import streaming
-    from vaultline.streaming.ingest import log_stream
+    from vaultline.streaming.ingest import hourly_counts, log_stream
 
     t = _t(spark, folder)
     store = _store(spark, folder)
@@ -596,6 +596,4 @@ def stream_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
         store.path("_streams/hourly"),
     )
     query.awaitTermination()
-    return spark.read.schema("vault string, kind string, hour timestamp, events bigint").parquet(
-        store.path("hourly_activity")
-    )
+    return hourly_counts(store)

@@ -75,6 +75,10 @@ class EventStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def has_own(self, name: str) -> bool:
+        """Whether this store has written the table."""
+        return self._own.exists(name)
+
     def read_own(self, name: str) -> DataFrame:
         """Rows this store appended (not the snapshot's)."""
         if self._own.exists(name):

@@ -10,7 +10,8 @@ no ledger rows: a micro-batch of files says nothing about a block range being wh
 
 :func:`stream_hourly_activity` maintains hourly event counts with Spark's own streaming state:
 ``dropDuplicates`` on the log key (kept in the state store, no watermark, so late rows still count
-once) followed by a streaming aggregation in complete mode.
+once) followed by a streaming aggregation in update mode. Each micro-batch appends only the groups
+it changed, tagged with its batch id, and :func:`hourly_counts` reads the newest count per group.
 """
 
 from __future__ import annotations
@@ -148,6 +149,12 @@ def hourly_activity(outcomes: DataFrame) -> DataFrame:
     return distinct.groupBy("vault", "kind", "hour").agg(F.count(F.lit(1)).alias("events"))
 
 
+#: State store that keeps streaming state in RocksDB on executor disk (checkpointed to the query's
+#: checkpoint folder) instead of executor memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
 def stream_hourly_activity(
     store: EventStore,
     logs: DataFrame,
@@ -157,21 +164,47 @@ def stream_hourly_activity(
     checkpoint_location: str,
     available_now: bool = True,
 ):
-    """Keep ``hourly_activity`` of the store up to date from a streaming ``logs`` frame.
-
-    The counts table is small (vaults x kinds x hours) and is rewritten whole by each micro-batch
-    from the complete-mode result; the distinct keys live in the query's state store.
+    """Keep the hourly counts of the store up to date from a streaming ``logs`` frame.
+
+    Exact distinct counts with no watermark need every log key seen so far as state. It is kept in
+    the RocksDB state store (chosen here unless the session names a state store), which spills to
+    executor disk and is checkpointed with the query, so it grows with the data without growing
+    executor memory. The aggregation runs in update mode: each micro-batch appends only the
+    (vault, kind, hour) groups it changed, with their new counts and its batch id, to
+    ``hourly_activity_updates``; nothing already written is rewritten. A replayed batch appends the
+    same counts again, which the read in :func:`hourly_counts` absorbs.
     """
+    spark = logs.sparkSession
+    if not spark.conf.get(STATE_STORE_CONF, None):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
     counts = hourly_activity(enrich.log_outcomes(logs, blocks, contracts, contract_code))
-    target = store.path("hourly_activity")
+    target = store.path("hourly_activity_updates")
 
-    def each(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+    def each(batch: DataFrame, epoch: int) -> None:
+        batch.withColumn("batch_id", F.lit(epoch).cast("long")).write.mode("append").parquet(target)
 
     writer = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .foreachBatch(each)
         .option("checkpointLocation", checkpoint_location)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+HOURLY_UPDATES_SCHEMA = "vault string, kind string, hour timestamp, events bigint, batch_id bigint"
+
+
+def hourly_counts(store: EventStore) -> DataFrame:
+    """Current hourly counts (vault, kind, hour, events): the newest update of each group.
+
+    A group's count only grows from batch to batch, so the newest update is also the largest.
+    """
+    spark = store.spark
+    if store.has_own("hourly_activity_updates"):
+        updates = spark.read.schema(HOURLY_UPDATES_SCHEMA).parquet(store.path("hourly_activity_updates"))
+    else:
+        updates = spark.createDataFrame([], HOURLY_UPDATES_SCHEMA)
+    return updates.groupBy("vault", "kind", "hour").agg(
+        F.max_by("events", F.struct("batch_id", "events")).alias("events")
+    )
