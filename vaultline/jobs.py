@@ -453,6 +453,17 @@ def depositor_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.depositor_cohorts(_records(_t(spark, folder), "deposit"))
 
 
+# ---------------------------------------------------------------- monitoring
+
+
+def fetch_lag_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each address's logs were first fetched after their block, per UTC day."""
+    from vaultline.operators import monitoring
+
+    t = _t(spark, folder)
+    return monitoring.fetch_lag_daily(t.raw_logs(), t.blocks())
+
+
 # ---------------------------------------------------------------- table checks
 
 

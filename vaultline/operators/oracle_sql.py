@@ -773,6 +773,25 @@ FROM counts c JOIN counts s
     ON s.vault = c.vault AND s.cohort_yyyymm = c.cohort_yyyymm AND s.yyyymm = s.cohort_yyyymm
 """
 
+FETCH_LAG_DAILY = f"""
+WITH first AS (
+    SELECT {_bare('address')} AS address, block_number, log_index,
+        min(fetched_at) AS first_fetch, count(*) AS fetches
+    FROM raw_logs WHERE block_number IS NOT NULL
+    GROUP BY {_bare('address')}, block_number, log_index
+),
+bt AS (SELECT block_number, max(timestamp) AS ts_seconds FROM blocks GROUP BY block_number),
+timed AS (
+    SELECT f.address, CAST({_ts('b.ts_seconds')} AS DATE) AS day, f.fetches,
+        (epoch_us(f.first_fetch) - b.ts_seconds * 1000000) / 1e6 AS delay
+    FROM first f JOIN bt b ON b.block_number = f.block_number
+)
+SELECT address, day, count(*) AS logs, count(*) FILTER (WHERE fetches > 1) AS refetched,
+    avg(delay) AS mean_delay_s, max(delay) AS max_delay_s,
+    count(*) FILTER (WHERE delay > 3600) AS over_1h, count(*) FILTER (WHERE delay > 86400) AS over_1d
+FROM timed GROUP BY address, day
+"""
+
 MIGRATE_COVERAGE = f"""
 SELECT address, start_block, end_block, status, events_processed, events_failed,
     {_utc('created_at')} AS created_at, {_utc('updated_at')} AS updated_at
@@ -840,5 +859,6 @@ ORACLES: dict[str, str] = {
     "tx_event_bundles": TX_EVENT_BUNDLES,
     "vault_tvl_daily": VAULT_TVL_DAILY,
     "depositor_cohorts": DEPOSITOR_COHORTS,
+    "fetch_lag_daily": FETCH_LAG_DAILY,
     "migrate_coverage": MIGRATE_COVERAGE,
 }
