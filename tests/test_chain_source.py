@@ -48,3 +48,40 @@ def test_refused_window_is_halved_and_nothing_is_lost(spark, tmp_path):
 
     times = fetch_block_times(df.where("window_ok"), f"replay:{path}").collect()
     assert [(r["block_number"], r["timestamp"]) for r in times] == [(10, 1704067200)]
+
+
+def test_replies_from_a_table_are_read_per_window(spark, tmp_path):
+    from vaultline.sources.chain import REPLY_BUCKET_BLOCKS, REPLY_TABLE_SCHEMA, fetch_block_times
+
+    def head(s, e, error=None):
+        return ("eth_getLogs", s, e, error, None, None, None, None, None, None, None, s // REPLY_BUCKET_BLOCKS)
+
+    def log(s, e, block, idx):
+        # a made-up log as a node would answer it, in stored form (bare hex address)
+        return ("eth_getLogs", s, e, None, VAULT[2:], block, idx, "0x" + format(block * 10 + idx, "064x"),
+                ["0x" + "dd" * 32], "0x" + "00" * 32, None, s // REPLY_BUCKET_BLOCKS)
+
+    edge = REPLY_BUCKET_BLOCKS  # the second window starts in the next bucket
+    rows = [
+        head(edge - 1000, edge - 1, "query returned more than 2 results"),
+        head(edge - 1000, edge - 501), log(edge - 1000, edge - 501, edge - 900, 0),
+        head(edge - 500, edge - 1), log(edge - 500, edge - 1, edge - 10, 4), log(edge - 500, edge - 1, edge - 10, 5),
+        head(edge, edge + 999), log(edge, edge + 999, edge + 7, 1),
+        ("eth_getBlockByNumber", edge + 7, edge + 7, None, None, None, None, None, None, None, 1704067200,
+         (edge + 7) // REPLY_BUCKET_BLOCKS),
+    ]
+    folder = str(tmp_path / "replies")
+    spark.createDataFrame(rows, REPLY_TABLE_SCHEMA).write.partitionBy("bucket").parquet(folder)
+    df = read_chain_logs(
+        spark, f"replay-table:{folder}", [VAULT], edge - 1000, edge + 1999,
+        max_range=1000, min_range=500, retries=1, pause_seconds=0, max_partitions=2,
+    )
+    assert df.rdd.getNumPartitions() == 2
+    got = df.collect()
+    ok = sorted((r["block_number"], r["log_index"]) for r in got if r["window_ok"])
+    assert ok == [(edge - 900, 0), (edge - 10, 4), (edge - 10, 5), (edge + 7, 1)]
+    # the last window has no recorded reply: refused, halved, and both halves reported, not dropped
+    failed = sorted((r["window_start"], r["window_end"]) for r in got if not r["window_ok"])
+    assert failed == [(edge + 1000, edge + 1499), (edge + 1500, edge + 1999)]
+    times = fetch_block_times(df.where("window_ok AND block_number > 100000"), f"replay-table:{folder}")
+    assert [tuple(r) for r in times.collect()] == [(edge + 7, 1704067200)]

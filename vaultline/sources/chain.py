@@ -13,7 +13,9 @@ is asked for once, from the executors.
 
 The endpoint is a URL. ``http://`` and ``https://`` speak JSON-RPC. ``replay:<file>`` answers from a
 JSON file of recorded replies keyed by method and parameters, so reads can be repeated without a
-node.
+node. ``replay-table:<folder>`` answers from a Parquet table of recorded replies (see
+:data:`REPLY_TABLE_SCHEMA`) partitioned by block bucket, so each task reads only the replies of the
+windows it asks for, however large the recording.
 """
 
 from __future__ import annotations
@@ -75,7 +77,75 @@ def replay_transport(path: str) -> Transport:
     return call
 
 
+#: Blocks per partition (``bucket = from_block // REPLY_BUCKET_BLOCKS``) of a table of recorded replies.
+REPLY_BUCKET_BLOCKS = 100_000
+
+#: A table of recorded replies, one row per answered request and one per log of a log answer.
+#: ``eth_getLogs`` over [from_block, to_block]: a row with null ``address`` says the request was
+#: answered (``error`` null) or refused (``error`` set); the logs of the answer are the rows with an
+#: address. ``eth_getBlockByNumber`` of block b: from_block = to_block = b and ``timestamp``.
+REPLY_TABLE_SCHEMA = (
+    "method string, from_block bigint, to_block bigint, error string, address string, "
+    "block_number bigint, log_index bigint, tx_hash string, topics array<string>, data string, "
+    "timestamp bigint, bucket bigint"
+)
+
+
+def replay_table_transport(folder: str) -> Transport:
+    """Answers from a Parquet table of recorded replies, partitioned by ``bucket`` (hive layout)."""
+    import os
+
+    import pyarrow.dataset as ds
+
+    buckets: dict[int, object] = {}
+
+    def rows(method: str, start: int, end: int) -> list[dict]:
+        b = start // REPLY_BUCKET_BLOCKS
+        if b not in buckets:
+            path = f"{folder.rstrip('/')}/bucket={b}"
+            buckets[b] = ds.dataset(path, format="parquet") if "://" in path or os.path.isdir(path) else None
+        if buckets[b] is None:
+            return []
+        cond = (ds.field("method") == method) & (ds.field("from_block") == start) & (ds.field("to_block") == end)
+        return buckets[b].to_table(filter=cond).to_pylist()
+
+    def call(method: str, params: list):
+        if method == "eth_getLogs":
+            q = params[0]
+            start, end = int(q["fromBlock"], 16), int(q["toBlock"], 16)
+            wanted = {a.lower().removeprefix("0x") for a in q.get("address") or []}
+            found = rows(method, start, end)
+            heads = [r for r in found if r["address"] is None]
+            if not heads:
+                raise NodeError(f"no recorded reply for {method} {start}-{end}")
+            if heads[0]["error"]:
+                raise NodeError(heads[0]["error"])
+            return [
+                {
+                    "address": "0x" + r["address"],
+                    "blockNumber": hex(r["block_number"]),
+                    "logIndex": hex(r["log_index"]),
+                    "transactionHash": r["tx_hash"],
+                    "topics": r["topics"] or [],
+                    "data": r["data"],
+                }
+                for r in found
+                if r["address"] is not None and (not wanted or r["address"].lower() in wanted)
+            ]
+        if method == "eth_getBlockByNumber":
+            b = int(params[0], 16)
+            found = rows(method, b, b)
+            if not found or found[0]["error"]:
+                raise NodeError(found[0]["error"] if found else f"no recorded block {b}")
+            return {"number": hex(b), "timestamp": hex(found[0]["timestamp"])}
+        raise NodeError(f"no recorded replies for {method}")
+
+    return call
+
+
 def make_transport(endpoint: str) -> Transport:
+    if endpoint.startswith("replay-table:"):
+        return replay_table_transport(endpoint.removeprefix("replay-table:"))
     if endpoint.startswith("replay:"):
         return replay_transport(endpoint.removeprefix("replay:"))
     if endpoint.startswith(("http://", "https://")):
@@ -153,24 +223,35 @@ class ChainLogReader(DataSourceReader):
         self.min_range = int(options.get("min_range", 512))
         self.retries = int(options.get("retries", 3))
         self.pause = float(options.get("pause_seconds", 0.5))
+        self.max_partitions = int(options.get("max_partitions", 0))
 
-    def partitions(self):
+    def windows(self) -> list[tuple[int, int]]:
         out, s = [], self.from_block
         while s <= self.to_block:
             e = min(s + self.max_range - 1, self.to_block)
-            out.append(InputPartition((s, e)))
+            out.append((s, e))
             s = e + 1
         return out
 
+    def partitions(self):
+        """One partition per window, or runs of consecutive windows when max_partitions is set."""
+        windows = self.windows()
+        if not self.max_partitions or len(windows) <= self.max_partitions:
+            return [InputPartition([w]) for w in windows]
+        per = -(-len(windows) // self.max_partitions)
+        return [InputPartition(windows[i : i + per]) for i in range(0, len(windows), per)]
+
     def read(self, partition):
-        s, e = partition.value
         call = make_transport(self.endpoint)
-        yield from fetch_window(call, self.addresses, s, e, self.min_range, self.retries, self.pause)
+        for s, e in partition.value:
+            yield from fetch_window(call, self.addresses, s, e, self.min_range, self.retries, self.pause)
 
 
 class ChainLogSource(DataSource):
     """``spark.read.format("chain_logs")`` with options endpoint, addresses (comma-separated),
-    from_block, to_block (inclusive), and optionally max_range, min_range, retries, pause_seconds."""
+    from_block, to_block (inclusive), and optionally max_range, min_range, retries, pause_seconds and
+    max_partitions (at most this many tasks, each fetching a run of consecutive windows: it bounds
+    the requests in flight against one node)."""
 
     @classmethod
     def name(cls) -> str:
