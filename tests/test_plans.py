@@ -61,7 +61,7 @@ def test_block_range_reaches_the_scan(spark, data_dir):
     assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(block_number,", plan)
 
 
-def test_the_checks_find_a_global_window_and_a_cross_join(spark):
+def test_the_plan_walk_finds_a_global_window_and_a_cross_join(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
