@@ -18,7 +18,7 @@ BIG = 10**38 - 1
 
 RECORD_SCHEMA = (
     "vault string, owner string, tx_hash string, log_index bigint, assets decimal(38,0), "
-    "shares decimal(38,0), ts timestamp, yyyymm int"
+    "shares decimal(38,0), ts timestamp, yyyymm int, block_number bigint"
 )
 
 
@@ -26,7 +26,7 @@ def _rec(vault, owner, n, idx, assets, shares, days):
     ts = DAY0 + dt.timedelta(days=days)
     a = None if assets is None else Decimal(assets)
     s = None if shares is None else Decimal(shares)
-    return (vault, owner, format(n, "064x"), idx, a, s, ts, ts.year * 100 + ts.month)
+    return (vault, owner, format(n, "064x"), idx, a, s, ts, ts.year * 100 + ts.month, 18_000_000 + days * 7200)
 
 
 def _frames(spark):
@@ -92,7 +92,7 @@ def _brute_tvl(deposits, withdrawals, head_day):
 def test_vault_tvl_daily_equals_brute_force(spark):
     d, w, drows, wrows = _frames(spark)
     head = DAY0 + dt.timedelta(days=75)
-    got = analytics.vault_tvl_daily(d, w, F.lit(head)).collect()
+    got = analytics.vault_tvl_daily(analytics.flows(d, w), F.lit(head)).collect()
     rows = sorted(
         (
             r.vault, r.day, r.deposits, r.withdrawals,
@@ -121,7 +121,7 @@ def test_vault_tvl_daily_on_a_day_that_overflows_stays_null(spark):
         [_rec(A, OWNERS[0], 1, 0, BIG, 1, 0), _rec(A, OWNERS[0], 2, 0, BIG, 1, 0)], RECORD_SCHEMA
     )
     w = spark.createDataFrame([_rec(A, OWNERS[0], 3, 0, BIG, 1, 1)], RECORD_SCHEMA)
-    rows = sorted(analytics.vault_tvl_daily(d, w, F.lit(DAY0)).collect(), key=lambda r: r.day)
+    rows = sorted(analytics.vault_tvl_daily(analytics.flows(d, w), F.lit(DAY0)).collect(), key=lambda r: r.day)
     assert [r.net_assets for r in rows] == [None, Decimal(-BIG)]
     # the first day's net is unknown, so no later total can be known either
     assert [r.tvl_assets for r in rows] == [None, None]

@@ -69,3 +69,29 @@ def test_the_plan_walk_finds_a_global_window_and_a_cross_join(spark):
     assert _global_windows(df) == 1
     kinds = {n.getClass().getSimpleName() for n in _nodes(spark.range(3).crossJoin(spark.range(4)))}
     assert kinds & {"CartesianProductExec", "BroadcastNestedLoopJoinExec"}
+
+
+def _scan_rows(df, table: str) -> list[int]:
+    """Rows read by each executed scan of ``table`` (after the query ran; reused stages count once)."""
+    out, todo = [], [df._jdf.queryExecution().executedPlan()]
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+            continue
+        if kind.endswith("QueryStageExec"):
+            todo.append(node.plan())
+            continue
+        if kind == "FileSourceScanExec" and f"/{table}.parquet" in node.toString():
+            out.append(node.metrics().get("numOutputRows").get().value())
+        children = node.children()
+        todo.extend(children.apply(i) for i in range(children.size()))
+    return out
+
+
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_raw_logs_are_read_at_most_once(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, str(data_dir / "sf0.001"))
+    df.collect()
+    assert len(_scan_rows(df, "raw_logs")) <= 1

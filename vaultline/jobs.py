@@ -139,12 +139,6 @@ def code_as_of(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- duplicates
 
 
-def _batches(t: TableFolder) -> dict[str, DataFrame]:
-    """The three record batches over all raw logs, sharing one outcome frame."""
-    outcomes = enrich.log_outcomes(t.raw_logs(), t.blocks(), t.contracts(), t.contract_code())
-    return {k: enrich.records(outcomes, k) for k in ("deposit", "withdrawal", "transfer")}
-
-
 def _stored(t: TableFolder) -> dict[str, DataFrame]:
     return {"deposit": t.deposits(), "withdrawal": t.withdrawals(), "transfer": t.transfers()}
 
@@ -153,7 +147,8 @@ def existing_keys(spark: SparkSession, folder: str) -> DataFrame:
     from vaultline.operators import dedup
 
     t = _t(spark, folder)
-    return dedup.existing_keys_all(_batches(t), _stored(t))
+    keys = enrich.record_default_keys(_outcomes(t))
+    return dedup.existing_keys_of(keys, dedup.stored_default_keys(_stored(t)))
 
 
 def new_deposits(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,26 +176,20 @@ def new_events_by_log_key(spark: SparkSession, folder: str) -> DataFrame:
     from vaultline.operators import dedup
 
     t = _t(spark, folder)
-    batches, stored = _batches(t), _stored(t)
-    keys = stored_keys = None
+    stored = _stored(t)
+    stored_keys = None
     for kind in ("deposit", "withdrawal", "transfer"):
-        k = dedup.log_keys(batches[kind], kind)
         s = dedup.stored_log_keys(stored[kind], kind)
-        keys = k if keys is None else keys.unionByName(k)
         stored_keys = s if stored_keys is None else stored_keys.unionByName(s)
-    return dedup.new_by_log_key(keys, stored_keys)
+    return dedup.new_by_log_key(enrich.record_keys(_outcomes(t)), stored_keys)
 
 
 def stored_orphans(spark: SparkSession, folder: str) -> DataFrame:
     from vaultline.operators import dedup
 
     t = _t(spark, folder)
-    batches, stored = _batches(t), _stored(t)
-    out = None
-    for kind in ("deposit", "withdrawal", "transfer"):
-        part = dedup.stored_orphans(stored[kind], batches[kind], kind)
-        out = part if out is None else out.unionByName(part)
-    return out
+    keys = enrich.record_default_keys(_outcomes(t))
+    return dedup.orphans_of(dedup.stored_default_keys(_stored(t)), keys)
 
 
 def stored_amount_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,15 +380,13 @@ def holder_counts(spark: SparkSession, folder: str) -> DataFrame:
 def vault_monthly_flows(spark: SparkSession, folder: str) -> DataFrame:
     from vaultline.operators import analytics
 
-    o = _outcomes(_t(spark, folder))
-    return analytics.vault_monthly_flows(enrich.records(o, "deposit"), enrich.records(o, "withdrawal"))
+    return analytics.vault_monthly_flows(enrich.vault_flows(_outcomes(_t(spark, folder))))
 
 
 def share_price_daily(spark: SparkSession, folder: str) -> DataFrame:
     from vaultline.operators import analytics
 
-    o = _outcomes(_t(spark, folder))
-    return analytics.share_price_daily(enrich.records(o, "deposit"), enrich.records(o, "withdrawal"))
+    return analytics.share_price_daily(enrich.vault_flows(_outcomes(_t(spark, folder))))
 
 
 def top_depositors(spark: SparkSession, folder: str) -> DataFrame:
@@ -423,17 +410,13 @@ def deposit_size_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame
 def deposit_mint_consistency(spark: SparkSession, folder: str) -> DataFrame:
     from vaultline.operators import analytics
 
-    o = _outcomes(_t(spark, folder))
-    return analytics.deposit_mint_consistency(enrich.records(o, "deposit"), enrich.records(o, "transfer"))
+    return analytics.deposit_mint_consistency(enrich.deposits_and_mints(_outcomes(_t(spark, folder))))
 
 
 def tx_event_bundles(spark: SparkSession, folder: str) -> DataFrame:
     from vaultline.operators import analytics
 
-    o = _outcomes(_t(spark, folder))
-    return analytics.tx_event_bundles(
-        enrich.records(o, "deposit"), enrich.records(o, "withdrawal"), enrich.records(o, "transfer")
-    )
+    return analytics.tx_event_bundles(enrich.record_keys(_outcomes(_t(spark, folder))))
 
 
 def vault_tvl_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -441,9 +424,8 @@ def vault_tvl_daily(spark: SparkSession, folder: str) -> DataFrame:
     from vaultline.operators import analytics, chain
 
     t = _t(spark, folder)
-    o = _outcomes(t)
     head_ts = chain.chain_head(t.blocks()).select("head_ts").scalar()
-    return analytics.vault_tvl_daily(enrich.records(o, "deposit"), enrich.records(o, "withdrawal"), head_ts)
+    return analytics.vault_tvl_daily(enrich.vault_flows(_outcomes(t)), head_ts)
 
 
 def depositor_cohorts(spark: SparkSession, folder: str) -> DataFrame:

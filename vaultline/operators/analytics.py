@@ -30,6 +30,25 @@ def _by_log(df: DataFrame, address: str) -> DataFrame:
     return df.dropDuplicates([address, "tx_hash", "log_index"])
 
 
+FLOW_COLUMNS = ["vault", "dir", "owner", "assets", "shares", "block_number", "log_index", "tx_hash", "ts", "yyyymm"]
+
+
+def flows(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """Deposit and withdrawal rows (records or stored tables) as one frame of vault flows.
+
+    Columns as :func:`vaultline.operators.enrich.vault_flows`, which gives the same frame in one pass
+    over decoded logs.
+    """
+    d = deposits.select(F.lit(1).alias("dir"), *[c for c in FLOW_COLUMNS if c != "dir"])
+    w = withdrawals.select(F.lit(-1).alias("dir"), *[c for c in FLOW_COLUMNS if c != "dir"])
+    return d.unionByName(w).select(*FLOW_COLUMNS)
+
+
+def _flows_by_log(flows_: DataFrame) -> DataFrame:
+    """Repeats of one log removed from flows: one row per (vault, dir, tx_hash, log_index)."""
+    return flows_.dropDuplicates(["vault", "dir", "tx_hash", "log_index"])
+
+
 def share_balances(transfers: DataFrame) -> DataFrame:
     """Share balance of every (token, holder) from all transfers: received minus sent.
 
@@ -89,11 +108,10 @@ def holder_counts(balances: DataFrame) -> DataFrame:
     )
 
 
-def vault_monthly_flows(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
-    """Per (vault, yyyymm): deposit and withdrawal counts, assets in and out, net, and wide rows."""
-    d = _by_log(deposits, "vault").select("vault", "yyyymm", "assets", F.lit(1).alias("dir"))
-    w = _by_log(withdrawals, "vault").select("vault", "yyyymm", "assets", F.lit(-1).alias("dir"))
-    both = d.unionByName(w)
+def vault_monthly_flows(flows_: DataFrame) -> DataFrame:
+    """Per (vault, yyyymm) of vault flows: deposit and withdrawal counts, assets in and out, net, and
+    wide rows."""
+    both = _flows_by_log(flows_)
     agg = both.groupBy("vault", "yyyymm").agg(
         F.count_if(F.col("dir") == 1).alias("deposits"),
         F.count_if(F.col("dir") == -1).alias("withdrawals"),
@@ -116,12 +134,10 @@ def vault_monthly_flows(deposits: DataFrame, withdrawals: DataFrame) -> DataFram
     )
 
 
-def share_price_daily(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
-    """Per (vault, UTC day): assets per share over the day's events, and at its last event."""
-    cols = ["vault", "assets", "shares", "block_number", "log_index", "ts"]
-    both = _by_log(deposits, "vault").select(*cols).unionByName(
-        _by_log(withdrawals, "vault").select(*cols)
-    )
+def share_price_daily(flows_: DataFrame) -> DataFrame:
+    """Per (vault, UTC day) of vault flows: assets per share over the day's events, and at its last
+    event."""
+    both = _flows_by_log(flows_)
     usable = both.where(
         F.col("assets").isNotNull() & F.col("shares").isNotNull() & (F.col("shares") > 0)
     )
@@ -174,39 +190,42 @@ def deposit_size_quantiles_approx(deposits: DataFrame, accuracy: int = 10000) ->
     return agg.select("vault", "deposits", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p99"))
 
 
-def deposit_mint_consistency(deposits: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Does each deposit's ``shares`` equal the shares minted to its owner in the same transaction?
+def deposits_and_mints(deposits: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Deposit records and mints (transfers from the zero address) as one frame.
 
-    The mint is the transfer from the zero address to the owner, emitted by the vault in the same
-    transaction; with several, the last one before the deposit's log. An as-of lookup stated as a
-    window over (vault, tx_hash, owner): mints and deposits of one transaction are ordered by log
-    index and each deposit takes the last mint seen so far, so no pairs are formed.
+    Columns: vault, tx_hash, log_index, owner (the deposit's owner or the mint's receiver),
+    shares_hex (deposits), mint_hex (mints), is_deposit. The same frame comes in one pass over
+    decoded logs from :func:`vaultline.operators.enrich.deposits_and_mints`.
     """
-    dep = _by_log(deposits, "vault").select(
-        "vault", "tx_hash", "log_index", "owner", "shares_hex", F.lit(None).cast("string").alias("mint")
+    dep = deposits.select(
+        "vault", "tx_hash", "log_index", "owner", "shares_hex",
+        F.lit(None).cast("string").alias("mint_hex"), F.lit(True).alias("is_deposit"),
     )
-    mints = (
-        _by_log(transfers, "token")
-        .where(F.col("from_addr") == ZERO_ADDRESS)
-        .select(
-            F.col("token").alias("vault"),
-            "tx_hash",
-            "log_index",
-            F.col("to_addr").alias("owner"),
-            F.lit(None).cast("string").alias("shares_hex"),
-            F.col("value_hex").alias("mint"),
-        )
+    mints = transfers.where(F.col("from_addr") == ZERO_ADDRESS).select(
+        F.col("token").alias("vault"), "tx_hash", "log_index", F.col("to_addr").alias("owner"),
+        F.lit(None).cast("string").alias("shares_hex"), F.col("value_hex").alias("mint_hex"),
+        F.lit(False).alias("is_deposit"),
     )
+    return dep.unionByName(mints)
+
+
+def deposit_mint_consistency(events: DataFrame) -> DataFrame:
+    """Does each deposit's ``shares`` equal the shares minted to its owner in the same transaction?
+
+    ``events``: deposits and mints as :func:`deposits_and_mints` gives them. The mint is the
+    transfer from the zero address to the owner, emitted by the vault in the same transaction; with
+    several, the last one before the deposit's log. An as-of lookup stated as a window over
+    (vault, tx_hash, owner): mints and deposits of one transaction are ordered by log index and each
+    deposit takes the last mint seen so far, so no pairs are formed.
+    """
+    merged = events.dropDuplicates(["vault", "is_deposit", "tx_hash", "log_index"])
     w = (
         Window.partitionBy("vault", "tx_hash", "owner")
-        .orderBy("log_index", F.col("mint").isNull())
+        .orderBy("log_index", "is_deposit")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    merged = dep.withColumn("_is_deposit", F.lit(True)).unionByName(
-        mints.withColumn("_is_deposit", F.lit(False))
-    )
-    looked = merged.withColumn("minted_hex", F.last("mint", ignorenulls=True).over(w))
-    return looked.where("_is_deposit").select(
+    looked = merged.withColumn("minted_hex", F.last("mint_hex", ignorenulls=True).over(w))
+    return looked.where("is_deposit").select(
         "vault",
         "tx_hash",
         "log_index",
@@ -217,18 +236,13 @@ def deposit_mint_consistency(deposits: DataFrame, transfers: DataFrame) -> DataF
     )
 
 
-def tx_event_bundles(deposits: DataFrame, withdrawals: DataFrame, transfers: DataFrame) -> DataFrame:
-    """One row per (address, tx_hash): counts per kind, the sorted kinds and the first block."""
-    def keyed(df, address, kind):
-        return _by_log(df, address).select(
-            F.col(address).alias("address"), "tx_hash", "log_index", "block_number", F.lit(kind).alias("kind")
-        )
+def tx_event_bundles(keys: DataFrame) -> DataFrame:
+    """One row per (address, tx_hash): counts per kind, the sorted kinds and the first block.
 
-    events = (
-        keyed(deposits, "vault", "deposit")
-        .unionByName(keyed(withdrawals, "vault", "withdrawal"))
-        .unionByName(keyed(transfers, "token", "transfer"))
-    )
+    ``keys``: kind, address, tx_hash, log_index, block_number of event records of all kinds (see
+    :func:`vaultline.operators.enrich.record_keys`); repeats of one log count once.
+    """
+    events = keys.dropDuplicates(["kind", "address", "tx_hash", "log_index"])
     agg = events.groupBy("address", "tx_hash").agg(
         F.min("block_number").alias("block_number"),
         F.count_if(F.col("kind") == "deposit").alias("deposits"),
@@ -239,7 +253,7 @@ def tx_event_bundles(deposits: DataFrame, withdrawals: DataFrame, transfers: Dat
     return agg
 
 
-def vault_tvl_daily(deposits: DataFrame, withdrawals: DataFrame, head_ts) -> DataFrame:
+def vault_tvl_daily(flows_: DataFrame, head_ts) -> DataFrame:
     """Assets and shares held by each vault at the end of every UTC day.
 
     One row per vault and calendar day, from the vault's first event day through the later of the
@@ -252,12 +266,10 @@ def vault_tvl_daily(deposits: DataFrame, withdrawals: DataFrame, head_ts) -> Dat
     decimal(38,0), or one that includes a day whose own net did not fit, is null.
 
     The events are first summed per (vault, day), a key that spreads a busy vault over its days;
-    only the daily rows, bounded by the calendar, are ordered per vault for the running totals.
+    only the daily rows, bounded by the calendar, are ordered per vault: once to fill in the quiet
+    days, once for the running totals.
     """
-    cols = ["vault", "assets", "shares", "ts"]
-    d = _by_log(deposits, "vault").select(*cols, F.lit(1).alias("dir"))
-    w = _by_log(withdrawals, "vault").select(*cols, F.lit(-1).alias("dir"))
-    both = d.unionByName(w).withColumn("day", utc_date(F.unix_seconds("ts")))
+    both = _flows_by_log(flows_).withColumn("day", utc_date(F.unix_seconds("ts")))
 
     def net(amount: str):
         signed = F.when(F.col("dir") == 1, F.col(amount)).otherwise(negated(amount))
@@ -272,31 +284,41 @@ def vault_tvl_daily(deposits: DataFrame, withdrawals: DataFrame, head_ts) -> Dat
         F.count_if(F.col("assets").isNull() | F.col("shares").isNull()).alias("wide"),
     )
     head_day = utc_date(F.unix_seconds(head_ts if not isinstance(head_ts, str) else F.col(head_ts)))
-    spans = daily.groupBy("vault").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    grid = spans.select(
-        "vault",
-        F.explode(
-            F.sequence("first_day", F.greatest("last_day", head_day), F.expr("INTERVAL 1 DAY"))
-        ).alias("day"),
+    by_day = Window.partitionBy("vault").orderBy("day")
+    # each event day also stands for the quiet days up to the vault's next event day (through the
+    # head's day after the last one), so the calendar needs no second pass or join
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.greatest("day", head_day))
+    spread = daily.withColumn("until", until).select(
+        "*", F.posexplode(F.sequence("day", "until", F.expr("INTERVAL 1 DAY"))).alias("offset", "date")
     )
-    dense = grid.join(daily, ["vault", "day"], "left")
     zero = F.lit(0).cast("decimal(38,0)")
-    upto = Window.partitionBy("vault").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    event_day = F.col("offset") == 0
+    dense = spread.select(
+        "vault",
+        F.col("date").alias("day"),
+        F.when(event_day, F.col("deposits")).otherwise(0).alias("deposits"),
+        F.when(event_day, F.col("withdrawals")).otherwise(0).alias("withdrawals"),
+        F.when(event_day, F.col("net_assets")).otherwise(zero).alias("net_assets"),
+        F.when(event_day, F.col("net_shares")).otherwise(zero).alias("net_shares"),
+        F.when(event_day, F.col("wide")).otherwise(0).alias("wide"),
+    )
+    upto = by_day.rowsBetween(Window.unboundedPreceding, 0)
 
     def running(amount: str):
-        overflowed = F.sum(F.when(F.col(amount).isNull() & F.col("deposits").isNotNull(), 1).otherwise(0))
-        return F.when(overflowed.over(upto) == 0, F.try_sum(F.coalesce(amount, zero)).over(upto))
+        # a null net is a day whose own total did not fit: no later total is known either
+        overflowed = F.sum(F.when(F.col(amount).isNull(), 1).otherwise(0))
+        return F.when(overflowed.over(upto) == 0, F.try_sum(amount).over(upto))
 
     out = dense.select(
         "vault",
         "day",
-        F.coalesce("deposits", F.lit(0)).alias("deposits"),
-        F.coalesce("withdrawals", F.lit(0)).alias("withdrawals"),
-        F.when(F.col("deposits").isNull(), zero).otherwise(F.col("net_assets")).alias("net_assets"),
-        F.when(F.col("deposits").isNull(), zero).otherwise(F.col("net_shares")).alias("net_shares"),
+        "deposits",
+        "withdrawals",
+        "net_assets",
+        "net_shares",
         running("net_assets").cast("decimal(38,0)").alias("tvl_assets"),
         running("net_shares").cast("decimal(38,0)").alias("share_supply"),
-        F.sum(F.coalesce("wide", F.lit(0))).over(upto).alias("wide_rows"),
+        F.sum("wide").over(upto).alias("wide_rows"),
     )
     price = F.when(
         F.col("share_supply") > 0, F.col("tvl_assets").cast("double") / F.col("share_supply").cast("double")

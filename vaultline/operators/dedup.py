@@ -46,25 +46,63 @@ def existing_keys(batch: DataFrame, stored: DataFrame, kind: str) -> DataFrame:
     return stored_keys(stored, kind).join(batch_keys, cols, "left_semi")
 
 
-def existing_keys_all(batches: dict[str, DataFrame], stored: dict[str, DataFrame]) -> DataFrame:
-    """:func:`existing_keys` of the three kinds in one frame: kind, address, tx_hash, party_1..3."""
+def stored_default_keys(stored: dict[str, DataFrame]) -> DataFrame:
+    """Rows of the three stored tables with their default keys in one layout.
+
+    Columns: kind, address, tx_hash, party_1, party_2, party_3 (as bare lower-case hex; party_3 only
+    for withdrawals), block_number, log_index. One row per stored row: repeats stay repeated.
+    """
     out = None
     for kind, cols in DEFAULT_KEYS.items():
-        keys = existing_keys(batches[kind], stored[kind], kind)
         parties = cols[2:] + [None] * (5 - len(cols))
-        part = keys.select(
+        part = stored[kind].select(
             F.lit(kind).alias("kind"),
-            F.col(cols[0]).alias("address"),
-            "tx_hash",
+            bare_hex(cols[0]).alias("address"),
+            bare_hex("tx_hash").alias("tx_hash"),
             *[
-                (F.col(p) if p else F.lit(None).cast("string")).alias(f"party_{i + 1}")
-                for i, p in enumerate(parties)
+                (bare_hex(c) if c else F.lit(None).cast("string")).alias(f"party_{i + 1}")
+                for i, c in enumerate(parties)
             ],
+            "block_number",
+            "log_index",
         )
         out = part if out is None else out.unionByName(part)
     return out
 
 
+#: Columns of a default key in the one layout of all kinds (party_3 compared as '' when null).
+KEY_LAYOUT = ["kind", "address", "tx_hash", "party_1", "party_2", "party_3"]
+
+
+def _joinable(keys: DataFrame) -> DataFrame:
+    return keys.withColumn("_party_3", F.coalesce("party_3", F.lit("")))
+
+
+_JOIN = ["kind", "address", "tx_hash", "party_1", "party_2", "_party_3"]
+
+
+def existing_keys_of(batch_keys: DataFrame, stored_rows: DataFrame) -> DataFrame:
+    """Distinct stored default keys that the batch also has, all kinds at once.
+
+    ``batch_keys`` and ``stored_rows`` are in the one layout (see
+    :func:`vaultline.operators.enrich.record_default_keys` and :func:`stored_default_keys`).
+    """
+    stored = _joinable(stored_rows.select(*KEY_LAYOUT).distinct())
+    return stored.join(_joinable(batch_keys).select(*_JOIN), _JOIN, "left_semi").select(*KEY_LAYOUT)
+
+
+def orphans_of(stored_rows: DataFrame, batch_keys: DataFrame) -> DataFrame:
+    """Stored rows whose default key no batch record has: kind, address, tx_hash, block_number,
+    log_index (repeats stay repeated), all kinds at once."""
+    # A left join on the distinct batch keys, not an anti-join: the optimizer pushes anti-joins into
+    # each branch of the stored tables' union, which would decode the logs once per branch.
+    produced = _joinable(batch_keys).select(*_JOIN).distinct().withColumn("_produced", F.lit(True))
+    joined = _joinable(stored_rows).join(produced, _JOIN, "left")
+    return joined.where(F.col("_produced").isNull()).select(
+        "kind", "address", "tx_hash", "block_number", "log_index"
+    )
+
+
 def new_rows(batch: DataFrame, stored: DataFrame, kind: str) -> DataFrame:
     """Batch rows whose default key is not stored; repeats inside the batch are kept."""
     cols = DEFAULT_KEYS[kind]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.functions.hexcodec import bare_hex
-from vaultline.functions.signatures import UNKNOWN_CONTRACT
+from vaultline.functions.signatures import UNKNOWN_CONTRACT, ZERO_ADDRESS
 from vaultline.functions.uint256 import word_to_decimal
 from vaultline.operators.broadcast import checked_broadcast
 from vaultline.operators.decode import (
@@ -184,6 +184,72 @@ def records(outcomes: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def record_keys(outcomes: DataFrame) -> DataFrame:
+    """kind, address, tx_hash, log_index, block_number of the records of every kind, in one pass."""
+    return outcomes.where(F.col("outcome") == "record").select(
+        "kind", "address", "tx_hash", "log_index", "block_number"
+    )
+
+
+def record_default_keys(outcomes: DataFrame) -> DataFrame:
+    """Default duplicate keys of the records of every kind, in one pass.
+
+    Columns: kind, address, tx_hash, party_1, party_2, party_3: the parties of the kind's key in
+    order (sender, owner; sender, receiver, owner; from, to), party_3 null unless a withdrawal.
+    """
+    return outcomes.where(F.col("outcome") == "record").select(
+        "kind",
+        "address",
+        "tx_hash",
+        "party_1",
+        "party_2",
+        F.when(F.col("kind") == "withdrawal", F.col("party_3")).alias("party_3"),
+    )
+
+
+def vault_flows(outcomes: DataFrame) -> DataFrame:
+    """Deposit and withdrawal records in one pass, as flows of a vault.
+
+    Columns: vault, dir (1 for a deposit, -1 for a withdrawal), owner, assets, shares, block_number,
+    log_index, tx_hash, ts, yyyymm. One filter over the outcomes instead of a union of two record
+    frames, so the logs are scanned and joined with block times once.
+    """
+    r = outcomes.where((F.col("outcome") == "record") & F.col("kind").isin("deposit", "withdrawal"))
+    deposit = F.col("kind") == "deposit"
+    return r.select(
+        F.col("address").alias("vault"),
+        F.when(deposit, 1).otherwise(-1).alias("dir"),
+        F.when(deposit, F.col("party_2")).otherwise(F.col("party_3")).alias("owner"),
+        word_to_decimal("amount_1_hex").alias("assets"),
+        word_to_decimal("amount_2_hex").alias("shares"),
+        "block_number",
+        "log_index",
+        "tx_hash",
+        utc_ts("ts_seconds").alias("ts"),
+        utc_yyyymm("ts_seconds").alias("yyyymm"),
+    )
+
+
+def deposits_and_mints(outcomes: DataFrame) -> DataFrame:
+    """Deposit records and mint records (transfers from the zero address) in one pass.
+
+    Columns: vault, tx_hash, log_index, owner (the deposit's owner or the mint's receiver),
+    shares_hex (deposits), mint_hex (mints), is_deposit.
+    """
+    deposit = F.col("kind") == "deposit"
+    mint = (F.col("kind") == "transfer") & (F.col("party_1") == ZERO_ADDRESS)
+    r = outcomes.where((F.col("outcome") == "record") & (deposit | mint))
+    return r.select(
+        F.col("address").alias("vault"),
+        "tx_hash",
+        "log_index",
+        F.col("party_2").alias("owner"),
+        F.when(deposit, F.col("amount_2_hex")).alias("shares_hex"),
+        F.when(~deposit, F.col("amount_1_hex")).alias("mint_hex"),
+        deposit.alias("is_deposit"),
+    )
+
+
 def deposit_records(logs, blocks, contracts, contract_code=None) -> DataFrame:
     """Decoded, valid deposits with block time and contract name, ready to store."""
     return records(log_outcomes(logs, blocks, contracts, contract_code), "deposit")
