@@ -254,10 +254,7 @@ def _totals(t: TableFolder) -> DataFrame:
     from vaultline.operators import chunks
 
     ranges, grid = _chunk_grid(t)
-    stats = chunks.chunk_event_stats(
-        _outcomes(t), grid, ranges, ranges_bounded_by=[t.contract_code()]
-    )
-    return chunks.chunk_totals(stats)
+    return chunks.chunk_totals_of(_outcomes(t), grid, ranges, ranges_bounded_by=[t.contract_code()])
 
 
 def chunk_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -183,6 +183,36 @@ def chunk_totals(stats: DataFrame, writes_ok=None) -> DataFrame:
     )
 
 
+def chunk_totals_of(
+    outcomes: DataFrame,
+    chunks: DataFrame,
+    ranges: DataFrame,
+    chunk_blocks: int = CHUNK_BLOCKS,
+    ranges_bounded_by: Sequence[DataFrame] | None = None,
+    writes_ok=None,
+) -> DataFrame:
+    """:func:`chunk_totals` straight from the outcomes: events are counted per chunk, one column per
+    kind, and laid over the chunk grid once (no per-kind grid to join and fold back)."""
+    placed = assign_chunks(_counted(outcomes), ranges, chunk_blocks, ranges_bounded_by)
+    rec = F.col("is_record")
+    counts = placed.groupBy("address", F.col("chunk_start").alias("start_block")).agg(
+        *[F.count_if(rec & (F.col("kind") == k)).alias(f"{k}s") for k in KINDS],
+        F.count_if(rec).alias("events_processed"),
+        F.count_if(~rec).alias("events_failed"),
+    )
+    totals = chunks.select("address", "start_block", "end_block").join(
+        counts, ["address", "start_block"], "left"
+    )
+    cols = [f"{k}s" for k in KINDS] + ["events_processed", "events_failed"]
+    filled = totals.select(
+        "address", "start_block", "end_block", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in cols]
+    )
+    return filled.select(
+        "*",
+        status_of(F.col("events_processed"), F.col("events_failed"), writes_ok).alias("status"),
+    )
+
+
 def chunk_status(totals: DataFrame) -> DataFrame:
     return totals.select(
         "address", "start_block", "end_block", "status", "events_processed", "events_failed"
