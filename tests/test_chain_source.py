@@ -85,3 +85,29 @@ def test_replies_from_a_table_are_read_per_window(spark, tmp_path):
     assert failed == [(edge + 1000, edge + 1499), (edge + 1500, edge + 1999)]
     times = fetch_block_times(df.where("window_ok AND block_number > 100000"), f"replay-table:{folder}")
     assert [tuple(r) for r in times.collect()] == [(edge + 7, 1704067200)]
+
+
+def _abi_string(text: str) -> str:
+    data = text.encode()
+    padded = data + b"\x00" * (-len(data) % 32)
+    return "0x" + (32).to_bytes(32, "big").hex() + len(data).to_bytes(32, "big").hex() + padded.hex()
+
+
+def test_contract_names_are_read_once_per_address(spark, tmp_path):
+    from vaultline.sources.chain import NAME_CALL_DATA, decode_name, fetch_contract_names
+
+    other = "0x" + "b2" * 20  # made-up addresses and names
+    third = "0x" + "c3" * 20
+    replies = {
+        request_key("eth_call", [{"to": VAULT, "data": NAME_CALL_DATA}, "latest"]): _abi_string("Made-up Vault ü"),
+        request_key("eth_call", [{"to": other, "data": NAME_CALL_DATA}, "latest"]):
+            "0x" + b"OLD".hex() + "00" * 29,
+        request_key("eth_call", [{"to": third, "data": NAME_CALL_DATA}, "latest"]): {"error": "execution reverted"},
+    }
+    path = tmp_path / "replies.json"
+    path.write_text(json.dumps(replies))
+    addresses = spark.createDataFrame([(VAULT,), (other,), (VAULT,), (third,)], "address string")
+    got = {r["address"]: r["name"] for r in fetch_contract_names(addresses, f"replay:{path}").collect()}
+    assert got == {VAULT: "Made-up Vault ü", other: "OLD", third: None}
+    assert decode_name("0x") is None
+    assert decode_name(_abi_string("x")[:-64]) is None

@@ -8,8 +8,8 @@ a bounded number of times. A window that still fails is not dropped silently: it
 row with ``window_ok = false`` and the error, so a pipeline can leave those blocks uncovered
 and repair them later while every other window commits.
 
-Block times and code are looked up per distinct key with ``mapInPandas``, so each block or contract
-is asked for once, from the executors.
+Block times, contract names and code are looked up per distinct key with ``mapInPandas``, so each
+block or contract is asked for once, from the executors.
 
 The endpoint is a URL. ``http://`` and ``https://`` speak JSON-RPC. ``replay:<file>`` answers from a
 JSON file of recorded replies keyed by method and parameters, so reads can be repeated without a
@@ -315,3 +315,48 @@ def fetch_code(probes: DataFrame, endpoint: str) -> DataFrame:
 
     keys = probes.select("address", "block_number").distinct()
     return keys.mapInPandas(fetch, "address string, block_number bigint, code string")
+
+
+#: Call data of the ERC-20 ``name()`` function: its 4-byte selector, with no arguments.
+NAME_CALL_DATA = "0x06fdde03"
+
+
+def decode_name(result: str | None) -> str | None:
+    """The text returned by ``name()``: an ABI-encoded dynamic string, or a ``bytes32`` (older
+    tokens) padded with zero bytes. None for an empty or undecodable answer."""
+    if not result or result == "0x":
+        return None
+    raw = bytes.fromhex(result.removeprefix("0x"))
+    try:
+        if len(raw) == 32:
+            return raw.rstrip(b"\x00").decode("utf-8")
+        offset = int.from_bytes(raw[:32], "big")
+        length = int.from_bytes(raw[offset : offset + 32], "big")
+        text = raw[offset + 32 : offset + 32 + length]
+        if len(text) != length:
+            return None
+        return text.decode("utf-8")
+    except (UnicodeDecodeError, ValueError):
+        return None
+
+
+def fetch_contract_names(addresses: DataFrame, endpoint: str) -> DataFrame:
+    """address, name for each distinct address of ``addresses`` (column address), by calling
+    ``name()`` at the latest block. A refused or undecodable call gives a null name, as the lookup
+    table allows."""
+
+    def fetch(batches):
+        call = make_transport(endpoint)
+        for pdf in batches:
+            rows = []
+            for a in pdf["address"]:
+                to = a if a.startswith("0x") else "0x" + a
+                try:
+                    name = decode_name(call("eth_call", [{"to": to, "data": NAME_CALL_DATA}, "latest"]))
+                except NodeError:
+                    name = None
+                rows.append((a, name))
+            yield pd.DataFrame(rows, columns=["address", "name"])
+
+    keys = addresses.select("address").where("address IS NOT NULL").distinct()
+    return keys.mapInPandas(fetch, "address string, name string")
