@@ -9,7 +9,6 @@ folder's stored tables, and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vaultline.functions.signatures import DEPOSIT_TOPIC
 from vaultline.operators import decode, enrich

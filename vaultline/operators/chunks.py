@@ -183,19 +183,15 @@ def chunk_totals(stats: DataFrame, writes_ok=None) -> DataFrame:
     )
 
 
-def chunk_totals_of(
-    outcomes: DataFrame,
-    chunks: DataFrame,
-    ranges: DataFrame,
-    chunk_blocks: int = CHUNK_BLOCKS,
-    ranges_bounded_by: Sequence[DataFrame] | None = None,
-    writes_ok=None,
-) -> DataFrame:
-    """:func:`chunk_totals` straight from the outcomes: events are counted per chunk, one column per
-    kind, and laid over the chunk grid once (no per-kind grid to join and fold back)."""
-    placed = assign_chunks(_counted(outcomes), ranges, chunk_blocks, ranges_bounded_by)
+def totals_on_grid(counted: DataFrame, chunks: DataFrame, writes_ok=None) -> DataFrame:
+    """One row per chunk of ``chunks`` with per-kind processed counts, totals and status.
+
+    ``counted``: address, start_block (of the event's chunk), kind, is_record, one row per counted
+    event. Events are counted per chunk, one column per kind (combined map-side), and laid over the
+    chunk grid once, so empty chunks get zeros.
+    """
     rec = F.col("is_record")
-    counts = placed.groupBy("address", F.col("chunk_start").alias("start_block")).agg(
+    counts = counted.groupBy("address", "start_block").agg(
         *[F.count_if(rec & (F.col("kind") == k)).alias(f"{k}s") for k in KINDS],
         F.count_if(rec).alias("events_processed"),
         F.count_if(~rec).alias("events_failed"),
@@ -213,6 +209,20 @@ def chunk_totals_of(
     )
 
 
+def chunk_totals_of(
+    outcomes: DataFrame,
+    chunks: DataFrame,
+    ranges: DataFrame,
+    chunk_blocks: int = CHUNK_BLOCKS,
+    ranges_bounded_by: Sequence[DataFrame] | None = None,
+    writes_ok=None,
+) -> DataFrame:
+    """:func:`chunk_totals` straight from the outcomes, without per-kind statistics in between."""
+    placed = assign_chunks(_counted(outcomes), ranges, chunk_blocks, ranges_bounded_by)
+    counted = placed.select("address", F.col("chunk_start").alias("start_block"), "kind", "is_record")
+    return totals_on_grid(counted, chunks, writes_ok)
+
+
 def chunk_status(totals: DataFrame) -> DataFrame:
     return totals.select(
         "address", "start_block", "end_block", "status", "events_processed", "events_failed"

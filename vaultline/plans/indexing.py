@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from vaultline.functions.hexcodec import bare_hex
 from vaultline.operators import chain, chunks as ch, coverage as cov, dedup, enrich
-from vaultline.operators.decode import KINDS
 from vaultline.plans.store import EventStore, shared_folder, write_time
 from vaultline.schemas import EVENT_TABLES
 from vaultline.sources.tables import TableFolder
@@ -89,24 +88,13 @@ def chunk_totals(placed: DataFrame, chunk_rows: DataFrame, writes_ok: bool = Tru
     """Per-chunk totals and status of placed outcomes over the chunk grid (zeros included)."""
     counted = placed.where(
         F.col("outcome").isin("record", "invalid_structure", "missing_timestamp")
-    )
-    counts = counted.groupBy(
-        "address", F.col("range_start").alias("start_block"), "kind"
-    ).agg(
-        F.count_if(F.col("outcome") == "record").alias("processed"),
-        F.count_if(F.col("outcome") != "record").alias("failed"),
-    )
-    kinds = F.explode(F.array(*[F.lit(k) for k in KINDS])).alias("kind")
-    grid = chunk_rows.select("address", "start_block", "end_block", kinds)
-    stats = grid.join(counts, ["address", "start_block", "kind"], "left").select(
+    ).select(
         "address",
-        "start_block",
-        "end_block",
+        F.col("range_start").alias("start_block"),
         "kind",
-        F.coalesce("processed", F.lit(0)).cast("long").alias("processed"),
-        F.coalesce("failed", F.lit(0)).cast("long").alias("failed"),
+        (F.col("outcome") == "record").alias("is_record"),
     )
-    return ch.chunk_totals(stats, F.lit(writes_ok))
+    return ch.totals_on_grid(counted, chunk_rows, F.lit(writes_ok))
 
 
 def run_chunks(store: EventStore, inputs: ChainInputs, chunk_rows: DataFrame) -> RunResult:
