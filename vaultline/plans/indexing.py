@@ -16,6 +16,7 @@ write, and the work is spread by (address, block bucket), not by address alone.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -62,17 +63,25 @@ def placed_outcomes(inputs: ChainInputs, chunks: DataFrame) -> DataFrame:
 
 
 def _append_events(store: EventStore, placed: DataFrame, at: dt.datetime) -> dict[str, bool]:
-    ok = {}
-    for kind, table in EVENT_TABLES.items():
+    """Append each kind's new records to its table; whether each write succeeded.
+
+    The three tables are independent, so their writes are submitted together (Spark runs jobs from
+    several threads side by side) and a failing table does not stop the others.
+    """
+
+    def append(kind: str, table: str) -> bool:
         batch = enrich.records(placed, kind)
         new = dedup.new_rows(batch, store.read(table), kind).withColumn("created_at", F.lit(at))
         try:
             store.append(table, new)
-            ok[kind] = True
+            return True
         except Exception:
-            # A failing table must not stop the others; the chunk status records it.
-            ok[kind] = False
-    return ok
+            # The chunk status records a failed write; the other tables still get theirs.
+            return False
+
+    with ThreadPoolExecutor(max_workers=len(EVENT_TABLES)) as pool:
+        futures = {kind: pool.submit(append, kind, table) for kind, table in EVENT_TABLES.items()}
+        return {kind: f.result() for kind, f in futures.items()}
 
 
 def _rows_written(store: EventStore, at: dt.datetime) -> DataFrame:

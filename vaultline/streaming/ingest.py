@@ -17,6 +17,7 @@ it changed, tagged with its batch id, and :func:`hourly_counts` reads the newest
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +57,8 @@ def ingest_batch(
     outcomes = enrich.log_outcomes(batch, blocks, contracts, contract_code).persist()
     try:
         at = write_time()
-        for kind, table in EVENT_TABLES.items():
+
+        def append(kind: str, table: str) -> None:
             recs = enrich.records(outcomes, kind)
             key_cols = [dedup.ADDRESS_COLUMN[kind], "tx_hash", "log_index"]
             stored = dedup.stored_log_keys(store.read(table), kind).select(
@@ -64,6 +66,12 @@ def ingest_batch(
             )
             new = recs.dropDuplicates(key_cols).join(stored, key_cols, "left_anti")
             store.append(table, new.withColumn("created_at", F.lit(at)))
+
+        # the three tables are independent: their writes run side by side, and a failed one fails
+        # the micro-batch, which is then run again from its saved position
+        with ThreadPoolExecutor(max_workers=len(EVENT_TABLES)) as pool:
+            for f in [pool.submit(append, kind, table) for kind, table in EVENT_TABLES.items()]:
+                f.result()
         waiting = outcomes.where(F.col("outcome") == "missing_timestamp").select(
             "address", "tx_hash", "log_index"
         )
