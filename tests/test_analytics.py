@@ -163,3 +163,64 @@ def test_share_balances_take_amounts_of_38_digits(spark):
     )
     got = {r.holder: int(r.balance) for r in analytics.share_balances(t).collect()}
     assert got == {OWNERS[0]: 5, OWNERS[1]: BIG - 5}
+
+
+MOVE_SCHEMA = (
+    "vault string, kind string, tx_hash string, log_index bigint, ts timestamp, shares decimal(38,0), "
+    "is_mint boolean, is_burn boolean"
+)
+
+
+def _move(vault, kind, n, idx, shares, days, mint=False, burn=False):
+    return (vault, kind, format(n, "064x"), idx, DAY0 + dt.timedelta(days=days),
+            None if shares is None else Decimal(shares), mint, burn)
+
+
+def _brute_reconciliation(moves):
+    seen = {(m[0], m[1], m[2], m[3]): m for m in moves}
+    days = defaultdict(list)
+    for m in seen.values():
+        days[(m[0], m[4].date())].append(m)
+    out = []
+    for (vault, day), ms in days.items():
+        def total(pick):
+            return sum(int(m[5]) for m in ms if pick(m) and m[5] is not None)
+        dep = total(lambda m: m[1] == "deposit")
+        mint = total(lambda m: m[6])
+        wd = total(lambda m: m[1] == "withdrawal")
+        burn = total(lambda m: m[7])
+        wide = sum(1 for m in ms if m[5] is None)
+        out.append((
+            vault, day,
+            sum(1 for m in ms if m[1] == "deposit"), sum(1 for m in ms if m[1] == "withdrawal"),
+            sum(1 for m in ms if m[6]), sum(1 for m in ms if m[7]),
+            dep, mint, wd, burn, mint - dep, burn - wd, wide,
+            mint == dep and burn == wd and wide == 0,
+        ))
+    return sorted(out)
+
+
+def test_share_supply_reconciliation_equals_brute_force(spark):
+    moves = [
+        _move(A, "deposit", 1, 0, 90, 0),
+        _move(A, "transfer", 1, 1, 90, 0, mint=True),
+        _move(A, "transfer", 1, 1, 90, 0, mint=True),  # the same mint fetched twice
+        _move(A, "withdrawal", 2, 0, 40, 1),
+        _move(A, "transfer", 2, 1, 30, 1, burn=True),  # burns fall short of the withdrawal
+        _move(A, "transfer", 3, 0, 5, 2, mint=True, burn=True),  # from zero to zero: both
+        _move(B, "deposit", 4, 0, None, 0),  # shares too wide for decimal(38,0)
+        _move(B, "transfer", 4, 1, 7, 0, mint=True),
+    ]
+    df = spark.createDataFrame(moves, MOVE_SCHEMA)
+    got = sorted(
+        tuple(int(v) if isinstance(v, Decimal) else v for v in r)
+        for r in analytics.share_supply_reconciliation(df).collect()
+    )
+    assert got == _brute_reconciliation(moves)
+    balanced = {(r[0], r[1]): r[-1] for r in got}
+    assert balanced == {
+        (A, dt.date(2024, 1, 1)): True,
+        (A, dt.date(2024, 1, 2)): False,
+        (A, dt.date(2024, 1, 3)): False,  # 5 minted and 5 burned, with no deposit or withdrawal
+        (B, dt.date(2024, 1, 1)): False,
+    }

@@ -431,6 +431,13 @@ def depositor_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.depositor_cohorts(_records(_t(spark, folder), "deposit"))
 
 
+def share_supply_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vault and day: shares minted and burned by transfers against deposit and withdrawal shares."""
+    from vaultline.operators import analytics
+
+    return analytics.share_supply_reconciliation(enrich.share_moves(_outcomes(_t(spark, folder))))
+
+
 # ---------------------------------------------------------------- monitoring
 
 

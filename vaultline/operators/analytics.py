@@ -373,3 +373,51 @@ def depositor_cohorts(deposits: DataFrame) -> DataFrame:
         F.col("active_owners").cast("long").alias("active_owners"),
         (F.col("active_owners") / size).alias("retention"),
     )
+
+
+def share_supply_reconciliation(moves: DataFrame) -> DataFrame:
+    """Per vault and UTC day: do mints and burns of shares match the shares of deposits and
+    withdrawals?
+
+    ``moves``: as :func:`vaultline.operators.enrich.share_moves` gives them; repeats of one log count
+    once. Sums are over amounts that fit decimal(38,0); ``wide_rows`` counts the others. ``mint_gap``
+    = minted - deposited shares and ``burn_gap`` = burned - withdrawn shares (null when a figure
+    does not fit); ``balanced`` when both gaps are zero and no amount was too wide.
+    """
+    m = moves.dropDuplicates(["vault", "kind", "tx_hash", "log_index"])
+    zero = F.lit(0).cast("decimal(38,0)")
+
+    def fits(cond):
+        # null when the sum of amounts that fit does not itself fit
+        return F.when(F.count(F.when(cond, F.col("shares"))) == 0, zero).otherwise(
+            F.try_sum(F.when(cond, F.col("shares")))
+        )
+
+    dep, wd = F.col("kind") == "deposit", F.col("kind") == "withdrawal"
+    mint, burn = F.col("is_mint"), F.col("is_burn")
+    daily = m.groupBy("vault", utc_date(F.unix_seconds("ts")).alias("day")).agg(
+        F.count_if(dep).alias("deposits"),
+        F.count_if(wd).alias("withdrawals"),
+        F.count_if(mint).alias("mints"),
+        F.count_if(burn).alias("burns"),
+        fits(dep).alias("deposited_shares"),
+        fits(mint).alias("minted_shares"),
+        fits(wd).alias("withdrawn_shares"),
+        fits(burn).alias("burned_shares"),
+        F.count_if(F.col("shares").isNull()).alias("wide_rows"),
+    )
+    mint_gap = F.try_subtract("minted_shares", "deposited_shares")
+    burn_gap = F.try_subtract("burned_shares", "withdrawn_shares")
+    out = daily.select(
+        "*", mint_gap.cast("decimal(38,0)").alias("mint_gap"), burn_gap.cast("decimal(38,0)").alias("burn_gap")
+    )
+    return out.select(
+        "vault",
+        "day",
+        *[F.col(c).cast("long").alias(c) for c in ("deposits", "withdrawals", "mints", "burns")],
+        *[F.col(c).cast("decimal(38,0)").alias(c) for c in
+          ("deposited_shares", "minted_shares", "withdrawn_shares", "burned_shares", "mint_gap", "burn_gap")],
+        F.col("wide_rows").cast("long").alias("wide_rows"),
+        F.coalesce((F.col("mint_gap") == 0) & (F.col("burn_gap") == 0) & (F.col("wide_rows") == 0), F.lit(False))
+        .alias("balanced"),
+    )

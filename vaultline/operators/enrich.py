@@ -250,6 +250,33 @@ def deposits_and_mints(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def share_moves(outcomes: DataFrame) -> DataFrame:
+    """Records that change a vault's share supply, in one pass.
+
+    Deposits and withdrawals (their ``shares``) and share transfers from or to the zero address
+    (mints and burns, their ``value``). Columns: vault, kind, tx_hash, log_index, ts, shares,
+    is_mint, is_burn (both false for deposits and withdrawals).
+    """
+    transfer = F.col("kind") == "transfer"
+    is_mint = transfer & (F.col("party_1") == ZERO_ADDRESS)
+    is_burn = transfer & (F.col("party_2") == ZERO_ADDRESS)
+    r = outcomes.where(
+        (F.col("outcome") == "record") & (F.col("kind").isin("deposit", "withdrawal") | is_mint | is_burn)
+    )
+    return r.select(
+        F.col("address").alias("vault"),
+        "kind",
+        "tx_hash",
+        "log_index",
+        utc_ts("ts_seconds").alias("ts"),
+        word_to_decimal(F.when(transfer, F.col("amount_1_hex")).otherwise(F.col("amount_2_hex"))).alias(
+            "shares"
+        ),
+        is_mint.alias("is_mint"),
+        is_burn.alias("is_burn"),
+    )
+
+
 def deposit_records(logs, blocks, contracts, contract_code=None) -> DataFrame:
     """Decoded, valid deposits with block time and contract name, ready to store."""
     return records(log_outcomes(logs, blocks, contracts, contract_code), "deposit")

@@ -773,6 +773,40 @@ FROM counts c JOIN counts s
     ON s.vault = c.vault AND s.cohort_yyyymm = c.cohort_yyyymm AND s.yyyymm = s.cohort_yyyymm
 """
 
+SHARE_SUPPLY_RECONCILIATION = _with(RECORDS) + f""",
+moves AS (
+    SELECT vault, CAST(ts AS DATE) AS day, 'deposit' AS kind, shares FROM {_DEDUP_D}
+    UNION ALL
+    SELECT vault, CAST(ts AS DATE), 'withdrawal', shares FROM {_DEDUP_W}
+    UNION ALL
+    SELECT token, CAST(ts AS DATE), 'mint', value FROM {_DEDUP_T} WHERE from_addr = '{'0' * 40}'
+    UNION ALL
+    SELECT token, CAST(ts AS DATE), 'burn', value FROM {_DEDUP_T} WHERE to_addr = '{'0' * 40}'
+),
+daily AS (
+    SELECT vault, day,
+        count(*) FILTER (WHERE kind = 'deposit') AS deposits,
+        count(*) FILTER (WHERE kind = 'withdrawal') AS withdrawals,
+        count(*) FILTER (WHERE kind = 'mint') AS mints,
+        count(*) FILTER (WHERE kind = 'burn') AS burns,
+        coalesce(sum(CAST(shares AS HUGEINT)) FILTER (WHERE kind = 'deposit'), 0) AS dep,
+        coalesce(sum(CAST(shares AS HUGEINT)) FILTER (WHERE kind = 'mint'), 0) AS mnt,
+        coalesce(sum(CAST(shares AS HUGEINT)) FILTER (WHERE kind = 'withdrawal'), 0) AS wd,
+        coalesce(sum(CAST(shares AS HUGEINT)) FILTER (WHERE kind = 'burn'), 0) AS brn,
+        count(*) FILTER (WHERE shares IS NULL) AS wide_rows
+    FROM moves GROUP BY vault, day
+)
+SELECT vault, day,
+    CAST(deposits AS BIGINT) AS deposits, CAST(withdrawals AS BIGINT) AS withdrawals,
+    CAST(mints AS BIGINT) AS mints, CAST(burns AS BIGINT) AS burns,
+    {_fits('dep')} AS deposited_shares, {_fits('mnt')} AS minted_shares,
+    {_fits('wd')} AS withdrawn_shares, {_fits('brn')} AS burned_shares,
+    {_fits('mnt - dep')} AS mint_gap, {_fits('brn - wd')} AS burn_gap,
+    CAST(wide_rows AS BIGINT) AS wide_rows,
+    coalesce(mnt = dep AND brn = wd AND wide_rows = 0, false) AS balanced
+FROM daily
+"""
+
 FETCH_LAG_DAILY = f"""
 WITH first AS (
     SELECT {_bare('address')} AS address, block_number, log_index,
@@ -860,5 +894,6 @@ ORACLES: dict[str, str] = {
     "vault_tvl_daily": VAULT_TVL_DAILY,
     "depositor_cohorts": DEPOSITOR_COHORTS,
     "fetch_lag_daily": FETCH_LAG_DAILY,
+    "share_supply_reconciliation": SHARE_SUPPLY_RECONCILIATION,
     "migrate_coverage": MIGRATE_COVERAGE,
 }
