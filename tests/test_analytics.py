@@ -224,3 +224,23 @@ def test_share_supply_reconciliation_equals_brute_force(spark):
         (A, dt.date(2024, 1, 3)): False,  # 5 minted and 5 burned, with no deposit or withdrawal
         (B, dt.date(2024, 1, 1)): False,
     }
+
+
+def test_last_balance_of_each_holder_equals_share_balances(spark, data_dir):
+    from pyspark.sql import Window
+
+    from vaultline import jobs
+
+    folder = str(data_dir / "sf0.001")
+    history = jobs.holder_balance_history(spark, folder)
+    last = Window.partitionBy("token", "holder").orderBy(F.col("day").desc())
+    final = history.withColumn("n", F.row_number().over(last)).where("n = 1")
+    got = sorted((r.token, r.holder, r.balance, r.wide) for r in final.collect())
+    balances = jobs.share_balances(spark, folder)
+    want = sorted((r.token, r.holder, r.balance, r.wide) for r in balances.collect())
+    assert got == want and got
+    # each holder's transfers add up over its days
+    totals = history.groupBy("token", "holder").agg(F.sum("transfers").alias("transfers"))
+    assert sorted(map(tuple, totals.collect())) == sorted(
+        (r.token, r.holder, r.transfers) for r in balances.collect()
+    )

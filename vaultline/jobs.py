@@ -367,6 +367,13 @@ def share_balances(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.share_balances(_records(_t(spark, folder), "transfer"))
 
 
+def holder_balance_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each holder's share balance at the end of every day a transfer touches it."""
+    from vaultline.operators import analytics
+
+    return analytics.holder_balance_history(_records(_t(spark, folder), "transfer"))
+
+
 def holder_counts(spark: SparkSession, folder: str) -> DataFrame:
     from vaultline.operators import analytics
 

@@ -56,9 +56,29 @@ def share_balances(transfers: DataFrame) -> DataFrame:
     address (mints and burns) is no holder; a transfer to oneself counts once. A value too wide for decimal(38,0) makes the balance
     null and sets ``wide``.
     """
+    legs = _balance_legs(transfers)
+    agg = legs.groupBy("token", "holder").agg(
+        F.try_sum("amount").alias("total"),
+        F.count_if(F.col("amount").isNull()).alias("wide_rows"),
+        F.count_if(~F.col("self_debit")).alias("transfers"),
+    )
+    wide = F.col("wide_rows") > 0
+    return agg.select(
+        "token",
+        "holder",
+        F.when(~wide, F.col("total")).cast("decimal(38,0)").alias("balance"),
+        wide.alias("wide"),
+        "transfers",
+    )
+
+
+def _balance_legs(transfers: DataFrame, *keep: str) -> DataFrame:
+    """Each transfer (repeats of one log removed) as a credit to its receiver and a debit to its
+    sender, without the zero address: token, holder, amount, self_debit and the ``keep`` columns."""
     t = _by_log(transfers, "token")
     legs = t.select(
         "token",
+        *keep,
         F.inline(
             F.array(
                 F.struct(
@@ -74,19 +94,7 @@ def share_balances(transfers: DataFrame) -> DataFrame:
             )
         ),
     ).where(F.col("holder") != ZERO_ADDRESS)
-    agg = legs.groupBy("token", "holder").agg(
-        F.try_sum("amount").alias("total"),
-        F.count_if(F.col("amount").isNull()).alias("wide_rows"),
-        F.count_if(~F.col("self_debit")).alias("transfers"),
-    )
-    wide = F.col("wide_rows") > 0
-    return agg.select(
-        "token",
-        "holder",
-        F.when(~wide, F.col("total")).cast("decimal(38,0)").alias("balance"),
-        wide.alias("wide"),
-        "transfers",
-    )
+    return legs
 
 
 def holder_counts(balances: DataFrame) -> DataFrame:
@@ -421,3 +429,33 @@ def share_supply_reconciliation(moves: DataFrame) -> DataFrame:
         F.coalesce((F.col("mint_gap") == 0) & (F.col("burn_gap") == 0) & (F.col("wide_rows") == 0), F.lit(False))
         .alias("balanced"),
     )
+
+
+def holder_balance_history(transfers: DataFrame) -> DataFrame:
+    """Each holder's share balance at the end of every UTC day on which a transfer touches it.
+
+    Legs as in :func:`share_balances` are summed per (token, holder, day), a key that spreads a busy
+    token over its holders and days; the running balance is then ordered per (token, holder) over
+    those daily rows only. ``balance`` is null from the first day a too-wide amount reaches the
+    holder (``wide`` true), or where the running total does not fit decimal(38,0). The last row of a
+    holder equals its :func:`share_balances` row.
+    """
+    legs = _balance_legs(transfers, "ts").withColumn("day", utc_date(F.unix_seconds("ts")))
+    daily = legs.groupBy("token", "holder", "day").agg(
+        F.when(F.count("amount") == 0, F.lit(0).cast("decimal(38,0)"))
+        .otherwise(F.try_sum("amount"))
+        .alias("net_change"),
+        F.count_if(F.col("amount").isNull()).alias("wide_rows"),
+        F.count_if(~F.col("self_debit")).alias("transfers"),
+    )
+    upto = Window.partitionBy("token", "holder").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    unknown = F.sum(F.when(F.col("net_change").isNull() | (F.col("wide_rows") > 0), 1).otherwise(0)).over(upto)
+    return daily.select(
+        "token",
+        "holder",
+        "day",
+        F.col("transfers").cast("long").alias("transfers"),
+        F.col("net_change").cast("decimal(38,0)").alias("net_change"),
+        F.when(unknown == 0, F.try_sum("net_change").over(upto)).cast("decimal(38,0)").alias("balance"),
+        (F.sum("wide_rows").over(upto) > 0).alias("wide"),
+    )

@@ -807,6 +807,33 @@ SELECT vault, day,
 FROM daily
 """
 
+HOLDER_BALANCE_HISTORY = _with(RECORDS) + f""",
+legs AS (
+    SELECT token, CAST(ts AS DATE) AS day, to_addr AS holder, value AS amount, false AS self_debit
+    FROM {_DEDUP_T}
+    UNION ALL
+    SELECT token, CAST(ts AS DATE), from_addr, -value, from_addr = to_addr FROM {_DEDUP_T}
+),
+daily AS (
+    SELECT token, holder, day,
+        count(*) FILTER (WHERE NOT self_debit) AS transfers,
+        coalesce(sum(CAST(amount AS HUGEINT)), 0) AS net,
+        count(*) FILTER (WHERE amount IS NULL) AS wide_rows
+    FROM legs WHERE holder <> '{'0' * 40}'
+    GROUP BY token, holder, day
+),
+running AS (
+    SELECT *,
+        sum(net) OVER upto AS bal,
+        sum(wide_rows) OVER upto AS wide_so_far
+    FROM daily
+    WINDOW upto AS (PARTITION BY token, holder ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT token, holder, day, CAST(transfers AS BIGINT) AS transfers, {_fits('net')} AS net_change,
+    CASE WHEN wide_so_far = 0 THEN {_fits('bal')} END AS balance, wide_so_far > 0 AS wide
+FROM running
+"""
+
 FETCH_LAG_DAILY = f"""
 WITH first AS (
     SELECT {_bare('address')} AS address, block_number, log_index,
@@ -895,5 +922,6 @@ ORACLES: dict[str, str] = {
     "depositor_cohorts": DEPOSITOR_COHORTS,
     "fetch_lag_daily": FETCH_LAG_DAILY,
     "share_supply_reconciliation": SHARE_SUPPLY_RECONCILIATION,
+    "holder_balance_history": HOLDER_BALANCE_HISTORY,
     "migrate_coverage": MIGRATE_COVERAGE,
 }
