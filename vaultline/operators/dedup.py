@@ -87,8 +87,10 @@ def existing_keys_of(batch_keys: DataFrame, stored_rows: DataFrame) -> DataFrame
     ``batch_keys`` and ``stored_rows`` are in the one layout (see
     :func:`vaultline.operators.enrich.record_default_keys` and :func:`stored_default_keys`).
     """
-    stored = _joinable(stored_rows.select(*KEY_LAYOUT).distinct())
-    return stored.join(_joinable(batch_keys).select(*_JOIN), _JOIN, "left_semi").select(*KEY_LAYOUT)
+    # the semi-join first reduces the stored side to the batch's keys; only those are de-duplicated
+    stored = _joinable(stored_rows.select(*KEY_LAYOUT))
+    hits = stored.join(_joinable(batch_keys).select(*_JOIN), _JOIN, "left_semi")
+    return hits.select(*KEY_LAYOUT).distinct()
 
 
 def orphans_of(stored_rows: DataFrame, batch_keys: DataFrame) -> DataFrame:
