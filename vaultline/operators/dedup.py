@@ -30,9 +30,13 @@ ADDRESS_COLUMN = {"deposit": "vault", "withdrawal": "vault", "transfer": "token"
 
 
 def stored_keys(stored: DataFrame, kind: str) -> DataFrame:
-    """Distinct default keys of a stored table, as bare lower-case hex."""
+    """Default keys of a stored table, as bare lower-case hex, one per stored row.
+
+    Not de-duplicated: as the right side of a semi- or anti-join, repeats change nothing, and a
+    ``distinct`` there would shuffle the whole stored table once more.
+    """
     cols = DEFAULT_KEYS[kind]
-    return stored.select(*[bare_hex(c).alias(c) for c in cols]).distinct()
+    return stored.select(*[bare_hex(c).alias(c) for c in cols])
 
 
 def existing_keys(batch: DataFrame, stored: DataFrame, kind: str) -> DataFrame:
@@ -43,7 +47,7 @@ def existing_keys(batch: DataFrame, stored: DataFrame, kind: str) -> DataFrame:
     """
     cols = DEFAULT_KEYS[kind]
     batch_keys = batch.select(*[bare_hex(c).alias(c) for c in cols])
-    return stored_keys(stored, kind).join(batch_keys, cols, "left_semi")
+    return stored_keys(stored, kind).join(batch_keys, cols, "left_semi").distinct()
 
 
 def stored_default_keys(stored: dict[str, DataFrame]) -> DataFrame:
