@@ -79,3 +79,33 @@ def test_migration_is_repeatable(spark, data_dir):
     twice = sinks.migrated_coverage(once, t.legacy_coverage())
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
     assert once.count() >= t.coverage().count()
+
+
+def test_event_sink_appends_new_rows_once_in_monthly_sorted_files(spark, data_dir, tmp_path):
+    import pyarrow.parquet as pq
+
+    from vaultline.operators import enrich
+
+    folder = str(data_dir / "sf0.001")
+    t = TableFolder(spark, folder)
+    store = EventStore(spark, str(tmp_path / "store"), snapshot=folder)
+    batch = enrich.deposit_records(t.raw_logs(), t.blocks(), t.contracts())
+    stored = t.deposits()
+    written = sinks.write_events(store, batch, "deposit")
+    # what was written: the batch rows whose default key was not stored, repeats in the batch kept
+    key = ["vault", "tx_hash", "sender", "owner"]
+    want = batch.join(stored.select(*key).distinct(), key, "left_anti")
+    cols = batch.columns
+    assert sorted(map(tuple, written.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, want.select(*cols).collect()), key=repr
+    )
+    assert sinks.write_events(store, batch, "deposit").count() == 0
+    # one folder per month, and inside each file the rows are ordered by vault, then block
+    parts = sorted((tmp_path / "store" / "erc4626_deposits").glob("yyyymm=*"))
+    assert parts and {p.name for p in parts} == {
+        f"yyyymm={r.yyyymm}" for r in written.select("yyyymm").distinct().collect()
+    }
+    for f in (tmp_path / "store" / "erc4626_deposits").glob("yyyymm=*/*.parquet"):
+        rows = pq.read_table(f, columns=["vault", "block_number"]).to_pylist()
+        keys = [(r["vault"], r["block_number"]) for r in rows]
+        assert keys == sorted(keys)
