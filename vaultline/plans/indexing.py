@@ -3,8 +3,9 @@
 A run takes a set of chunks (address, start_block, end_block) and does, for all of them at once:
 
 1. every labelled log in a chunk gets its outcome (record or reject reason) and chunk, in one plan
-   over the whole log table; that frame is checkpointed to the shared folder so the writes and the
-   counts below come from one evaluation and a lost executor does not recompute the scan;
+   over the whole log table; that frame is written once as Parquet to the shared folder and read
+   back, so the writes and the counts below come from one evaluation and a lost executor does not
+   recompute the scan;
 2. the records of each kind whose default key is not stored are appended to that kind's monthly
    table (a failing table does not stop the others);
 3. one ledger row per chunk is appended, after the events, with the chunk's status.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from vaultline.functions.hexcodec import bare_hex
 from vaultline.operators import chain, chunks as ch, coverage as cov, dedup, enrich
-from vaultline.plans.store import EventStore, shared_folder, write_time
+from vaultline.plans.store import EventStore, Staged, shared_folder, write_time
 from vaultline.schemas import EVENT_TABLES
 from vaultline.sources.tables import TableFolder
 
@@ -110,10 +111,14 @@ def run_chunks(store: EventStore, inputs: ChainInputs, chunk_rows: DataFrame) ->
     """Index the given chunks: append new events, then one ledger row per chunk."""
     shared_folder(store.spark)
     chunk_rows = chunk_rows.select("address", "start_block", "end_block").checkpoint()
-    placed = placed_outcomes(inputs, chunk_rows).checkpoint()
-    at = write_time()
-    ok = _append_events(store, placed, at)
-    totals = chunk_totals(placed, chunk_rows, all(ok.values())).checkpoint()
+    staged = Staged(placed_outcomes(inputs, chunk_rows), "placed_outcomes")
+    try:
+        placed = staged.frame
+        at = write_time()
+        ok = _append_events(store, placed, at)
+        totals = chunk_totals(placed, chunk_rows, all(ok.values())).checkpoint()
+    finally:
+        staged.drop()
     ledger_rows = ch.chunk_status(totals).select(
         "*", F.lit(at).alias("created_at"), F.lit(at).alias("updated_at")
     )

@@ -52,6 +52,28 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+class Staged:
+    """A frame written once as Parquet to the shared checkpoint folder and read back from there.
+
+    It cuts the lineage like ``checkpoint()``, but the copy is compressed and columnar (a checkpoint
+    stores serialized rows, uncompressed unless the cluster says otherwise), which matters when the
+    frame holds every decoded log of a run. :meth:`drop` removes the folder, which this object made,
+    once nothing reads it any more.
+    """
+
+    def __init__(self, df: DataFrame, name: str):
+        spark = df.sparkSession
+        self.spark = spark
+        self.path = f"{shared_folder(spark)}/vaultline-stage-{uuid.uuid4().hex}/{name}"
+        df.write.parquet(self.path)
+        self.frame = spark.read.schema(df.schema).parquet(self.path)
+
+    def drop(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.path).getParent()
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def write_time() -> dt.datetime:
     """The time stamped on rows of one write (UTC, microseconds), also used to read them back."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
