@@ -2,7 +2,9 @@
 
 :func:`stream_ingest` appends new events per micro-batch with ``foreachBatch``. The stored tables
 are the duplicate state, on the log key (address, tx_hash, log_index), which is safe whatever the
-split into micro-batches: a replayed or overlapping batch finds its rows stored and adds none. No
+split into micro-batches: a replayed or overlapping batch finds its rows stored and adds none. The
+check scans the stored keys but never shuffles them: they are first reduced to the micro-batch's
+keys with a broadcast semi-join. No
 watermark is used, because gap repairs and late fetches arrive arbitrarily late and must not be
 dropped. Logs whose block time is not known yet are kept in a ``pending_logs`` table and tried again
 with every later micro-batch. Each batch saves a ``realtime`` checkpoint per vault it wrote to, and
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.operators import dedup, enrich
+from vaultline.operators.broadcast import checked_broadcast
 from vaultline.operators.decode import RAW_COLUMNS
 from vaultline.plans.store import EventStore, write_time
 from vaultline.schemas import EVENT_TABLES, RAW_LOGS
@@ -59,12 +62,19 @@ def ingest_batch(
         at = write_time()
 
         def append(kind: str, table: str) -> None:
-            recs = enrich.records(outcomes, kind)
+            recs = enrich.records(outcomes, kind).dropDuplicates(
+                [dedup.ADDRESS_COLUMN[kind], "tx_hash", "log_index"]
+            )
             key_cols = [dedup.ADDRESS_COLUMN[kind], "tx_hash", "log_index"]
             stored = dedup.stored_log_keys(store.read(table), kind).select(
                 F.col("address").alias(key_cols[0]), "tx_hash", "log_index"
             )
-            new = recs.dropDuplicates(key_cols).join(stored, key_cols, "left_anti")
+            # The stored keys are first cut down to the batch's keys (broadcast behind a size
+            # check), so the growing store is scanned but not shuffled; the anti-join then only
+            # meets those hits.
+            batch_keys = checked_broadcast(recs.select(*key_cols), bounded_by=[recs])
+            hits = stored.join(batch_keys, key_cols, "left_semi")
+            new = recs.join(hits, key_cols, "left_anti")
             store.append(table, new.withColumn("created_at", F.lit(at)))
 
         # the three tables are independent: their writes run side by side, and a failed one fails
