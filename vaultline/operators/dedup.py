@@ -13,10 +13,13 @@ Stored keys are compared as bare lower-case hex.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.functions.hexcodec import bare_hex
+from vaultline.operators.broadcast import MAX_BROADCAST_ROWS, row_bound
 
 #: Default duplicate key of each event kind, in stored column names.
 DEFAULT_KEYS: dict[str, list[str]] = {
@@ -109,12 +112,26 @@ def orphans_of(stored_rows: DataFrame, batch_keys: DataFrame) -> DataFrame:
     )
 
 
-def new_rows(batch: DataFrame, stored: DataFrame, kind: str) -> DataFrame:
-    """Batch rows whose default key is not stored; repeats inside the batch are kept."""
+def new_rows(
+    batch: DataFrame,
+    stored: DataFrame,
+    kind: str,
+    batch_bounded_by: Sequence[DataFrame] | None = None,
+) -> DataFrame:
+    """Batch rows whose default key is not stored; repeats inside the batch are kept.
+
+    With ``batch_bounded_by`` (frames with at least as many rows as the batch, cheap to count), a
+    batch proven small has its keys broadcast and the stored keys are first cut down to them with a
+    semi-join: the stored table is scanned but not shuffled, which is what a gap repair into a large
+    store needs. Otherwise, or beyond the bound, it is one shuffled anti-join.
+    """
     cols = DEFAULT_KEYS[kind]
+    kcols = [f"_k_{c}" for c in cols]
     keyed = batch.select("*", *[bare_hex(c).alias(f"_k_{c}") for c in cols])
     known = stored_keys(stored, kind).select(*[F.col(c).alias(f"_k_{c}") for c in cols])
-    return keyed.join(known, [f"_k_{c}" for c in cols], "left_anti").select(*batch.columns)
+    if batch_bounded_by is not None and row_bound(batch_bounded_by, MAX_BROADCAST_ROWS) <= MAX_BROADCAST_ROWS:
+        known = known.join(F.broadcast(keyed.select(*kcols)), kcols, "left_semi")
+    return keyed.join(known, kcols, "left_anti").select(*batch.columns)
 
 
 def log_keys(batch: DataFrame, kind: str) -> DataFrame:

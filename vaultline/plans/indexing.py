@@ -72,7 +72,9 @@ def _append_events(store: EventStore, placed: DataFrame, at: dt.datetime) -> dic
 
     def append(kind: str, table: str) -> bool:
         batch = enrich.records(placed, kind)
-        new = dedup.new_rows(batch, store.read(table), kind).withColumn("created_at", F.lit(at))
+        new = dedup.new_rows(batch, store.read(table), kind, batch_bounded_by=[placed]).withColumn(
+            "created_at", F.lit(at)
+        )
         try:
             store.append(table, new)
             return True
