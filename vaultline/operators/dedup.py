@@ -94,9 +94,11 @@ def existing_keys_of(batch_keys: DataFrame, stored_rows: DataFrame) -> DataFrame
     ``batch_keys`` and ``stored_rows`` are in the one layout (see
     :func:`vaultline.operators.enrich.record_default_keys` and :func:`stored_default_keys`).
     """
-    # the semi-join first reduces the stored side to the batch's keys; only those are de-duplicated
+    # The join first reduces the stored side to the batch's keys; only those are de-duplicated. An
+    # inner join on the distinct batch keys, not a semi-join: the optimizer pushes semi-joins into
+    # each branch of the stored tables' union, which would decode the logs once per branch.
     stored = _joinable(stored_rows.select(*KEY_LAYOUT))
-    hits = stored.join(_joinable(batch_keys).select(*_JOIN), _JOIN, "left_semi")
+    hits = stored.join(_joinable(batch_keys).select(*_JOIN).distinct(), _JOIN, "inner")
     return hits.select(*KEY_LAYOUT).distinct()
 
 
