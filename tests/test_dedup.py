@@ -43,7 +43,8 @@ def test_duplicate_cases(spark):
         stored = _stored(spark, _records(spark, stored_rows)) if stored_rows else _stored(spark, batch.limit(0))
         assert _keys(dedup.new_rows(batch, stored, "deposit").collect()) == by_default
         # a batch proven small takes the broadcast semi-join path: same rows
-        small = dedup.new_rows(batch, stored, "deposit", batch_bounded_by=[batch])
+        assert dedup.small_batch([batch])
+        small = dedup.new_rows(batch, stored, "deposit", broadcast_batch=True)
         assert _keys(small.collect()) == by_default
         new_keys = dedup.new_by_log_key(dedup.log_keys(batch, "deposit"), dedup.stored_log_keys(stored, "deposit"))
         got = sorted(r["log_index"] for r in new_keys.collect())

@@ -114,24 +114,24 @@ def orphans_of(stored_rows: DataFrame, batch_keys: DataFrame) -> DataFrame:
     )
 
 
-def new_rows(
-    batch: DataFrame,
-    stored: DataFrame,
-    kind: str,
-    batch_bounded_by: Sequence[DataFrame] | None = None,
-) -> DataFrame:
+def small_batch(bounded_by: Sequence[DataFrame]) -> bool:
+    """Whether frames with at least as many rows as a batch hold at most the broadcast limit."""
+    return row_bound(bounded_by, MAX_BROADCAST_ROWS) <= MAX_BROADCAST_ROWS
+
+
+def new_rows(batch: DataFrame, stored: DataFrame, kind: str, broadcast_batch: bool = False) -> DataFrame:
     """Batch rows whose default key is not stored; repeats inside the batch are kept.
 
-    With ``batch_bounded_by`` (frames with at least as many rows as the batch, cheap to count), a
-    batch proven small has its keys broadcast and the stored keys are first cut down to them with a
-    semi-join: the stored table is scanned but not shuffled, which is what a gap repair into a large
-    store needs. Otherwise, or beyond the bound, it is one shuffled anti-join.
+    With ``broadcast_batch`` (for a batch proven small, see :func:`small_batch`) the batch's keys are
+    broadcast and the stored keys are first cut down to them with a semi-join: the stored table is
+    scanned but not shuffled, which is what a gap repair into a large store needs. Otherwise it is
+    one shuffled anti-join.
     """
     cols = DEFAULT_KEYS[kind]
     kcols = [f"_k_{c}" for c in cols]
     keyed = batch.select("*", *[bare_hex(c).alias(f"_k_{c}") for c in cols])
     known = stored_keys(stored, kind).select(*[F.col(c).alias(f"_k_{c}") for c in cols])
-    if batch_bounded_by is not None and row_bound(batch_bounded_by, MAX_BROADCAST_ROWS) <= MAX_BROADCAST_ROWS:
+    if broadcast_batch:
         known = known.join(F.broadcast(keyed.select(*kcols)), kcols, "left_semi")
     return keyed.join(known, kcols, "left_anti").select(*batch.columns)
 

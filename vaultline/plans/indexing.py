@@ -70,11 +70,11 @@ def _append_events(store: EventStore, placed: DataFrame, at: dt.datetime) -> dic
     several threads side by side) and a failing table does not stop the others.
     """
 
+    small = dedup.small_batch([placed])
+
     def append(kind: str, table: str) -> bool:
         batch = enrich.records(placed, kind)
-        new = dedup.new_rows(batch, store.read(table), kind, batch_bounded_by=[placed]).withColumn(
-            "created_at", F.lit(at)
-        )
+        new = dedup.new_rows(batch, store.read(table), kind, small).withColumn("created_at", F.lit(at))
         try:
             store.append(table, new)
             return True
