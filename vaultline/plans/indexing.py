@@ -63,14 +63,16 @@ def placed_outcomes(inputs: ChainInputs, chunks: DataFrame) -> DataFrame:
     return ch.assign_to_ranges(outcomes, chunks.select("address", "start_block", "end_block"))
 
 
-def _append_events(store: EventStore, placed: DataFrame, at: dt.datetime) -> dict[str, bool]:
+def _append_events(store: EventStore, placed: DataFrame, at: dt.datetime, repair: bool) -> dict[str, bool]:
     """Append each kind's new records to its table; whether each write succeeded.
 
     The three tables are independent, so their writes are submitted together (Spark runs jobs from
-    several threads side by side) and a failing table does not stop the others.
+    several threads side by side) and a failing table does not stop the others. A ``repair`` batch
+    is usually small against a large store: when it is proven small, the duplicate check scans the
+    store without shuffling it (see :func:`vaultline.operators.dedup.new_rows`).
     """
 
-    small = dedup.small_batch([placed])
+    small = repair and dedup.small_batch([placed])
 
     def append(kind: str, table: str) -> bool:
         batch = enrich.records(placed, kind)
@@ -109,15 +111,18 @@ def chunk_totals(placed: DataFrame, chunk_rows: DataFrame, writes_ok: bool = Tru
     return ch.totals_on_grid(counted, chunk_rows, F.lit(writes_ok))
 
 
-def run_chunks(store: EventStore, inputs: ChainInputs, chunk_rows: DataFrame) -> RunResult:
-    """Index the given chunks: append new events, then one ledger row per chunk."""
+def run_chunks(store: EventStore, inputs: ChainInputs, chunk_rows: DataFrame, repair: bool = False) -> RunResult:
+    """Index the given chunks: append new events, then one ledger row per chunk.
+
+    ``repair``: the chunks repair gaps of an existing store (a small batch against a large store).
+    """
     shared_folder(store.spark)
     chunk_rows = chunk_rows.select("address", "start_block", "end_block").checkpoint()
     staged = Staged(placed_outcomes(inputs, chunk_rows), "placed_outcomes")
     try:
         placed = staged.frame
         at = write_time()
-        ok = _append_events(store, placed, at)
+        ok = _append_events(store, placed, at, repair)
         totals = chunk_totals(placed, chunk_rows, all(ok.values())).checkpoint()
     finally:
         staged.drop()
@@ -194,7 +199,7 @@ def fill_gaps(store: EventStore, inputs: ChainInputs) -> DataFrame:
         chunk_rows = ch.block_chunks(gaps.where(F.col("reason") == reason))
         if chunk_rows.isEmpty():
             continue
-        results.append(ch.chunk_status(run_chunks(store, inputs, chunk_rows).totals))
+        results.append(ch.chunk_status(run_chunks(store, inputs, chunk_rows, repair=True).totals))
     if not results:
         return store.spark.createDataFrame(
             [],
@@ -229,7 +234,7 @@ def smart_backfill(store: EventStore, inputs: ChainInputs) -> DataFrame:
         bounds.select("address", "head_block"), "address"
     ).select("address", "start_block", F.col("head_block").alias("end_block"))
     chunk_rows = ch.block_chunks(repair_ranges.unionByName(forward))
-    result = run_chunks(store, inputs, chunk_rows)
+    result = run_chunks(store, inputs, chunk_rows, repair=True)
 
     after = store_ledger(store)
     prefix = cov.completed_prefix(after, bounds)
@@ -272,7 +277,7 @@ def backfill_until_converged(store: EventStore, inputs: ChainInputs, max_rounds:
         chunk_rows = ch.block_chunks(gaps).checkpoint()
         if chunk_rows.isEmpty():
             break
-        totals = run_chunks(store, inputs, chunk_rows).totals
+        totals = run_chunks(store, inputs, chunk_rows, repair=True).totals
         closed = (
             totals.where(F.col("status") == "completed")
             .select("address")
