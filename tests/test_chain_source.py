@@ -111,3 +111,26 @@ def test_contract_names_are_read_once_per_address(spark, tmp_path):
     assert got == {VAULT: "Made-up Vault ü", other: "OLD", third: None}
     assert decode_name("0x") is None
     assert decode_name(_abi_string("x")[:-64]) is None
+
+
+def test_network_errors_are_retried_on_the_same_window_then_reported():
+    from vaultline.sources.chain import fetch_window
+
+    calls = []
+
+    def flaky(method, params):
+        # a made-up transport: the connection drops twice, then the node answers
+        calls.append((params[0]["fromBlock"], params[0]["toBlock"]))
+        if len(calls) <= 2:
+            raise ConnectionResetError("connection reset")
+        return [_log(5, 0)]
+
+    rows = list(fetch_window(flaky, [VAULT], 1, 1000, min_range=100, retries=3, pause=0))
+    assert [(r[1], r[9]) for r in rows] == [(5, True)]
+    assert set(calls) == {(hex(1), hex(1000))}  # never halved for a network error
+
+    def down(method, params):
+        raise TimeoutError("timed out")
+
+    rows = list(fetch_window(down, [VAULT], 1, 1000, min_range=100, retries=2, pause=0))
+    assert [(r[7], r[8], r[9]) for r in rows] == [(1, 1000, False)]

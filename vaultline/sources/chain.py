@@ -186,7 +186,8 @@ def fetch_window(
 ) -> Iterator[tuple]:
     """Rows of all logs of ``addresses`` in ``[start, end]``; refused windows are halved and both
     halves fetched; a window that fails at the smallest size after ``retries`` tries becomes one
-    ``window_ok = false`` row."""
+    ``window_ok = false`` row. A network error (no answer at all) is retried on the same window,
+    since a smaller window would not help, and then reported the same way."""
     pending = [(start, end)]
     while pending:
         s, e = pending.pop()
@@ -195,8 +196,8 @@ def fetch_window(
             params = [{"address": addresses, "fromBlock": hex(s), "toBlock": hex(e)}]
             try:
                 logs = call("eth_getLogs", params)
-            except NodeError as err:
-                if e - s + 1 > min_range:
+            except (NodeError, OSError) as err:
+                if isinstance(err, NodeError) and e - s + 1 > min_range:
                     mid = s + (e - s + 1) // 2
                     pending.append((mid, e))
                     pending.append((s, mid - 1))
@@ -278,7 +279,8 @@ def read_chain_logs(spark, endpoint: str, addresses: list[str], from_block: int,
 def fetch_block_times(block_numbers: DataFrame, endpoint: str) -> DataFrame:
     """block_number, timestamp for each distinct block of ``block_numbers`` (column block_number).
 
-    Blocks the node does not answer for are left out, so they stay in ``blocks_to_fetch``.
+    Blocks the node does not answer for (refused, or no answer at all) are left out, so they stay
+    in ``blocks_to_fetch``.
     """
 
     def fetch(batches):
@@ -288,7 +290,7 @@ def fetch_block_times(block_numbers: DataFrame, endpoint: str) -> DataFrame:
             for b in pdf["block_number"]:
                 try:
                     block = call("eth_getBlockByNumber", [hex(int(b)), False])
-                except NodeError:
+                except (NodeError, OSError):
                     continue
                 if block:
                     rows.append((int(b), _int(block.get("timestamp"))))
@@ -308,7 +310,7 @@ def fetch_code(probes: DataFrame, endpoint: str) -> DataFrame:
             for a, b in zip(pdf["address"], pdf["block_number"]):
                 try:
                     code = call("eth_getCode", [a if a.startswith("0x") else "0x" + a, hex(int(b))])
-                except NodeError:
+                except (NodeError, OSError):
                     continue
                 rows.append((a, int(b), code))
             yield pd.DataFrame(rows, columns=["address", "block_number", "code"])
@@ -353,7 +355,7 @@ def fetch_contract_names(addresses: DataFrame, endpoint: str) -> DataFrame:
                 to = a if a.startswith("0x") else "0x" + a
                 try:
                     name = decode_name(call("eth_call", [{"to": to, "data": NAME_CALL_DATA}, "latest"]))
-                except NodeError:
+                except (NodeError, OSError):
                     name = None
                 rows.append((a, name))
             yield pd.DataFrame(rows, columns=["address", "name"])
