@@ -109,3 +109,14 @@ def test_event_sink_appends_new_rows_once_in_monthly_sorted_files(spark, data_di
         rows = pq.read_table(f, columns=["vault", "block_number"]).to_pylist()
         keys = [(r["vault"], r["block_number"]) for r in rows]
         assert keys == sorted(keys)
+
+
+def test_staged_batches_are_removed_after_the_run(spark, data_dir, tmp_path):
+    from pathlib import Path
+
+    from vaultline.plans.store import shared_folder
+
+    store, inputs = _setup(spark, data_dir, tmp_path)
+    indexing.backfill(store, inputs).collect()
+    folder = shared_folder(spark).removeprefix("file:")
+    assert not list(Path(folder).glob("vaultline-stage-*/*"))
