@@ -244,3 +244,16 @@ def test_last_balance_of_each_holder_equals_share_balances(spark, data_dir):
     assert sorted(map(tuple, totals.collect())) == sorted(
         (r.token, r.holder, r.transfers) for r in balances.collect()
     )
+
+
+def test_flows_from_record_tables_equal_the_single_pass_flows(spark, data_dir):
+    from vaultline.operators import enrich
+    from vaultline.sources.tables import TableFolder
+
+    t = TableFolder(spark, str(data_dir / "sf0.001"))
+    outcomes = enrich.log_outcomes(t.raw_logs(), t.blocks(), t.contracts(), t.contract_code())
+    one_pass = enrich.vault_flows(outcomes)
+    from_tables = analytics.flows(enrich.records(outcomes, "deposit"), enrich.records(outcomes, "withdrawal"))
+    cols = analytics.FLOW_COLUMNS
+    rows = sorted(map(tuple, one_pass.select(*cols).collect()), key=repr)
+    assert rows and rows == sorted(map(tuple, from_tables.select(*cols).collect()), key=repr)
