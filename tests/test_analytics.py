@@ -257,3 +257,18 @@ def test_flows_from_record_tables_equal_the_single_pass_flows(spark, data_dir):
     cols = analytics.FLOW_COLUMNS
     rows = sorted(map(tuple, one_pass.select(*cols).collect()), key=repr)
     assert rows and rows == sorted(map(tuple, from_tables.select(*cols).collect()), key=repr)
+
+
+def test_deposits_and_mints_from_record_tables_equal_the_single_pass_frame(spark, data_dir):
+    from vaultline.operators import enrich
+    from vaultline.sources.tables import TableFolder
+
+    t = TableFolder(spark, str(data_dir / "sf0.001"))
+    outcomes = enrich.log_outcomes(t.raw_logs(), t.blocks(), t.contracts(), t.contract_code())
+    one_pass = enrich.deposits_and_mints(outcomes)
+    from_tables = analytics.deposits_and_mints(
+        enrich.records(outcomes, "deposit"), enrich.records(outcomes, "transfer")
+    )
+    cols = ["vault", "tx_hash", "log_index", "owner", "shares_hex", "mint_hex", "is_deposit"]
+    rows = sorted(map(tuple, one_pass.select(*cols).collect()), key=repr)
+    assert rows and rows == sorted(map(tuple, from_tables.select(*cols).collect()), key=repr)
