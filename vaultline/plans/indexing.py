@@ -58,8 +58,18 @@ class RunResult:
 
 
 def placed_outcomes(inputs: ChainInputs, chunks: DataFrame) -> DataFrame:
-    """Labelled logs of the chunks' addresses placed in their chunk (range_start, range_end)."""
-    outcomes = enrich.log_outcomes(inputs.logs, inputs.blocks, inputs.contracts, inputs.contract_code)
+    """Labelled logs of the chunks' addresses placed in their chunk (range_start, range_end).
+
+    The log scan is bounded by the chunks' lowest start and highest end, two numbers from the small
+    chunk grid given to the Parquet scan as literal filters, so repairing a few recent gaps skips
+    the row groups of the rest of the history; logs outside every chunk could not be placed anyway.
+    """
+    lo, hi = chunks.agg(F.min("start_block"), F.max("end_block")).first()
+    if lo is None:
+        logs = inputs.logs.where(F.lit(False))
+    else:
+        logs = inputs.logs.where(F.col("block_number").between(int(lo), int(hi)))
+    outcomes = enrich.log_outcomes(logs, inputs.blocks, inputs.contracts, inputs.contract_code)
     return ch.assign_to_ranges(outcomes, chunks.select("address", "start_block", "end_block"))
 
 
