@@ -26,9 +26,9 @@ from vaultline.llm.text import as_row, sha256_hex, table
 #: Split pattern of the byte_bpe_* rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Most words whose tokens a worker remembers; beyond it the memory is emptied and words are merged again.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 800_000
 #: Characters of text handled at a time, and bytes of new words per recursive query.
-TEXT_BLOCK, WORD_BLOCK = 8_000_000, 500_000
+TEXT_BLOCK, WORD_BLOCK = 4_000_000, 500_000
 
 #: Every way to make a token out of two others. A token is plain if no pair that it can form has a lower
 #: rank than itself: then all its occurrences in a word may be merged at once with the same result.
@@ -54,23 +54,38 @@ with recursive tokens(round, word, pos, token) as (
     ), found as (
         select word, i, m.token, plain from pairs p join merges m on p.token = m.l and p.following = m.r
     ), lowest as (
-        select word, min(token) as token from found group by word
-    ), runs as (
-        select *, i - row_number() over (partition by word order by i) as run, min(i) over (partition by word) as first
-        from found join lowest using (word, token)
+        select word, min(token::bigint << 32 | i) as best from found group by word
+    ) {contract})
+), last as (select word, max(round) as round from tokens group by word)
+select word, pos, token from tokens join last using (word, round) order by word, pos
+"""
+
+#: Contracts the leftmost pair of the lowest rank in each word.
+LEFTMOST = """
+    select round + 1, word, pos, case when i = (best & 4294967295) then (best >> 32)::int else token end
+    from pairs join lowest using (word) where i <> (best & 4294967295) + 1
+"""
+
+#: Long words would take a round for every merge. Here all pairs of the lowest rank are contracted in
+#: one round where the token is plain; in a run of overlapping pairs, every second one.
+ALL_LOWEST = """
+    , runs as (
+        select word, i, token, plain, i - row_number() over (partition by word order by i) as run, best
+        from found join lowest using (word) where token = best >> 32
     ), merged as (
-        select word, i, token from (select *, row_number() over (partition by word, run order by i) as nth from runs)
-        where case when plain then nth % 2 = 1 else i = first end
+        select word, i, token
+        from (select *, row_number() over (partition by word, run order by i) as nth from runs)
+        where case when plain then nth % 2 = 1 else i = (best & 4294967295) end
     )
     select round + 1, p.word, pos, coalesce(a.token, p.token)
     from pairs p
     join lowest using (word)
     left join merged a on a.word = p.word and a.i = p.i
     left join merged b on b.word = p.word and b.i = p.i - 1
-    where b.i is null)
-), last as (select word, max(round) as round from tokens group by word)
-select word, pos, token from tokens join last using (word, round) order by word, pos
+    where b.i is null
 """
+#: Bytes from which a word counts as long.
+LONG_WORD = 48
 
 #: Bytes of each text from its tokens in order.
 DECODE_SQL = """
@@ -130,28 +145,33 @@ class WordTokens:
         lengths[rows.column("text").to_numpy() + 1] = [len(x) // 2 for x in hexed]
         return np.frombuffer(bytes.fromhex("".join(hexed)), np.uint8), np.cumsum(lengths)
 
-    def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode(self, words: list[bytes], contract: str) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.array([len(w) for w in words])
         word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
         letters = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         self.db.register("letters", pa.table({"word": word, "pos": np.arange(len(word), dtype=np.int32), "token": letters}))
-        rows = self.db.sql(ENCODE_SQL).to_arrow_table()
+        rows = self.db.sql(ENCODE_SQL.format(contract=contract)).to_arrow_table()
         counts = np.bincount(rows.column("word").to_numpy(), minlength=len(words))
         return rows.column("token").to_numpy(), np.concatenate([[0], np.cumsum(counts)])
 
     def learn(self, words: set[str]) -> None:
-        new = sorted(w for w in words if w not in self.index)
+        new = [w for w in words if w not in self.index]
         if len(self.index) + len(new) > REMEMBERED_WORDS:
             self.forget()
-            new = sorted(w for w in words if w not in self.index)
+            new = [w for w in words if w not in self.index]
         encoded = [w.encode() for w in new]
+        for long in (False, True):
+            some = [(w, e) for w, e in zip(new, encoded) if (len(e) >= LONG_WORD) == long]
+            self._learn([w for w, _ in some], [e for _, e in some], ALL_LOWEST if long else LEFTMOST)
+
+    def _learn(self, new: list[str], encoded: list[bytes], contract: str) -> None:
         at = 0
         while at < len(new):
             end, size = at, 0
             while end < len(new) and (end == at or size + len(encoded[end]) <= WORD_BLOCK):
                 size += len(encoded[end])
                 end += 1
-            ids, starts = self._encode(encoded[at:end])
+            ids, starts = self._encode(encoded[at:end], contract)
             decoded, byte_starts = self._decode(ids, starts)
             for i, w in enumerate(new[at:end], len(self.id_starts) - 1):
                 self.index[w] = i
