@@ -26,8 +26,9 @@ CONTAMINATED_ONE_IN = 20
 MAX_BROADCAST_HITS = 200_000
 
 #: A word in its original case with what follows it up to the next word, or what precedes the first word.
-_PIECE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*|^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_STARTS_WITH_WORD = r"^[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+_LETTERS, _OTHERS = r"[0-9A-Za-z\x{80}-\x{10FFFF}]", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+_PIECE = f"{_LETTERS}+{_OTHERS}*|^{_OTHERS}+"
+_STARTS_WITH_WORD = f"^{_LETTERS}"
 
 
 def normalised_words(text: Column) -> Column:
