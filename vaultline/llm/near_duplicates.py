@@ -1,9 +1,9 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles, joined exactly.
 
-1. Every document becomes its set of distinct five-word shingles (64-bit hashes). Counting in how many
-   documents each shingle occurs leaves those that two or more share. A document that shares less than
-   three quarters of its set can have no partner and needs nothing further; in most corpora that is
-   nearly every document.
+1. Every document becomes its set of distinct five-word shingles (64-bit hashes). Similar sets have many
+   shingles in common already among the 5/12 with the smallest hashes, so those are counted first, and
+   documents that share too few of them with any other have no partner and need nothing further; in most
+   corpora that is nearly every document. Of the others, all shingles are counted over all documents left.
 2. Shingles are ordered from rare to common. Two similar sets must share one within their prefixes, the
    first quarter. Documents with the same prefix and size form one group, and only groups are matched:
    by a common prefix shingle, with sizes and positions that still allow enough overlap. Matches are
@@ -83,24 +83,29 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
     return once.unionByName(docs.join(repeated, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")))
 
 
-def _shingled(docs: DataFrame, with_hashes: bool) -> DataFrame:
-    """``id`` and ``size`` of every set, and its ``hashes`` if asked for."""
+def _head_size(size):
+    """How many of the smallest hashes of a set are counted first."""
+    return size // 4 + size // 6 + 1
+
+
+def _shingled(docs: DataFrame, part: str = "none") -> DataFrame:
+    """``id`` and ``size`` of every set, with its ``hashes``: ``none``, the ``head`` or ``all`` of them."""
     words = words_of(ascii_lower(F.col("text")), SPACED_WORD)
     frame = docs.select("id", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                sets = shingle_sets(part.column("words"))
-                sizes = np.array([len(s) for s in sets], np.int32)
-                columns = [part.column("id"), pa.array(sizes)]
-                if with_hashes:
-                    offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-                    columns.append(pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sets).view(np.int64))))
+                rows = batch.slice(at, 500)
+                sets = shingle_sets(rows.column("words"))
+                columns = [rows.column("id"), pa.array([len(s) for s in sets], pa.int32())]
+                if part != "none":
+                    sets = [s[: _head_size(len(s))] for s in sets] if part == "head" else sets
+                    offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets).view(np.int64))))
                 yield pa.RecordBatch.from_arrays(columns, ["id", "size", "hashes"][: len(columns)])
 
-    return frame.mapInArrow(run, "id bigint, size int" + ", hashes array<bigint>" * with_hashes)
+    return frame.mapInArrow(run, "id bigint, size int" + ", hashes array<bigint>" * (part != "none"))
 
 
 def _digest(*columns: Column | str) -> list[Column]:
@@ -108,28 +113,55 @@ def _digest(*columns: Column | str) -> list[Column]:
     return [F.xxhash64(F.lit(seed), *columns).alias(f"digest{seed}") for seed in (1, 2)]
 
 
-def _shared_shingles(docs: DataFrame) -> DataFrame:
-    """Documents that share at least 3/4 of their set: ``id``, ``size``, ``hashes`` from rare to common."""
-    postings = _shingled(docs, True).select("id", "size", F.explode("hashes").alias("hash"))
-    counted = postings.withColumn("docs", F.count(F.lit(1)).over(Window.partitionBy("hash"))).where("docs > 1")
-    shared = counted.groupBy("id").agg(F.first("size").alias("size"), F.sort_array(F.collect_list(F.struct("docs", "hash"))).alias("hashes"))
-    return shared.where(4 * F.size("hashes") >= 3 * F.col("size")).select("id", "size", F.col("hashes.hash").alias("hashes"))
+def _shared_postings(docs: DataFrame, part: str) -> DataFrame:
+    """``id``, ``size``, ``hash`` and its number of ``docs`` for every shingle that several documents hold."""
+    postings = _shingled(docs, part).select("id", "size", F.explode("hashes").alias("hash"))
+    return postings.withColumn("docs", F.count(F.lit(1)).over(Window.partitionBy("hash"))).where("docs > 1")
+
+
+def _with_partners(docs: DataFrame) -> DataFrame:
+    """Ids of the documents that may be similar to another, judged by the smallest hashes of their sets.
+
+    Sets of sizes s and t have at least 3/4 max(s, t) in common, so they differ from their common part by
+    at most s/4 and t/4. Their first s/4 + k and t/4 + k hashes then have at least k in common, k being a
+    sixth of the smaller size, which is at least an eighth of the larger.
+    """
+    shared = _shared_postings(docs, "head").groupBy("id").agg(F.first("size").alias("size"), F.count(F.lit(1)).alias("n"))
+    return shared.where("n > floor(ceil(0.75 * size) / 6)").select("id")
+
+
+def _shared_sets(docs: DataFrame) -> DataFrame:
+    """Documents that share at least 3/4 of their set: ``id``, ``size``, ``hashes`` from rare to common.
+
+    ``own`` is the id where the set has a shingle that no other has, so equals no other set.
+    """
+    partners = staged(_with_partners(docs), "with_partners")
+    shared = _shared_postings(docs.join(checked_broadcast(partners), "id", "left_semi"), "all").repartition("id")
+    shared = shared.groupBy("id").agg(F.first("size").alias("size"), F.sort_array(F.collect_list(F.struct("docs", "hash"))).alias("hashes"))
+    shared = shared.where(4 * F.size("hashes") >= 3 * F.col("size")).select("id", "size", F.col("hashes.hash").alias("hashes"))
+    own = F.when(F.size("hashes") < F.col("size"), F.col("id")).alias("own")
+    return shared.select("id", "size", "hashes", own, F.struct(*_digest("hashes")).alias("all"), F.struct(*_digest(_prefix())).alias("first"))
+
+
+def _prefix() -> Column:
+    return F.slice("hashes", 1, F.floor(F.col("size") / 4).cast("int") + 1)
 
 
-def _matched_groups(sets: DataFrame) -> DataFrame:
-    """Spanning links ``a``, ``b`` between groups that share a prefix shingle and may be similar.
+def _matched_groups(groups: DataFrame) -> DataFrame:
+    """Spanning links ``a``, ``b`` between groups (sets by their first member) that may be similar.
 
     A set of size s whose first common shingle has r shingles from there on can only match sets of size
     up to (7 r - 3 s) / 3, its reach. Linking every group to the smaller group of the farthest reach
     connects all groups that reach each other.
     """
     size, alone = F.col("size"), F.col("size") - F.size("hashes")
-    postings = sets.select("group", "size", alone.alias("alone"), F.posexplode(F.slice("hashes", 1, F.greatest(F.floor(size / 4).cast("int") + 1 - alone, F.lit(0)))).alias("at", "hash"))
+    prefix = F.slice("hashes", 1, F.greatest(F.floor(size / 4).cast("int") + 1 - alone, F.lit(0)))
+    postings = groups.select("id", "size", alone.alias("alone"), F.posexplode(prefix).alias("at", "hash"))
     reach = F.floor((7 * (size - F.col("alone") - F.col("at")) - 3 * size) / 3)
-    earlier = Window.partitionBy("hash").orderBy("size", "group").rowsBetween(Window.unboundedPreceding, -1)
-    best = F.max(F.struct(reach.alias("reach"), F.col("group").alias("group"))).over(earlier)
+    earlier = Window.partitionBy("hash").orderBy("size", "id").rowsBetween(Window.unboundedPreceding, -1)
+    best = F.max(F.struct(reach.alias("reach"), F.col("id").alias("id"))).over(earlier)
     linked = postings.withColumn("best", best).where(F.col("best.reach") >= size)
-    return linked.select(F.col("group").alias("a"), F.col("best.group").alias("b")).distinct()
+    return linked.select(F.col("id").alias("a"), F.col("best.id").alias("b")).distinct()
 
 
 def similar_links(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -163,21 +195,22 @@ def similar_links(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray]) ->
     return links
 
 
-def _verified_links(members: DataFrame) -> DataFrame:
-    """Links between similar members (``cluster``, ``id``, ``size``, ``hashes``) of each cluster."""
-    totals = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("hashes")).alias("total")).where("n > 1")
-    blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
-    dealt = members.join(totals, "cluster").withColumn("blocks", blocks)
+def _verified_links(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Links between similar ``members`` (id, cluster, shingles) of each cluster, by their ``sets``."""
+    totals = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("shingles").alias("total")).where("n > 1")
+    dealt = members.join(totals, "cluster").withColumn("blocks", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int"))
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != F.col("block")) | (F.col("blocks") == 1))
-    dealt = dealt.select("cluster", "id", "size", "hashes", "block", F.explode(others).alias("other"))
-    dealt = dealt.select("cluster", "id", "size", "hashes", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    dealt = dealt.select("id", "cluster", "block", F.explode(others).alias("other"))
+    dealt = dealt.select("id", "cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         links = similar_links(block["id"].to_numpy(), block["size"].to_numpy(np.int64), list(block["hashes"]))
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return dealt.groupBy("cluster", "i", "j").applyInPandas(compare, "a bigint, b bigint")
+    dealt = checked_broadcast(staged(dealt, "blocks"))
+    compared = sets.select("id", "size", "hashes").join(dealt, "id").groupBy("cluster", "i", "j")
+    return compared.applyInPandas(compare, "a bigint, b bigint")
 
 
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -189,27 +222,20 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     known = _one_row_per_id(rows.where("id is not null"))
-    sets = staged(_shared_shingles(known), "shared_shingles")
-    # Equal sets are represented by the smallest id; a set with a shingle of its own equals no other.
-    own = F.when(F.size("hashes") < F.col("size"), F.col("id"))
-    units = sets.select("id", "size", own.alias("own"), *_digest("hashes")).withColumn(
-        "unit", F.min("id").over(Window.partitionBy("size", "own", "digest1", "digest2"))
-    )
-    copies = staged(units.select("id", "unit"), "copies")
-    distinct = sets.join(copies.where("id = unit").select("id"), "id", "left_semi")
-    prefix = F.slice("hashes", 1, F.floor(F.col("size") / 4).cast("int") + 1)
-    grouped = distinct.select("id", "size", "hashes", own.alias("own"), *_digest(prefix))
-    grouped = grouped.withColumn("group", F.min("id").over(Window.partitionBy("size", "own", "digest1", "digest2")))
-    grouped = staged(grouped.select("id", "size", "hashes", "group"), "prefix_groups")
-    clusters = connected_components(_matched_groups(grouped.where("id = group")))
-    clusters = clusters.select(F.col("node").alias("group"), F.col("component").alias("cluster"))
-    members = grouped.join(clusters, "group", "left").select(F.coalesce("cluster", "group").alias("cluster"), "id", "size", "hashes")
-    links = _verified_links(members).unionByName(copies.where("id <> unit").select(F.col("id").alias("a"), F.col("unit").alias("b")))
-    components = connected_components(links).withColumnRenamed("node", "id")
-    sizes = _shingled(known, False).join(components, "id", "left")
+    sets = staged(_shared_sets(known), "shared_sets")
+    # Equal sets are represented by the smallest id, and so are the sets of a size that begin alike.
+    keys = sets.select("id", "size", F.size("hashes").alias("shingles"), "own", "all", "first")
+    keys = keys.withColumn("unit", F.min("id").over(Window.partitionBy("size", "own", "all")))
+    keys = staged(keys.withColumn("group", F.min("id").over(Window.partitionBy("size", "own", "first"))), "set_groups")
+    groups = sets.join(checked_broadcast(keys.where("id = group").select("id")), "id", "left_semi")
+    clusters = connected_components(_matched_groups(groups)).select(F.col("node").alias("group"), F.col("component").alias("cluster"))
+    members = keys.where("id = unit").join(clusters, "group", "left").select("id", "shingles", F.coalesce("cluster", "group").alias("cluster"))
+    copies = keys.where("id <> unit").select(F.col("id").alias("a"), F.col("unit").alias("b"))
+    components = connected_components(_verified_links(sets, members).unionByName(copies)).withColumnRenamed("node", "id")
+    sizes = _shingled(known).join(components, "id", "left")
     result = sizes.select("id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component"))
-    nameless = _shingled(rows.where("id is null"), False).select("id", F.col("size").cast("long").alias("n_shingles"), F.col("id").alias("component"))
-    return result.unionByName(nameless)
+    nameless = _shingled(rows.where("id is null"))
+    return result.unionByName(nameless.select("id", F.col("size").cast("long").alias("n_shingles"), F.col("id").alias("component")))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
