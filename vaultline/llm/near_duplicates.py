@@ -108,9 +108,9 @@ def _shingled(docs: DataFrame, part: str = "none") -> DataFrame:
     return frame.mapInArrow(run, "id bigint, size int" + ", hashes array<bigint>" * (part != "none"))
 
 
-def _digest(*columns: Column | str) -> list[Column]:
+def _digest(*columns: Column | str) -> Column:
     """Two independent 64-bit hashes of the columns, to group by instead of long arrays."""
-    return [F.xxhash64(F.lit(seed), *columns).alias(f"digest{seed}") for seed in (1, 2)]
+    return F.struct(*[F.xxhash64(F.lit(seed), *columns) for seed in (1, 2)])
 
 
 def _shared_postings(docs: DataFrame, part: str) -> DataFrame:
@@ -133,18 +133,22 @@ def _with_partners(docs: DataFrame) -> DataFrame:
 def _shared_sets(docs: DataFrame) -> DataFrame:
     """Documents that share at least 3/4 of their set: ``id``, ``size``, ``hashes`` from rare to common.
 
-    ``own`` is the id where the set has a shingle that no other has, so equals no other set.
+    ``all`` and ``first`` are digests of the whole set and of its prefix; a set with a shingle that no other
+    has equals no other, so its digests hold its id.
     """
     partners = staged(_with_partners(docs), "with_partners")
     shared = _shared_postings(docs.join(checked_broadcast(partners), "id", "left_semi"), "all").repartition("id")
     shared = shared.groupBy("id").agg(F.first("size").alias("size"), F.sort_array(F.collect_list(F.struct("docs", "hash"))).alias("hashes"))
     shared = shared.where(4 * F.size("hashes") >= 3 * F.col("size")).select("id", "size", F.col("hashes.hash").alias("hashes"))
-    own = F.when(F.size("hashes") < F.col("size"), F.col("id")).alias("own")
-    return shared.select("id", "size", "hashes", own, F.struct(*_digest("hashes")).alias("all"), F.struct(*_digest(_prefix())).alias("first"))
+    own = F.when(F.size("hashes") < F.col("size"), F.col("id"))
+    prefix = F.slice("hashes", 1, F.floor(F.col("size") / 4).cast("int") + 1)
+    return shared.select("id", "size", "hashes", _digest("hashes", own).alias("all"), _digest(prefix, own).alias("first"))
 
 
-def _prefix() -> Column:
-    return F.slice("hashes", 1, F.floor(F.col("size") / 4).cast("int") + 1)
+def _with_first_id(keys: DataFrame, digest: str, name: str) -> DataFrame:
+    """``keys`` with the smallest id of the same size and digest; large groups are counted before they move."""
+    first = keys.groupBy("size", digest).agg(F.min("id").alias(name))
+    return keys.join(first, ["size", digest])
 
 
 def _matched_groups(groups: DataFrame) -> DataFrame:
@@ -224,9 +228,8 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     known = _one_row_per_id(rows.where("id is not null"))
     sets = staged(_shared_sets(known), "shared_sets")
     # Equal sets are represented by the smallest id, and so are the sets of a size that begin alike.
-    keys = sets.select("id", "size", F.size("hashes").alias("shingles"), "own", "all", "first")
-    keys = keys.withColumn("unit", F.min("id").over(Window.partitionBy("size", "own", "all")))
-    keys = staged(keys.withColumn("group", F.min("id").over(Window.partitionBy("size", "own", "first"))), "set_groups")
+    keys = sets.select("id", "size", F.size("hashes").alias("shingles"), "all", "first")
+    keys = staged(_with_first_id(_with_first_id(keys, "all", "unit"), "first", "group"), "set_groups")
     groups = sets.join(checked_broadcast(keys.where("id = group").select("id")), "id", "left_semi")
     clusters = connected_components(_matched_groups(groups)).select(F.col("node").alias("group"), F.col("component").alias("cluster"))
     members = keys.where("id = unit").join(clusters, "group", "left").select("id", "shingles", F.coalesce("cluster", "group").alias("cluster"))
