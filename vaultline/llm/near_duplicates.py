@@ -241,6 +241,19 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     return result.unionByName(nameless.select("id", F.col("size").cast("long").alias("n_shingles"), F.col("id").alias("component")))
 
 
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with only the smallest id of each component, and one row of each id; rows without an id stay."""
+    found = near_duplicate_components(docs, id_col, text_col)
+    others = staged(found.where("id <> component").select(F.col("id").alias("other")), "near_duplicates")
+    key = F.col(f"`{id_col}`")
+    kept = docs.join(checked_broadcast(others), key == F.col("other"), "left_anti")
+    repeated = staged(docs.where(key.isNotNull()).groupBy(key.alias("again")).count().where("count > 1").select("again"), "repeated_ids")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(checked_broadcast(repeated), key == F.col("again"), "left_anti")
+    return once.unionByName(kept.join(checked_broadcast(repeated), key == F.col("again"), "left_semi").dropDuplicates([id_col]))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document."""
     found = near_duplicate_components(table(spark, folder, "documents"))
