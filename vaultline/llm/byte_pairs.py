@@ -4,7 +4,7 @@ Texts are split into words by the tokenizer's pattern. In each task, words not s
 in-process DuckDB as rows of (word, position, token). A recursive query joins neighbouring tokens with
 the table of merges and contracts the pair of the lowest rank in each word, leftmost first, until no
 pair is left; an ordered aggregation turns token ids back into bytes. Texts are then assembled from
-their words' tokens, so a word that occurs a million times is merged once per worker.
+their words' tokens, so a word that occurs a million times is merged once per task.
 
 The vocabulary (under a megabyte, fixed) is read by the driver and sent along; nothing is shuffled.
 """
@@ -25,10 +25,10 @@ from vaultline.llm.text import as_row, sha256_hex, table
 
 #: Split pattern of the byte_bpe_* rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Most words whose tokens a worker remembers; beyond it the memory is emptied and words are merged again.
-REMEMBERED_WORDS = 800_000
+#: Most words whose tokens a task remembers; beyond it the memory is emptied and words are merged again.
+REMEMBERED_WORDS = 500_000
 #: Characters of text handled at a time, and bytes of new words per recursive query.
-TEXT_BLOCK, WORD_BLOCK = 4_000_000, 500_000
+TEXT_BLOCK, WORD_BLOCK = 2_000_000, 200_000
 
 #: Every way to make a token out of two others. A token is plain if no pair that it can form has a lower
 #: rank than itself: then all its occurrences in a word may be merged at once with the same result.
@@ -115,12 +115,12 @@ class WordTokens:
         import duckdb
 
         self.ranks = ranks
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB"})
-        vocabulary = pa.table({"piece": pa.array(ranks, pa.binary()), "id": pa.array(ranks.values(), pa.int32())})
+        vocabulary = pa.table({"piece": pa.array(self.ranks, pa.binary()), "id": pa.array(self.ranks.values(), pa.int32())})
         self.db.register("given", vocabulary)
         self.db.execute("create table vocabulary as select * from given")
         self.db.execute(MERGES_SQL)
-        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.forget()
 
     def forget(self) -> None:
@@ -195,16 +195,6 @@ class WordTokens:
         )
 
 
-_remembered: list[WordTokens] = []
-
-
-def word_tokens(ranks: dict[bytes, int]) -> WordTokens:
-    """The words that this worker process has met so far; kept from task to task of one vocabulary."""
-    if not _remembered or _remembered[0].ranks is not ranks:
-        _remembered[:] = [WordTokens(ranks)]
-    return _remembered[0]
-
-
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Each row as ``row`` with ``token_ids`` and ``decoded``, the bytes those ids stand for.
 
@@ -218,17 +208,20 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pat
         import regex
 
         words = regex.compile(pattern)
-        tokens = word_tokens(vocabulary.value)
-        for batch in batches:
-            sizes = np.cumsum(pa.compute.utf8_length(batch.column("text")).to_numpy(zero_copy_only=False))
-            at = 0
-            while at < batch.num_rows:
-                done = sizes[at - 1] if at else 0
-                end = max(at + 1, int(np.searchsorted(sizes, done + TEXT_BLOCK)))
-                part = batch.slice(at, end - at)
-                ids, decoded = tokens.encode([words.findall(t) for t in part.column("text").to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column("row"), ids, decoded], ["row", "token_ids", "decoded"])
-                at = end
+        tokens = WordTokens(vocabulary.value)
+        try:
+            for batch in batches:
+                sizes = np.cumsum(pa.compute.utf8_length(batch.column("text")).to_numpy(zero_copy_only=False))
+                at = 0
+                while at < batch.num_rows:
+                    done = sizes[at - 1] if at else 0
+                    end = max(at + 1, int(np.searchsorted(sizes, done + TEXT_BLOCK)))
+                    part = batch.slice(at, end - at)
+                    ids, decoded = tokens.encode([words.findall(t) for t in part.column("text").to_pylist()])
+                    yield pa.RecordBatch.from_arrays([part.column("row"), ids, decoded], ["row", "token_ids", "decoded"])
+                    at = end
+        finally:
+            tokens.db.close()  # the worker process lives on, for other tasks
 
     schema = T.StructType(
         [frame.schema["row"], T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())]
