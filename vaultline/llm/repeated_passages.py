@@ -86,6 +86,7 @@ def _text_key() -> list:
 
 
 KEY = ["key1", "key2"]
+SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def _repeated_names(texts: DataFrame) -> DataFrame:
@@ -120,14 +121,15 @@ def _surroundings(texts: DataFrame) -> DataFrame:
                 for at in places:
                     before, after = text[max(0, at - STRETCH + 1) : at], text[at : at + PASSAGE]
                     digest = hashlib.blake2b(after + before, digest_size=12, salt=len(before).to_bytes(2, "big")).digest()
+                    name = int.from_bytes(hashlib.blake2b(after[:NAME], digest_size=8).digest(), "big", signed=True)
                     first = digest not in sent
                     sent.add(digest)
-                    rows.append((key1, key2, at, digest, before if first else None, after if first else None))
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+                    rows.append((key1, key2, at, name, digest, before if first else None, after if first else None))
+            types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
             arrays = [pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
-            yield pa.RecordBatch.from_arrays(arrays, [*KEY, "at", "around", "before", "after"])
+            yield pa.RecordBatch.from_arrays(arrays, [*KEY, "at", "name", "around", "before", "after"])
 
-    return texts.mapInArrow(run, "key1 bigint, key2 bigint, at int, around binary, before binary, after binary")
+    return texts.mapInArrow(run, "key1 bigint, key2 bigint, at int, name bigint, around binary, before binary, after binary")
 
 
 def repeated_starts(before: list[bytes], after: list[bytes], several: np.ndarray) -> list[list[int]]:
@@ -160,8 +162,10 @@ def repeated_starts(before: list[bytes], after: list[bytes], several: np.ndarray
 
 def _repeats(places: DataFrame) -> DataFrame:
     """``around`` and ``starts`` of the repeated passages in each distinct surrounding."""
-    distinct = places.groupBy("around").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("before", "after")).alias("bytes"))
-    named = distinct.select("around", "n", "bytes.*", F.xxhash64(F.substring("bytes.after", 1, NAME)).alias("name"))
+    # Dealt by name once; equal surroundings have equal names, so they are counted without another shuffle.
+    dealt = places.select("name", "around", "before", "after").repartition("name")
+    named = dealt.groupBy("name", "around").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("before", "after")).alias("bytes"))
+    named = named.select("name", "around", "n", "bytes.*")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def compared(rows: pa.Table) -> pa.RecordBatch:
@@ -184,7 +188,7 @@ def _repeats(places: DataFrame) -> DataFrame:
         if waiting is not None and waiting.num_rows:
             yield compared(waiting)
 
-    found = named.repartition("name").sortWithinPartitions("name").mapInArrow(run, "around binary, starts array<int>")
+    found = named.sortWithinPartitions("name").mapInArrow(run, "around binary, starts array<int>")
     return found.where(F.size("starts") > 0)
 
 
@@ -200,6 +204,18 @@ def _covered(at: list[dict]) -> list[tuple[int, int]]:
     return runs
 
 
+def _spans_by_text(repeats: DataFrame) -> DataFrame:
+    """The maximal ``spans`` of repeated bytes of every text, from its places and the starts around them."""
+    gathered = repeats.groupBy(*KEY).agg(F.collect_set(F.struct("at", "starts")).alias("found"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [[{"start": a, "end": b} for a, b in _covered(found)] for found in batch.column("found").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*[batch.column(k) for k in KEY], pa.array(spans, SPANS)], [*KEY, "spans"])
+
+    return gathered.mapInArrow(run, "key1 bigint, key2 bigint, spans array<struct<start:int,end:int>>")
+
+
 def remove_repeated_passages(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Each row as ``row`` with its ``spans`` (start, end in bytes) of repeated passages and the ``kept`` bytes.
 
@@ -213,24 +229,19 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text") -> DataFra
     names = checked_broadcast(staged(_repeated_names(texts), "repeated_names"), MAX_BROADCAST_TEXTS)
     places = staged(_surroundings(texts.join(names, KEY)), "surroundings")
     repeats = places.select(*KEY, "at", "around").join(_repeats(places), "around")
-    found = repeats.groupBy(*KEY).agg(F.collect_set(F.struct("at", "starts")).alias("found"))
-    found = checked_broadcast(staged(found, "repeated_passages"), MAX_BROADCAST_TEXTS)
+    found = checked_broadcast(staged(_spans_by_text(repeats), "repeated_passages"), MAX_BROADCAST_TEXTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
-            spans, kept = [], []
-            for text, places in zip(batch.column("text").to_pylist(), batch.column("found").to_pylist()):
-                runs = _covered(places or [])
-                spans.append([{"start": a, "end": b} for a, b in runs])
-                edges = [0, *[e for r in runs for e in r], len(text)]
+            kept = []
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+                edges = [0, *[e for s in spans for e in (s["start"], s["end"])], len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(spans, span), pa.array(kept, pa.binary())], ["row", "spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("spans"), pa.array(kept, pa.binary())], ["row", "spans", "kept"])
 
-    joined = rows.join(found, KEY, "left").select("row", "text", "found")
-    span = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
-    schema = T.StructType([joined.schema["row"], T.StructField("spans", span), T.StructField("kept", T.BinaryType())])
-    return joined.mapInArrow(run, schema)
+    none = F.array().cast("array<struct<start:int,end:int>>")
+    joined = rows.join(found, KEY, "left").select("row", "text", F.coalesce("spans", none).alias("spans"))
+    return joined.mapInArrow(run, T.StructType([joined.schema["row"], joined.schema["spans"], T.StructField("kept", T.BinaryType())]))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
