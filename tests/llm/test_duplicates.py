@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter
@@ -10,6 +11,7 @@ from tests.llm.conftest import prose
 from vaultline.llm.components import connected_components
 from vaultline.llm.near_duplicates import near_duplicate_components, one_of_each_group
 from vaultline.llm.repeated_passages import remove_repeated_passages
+from vaultline.llm.text import drop_staged, staged
 
 
 def altered(text, seed, changes):
@@ -86,3 +88,11 @@ def test_repeated_passages_equal_all_substrings(documents, odd_texts):
     found = remove_repeated_passages(documents(texts)).collect()
     assert {r["row"]["doc_id"]: (bytes(r["kept"]), len(r["spans"])) for r in found} == want
     assert remove_repeated_passages(documents([])).count() == 0
+
+
+def test_staged_copies_last_until_they_are_dropped(spark):
+    copy = staged(spark.range(5).toDF("n"), "numbers")
+    path = copy.inputFiles()[0].removeprefix("file://")
+    assert copy.count() == 5 and os.path.exists(path)
+    drop_staged(spark)
+    assert not os.path.exists(path)

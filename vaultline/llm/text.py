@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.plans.store import Staged
+from vaultline.plans.store import shared_folder
 
 #: Words between ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
@@ -35,9 +37,24 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _staging_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/vaultline-corpus-{spark.sparkContext.applicationId}"
+
+
 def staged(frame: DataFrame, name: str) -> DataFrame:
-    """The frame written once to the cluster's shared folder and read back (cuts lineage and recomputation)."""
-    return Staged(frame, name).frame
+    """The frame written once to the cluster's shared folder and read back (cuts lineage and recomputation).
+
+    The copies must stay as long as a result that reads them; see :func:`drop_staged`.
+    """
+    path = f"{_staging_folder(frame.sparkSession)}/{uuid.uuid4().hex}/{name}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def drop_staged(spark: SparkSession) -> None:
+    """Remove all copies that this application has staged, once its results are written elsewhere."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_staging_folder(spark))
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def sha256_hex(text: Column) -> Column:
