@@ -116,7 +116,8 @@ def test_staged_batches_are_removed_after_the_run(spark, data_dir, tmp_path):
 
     from vaultline.plans.store import shared_folder
 
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.glob("vaultline-stage-*/*"))  # of other sessions on the same machine
     store, inputs = _setup(spark, data_dir, tmp_path)
     indexing.backfill(store, inputs).collect()
-    folder = shared_folder(spark).removeprefix("file:")
-    assert not list(Path(folder).glob("vaultline-stage-*/*"))
+    assert set(folder.glob("vaultline-stage-*/*")) <= before

@@ -134,3 +134,14 @@ def test_approximate_aggregates_stay_within_their_error(spark, data_dir):
             assert got in values
             rank = values.index(got)
             assert abs(rank - q * n) <= slack + values.count(got)
+
+
+def test_store_is_found_under_every_form_of_its_path(spark, tmp_path):
+    from vaultline.plans.store import EventStore
+    from vaultline.schemas import TABLES
+
+    for root in (f"file:{tmp_path}/a", f"file://{tmp_path}/b", f"{tmp_path}/c"):
+        store = EventStore(spark, root)
+        assert not store.has_own("indexer_checkpoints")
+        store.append("indexer_checkpoints", spark.createDataFrame([], TABLES["indexer_checkpoints"]))
+        assert store.has_own("indexer_checkpoints"), root

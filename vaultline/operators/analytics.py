@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.signatures import ZERO_ADDRESS
+from vaultline.functions.sums import exact_sum, joined, split_sum
 from vaultline.operators.enrich import utc_date
 
 
@@ -58,7 +59,7 @@ def share_balances(transfers: DataFrame) -> DataFrame:
     """
     legs = _balance_legs(transfers)
     agg = legs.groupBy("token", "holder").agg(
-        F.try_sum("amount").alias("total"),
+        exact_sum("amount").alias("total"),
         F.count_if(F.col("amount").isNull()).alias("wide_rows"),
         F.count_if(~F.col("self_debit")).alias("transfers"),
     )
@@ -103,10 +104,11 @@ def holder_counts(balances: DataFrame) -> DataFrame:
     agg = balances.groupBy("token").agg(
         F.count_if(pos).alias("holders"),
         F.count_if("wide").alias("wide_holders"),
-        F.try_sum(F.when(pos, F.col("balance"))).alias("supply"),
+        exact_sum(F.when(pos, F.col("balance"))).alias("supply"),
         F.max(F.when(pos, F.col("balance"))).alias("top"),
     )
-    supply = F.coalesce(F.col("supply"), F.lit(0).cast("decimal(38,0)"))
+    # A supply that does not fit is null, never 0.
+    supply = F.when(F.col("holders") == 0, F.lit(0).cast("decimal(38,0)")).otherwise(F.col("supply"))
     return agg.select(
         "token",
         "holders",
@@ -120,16 +122,19 @@ def vault_monthly_flows(flows_: DataFrame) -> DataFrame:
     """Per (vault, yyyymm) of vault flows: deposit and withdrawal counts, assets in and out, net, and
     wide rows."""
     both = _flows_by_log(flows_)
+
+    def total(side):
+        amount = F.when(side, F.col("assets"))
+        return F.when(F.count(amount) == 0, F.lit(0).cast("decimal(38,0)")).otherwise(exact_sum(amount))
+
     agg = both.groupBy("vault", "yyyymm").agg(
         F.count_if(F.col("dir") == 1).alias("deposits"),
         F.count_if(F.col("dir") == -1).alias("withdrawals"),
-        F.try_sum(F.when(F.col("dir") == 1, F.col("assets"))).alias("assets_in"),
-        F.try_sum(F.when(F.col("dir") == -1, F.col("assets"))).alias("assets_out"),
+        total(F.col("dir") == 1).alias("assets_in"),
+        total(F.col("dir") == -1).alias("assets_out"),
         F.count_if(F.col("assets").isNull()).alias("wide_rows"),
     )
-    zero = F.lit(0).cast("decimal(38,0)")
-    a_in = F.coalesce("assets_in", zero).cast("decimal(38,0)")
-    a_out = F.coalesce("assets_out", zero).cast("decimal(38,0)")
+    a_in, a_out = F.col("assets_in"), F.col("assets_out")
     return agg.select(
         "vault",
         "yyyymm",
@@ -163,14 +168,19 @@ def share_price_daily(flows_: DataFrame) -> DataFrame:
 
 
 def top_depositors(deposits: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` largest depositors (by total assets) of each vault, ties broken by owner."""
+    """The ``k`` largest depositors (by total assets) of each vault, ties broken by owner.
+
+    A total that does not fit decimal(38,0) is null but ranked by its size.
+    """
+    high, low = split_sum("assets")
     per_owner = (
         _by_log(deposits, "vault")
         .where(F.col("assets").isNotNull())
         .groupBy("vault", "owner")
-        .agg(F.try_sum("assets").alias("total"), F.count(F.lit(1)).alias("deposits"))
+        .agg(high.alias("high"), low.alias("low"), F.count(F.lit(1)).alias("deposits"))
+        .withColumn("total", joined(F.col("high"), F.col("low")))
     )
-    w = Window.partitionBy("vault").orderBy(F.col("total").desc_nulls_last(), F.col("owner"))
+    w = Window.partitionBy("vault").orderBy(F.col("high").desc(), F.col("low").desc(), F.col("owner"))
     ranked = per_owner.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select(
         "vault",
@@ -282,7 +292,7 @@ def vault_tvl_daily(flows_: DataFrame, head_ts) -> DataFrame:
     def net(amount: str):
         signed = F.when(F.col("dir") == 1, F.col(amount)).otherwise(negated(amount))
         # null only when the day's total does not fit: a day with no fitting amount nets to zero
-        return F.when(F.count(amount) == 0, F.lit(0).cast("decimal(38,0)")).otherwise(F.try_sum(signed))
+        return F.when(F.count(amount) == 0, F.lit(0).cast("decimal(38,0)")).otherwise(exact_sum(signed))
 
     daily = both.groupBy("vault", "day").agg(
         F.count_if(F.col("dir") == 1).alias("deposits"),
@@ -398,7 +408,7 @@ def share_supply_reconciliation(moves: DataFrame) -> DataFrame:
     def fits(cond):
         # null when the sum of amounts that fit does not itself fit
         return F.when(F.count(F.when(cond, F.col("shares"))) == 0, zero).otherwise(
-            F.try_sum(F.when(cond, F.col("shares")))
+            exact_sum(F.when(cond, F.col("shares")))
         )
 
     dep, wd = F.col("kind") == "deposit", F.col("kind") == "withdrawal"
@@ -443,7 +453,7 @@ def holder_balance_history(transfers: DataFrame) -> DataFrame:
     legs = _balance_legs(transfers, "ts").withColumn("day", utc_date(F.unix_seconds("ts")))
     daily = legs.groupBy("token", "holder", "day").agg(
         F.when(F.count("amount") == 0, F.lit(0).cast("decimal(38,0)"))
-        .otherwise(F.try_sum("amount"))
+        .otherwise(exact_sum("amount"))
         .alias("net_change"),
         F.count_if(F.col("amount").isNull()).alias("wide_rows"),
         F.count_if(~F.col("self_debit")).alias("transfers"),

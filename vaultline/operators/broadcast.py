@@ -21,13 +21,9 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def row_bound(frames: Sequence[DataFrame], max_rows: int) -> int:
-    """Rows of the given frames together, counted up to ``max_rows + 1``."""
-    ones = None
-    for f in frames:
-        part = f.select(F.lit(1).alias("_one"))
-        ones = part if ones is None else ones.unionByName(part)
-    return ones.limit(max_rows + 1).count()
+def row_bound(frames: Sequence[DataFrame]) -> int:
+    """Rows of the given frames together; each task sends its count, not its rows."""
+    return sum(f.count() for f in frames)
 
 
 def checked_broadcast(
@@ -40,5 +36,5 @@ def checked_broadcast(
     ``bounded_by``: frames whose rows together are at least the rows of ``df``; counting them is the
     check (for example the input tables of an aggregate or a join that never adds rows).
     """
-    n = row_bound(bounded_by if bounded_by else [df], max_rows)
+    n = row_bound(bounded_by if bounded_by else [df])
     return F.broadcast(df) if n <= max_rows else df

@@ -116,7 +116,7 @@ def orphans_of(stored_rows: DataFrame, batch_keys: DataFrame) -> DataFrame:
 
 def small_batch(bounded_by: Sequence[DataFrame]) -> bool:
     """Whether frames with at least as many rows as a batch hold at most the broadcast limit."""
-    return row_bound(bounded_by, MAX_BROADCAST_ROWS) <= MAX_BROADCAST_ROWS
+    return row_bound(bounded_by) <= MAX_BROADCAST_ROWS
 
 
 def new_rows(batch: DataFrame, stored: DataFrame, kind: str, broadcast_batch: bool = False) -> DataFrame:

@@ -17,6 +17,7 @@ write, and the work is spread by (address, block bucket), not by address alone.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -253,26 +254,25 @@ def smart_backfill(store: EventStore, inputs: ChainInputs) -> DataFrame:
     rows = cov.checkpoint_rows(prefix, still_open, F.lit(at)).checkpoint()
     store.append("indexer_checkpoints", rows)
 
-    saved = rows.select(
-        "address",
-        F.col("last_processed_block").alias("checkpoint_block"),
-        F.col("processing_state").alias("checkpoint_state"),
-    )
+    saved = rows.select("address", F.col("last_processed_block").alias("checkpoint_block"))
+    # A vault whose first chunk failed has no checkpoint, but its state is known all the same.
+    unfinished = still_open.select("address").distinct().withColumn("checkpoint_state", F.lit("partial"))
     return (
         strategy.join(saved, "address", "left")
+        .join(unfinished, "address", "left")
         .join(result.rows_written, "address", "left")
         .select(
             "address",
             "strategy",
             "start_block",
             "checkpoint_block",
-            "checkpoint_state",
+            F.coalesce("checkpoint_state", F.lit("completed")).alias("checkpoint_state"),
             F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"),
         )
     )
 
 
-def backfill_until_converged(store: EventStore, inputs: ChainInputs, max_rounds: int = 20) -> DataFrame:
+def backfill_until_converged(store: EventStore, inputs: ChainInputs) -> DataFrame:
     """Repeat gap repair until no open gap remains or a round closes none.
 
     A chunk with failed events stays open (the same input fails again), so the loop stops at the
@@ -282,7 +282,7 @@ def backfill_until_converged(store: EventStore, inputs: ChainInputs, max_rounds:
     """
     bounds = inputs.bounds().checkpoint()
     closed_by_round = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         gaps = cov.open_gaps(store_ledger(store), bounds)
         chunk_rows = ch.block_chunks(gaps).checkpoint()
         if chunk_rows.isEmpty():

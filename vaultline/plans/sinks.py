@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from vaultline.operators import coverage as cov
 from vaultline.operators import dedup
-from vaultline.plans.indexing import ChainInputs, backfill_ranges, run_chunks, store_ledger
-from vaultline.operators.chunks import block_chunks
+from vaultline.operators.chunks import block_chunks, range_bounds
+from vaultline.plans.indexing import ChainInputs, run_chunks, store_ledger
 from vaultline.plans.store import EventStore, write_time
 from vaultline.schemas import COVERAGE, CHECKPOINTS, EVENT_TABLES
 
@@ -34,7 +34,7 @@ def write_events(store: EventStore, batch: DataFrame, kind: str) -> DataFrame:
 def record_coverage(store: EventStore, inputs: ChainInputs) -> DataFrame:
     """Backfill chunks of every vault: events first, then one ledger row per chunk; the ledger rows
     are returned read back. Earlier ledger rows stay (the ledger is append-only)."""
-    chunk_rows = block_chunks(backfill_ranges(inputs))
+    chunk_rows = block_chunks(range_bounds(inputs.bounds()))
     result = run_chunks(store, inputs, chunk_rows)
     return store.appended_at("indexer_coverage", result.at).select(*COVERAGE.fieldNames())
 

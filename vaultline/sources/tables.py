@@ -7,7 +7,6 @@ filter push-down reach the Parquet scan.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +26,8 @@ class TableFolder:
         return f"{self.folder.rstrip('/')}/{name}{self.suffix}"
 
     def exists(self, name: str) -> bool:
-        """Whether the table is present; folders on shared file systems are checked through Hadoop."""
+        """Whether the table is present, by the file system that Spark would read it from."""
         path = self.path(name)
-        if "://" not in path:
-            return os.path.exists(path)
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(path)
