@@ -50,41 +50,70 @@ def test_refused_window_is_halved_and_nothing_is_lost(spark, tmp_path):
     assert [(r["block_number"], r["timestamp"]) for r in times] == [(10, 1704067200)]
 
 
-def test_replies_from_a_table_are_read_per_window(spark, tmp_path):
-    from vaultline.sources.chain import REPLY_BUCKET_BLOCKS, REPLY_TABLE_SCHEMA, fetch_block_times
+def test_archived_logs_are_read_across_folders_and_by_signature(spark, tmp_path):
+    from vaultline.sources.chain import ARCHIVE_BUCKET_BLOCKS
 
-    def head(s, e, error=None):
-        return ("eth_getLogs", s, e, error, None, None, None, None, None, None, None, s // REPLY_BUCKET_BLOCKS)
-
-    def log(s, e, block, idx):
-        # a made-up log as a node would answer it, in stored form (bare hex address)
-        return ("eth_getLogs", s, e, None, VAULT[2:], block, idx, "0x" + format(block * 10 + idx, "064x"),
-                ["0x" + "dd" * 32], "0x" + "00" * 32, None, s // REPLY_BUCKET_BLOCKS)
-
-    edge = REPLY_BUCKET_BLOCKS  # the second window starts in the next bucket
+    edge, other = ARCHIVE_BUCKET_BLOCKS, "0x" + "b2" * 20
+    # made-up logs on both sides of a folder's edge, of two contracts and signatures
     rows = [
-        head(edge - 1000, edge - 1, "query returned more than 2 results"),
-        head(edge - 1000, edge - 501), log(edge - 1000, edge - 501, edge - 900, 0),
-        head(edge - 500, edge - 1), log(edge - 500, edge - 1, edge - 10, 4), log(edge - 500, edge - 1, edge - 10, 5),
-        head(edge, edge + 999), log(edge, edge + 999, edge + 7, 1),
-        ("eth_getBlockByNumber", edge + 7, edge + 7, None, None, None, None, None, None, None, 1704067200,
-         (edge + 7) // REPLY_BUCKET_BLOCKS),
+        (a, b, i, "0x" + format(b, "064x"), ["0x" + t * 32], "0x", b // edge)
+        for a, b, i, t in [(VAULT, edge - 1, 0, "dd"), (VAULT, edge, 1, "ee"), (other, edge, 2, "dd"), (VAULT, 5, 0, "dd")]
     ]
-    folder = str(tmp_path / "replies")
-    spark.createDataFrame(rows, REPLY_TABLE_SCHEMA).write.partitionBy("bucket").parquet(folder)
-    df = read_chain_logs(
-        spark, f"replay-table:{folder}", [VAULT], edge - 1000, edge + 1999,
-        max_range=1000, min_range=500, retries=1, pause_seconds=0, max_partitions=2,
-    )
-    assert df.rdd.getNumPartitions() == 2
-    got = df.collect()
-    ok = sorted((r["block_number"], r["log_index"]) for r in got if r["window_ok"])
-    assert ok == [(edge - 900, 0), (edge - 10, 4), (edge - 10, 5), (edge + 7, 1)]
-    # the last window has no recorded reply: refused, halved, and both halves reported, not dropped
-    failed = sorted((r["window_start"], r["window_end"]) for r in got if not r["window_ok"])
-    assert failed == [(edge + 1000, edge + 1499), (edge + 1500, edge + 1999)]
-    times = fetch_block_times(df.where("window_ok AND block_number > 100000"), f"replay-table:{folder}")
-    assert [tuple(r) for r in times.collect()] == [(edge + 7, 1704067200)]
+    schema = "address string, block_number long, log_index long, tx_hash string, topics array<string>, data string, bucket long"
+    folder = str(tmp_path / "archive")
+    spark.createDataFrame(rows, schema).write.partitionBy("bucket").parquet(folder)
+
+    def read(addresses, **options):
+        df = read_chain_logs(spark, f"archive:{folder}", addresses, edge - 500, edge + 500, **options)
+        return sorted((r["block_number"], r["log_index"]) for r in df.collect() if r["window_ok"])
+
+    assert read([VAULT]) == [(edge - 1, 0), (edge, 1)]
+    assert read([VAULT, other], max_addresses=1, max_range=300) == [(edge - 1, 0), (edge, 1), (edge, 2)]
+    assert read([VAULT, other], topics="0x" + "dd" * 32) == [(edge - 1, 0), (edge, 2)]
+
+
+def test_refusals_are_halved_down_to_one_block():
+    from vaultline.sources.chain import NodeError, fetch_window
+
+    held = {1: 2, 2: 2, 3: 2, 700: 1}  # made-up numbers of logs by block
+
+    def strict(method, params):
+        s, e = int(params[0]["fromBlock"], 16), int(params[0]["toBlock"], 16)
+        logs = [_log(b, i) for b, n in held.items() if s <= b <= e for i in range(n)]
+        if len(logs) > 2:
+            raise NodeError("query returned more than 2 results")
+        return logs
+
+    rows = list(fetch_window(strict, [VAULT], 1, 1000, pause=0))
+    assert all(r[9] for r in rows) and len(rows) == 7
+
+    asked = []
+
+    def closed(method, params):
+        asked.append(params)
+        raise NodeError("HTTP 401: no such key")
+
+    rows = list(fetch_window(closed, [VAULT], 1, 1000, pause=0, retries=2))
+    assert len(asked) < 20
+    # every block is reported, none twice
+    assert sorted(b for r in rows for b in range(r[7], r[8] + 1)) == list(range(1, 1001))
+
+
+def test_http_refusals_count_as_refusals(monkeypatch):
+    import io
+    import urllib.error
+    import urllib.request
+
+    import pytest
+
+    from vaultline.sources.chain import NodeError, http_transport
+
+    def refuse(req, timeout):
+        raise urllib.error.HTTPError(req.full_url, 413, "too large", {}, io.BytesIO(b"range too wide"))
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    with pytest.raises(NodeError, match="413: range too wide"):
+        http_transport("http://node.invalid")("eth_getLogs", [{}])
 
 
 def _abi_string(text: str) -> str:

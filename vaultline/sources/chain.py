@@ -3,8 +3,8 @@
 ``spark.read.format("chain_logs")`` is a Python data source. Its input partitions are block windows
 (``max_range`` blocks each) over the requested addresses, and each task fetches its windows with
 ``eth_getLogs``. When the node refuses a window (too many results, or rate limiting) the window is
-halved and *both* halves are fetched, down to ``min_range`` blocks; below that the request is retried
-a bounded number of times. A window that still fails is not dropped silently: it comes out as one
+halved and *both* halves are fetched, down to single blocks; a refused block is retried a bounded
+number of times. A window that still fails is not dropped silently: it comes out as one
 row with ``window_ok = false`` and the error, so a pipeline can leave those blocks uncovered
 and repair them later while every other window commits.
 
@@ -13,9 +13,7 @@ block or contract is asked for once, from the executors.
 
 The endpoint is a URL. ``http://`` and ``https://`` speak JSON-RPC. ``replay:<file>`` answers from a
 JSON file of recorded replies keyed by method and parameters, so reads can be repeated without a
-node. ``replay-table:<folder>`` answers from a Parquet table of recorded replies (see
-:data:`REPLY_TABLE_SCHEMA`) partitioned by block bucket, so each task reads only the replies of the
-windows it asks for, however large the recording.
+node. ``archive:<folder>`` answers log requests from archived logs (see :func:`archive_transport`).
 """
 
 from __future__ import annotations
@@ -23,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import time
+import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
@@ -52,8 +51,12 @@ def http_transport(url: str, timeout: float = 30.0) -> Transport:
     def call(method: str, params: list):
         body = json.dumps({"jsonrpc": "2.0", "id": 1, "method": method, "params": params}).encode()
         req = urllib.request.Request(url, body, {"Content-Type": "application/json"})
-        with urllib.request.urlopen(req, timeout=timeout) as resp:
-            answer = json.loads(resp.read())
+        try:
+            with urllib.request.urlopen(req, timeout=timeout) as resp:
+                answer = json.loads(resp.read())
+        except urllib.error.HTTPError as err:
+            # nodes also refuse wide ranges and frequent requests by HTTP status
+            raise NodeError(f"HTTP {err.code}: {err.read(500).decode(errors='replace')}") from err
         if answer.get("error"):
             raise NodeError(str(answer["error"].get("message", answer["error"])))
         return answer.get("result")
@@ -77,75 +80,48 @@ def replay_transport(path: str) -> Transport:
     return call
 
 
-#: Blocks per partition (``bucket = from_block // REPLY_BUCKET_BLOCKS``) of a table of recorded replies.
-REPLY_BUCKET_BLOCKS = 100_000
-
-#: A table of recorded replies, one row per answered request and one per log of a log answer.
-#: ``eth_getLogs`` over [from_block, to_block]: a row with null ``address`` says the request was
-#: answered (``error`` null) or refused (``error`` set); the logs of the answer are the rows with an
-#: address. ``eth_getBlockByNumber`` of block b: from_block = to_block = b and ``timestamp``.
-REPLY_TABLE_SCHEMA = (
-    "method string, from_block bigint, to_block bigint, error string, address string, "
-    "block_number bigint, log_index bigint, tx_hash string, topics array<string>, data string, "
-    "timestamp bigint, bucket bigint"
-)
+#: Blocks per folder (``bucket = block_number // ARCHIVE_BUCKET_BLOCKS``) of an archive of logs.
+ARCHIVE_BUCKET_BLOCKS = 100_000
 
 
-def replay_table_transport(folder: str) -> Transport:
-    """Answers from a Parquet table of recorded replies, partitioned by ``bucket`` (hive layout)."""
-    import os
-
+def archive_transport(folder: str) -> Transport:
+    """``eth_getLogs`` answered from archived logs: Parquet in the shape of ``raw_logs``, in folders by
+    ``bucket``, with addresses as a node writes them (0x and lower case)."""
     import pyarrow.dataset as ds
 
-    buckets: dict[int, object] = {}
-
-    def rows(method: str, start: int, end: int) -> list[dict]:
-        b = start // REPLY_BUCKET_BLOCKS
-        if b not in buckets:
-            path = f"{folder.rstrip('/')}/bucket={b}"
-            buckets[b] = ds.dataset(path, format="parquet") if "://" in path or os.path.isdir(path) else None
-        if buckets[b] is None:
-            return []
-        cond = (ds.field("method") == method) & (ds.field("from_block") == start) & (ds.field("to_block") == end)
-        return buckets[b].to_table(filter=cond).to_pylist()
+    archive = ds.dataset(folder.removeprefix("file:"), format="parquet", partitioning="hive")
+    columns = ["address", "block_number", "log_index", "tx_hash", "topics", "data"]
 
     def call(method: str, params: list):
-        if method == "eth_getLogs":
-            q = params[0]
-            start, end = int(q["fromBlock"], 16), int(q["toBlock"], 16)
-            wanted = {a.lower().removeprefix("0x") for a in q.get("address") or []}
-            found = rows(method, start, end)
-            heads = [r for r in found if r["address"] is None]
-            if not heads:
-                raise NodeError(f"no recorded reply for {method} {start}-{end}")
-            if heads[0]["error"]:
-                raise NodeError(heads[0]["error"])
-            return [
-                {
-                    "address": "0x" + r["address"],
-                    "blockNumber": hex(r["block_number"]),
-                    "logIndex": hex(r["log_index"]),
-                    "transactionHash": r["tx_hash"],
-                    "topics": r["topics"] or [],
-                    "data": r["data"],
-                }
-                for r in found
-                if r["address"] is not None and (not wanted or r["address"].lower() in wanted)
-            ]
-        if method == "eth_getBlockByNumber":
-            b = int(params[0], 16)
-            found = rows(method, b, b)
-            if not found or found[0]["error"]:
-                raise NodeError(found[0]["error"] if found else f"no recorded block {b}")
-            return {"number": hex(b), "timestamp": hex(found[0]["timestamp"])}
-        raise NodeError(f"no recorded replies for {method}")
+        if method != "eth_getLogs":
+            raise NodeError(f"an archive of logs does not answer {method}")
+        q = params[0]
+        start, end = int(q["fromBlock"], 16), int(q["toBlock"], 16)
+        wanted = (ds.field("block_number") >= start) & (ds.field("block_number") <= end)
+        buckets = range(start // ARCHIVE_BUCKET_BLOCKS, end // ARCHIVE_BUCKET_BLOCKS + 1)
+        wanted &= ds.field("bucket").isin(list(buckets)) & ds.field("address").isin([a.lower() for a in q["address"]])
+        logs = archive.to_table(columns=columns, filter=wanted).to_pylist()
+        topics = q.get("topics") or []
+        if topics and topics[0]:
+            logs = [g for g in logs if g["topics"] and g["topics"][0].lower() in topics[0]]
+        return [
+            {
+                "address": g["address"],
+                "blockNumber": g["block_number"],
+                "logIndex": g["log_index"],
+                "transactionHash": g["tx_hash"],
+                "topics": g["topics"],
+                "data": g["data"],
+            }
+            for g in logs
+        ]
 
     return call
 
 
 def make_transport(endpoint: str) -> Transport:
-    if endpoint.startswith("replay-table:"):
-        return replay_table_transport(endpoint.removeprefix("replay-table:"))
+    if endpoint.startswith("archive:"):
+        return archive_transport(endpoint.removeprefix("archive:"))
     if endpoint.startswith("replay:"):
         return replay_transport(endpoint.removeprefix("replay:"))
     if endpoint.startswith(("http://", "https://")):
@@ -180,38 +156,48 @@ def fetch_window(
     addresses: list[str],
     start: int,
     end: int,
-    min_range: int = 512,
+    min_range: int = 1,
     retries: int = 3,
     pause: float = 0.5,
+    topics: list[str] | None = None,
 ) -> Iterator[tuple]:
-    """Rows of all logs of ``addresses`` in ``[start, end]``; refused windows are halved and both
-    halves fetched; a window that fails at the smallest size after ``retries`` tries becomes one
-    ``window_ok = false`` row. A network error (no answer at all) is retried on the same window,
-    since a smaller window would not help, and then reported the same way."""
-    pending = [(start, end)]
+    """Rows of all logs of ``addresses`` in ``[start, end]``, of the event signatures ``topics`` if given.
+
+    Refused windows are halved and both halves fetched. A window that fails at the smallest size after
+    ``retries`` tries becomes one ``window_ok = false`` row. When that happens to ``retries`` windows in a
+    row, the node refuses more than sizes, and what is left is reported the same way without asking. A
+    network error (no answer at all) is retried on the same window, since a smaller one would not help.
+    """
+    pending, failed_in_a_row = [(start, end)], 0
+    asked = {"address": addresses} | ({"topics": [topics]} if topics else {})
     while pending:
         s, e = pending.pop()
-        attempt = 0
-        while True:
-            params = [{"address": addresses, "fromBlock": hex(s), "toBlock": hex(e)}]
+        logs, error = None, None
+        for attempt in range(1, retries + 1):
             try:
-                logs = call("eth_getLogs", params)
+                logs, error = call("eth_getLogs", [asked | {"fromBlock": hex(s), "toBlock": hex(e)}]), None
+                break
             except (NodeError, OSError) as err:
+                error = err
                 if isinstance(err, NodeError) and e - s + 1 > min_range:
-                    mid = s + (e - s + 1) // 2
-                    pending.append((mid, e))
-                    pending.append((s, mid - 1))
-                    break
-                attempt += 1
-                if attempt >= retries:
-                    yield (None, None, None, None, None, None, None, s, e, False, str(err))
                     break
-                time.sleep(pause * attempt)
-                continue
+                if attempt < retries:
+                    time.sleep(pause * attempt)
+        if error is None:
+            failed_in_a_row = 0
             now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             for log in logs or []:
                 yield log_row(log, now, s, e)
-            break
+        elif isinstance(error, NodeError) and e - s + 1 > min_range:
+            mid = s + (e - s + 1) // 2
+            pending += [(mid, e), (s, mid - 1)]
+        else:
+            yield (None, None, None, None, None, None, None, s, e, False, str(error))
+            failed_in_a_row += 1
+            if failed_in_a_row >= retries:
+                for left_start, left_end in reversed(pending):
+                    yield (None, None, None, None, None, None, None, left_start, left_end, False, str(error))
+                return
 
 
 class ChainLogReader(DataSourceReader):
@@ -221,7 +207,9 @@ class ChainLogReader(DataSourceReader):
         self.from_block = int(options["from_block"])
         self.to_block = int(options["to_block"])
         self.max_range = int(options.get("max_range", 5000))
-        self.min_range = int(options.get("min_range", 512))
+        self.min_range = int(options.get("min_range", 1))
+        self.topics = [t.strip().lower() for t in options.get("topics", "").split(",") if t.strip()]
+        self.max_addresses = int(options.get("max_addresses", 100))
         self.retries = int(options.get("retries", 3))
         self.pause = float(options.get("pause_seconds", 0.5))
         self.max_partitions = int(options.get("max_partitions", 0))
@@ -235,23 +223,26 @@ class ChainLogReader(DataSourceReader):
         return out
 
     def partitions(self):
-        """One partition per window, or runs of consecutive windows when max_partitions is set."""
-        windows = self.windows()
-        if not self.max_partitions or len(windows) <= self.max_partitions:
-            return [InputPartition([w]) for w in windows]
-        per = -(-len(windows) // self.max_partitions)
-        return [InputPartition(windows[i : i + per]) for i in range(0, len(windows), per)]
+        """One partition per window and group of addresses; with max_partitions, runs of windows."""
+        windows, n = self.windows(), self.max_addresses
+        groups = [self.addresses[i : i + n] for i in range(0, len(self.addresses), n)]
+        per = 1
+        if self.max_partitions and groups:
+            per = max(1, -(-len(windows) * len(groups) // self.max_partitions))
+        return [InputPartition((g, windows[i : i + per])) for g in groups for i in range(0, len(windows), per)]
 
     def read(self, partition):
         call = make_transport(self.endpoint)
-        for s, e in partition.value:
-            yield from fetch_window(call, self.addresses, s, e, self.min_range, self.retries, self.pause)
+        addresses, windows = partition.value
+        for s, e in windows:
+            yield from fetch_window(call, addresses, s, e, self.min_range, self.retries, self.pause, self.topics)
 
 
 class ChainLogSource(DataSource):
     """``spark.read.format("chain_logs")`` with options endpoint, addresses (comma-separated),
-    from_block, to_block (inclusive), and optionally max_range, min_range, retries, pause_seconds and
-    max_partitions (at most this many tasks, each fetching a run of consecutive windows: it bounds
+    from_block, to_block (inclusive), and optionally topics (comma-separated event signatures),
+    max_range, min_range, max_addresses (contracts per request), retries, pause_seconds and
+    max_partitions (about this many tasks, each fetching a run of consecutive windows: it bounds
     the requests in flight against one node)."""
 
     @classmethod
