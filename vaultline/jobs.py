@@ -146,7 +146,7 @@ def existing_keys(spark: SparkSession, folder: str) -> DataFrame:
     from vaultline.operators import dedup
 
     t = _t(spark, folder)
-    keys = enrich.record_default_keys(_outcomes(t))
+    keys = enrich.record_default_keys(_record_outcomes(t))
     return dedup.existing_keys_of(keys, dedup.stored_default_keys(_stored(t)))
 
 
@@ -180,14 +180,14 @@ def new_events_by_log_key(spark: SparkSession, folder: str) -> DataFrame:
     for kind in ("deposit", "withdrawal", "transfer"):
         s = dedup.stored_log_keys(stored[kind], kind)
         stored_keys = s if stored_keys is None else stored_keys.unionByName(s)
-    return dedup.new_by_log_key(enrich.record_keys(_outcomes(t)), stored_keys)
+    return dedup.new_by_log_key(enrich.record_keys(_record_outcomes(t)), stored_keys)
 
 
 def stored_orphans(spark: SparkSession, folder: str) -> DataFrame:
     from vaultline.operators import dedup
 
     t = _t(spark, folder)
-    keys = enrich.record_default_keys(_outcomes(t))
+    keys = enrich.record_default_keys(_record_outcomes(t))
     return dedup.orphans_of(dedup.stored_default_keys(_stored(t)), keys)
 
 
@@ -211,6 +211,10 @@ def _outcomes(t: TableFolder) -> DataFrame:
     return enrich.log_outcomes(t.raw_logs(), t.blocks(), t.contracts(), t.contract_code())
 
 
+def _record_outcomes(t: TableFolder) -> DataFrame:
+    return enrich.log_outcomes(t.raw_logs(), t.blocks(), t.contracts(), t.contract_code(), records_only=True)
+
+
 def _bounds(t: TableFolder) -> DataFrame:
     from vaultline.operators import chain
 
@@ -358,7 +362,7 @@ def coverage_event_reconciliation(spark: SparkSession, folder: str) -> DataFrame
 
 
 def _records(t: TableFolder, kind: str) -> DataFrame:
-    return enrich.records(_outcomes(t), kind)
+    return enrich.records(_record_outcomes(t), kind)
 
 
 def share_balances(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,13 +387,13 @@ def holder_counts(spark: SparkSession, folder: str) -> DataFrame:
 def vault_monthly_flows(spark: SparkSession, folder: str) -> DataFrame:
     from vaultline.operators import analytics
 
-    return analytics.vault_monthly_flows(enrich.vault_flows(_outcomes(_t(spark, folder))))
+    return analytics.vault_monthly_flows(enrich.vault_flows(_record_outcomes(_t(spark, folder))))
 
 
 def share_price_daily(spark: SparkSession, folder: str) -> DataFrame:
     from vaultline.operators import analytics
 
-    return analytics.share_price_daily(enrich.vault_flows(_outcomes(_t(spark, folder))))
+    return analytics.share_price_daily(enrich.vault_flows(_record_outcomes(_t(spark, folder))))
 
 
 def top_depositors(spark: SparkSession, folder: str) -> DataFrame:
@@ -413,13 +417,13 @@ def deposit_size_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame
 def deposit_mint_consistency(spark: SparkSession, folder: str) -> DataFrame:
     from vaultline.operators import analytics
 
-    return analytics.deposit_mint_consistency(enrich.deposits_and_mints(_outcomes(_t(spark, folder))))
+    return analytics.deposit_mint_consistency(enrich.deposits_and_mints(_record_outcomes(_t(spark, folder))))
 
 
 def tx_event_bundles(spark: SparkSession, folder: str) -> DataFrame:
     from vaultline.operators import analytics
 
-    return analytics.tx_event_bundles(enrich.record_keys(_outcomes(_t(spark, folder))))
+    return analytics.tx_event_bundles(enrich.record_keys(_record_outcomes(_t(spark, folder))))
 
 
 def vault_tvl_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,7 +432,7 @@ def vault_tvl_daily(spark: SparkSession, folder: str) -> DataFrame:
 
     t = _t(spark, folder)
     head_ts = chain.chain_head(t.blocks()).select("head_ts").scalar()
-    return analytics.vault_tvl_daily(enrich.vault_flows(_outcomes(t)), head_ts)
+    return analytics.vault_tvl_daily(enrich.vault_flows(_record_outcomes(t)), head_ts)
 
 
 def depositor_cohorts(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,7 +446,7 @@ def share_supply_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per vault and day: shares minted and burned by transfers against deposit and withdrawal shares."""
     from vaultline.operators import analytics
 
-    return analytics.share_supply_reconciliation(enrich.share_moves(_outcomes(_t(spark, folder))))
+    return analytics.share_supply_reconciliation(enrich.share_moves(_record_outcomes(_t(spark, folder))))
 
 
 # ---------------------------------------------------------------- monitoring

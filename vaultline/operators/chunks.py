@@ -27,12 +27,14 @@ def block_chunks(ranges: DataFrame, chunk_blocks: int = CHUNK_BLOCKS) -> DataFra
     """Inclusive chunks of each (address, start_block, end_block) range, counted from its start.
 
     The last chunk is clipped to the range's end; a range with start > end gives no chunk.
-    Columns: address, chunk_no (0-based), start_block, end_block.
+    Columns: address, chunk_no (0-based), start_block, end_block, and any others of ``ranges``.
     """
+    others = [c for c in ranges.columns if c not in ("address", "start_block", "end_block")]
     r = ranges.where(F.col("start_block") <= F.col("end_block"))
     starts = r.select(
         "address",
         "end_block",
+        *others,
         F.posexplode(F.sequence("start_block", "end_block", F.lit(chunk_blocks).cast("long"))).alias(
             "chunk_no", "chunk_start"
         ),
@@ -42,6 +44,7 @@ def block_chunks(ranges: DataFrame, chunk_blocks: int = CHUNK_BLOCKS) -> DataFra
         F.col("chunk_no").cast("long").alias("chunk_no"),
         F.col("chunk_start").alias("start_block"),
         F.least(F.col("chunk_start") + (chunk_blocks - 1), F.col("end_block")).alias("end_block"),
+        *others,
     )
 
 

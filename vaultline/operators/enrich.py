@@ -101,45 +101,56 @@ def with_contract_name(events: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
+def _time_key() -> Column:
+    """The block number; logs without one get many keys that no block has, so they don't share a task."""
+    return F.coalesce("block_number", -1 - F.pmod(F.xxhash64("tx_hash_raw", "log_index"), F.lit(10_000)))
+
+
 def log_outcomes(
     logs: DataFrame,
     blocks: DataFrame,
     contracts: DataFrame,
     contract_code: DataFrame | None = None,
+    records_only: bool = False,
 ) -> DataFrame:
-    """Every log of a known kind with its outcome.
+    """Every log of a known kind with its outcome (see :func:`outcomes_of`)."""
+    return outcomes_of(parse_logs(logs), blocks, contracts, contract_code, records_only)
+
+
+def outcomes_of(
+    parsed: DataFrame,
+    blocks: DataFrame,
+    contracts: DataFrame,
+    contract_code: DataFrame | None = None,
+    records_only: bool = False,
+) -> DataFrame:
+    """Parsed logs with their outcome.
 
     ``outcome`` is 'record', or the first reason it is not one: 'malformed' (layout), then
     'invalid_structure' (no block number or bad hash), then 'missing_timestamp' (block time unknown).
     Transfers of contracts outside the code history are not vault share transfers: they have outcome
-    null unless one of the reasons applies. Adds ts_seconds, contract_name and is_vault.
+    null unless one of the reasons applies. Adds ts_seconds, contract_name and is_vault; further columns
+    of ``parsed`` stay. With ``records_only``, logs that cannot become records are dropped before they
+    are joined with the block times.
     """
-    parsed = parse_logs(logs)
-    timed = parsed.join(block_times(blocks), "block_number", "left")
     sources = [contracts] if contract_code is None else [contracts, contract_code]
     directory = checked_broadcast(vault_directory(contracts, contract_code), bounded_by=sources)
-    named = timed.join(directory, "address", "left")
+    named = parsed.join(directory, "address", "left")
+    kept = (F.col("kind") != "transfer") | F.coalesce("is_vault", F.lit(contract_code is None))
+    times = block_times(blocks)
+    if records_only:
+        timed = named.where(F.col("well_formed") & is_valid() & kept).join(times, "block_number")
+    else:
+        times = times.withColumnRenamed("block_number", "_block")
+        timed = named.join(times, _time_key() == F.col("_block"), "left")
     outcome = (
         F.when(~F.col("well_formed"), "malformed")
         .when(~is_valid(), "invalid_structure")
         .when(F.col("ts_seconds").isNull(), "missing_timestamp")
-        .when(
-            (F.col("kind") != "transfer") | F.coalesce("is_vault", F.lit(contract_code is None)),
-            "record",
-        )
+        .when(kept, "record")
     )
-    return named.select(
-        "kind",
-        "address",
-        "block_number",
-        "log_index",
-        "tx_hash",
-        "tx_hash_raw",
-        "party_1",
-        "party_2",
-        "party_3",
-        "amount_1_hex",
-        "amount_2_hex",
+    return timed.select(
+        *[c for c in parsed.columns if c != "well_formed"],
         "ts_seconds",
         F.coalesce("contract_name", F.lit(UNKNOWN_CONTRACT)).alias("contract_name"),
         F.coalesce("is_vault", F.lit(False)).alias("is_vault"),
@@ -279,17 +290,17 @@ def share_moves(outcomes: DataFrame) -> DataFrame:
 
 def deposit_records(logs, blocks, contracts, contract_code=None) -> DataFrame:
     """Decoded, valid deposits with block time and contract name, ready to store."""
-    return records(log_outcomes(logs, blocks, contracts, contract_code), "deposit")
+    return records(log_outcomes(logs, blocks, contracts, contract_code, records_only=True), "deposit")
 
 
 def withdrawal_records(logs, blocks, contracts, contract_code=None) -> DataFrame:
     """Decoded, valid withdrawals with block time and contract name, ready to store."""
-    return records(log_outcomes(logs, blocks, contracts, contract_code), "withdrawal")
+    return records(log_outcomes(logs, blocks, contracts, contract_code, records_only=True), "withdrawal")
 
 
 def transfer_records(logs, blocks, contracts, contract_code) -> DataFrame:
     """Decoded, valid share transfers emitted by vaults, with block time and contract name."""
-    return records(log_outcomes(logs, blocks, contracts, contract_code), "transfer")
+    return records(log_outcomes(logs, blocks, contracts, contract_code, records_only=True), "transfer")
 
 
 def rejected_logs(logs, blocks, contracts=None, contract_code=None) -> DataFrame:

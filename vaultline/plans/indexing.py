@@ -18,18 +18,23 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import logging
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.hexcodec import bare_hex
 from vaultline.operators import chain, chunks as ch, coverage as cov, dedup, enrich
+from vaultline.operators.decode import parse_logs
 from vaultline.plans.store import EventStore, Staged, shared_folder, write_time
 from vaultline.schemas import EVENT_TABLES
 from vaultline.sources.tables import TableFolder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ChainInputs:
@@ -44,23 +49,34 @@ class ChainInputs:
     def from_folder(cls, tables: TableFolder) -> "ChainInputs":
         return cls(tables.raw_logs(), tables.blocks(), tables.contracts(), tables.contract_code())
 
-    def bounds(self) -> DataFrame:
-        return chain.bounds(self.contract_code, self.blocks)
+    def bounds(self, addresses=None, from_block: int | None = None, to_block: int | None = None) -> DataFrame:
+        """Deployment and head of every contract, or of some; given blocks replace these two."""
+        b = chain.bounds(self.contract_code, self.blocks)
+        if addresses is not None:
+            b = b.join(_addresses(self.blocks.sparkSession, addresses), "address", "left_semi")
+        if from_block is not None:
+            b = b.withColumn("deployment_block", F.lit(from_block).cast("long"))
+        if to_block is not None:
+            b = b.withColumn("head_block", F.lit(to_block).cast("long"))
+        return b
 
 
 @dataclass
 class RunResult:
-    """What one run wrote: per-chunk totals (with status) and appended event rows per address."""
+    """What one run wrote: per-chunk totals (with status), appended event rows per address, and the
+    error of each event kind that could not be written."""
 
     totals: DataFrame
     rows_written: DataFrame
-    writes_ok: dict[str, bool]
+    errors: dict[str, str]
     at: dt.datetime
 
 
 def placed_outcomes(inputs: ChainInputs, chunks: DataFrame) -> DataFrame:
     """Labelled logs of the chunks' addresses placed in their chunk (range_start, range_end).
 
+    Logs are matched to chunks first, so only those of a chunk are joined with the block times.
+
     The log scan is bounded by the chunks' lowest start and highest end, two numbers from the small
     chunk grid given to the Parquet scan as literal filters, so repairing a few recent gaps skips
     the row groups of the rest of the history; logs outside every chunk could not be placed anyway.
@@ -70,12 +86,12 @@ def placed_outcomes(inputs: ChainInputs, chunks: DataFrame) -> DataFrame:
         logs = inputs.logs.where(F.lit(False))
     else:
         logs = inputs.logs.where(F.col("block_number").between(int(lo), int(hi)))
-    outcomes = enrich.log_outcomes(logs, inputs.blocks, inputs.contracts, inputs.contract_code)
-    return ch.assign_to_ranges(outcomes, chunks.select("address", "start_block", "end_block"))
+    placed = ch.assign_to_ranges(parse_logs(logs), chunks)
+    return enrich.outcomes_of(placed, inputs.blocks, inputs.contracts, inputs.contract_code)
 
 
-def _append_events(store: EventStore, placed: DataFrame, at: dt.datetime, repair: bool) -> dict[str, bool]:
-    """Append each kind's new records to its table; whether each write succeeded.
+def _append_events(store: EventStore, placed: DataFrame, at: dt.datetime, repair: bool) -> dict[str, str]:
+    """Append each kind's new records to its table; the errors of kinds whose write failed.
 
     The three tables are independent, so their writes are submitted together (Spark runs jobs from
     several threads side by side) and a failing table does not stop the others. A ``repair`` batch
@@ -85,19 +101,20 @@ def _append_events(store: EventStore, placed: DataFrame, at: dt.datetime, repair
 
     small = repair and dedup.small_batch([placed])
 
-    def append(kind: str, table: str) -> bool:
+    def append(kind: str, table: str) -> str | None:
         batch = enrich.records(placed, kind)
         new = dedup.new_rows(batch, store.read(table), kind, small).withColumn("created_at", F.lit(at))
         try:
             store.append(table, new)
-            return True
-        except Exception:
+            return None
+        except Exception as error:
             # The chunk status records a failed write; the other tables still get theirs.
-            return False
+            log.exception("could not write %s events", kind)
+            return str(error)
 
     with ThreadPoolExecutor(max_workers=len(EVENT_TABLES)) as pool:
         futures = {kind: pool.submit(append, kind, table) for kind, table in EVENT_TABLES.items()}
-        return {kind: f.result() for kind, f in futures.items()}
+        return {kind: error for kind, f in futures.items() if (error := f.result()) is not None}
 
 
 def _rows_written(store: EventStore, at: dt.datetime) -> DataFrame:
@@ -109,8 +126,12 @@ def _rows_written(store: EventStore, at: dt.datetime) -> DataFrame:
     return union.groupBy("address").agg(F.count(F.lit(1)).alias("rows_written"))
 
 
-def chunk_totals(placed: DataFrame, chunk_rows: DataFrame, writes_ok: bool = True) -> DataFrame:
-    """Per-chunk totals and status of placed outcomes over the chunk grid (zeros included)."""
+def chunk_totals(placed: DataFrame, chunk_rows: DataFrame, failed_kinds: Iterable[str] = ()) -> DataFrame:
+    """Per-chunk totals and status of placed outcomes over the chunk grid (zeros included).
+
+    Events of a kind that could not be written don't count as processed, and chunks that had any are
+    not completed.
+    """
     counted = placed.where(
         F.col("outcome").isin("record", "invalid_structure", "missing_timestamp")
     ).select(
@@ -119,35 +140,62 @@ def chunk_totals(placed: DataFrame, chunk_rows: DataFrame, writes_ok: bool = Tru
         "kind",
         (F.col("outcome") == "record").alias("is_record"),
     )
-    return ch.totals_on_grid(counted, chunk_rows, F.lit(writes_ok))
-
-
-def run_chunks(store: EventStore, inputs: ChainInputs, chunk_rows: DataFrame, repair: bool = False) -> RunResult:
+    totals = ch.totals_on_grid(counted, chunk_rows)
+    for kind in failed_kinds:
+        unwritten = F.col(f"{kind}s")
+        processed = F.col("events_processed") - unwritten
+        totals = totals.withColumns({
+            "status": F.when(unwritten == 0, F.col("status")).otherwise(
+                ch.status_of(processed, F.col("events_failed"), F.lit(False))
+            ),
+            "events_processed": processed,
+            f"{kind}s": F.lit(0).cast("long"),
+        })
+    return totals
+
+
+def run_chunks(
+    store: EventStore,
+    inputs: ChainInputs,
+    chunk_rows: DataFrame,
+    repair: bool = False,
+    reasons: Sequence[str] = (),
+) -> RunResult:
     """Index the given chunks: append new events, then one ledger row per chunk.
 
     ``repair``: the chunks repair gaps of an existing store (a small batch against a large store).
+    ``reasons``: values of the chunks' column ``reason``, written one after another in this order; the
+    logs are still read and decoded once for all.
     """
     shared_folder(store.spark)
-    chunk_rows = chunk_rows.select("address", "start_block", "end_block").checkpoint()
+    columns = ["address", "start_block", "end_block", *(["reason"] if reasons else [])]
+    chunk_rows = chunk_rows.select(*columns).checkpoint()
     staged = Staged(placed_outcomes(inputs, chunk_rows), "placed_outcomes")
+    at, totals, errors = write_time(), None, {}
     try:
-        placed = staged.frame
-        at = write_time()
-        ok = _append_events(store, placed, at, repair)
-        totals = chunk_totals(placed, chunk_rows, all(ok.values())).checkpoint()
+        for reason in reasons or [None]:
+            part = F.lit(True) if reason is None else F.col("reason") == reason
+            placed, chunks = staged.frame.where(part), chunk_rows.where(part)
+            if reason is not None and chunks.isEmpty():
+                continue
+            failed = _append_events(store, placed, at, repair)
+            done = chunk_totals(placed, chunks, failed).checkpoint()
+            stamps = [F.lit(at).alias("created_at"), F.lit(at).alias("updated_at")]
+            store.append("indexer_coverage", ch.chunk_status(done).select("*", *stamps))
+            totals = done if totals is None else totals.unionByName(done)
+            errors |= failed
+        if totals is None:
+            totals = chunk_totals(staged.frame, chunk_rows).checkpoint()
     finally:
         staged.drop()
-    ledger_rows = ch.chunk_status(totals).select(
-        "*", F.lit(at).alias("created_at"), F.lit(at).alias("updated_at")
-    )
-    store.append("indexer_coverage", ledger_rows)
-    return RunResult(totals, _rows_written(store, at), ok, at)
+    return RunResult(totals, _rows_written(store, at), errors, at)
 
 
-def _addresses(addresses) -> DataFrame | list[str]:
-    if isinstance(addresses, DataFrame):
-        return addresses.select(bare_hex(addresses.columns[0]).alias("address")).distinct()
-    return sorted({a.lower().removeprefix("0x") for a in addresses})
+def _addresses(spark: SparkSession, addresses) -> DataFrame:
+    """Distinct bare addresses of a frame's first column or of a list."""
+    if not isinstance(addresses, DataFrame):
+        addresses = spark.createDataFrame([(a,) for a in addresses], "address string")
+    return addresses.select(bare_hex(addresses.columns[0]).alias("address")).distinct()
 
 
 def _block(value) -> Column:
@@ -167,10 +215,7 @@ def index_range(
     """
     if addresses is None:
         addresses = inputs.contracts.select("address")
-    a = _addresses(addresses)
-    if isinstance(a, list):
-        a = store.spark.createDataFrame([(x,) for x in a], "address string")
-    ranges = a.select(
+    ranges = _addresses(store.spark, addresses).select(
         "address",
         _block(from_block).alias("start_block"),
         _block(to_block).alias("end_block"),
@@ -179,18 +224,11 @@ def index_range(
     return ch.chunk_status(result.totals)
 
 
-def backfill_ranges(inputs: ChainInputs, from_block=None, to_block=None) -> DataFrame:
-    """Per vault with code at head: [from_block or deployment, to_block or head]."""
-    b = inputs.bounds().where(F.col("code_at_head"))
-    lo = F.lit(from_block).cast("long") if from_block is not None else F.col("deployment_block")
-    hi = F.lit(to_block).cast("long") if to_block is not None else F.col("head_block")
-    return b.select("address", lo.alias("start_block"), hi.alias("end_block"))
-
-
-def backfill(store: EventStore, inputs: ChainInputs, from_block=None, to_block=None) -> DataFrame:
-    """Backfill every vault in chunks and return per-vault totals. Writes no checkpoint."""
-    chunk_rows = ch.block_chunks(backfill_ranges(inputs, from_block, to_block))
-    result = run_chunks(store, inputs, chunk_rows)
+def backfill(store: EventStore, inputs: ChainInputs, from_block=None, to_block=None, addresses=None) -> DataFrame:
+    """Backfill every vault with code at head, or those of ``addresses``, in chunks from its deployment
+    (or ``from_block``) to the head (or ``to_block``); returns per-vault totals. Writes no checkpoint."""
+    bounds = inputs.bounds(addresses, from_block, to_block).where("code_at_head")
+    result = run_chunks(store, inputs, ch.block_chunks(ch.range_bounds(bounds)))
     return ch.backfill_summary(result.totals)
 
 
@@ -198,39 +236,27 @@ def store_ledger(store: EventStore) -> DataFrame:
     return cov.ledger(store.read("indexer_coverage"))
 
 
-def fill_gaps(store: EventStore, inputs: ChainInputs) -> DataFrame:
+def fill_gaps(store: EventStore, inputs: ChainInputs, addresses=None, from_block=None, to_block=None) -> DataFrame:
     """Repair open gaps in priority order (failed, partial, missing); one ledger row per chunk.
 
-    Each priority is one pass (events, then ledger rows), so an interrupted repair has fixed the
-    worst gaps first. Each gap is chunked from its own start.
+    Each priority is written before the next (events, then ledger rows), so an interrupted repair has
+    fixed the worst gaps first. Each gap is chunked from its own start.
     """
-    gaps = cov.open_gaps(store_ledger(store), inputs.bounds()).checkpoint()
-    results = []
-    for reason in ("failed", "partial", "missing"):
-        chunk_rows = ch.block_chunks(gaps.where(F.col("reason") == reason))
-        if chunk_rows.isEmpty():
-            continue
-        results.append(ch.chunk_status(run_chunks(store, inputs, chunk_rows, repair=True).totals))
-    if not results:
-        return store.spark.createDataFrame(
-            [],
-            "address string, start_block bigint, end_block bigint, status string, "
-            "events_processed bigint, events_failed bigint",
-        )
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    gaps = cov.open_gaps(store_ledger(store), inputs.bounds(addresses, from_block, to_block))
+    result = run_chunks(store, inputs, ch.block_chunks(gaps), repair=True, reasons=("failed", "partial", "missing"))
+    return ch.chunk_status(result.totals)
 
 
-def smart_backfill(store: EventStore, inputs: ChainInputs) -> DataFrame:
+def smart_backfill(
+    store: EventStore, inputs: ChainInputs, addresses=None, from_block=None, to_block=None
+) -> DataFrame:
     """Choose a strategy per vault, run it, then save a checkpoint at the end of unbroken coverage.
 
     Vaults whose strategy is 'fill_gaps' repair their open gaps; the others backfill from the
     strategy's start block to the head. The checkpoint is the end of completed coverage from the
     deployment block (none when that is empty), 'completed' when no open gap remains.
     """
-    bounds = inputs.bounds().where(F.col("code_at_head")).checkpoint()
+    bounds = inputs.bounds(addresses, from_block, to_block).where("code_at_head").checkpoint()
     led = store_ledger(store)
     gaps = cov.coverage_gaps(led, bounds)
     summary = cov.coverage_summary(led, bounds, gaps)
