@@ -11,7 +11,7 @@ from vaultline import jobs
 #: Jobs that write or run a stream when called; their plans are checked through their parts.
 WRITING = {
     "write_deposits", "write_withdrawals", "write_transfers", "record_coverage", "save_checkpoints",
-    "compact_checkpoints", "migrate_coverage", "index_range", "backfill_vaults", "fill_gaps",
+    "compact_checkpoints", "migrate_coverage", "index_range", "index_from_node", "backfill_vaults", "fill_gaps",
     "smart_backfill", "backfill_until_converged", "stream_ingest", "stream_hourly_activity",
 }
 

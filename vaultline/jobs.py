@@ -396,6 +396,29 @@ def share_price_daily(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.share_price_daily(enrich.vault_flows(_record_outcomes(_t(spark, folder))))
 
 
+def vault_yields(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly growth of each vault's share price, measured over the last 30 days."""
+    from vaultline.operators import returns
+
+    return returns.vault_yields(share_price_daily(spark, folder))
+
+
+def withdrawal_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost, proceeds and holding time of each withdrawal, from the owner's oldest deposits."""
+    from vaultline.operators import returns
+
+    return returns.withdrawal_gains(enrich.vault_flows(_record_outcomes(_t(spark, folder))))
+
+
+def reward_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each holder's part of a vault's monthly rewards, by shares held and time."""
+    from vaultline.operators import chain, returns
+
+    t = _t(spark, folder)
+    head_ts = chain.chain_head(t.blocks()).select("head_ts").scalar()
+    return returns.reward_shares(_records(t, "transfer"), head_ts)
+
+
 def top_depositors(spark: SparkSession, folder: str) -> DataFrame:
     from vaultline.operators import analytics
 
@@ -540,6 +563,17 @@ def index_range(spark: SparkSession, folder: str) -> DataFrame:
     return indexing.index_range(_store(spark, folder), _inputs(t), 0, head)
 
 
+def index_from_node(spark: SparkSession, folder: str) -> DataFrame:
+    """Index every vault that a node was asked for, as far as it answered."""
+    from vaultline.operators.node_answers import standing_logs
+    from vaultline.plans import indexing
+
+    t = _t(spark, folder)
+    logs = standing_logs(t.read("node_logs"))
+    inputs = indexing.ChainInputs(logs, t.blocks(), t.contracts(), t.contract_code())
+    return indexing.index_from_node(_store(spark, folder), inputs, t.read("node_requests"))
+
+
 def backfill_vaults(spark: SparkSession, folder: str) -> DataFrame:
     from vaultline.plans import indexing
 
@@ -578,9 +612,9 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     query = streaming.stream_ingest(
         store,
         log_stream(spark, t.path("raw_logs")),
-        t.blocks(),
-        t.contracts(),
-        t.contract_code(),
+        t.blocks,
+        t.contracts,
+        t.contract_code,
         store.path("_streams/ingest"),
     )
     query.awaitTermination()

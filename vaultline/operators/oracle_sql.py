@@ -666,6 +666,40 @@ FROM ev WHERE assets IS NOT NULL AND shares IS NOT NULL AND shares > 0
 GROUP BY vault, CAST(ts AS DATE)
 """
 
+VAULT_YIELDS = SHARE_PRICE_DAILY.replace("SELECT vault, CAST(ts AS DATE)", ", prices AS (SELECT vault, CAST(ts AS DATE)", 1) + """),
+bases AS (
+    SELECT p.vault, p.day, max(b.day) AS base_day FROM prices p JOIN prices b
+    ON p.vault = b.vault AND b.day <= p.day - 30 GROUP BY ALL
+)
+SELECT p.vault, p.day, base_day, CASE WHEN b.last_price <> 0 THEN p.last_price / b.last_price END AS growth,
+    CASE WHEN b.last_price <> 0 THEN pow(p.last_price / b.last_price, 365.0 / (p.day - base_day)) END AS yearly_growth
+FROM bases JOIN prices p USING (vault, day) JOIN prices b ON b.vault = p.vault AND b.day = base_day
+"""
+
+REWARD_SHARES = _with(RECORDS, HEAD) + _BALANCES + f""",
+changes AS (
+    SELECT token, holder, ts, sum(amount) AS change FROM (
+        SELECT token, to_addr AS holder, ts, value AS amount FROM {_DEDUP_T}
+        UNION ALL SELECT token, from_addr, ts, -value FROM {_DEDUP_T}
+    ) JOIN balances USING (token, holder) WHERE NOT wide GROUP BY ALL
+),
+held AS (
+    SELECT token, holder, sum(change) OVER w AS balance, epoch(ts) AS since,
+        least(epoch(lead(ts) OVER w), (SELECT head_ts FROM head)) AS until
+    FROM changes WINDOW w AS (PARTITION BY token, holder ORDER BY ts)
+),
+months AS (
+    SELECT epoch(m) AS first, epoch(m + INTERVAL 1 MONTH) AS after, CAST(year(m) * 100 + month(m) AS INTEGER) AS yyyymm
+    FROM (SELECT unnest(generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2035-01-01', INTERVAL 1 MONTH)) AS m)
+),
+monthly AS (
+    SELECT token, holder, yyyymm,
+        sum(CAST(balance AS DOUBLE) * (least(until, after) - greatest(since, first))) AS share_seconds
+    FROM held JOIN months ON since < after AND until > first WHERE balance > 0 AND since < until GROUP BY ALL
+)
+SELECT *, share_seconds / sum(share_seconds) OVER (PARTITION BY token, yyyymm) AS part FROM monthly
+"""
+
 TOP_DEPOSITORS = _with(RECORDS) + f"""
 SELECT vault, CAST(rank AS INTEGER) AS rank, owner, total, deposits FROM (
     SELECT vault, owner, total, deposits,
@@ -915,6 +949,8 @@ ORACLES: dict[str, str] = {
     "holder_counts": HOLDER_COUNTS,
     "vault_monthly_flows": VAULT_MONTHLY_FLOWS,
     "share_price_daily": SHARE_PRICE_DAILY,
+    "vault_yields": VAULT_YIELDS,
+    "reward_shares": REWARD_SHARES,
     "top_depositors": TOP_DEPOSITORS,
     "deposit_mint_consistency": DEPOSIT_MINT_CONSISTENCY,
     "tx_event_bundles": TX_EVENT_BUNDLES,

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from vaultline.functions.hexcodec import bare_hex
 from vaultline.operators import chain, chunks as ch, coverage as cov, dedup, enrich
 from vaultline.operators.decode import parse_logs
+from vaultline.operators.node_answers import chunk_reads
 from vaultline.plans.store import EventStore, Staged, shared_folder, write_time
 from vaultline.schemas import EVENT_TABLES
 from vaultline.sources.tables import TableFolder
@@ -232,6 +233,21 @@ def backfill(store: EventStore, inputs: ChainInputs, from_block=None, to_block=N
     return ch.backfill_summary(result.totals)
 
 
+def index_from_node(
+    store: EventStore, inputs: ChainInputs, requests: DataFrame, addresses=None, from_block=None, to_block=None
+) -> DataFrame:
+    """Index vaults from a node's answers: ``inputs.logs`` are its logs, ``requests`` what it was asked.
+
+    Only chunks that answered requests cover in full are indexed and recorded. The others are returned
+    with their ``unread_blocks`` and no status, and stay open for a later run. Without ``addresses``, these
+    are the contracts that the requests asked for.
+    """
+    bounds = inputs.bounds(requests.select("address") if addresses is None else addresses, from_block, to_block)
+    reads = chunk_reads(requests, ch.range_bounds(bounds)).checkpoint()
+    done = ch.chunk_status(run_chunks(store, inputs, reads.where("unread_blocks = 0")).totals)
+    return reads.join(done.drop("end_block"), ["address", "start_block"], "left").select(*reads.columns, *done.columns[3:])
+
+
 def store_ledger(store: EventStore) -> DataFrame:
     return cov.ledger(store.read("indexer_coverage"))
 

@@ -113,6 +113,27 @@ TRANSFERS = _struct(
     ("yyyymm", T.IntegerType()),
 )
 
+NODE_REQUESTS = _struct(
+    ("request_id", _L),
+    ("address", _S),
+    ("from_block", _L),
+    ("to_block", _L),
+    ("error", _S),
+    ("answered_at", _TS),
+)
+
+NODE_LOGS = _struct(
+    ("request_id", _L),
+    ("address", _S),
+    ("block_number", _L),
+    ("block_hash", _S),
+    ("log_index", _L),
+    ("tx_hash", _S),
+    ("topics", T.ArrayType(_S)),
+    ("data", _S),
+    ("removed", T.BooleanType()),
+)
+
 #: Every table the library reads or keeps, by its name in a table folder.
 TABLES: dict[str, T.StructType] = {
     "raw_logs": RAW_LOGS,
@@ -125,7 +146,8 @@ TABLES: dict[str, T.StructType] = {
     "erc4626_deposits": DEPOSITS,
     "erc4626_withdrawals": WITHDRAWALS,
     "share_transfers": TRANSFERS,
-    "pending_logs": RAW_LOGS,
+    "node_requests": NODE_REQUESTS,
+    "node_logs": NODE_LOGS,
 }
 
 #: Stored event table of each event kind.
