@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tests import builders as b
 from tests.compare import rows_of
 from vaultline.operators import dedup, enrich
 from vaultline.plans.store import EventStore
@@ -58,6 +59,40 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, data_dir, tmp_path)
     assert store.read_own("indexer_coverage").count() == 0
 
 
+def test_a_log_waits_for_its_block_time_and_checkpoints_never_go_back(spark, tmp_path):
+    store = EventStore(spark, str(tmp_path / "store"))
+    names, code = b.contracts(spark), b.code(spark)
+
+    def ingest_logs(rows, known):
+        ingest.ingest_batch(store, b.logs(spark, rows), b.blocks(spark, known), names, code)
+        saved = store.read_own("indexer_checkpoints").orderBy(F.desc("created_at")).first()
+        return store.read_latest("pending_logs").count(), saved and saved["last_processed_block"]
+
+    late = b.deposit(150, 0, "0x5")  # made-up log with a short hash, whose block time comes late
+    assert ingest_logs([late, late, b.deposit(200, 0, b.tx(2))], [200]) == (1, 200)
+    assert ingest_logs([], [200]) == (1, 200)
+    assert ingest_logs([b.deposit(120, 0, b.tx(3))], [120, 150, 200]) == (0, 200)
+    assert store.read_own("erc4626_deposits").count() == 3
+    # a vault whose events are all stored still gets a checkpoint
+    before = store.read_own("indexer_checkpoints").count()
+    assert ingest_logs([b.deposit(120, 0, b.tx(3))], [120]) == (0, 200)
+    assert store.read_own("indexer_checkpoints").count() == before + 1
+
+
+def test_new_block_times_are_seen_without_a_restart(spark, tmp_path):
+    store = EventStore(spark, str(tmp_path / "store"))
+    incoming = tmp_path / "incoming"
+    for n in (1, 2):
+        b.logs(spark, [b.deposit(100 + n, 0, b.tx(n))]).coalesce(1).write.mode("append").parquet(str(incoming))
+    reads = iter([[], [101, 102]])  # made-up block times: none at the first batch
+    query = ingest.stream_ingest(
+        store, ingest.log_stream(spark, str(incoming), max_files_per_trigger=1), lambda: b.blocks(spark, next(reads)),
+        b.contracts(spark), b.code(spark), str(tmp_path / "position"),
+    )
+    query.awaitTermination()
+    assert ingest.ingested_events(store).count() == 2
+
+
 def test_hourly_activity_stream_equals_batch_and_restart_counts_once(spark, data_dir, tmp_path):
     folder = str(data_dir / "sf0.001")
     t = TableFolder(spark, folder)

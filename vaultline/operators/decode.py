@@ -141,17 +141,17 @@ def well_formed(kind: Column | None = None) -> Column:
     )
 
 
-def parse_logs(logs: DataFrame) -> DataFrame:
+def parse_logs(logs: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Logs of the three kinds, decoded into one wide frame.
 
     Columns: kind, address, block_number, log_index, tx_hash (normalized, null when bad), tx_hash_raw,
     well_formed, party_1..party_3 (caller/owner, caller/receiver/owner, from/to), amount_1_hex,
-    amount_2_hex. Logs of no kind are dropped here.
+    amount_2_hex, and the columns ``keep`` of the logs. Logs of no kind are dropped here.
     """
     kind = F.col("kind")
     is_withdrawal = kind == "withdrawal"
     return (
-        logs.select(event_kind().alias("kind"), *RAW_COLUMNS)
+        logs.select(event_kind().alias("kind"), *RAW_COLUMNS, *keep)
         .where(kind.isNotNull())
         .select(
             "kind",
@@ -166,6 +166,7 @@ def parse_logs(logs: DataFrame) -> DataFrame:
             F.when(is_withdrawal, topic_address("topics", 3)).alias("party_3"),
             data_word("data", 0).alias("amount_1_hex"),
             F.when(kind != "transfer", data_word("data", 1)).alias("amount_2_hex"),
+            *keep,
         )
     )
 

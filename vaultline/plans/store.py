@@ -69,9 +69,12 @@ class Staged:
         self.frame = spark.read.schema(df.schema).parquet(self.path)
 
     def drop(self) -> None:
-        jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(self.path).getParent()
-        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        _delete_folder(self.spark, self.path.rsplit("/", 1)[0])
+
+
+def _delete_folder(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def write_time() -> dt.datetime:
@@ -87,6 +90,7 @@ class EventStore:
         self.root = root.rstrip("/")
         self.snapshot = TableFolder(spark, snapshot) if snapshot else None
         self._own = TableFolder(spark, self.root, suffix="")
+        self._versions: dict[str, list[str]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, snapshot: str | None = None) -> "EventStore":
@@ -126,6 +130,33 @@ class EventStore:
             writer = writer_input.write.mode("append")
         writer.parquet(self.path(name))
 
+    def read_latest(self, name: str) -> DataFrame:
+        """The newest version of a table kept by :meth:`replace`; no rows before the first."""
+        versions = self._finished_versions(name)
+        if not versions:
+            return self.spark.createDataFrame([], TABLES[name])
+        return self.spark.read.schema(TABLES[name]).parquet(versions[-1])
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Write a new version of a small table that is rewritten as a whole.
+
+        Of the versions that this object wrote, the last two stay, since the newest may still be read
+        from the one before; older ones are removed.
+        """
+        folder = f"{self.path(name)}/{write_time():%Y%m%dT%H%M%S%f}"
+        rows.select(*TABLES[name].fieldNames()).write.parquet(folder)
+        written = self._versions.setdefault(name, [])
+        written.append(folder)
+        while len(written) > 2:
+            _delete_folder(self.spark, written.pop(0))
+
+    def _finished_versions(self, name: str) -> list[str]:
+        """Folders of the versions whose write was finished, oldest first."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/*/_SUCCESS")
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        return sorted(f.getPath().getParent().toString() for f in found or [])
+
     def appended_at(self, name: str, at: dt.datetime) -> DataFrame:
         """Rows of this store's table stamped with ``created_at == at`` (one write, read back)."""
         return self.read_own(name).where(F.col("created_at") == F.lit(at))

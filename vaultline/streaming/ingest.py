@@ -6,9 +6,9 @@ split into micro-batches: a replayed or overlapping batch finds its rows stored
 check scans the stored keys but never shuffles them: they are first reduced to the micro-batch's
 keys with a broadcast semi-join. No
 watermark is used, because gap repairs and late fetches arrive arbitrarily late and must not be
-dropped. Logs whose block time is not known yet are kept in a ``pending_logs`` table and tried again
-with every later micro-batch. Each batch saves a ``realtime`` checkpoint per vault it wrote to, and
-no ledger rows: a micro-batch of files says nothing about a block range being whole.
+dropped. Logs whose block time is not known yet are kept in a ``pending_logs`` table, which each
+micro-batch rewrites: they are tried again until they are stored. Each batch saves a ``realtime``
+checkpoint per vault it has records of, which never goes back to an older block, and no ledger rows: a micro-batch of files says nothing about a block range being whole.
 
 :func:`stream_hourly_activity` maintains hourly event counts with Spark's own streaming state:
 ``dropDuplicates`` on the log key (kept in the state store, no watermark, so late rows still count
@@ -18,15 +18,18 @@ it changed, tagged with its batch id, and :func:`hourly_counts` reads the newest
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.functions.hexcodec import bare_hex
 from vaultline.operators import dedup, enrich
 from vaultline.operators.broadcast import checked_broadcast
-from vaultline.operators.decode import RAW_COLUMNS
+from vaultline.operators.decode import RAW_COLUMNS, parse_logs
 from vaultline.plans.store import EventStore, write_time
 from vaultline.schemas import EVENT_TABLES, RAW_LOGS
 
@@ -47,6 +50,14 @@ def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
+#: A lookup table, or a function that reads it anew for every micro-batch.
+Lookup = DataFrame | Callable[[], DataFrame]
+
+
+def _current(lookup: Lookup) -> DataFrame:
+    return lookup() if callable(lookup) else lookup
+
+
 def ingest_batch(
     store: EventStore,
     logs: DataFrame,
@@ -55,9 +66,12 @@ def ingest_batch(
     contract_code: DataFrame,
 ) -> None:
     """Append the new events of one batch of raw logs (plus pending ones) to the store."""
-    pending = store.read_own("pending_logs").select(*RAW_COLUMNS)
-    batch = logs.select(*RAW_COLUMNS).unionByName(pending)
-    outcomes = enrich.log_outcomes(batch, blocks, contracts, contract_code).persist()
+    batch = logs.select(*RAW_COLUMNS).unionByName(store.read_latest("pending_logs"))
+    parsed = parse_logs(batch.withColumn("raw", F.struct(*RAW_COLUMNS)), keep=["raw"])
+    outcomes = enrich.outcomes_of(parsed, blocks, contracts, contract_code)
+    # only logs that wait for a block time are needed again as they came
+    waits = F.col("outcome") == "missing_timestamp"
+    outcomes = outcomes.withColumn("raw", F.when(waits, F.col("raw"))).persist()
     try:
         at = write_time()
 
@@ -82,63 +96,52 @@ def ingest_batch(
         with ThreadPoolExecutor(max_workers=len(EVENT_TABLES)) as pool:
             for f in [pool.submit(append, kind, table) for kind, table in EVENT_TABLES.items()]:
                 f.result()
-        waiting = outcomes.where(F.col("outcome") == "missing_timestamp").select(
-            "address", "tx_hash", "log_index"
-        )
-        retry = batch.select(
-            "*",
-            F.lower(F.regexp_replace("address", "^0[xX]", "")).alias("_a"),
-            F.lower(F.regexp_replace("tx_hash", "^0[xX]", "")).alias("_t"),
-        ).join(
-            waiting.select(F.col("address").alias("_a"), F.col("tx_hash").alias("_t"), "log_index"),
-            ["_a", "_t", "log_index"],
-            "left_semi",
-        )
-        fresh_retry = retry.select(*RAW_COLUMNS).subtract(pending)
-        store.append("pending_logs", fresh_retry)
-        written = None
-        for kind, table in EVENT_TABLES.items():
-            part = store.appended_at(table, at).select(
-                F.col(dedup.ADDRESS_COLUMN[kind]).alias("address"), "block_number", "tx_hash"
-            )
-            written = part if written is None else written.unionByName(part)
-        progress = written.groupBy("address").agg(
-            F.max("block_number").alias("last_processed_block"),
-            F.max_by("tx_hash", "block_number").alias("last_processed_tx_hash"),
-        )
-        store.append(
-            "indexer_checkpoints",
-            progress.select(
-                "address",
-                F.lit("realtime").alias("checkpoint_type"),
-                "last_processed_block",
-                F.coalesce("last_processed_tx_hash", F.lit("")).alias("last_processed_tx_hash"),
-                F.lit("completed").alias("processing_state"),
-                F.lit(at).alias("created_at"),
-                F.lit(at).alias("updated_at"),
-            ),
-        )
+        store.replace("pending_logs", outcomes.where("raw IS NOT NULL").select("raw.*").distinct())
+        store.append("indexer_checkpoints", _realtime_checkpoints(store, outcomes, at))
     finally:
         outcomes.unpersist()
 
 
+def _realtime_checkpoints(store: EventStore, outcomes: DataFrame, at: dt.datetime) -> DataFrame:
+    """Per vault of the batch's records, the highest block seen so far, in this batch or before."""
+    seen = enrich.record_keys(outcomes).groupBy("address").agg(
+        F.max_by(F.struct("block_number", "tx_hash"), "block_number").alias("seen")
+    )
+    saved = store.read("indexer_checkpoints").where("checkpoint_type = 'realtime'")
+    before = saved.groupBy(bare_hex("address").alias("address")).agg(
+        F.max(F.struct("last_processed_block", "last_processed_tx_hash")).alias("saved")
+    )
+    ahead = F.col("saved.last_processed_block") > F.col("seen.block_number")
+    return seen.join(before, "address", "left").select(
+        "address",
+        F.lit("realtime").alias("checkpoint_type"),
+        F.when(ahead, F.col("saved.last_processed_block")).otherwise(F.col("seen.block_number")).alias("last_processed_block"),
+        F.when(ahead, F.col("saved.last_processed_tx_hash")).otherwise(F.col("seen.tx_hash")).alias("last_processed_tx_hash"),
+        F.lit("completed").alias("processing_state"),
+        F.lit(at).alias("created_at"),
+        F.lit(at).alias("updated_at"),
+    )
+
+
 def stream_ingest(
     store: EventStore,
     logs: DataFrame,
-    blocks: DataFrame,
-    contracts: DataFrame,
-    contract_code: DataFrame,
+    blocks: Lookup,
+    contracts: Lookup,
+    contract_code: Lookup,
     checkpoint_location: str,
     available_now: bool = True,
 ):
     """Start the ingest of a streaming ``logs`` frame; returns the StreamingQuery.
 
+    Pass functions as lookups to see new block times, names and code without a restart.
+
     With ``available_now`` the query processes what is there and stops; otherwise it keeps running.
     Restarting with the same ``checkpoint_location`` resumes after the last committed batch.
     """
 
     def each(batch: DataFrame, _epoch: int) -> None:
-        ingest_batch(store, batch, blocks, contracts, contract_code)
+        ingest_batch(store, batch, _current(blocks), _current(contracts), _current(contract_code))
 
     writer = logs.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer
