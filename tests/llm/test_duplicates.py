@@ -78,6 +78,7 @@ def test_repeated_passages_equal_all_substrings(documents, odd_texts):
         shared[5:206],
         line + line + prose(44, 20) + line,
         "abcdefg" * 100,
+        *[prose(50 + i, 30) + shared[100 : 305 + i] + prose(70 + i, 30) for i in range(8)],
     ]
     data = [(t or "").encode() for t in texts]
     seen = Counter(t[i : i + 200] for t in data for i in range(len(t) - 199))
@@ -85,8 +86,9 @@ def test_repeated_passages_equal_all_substrings(documents, odd_texts):
     for k, t in enumerate(data):
         gone = {j for i in range(len(t) - 199) if seen[t[i : i + 200]] > 1 for j in range(i, i + 200)}
         want[k] = (bytes(b for j, b in enumerate(t) if j not in gone), sum(j - 1 not in gone for j in gone))
-    found = remove_repeated_passages(documents(texts)).collect()
-    assert {r["row"]["doc_id"]: (bytes(r["kept"]), len(r["spans"])) for r in found} == want
+    for most_compared in (10_000, 3):  # the second splits nearly every group, down to single passages
+        found = remove_repeated_passages(documents(texts), most_compared=most_compared).collect()
+        assert {r["row"]["doc_id"]: (bytes(r["kept"]), len(r["spans"])) for r in found} == want
     assert remove_repeated_passages(documents([])).count() == 0
 
 

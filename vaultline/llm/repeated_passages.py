@@ -9,7 +9,9 @@ passages of 200 bytes always hold a chosen position at the same distance from th
 2. for the others, the passages around them are gathered by name, equal surroundings only once, so large
    groups of copies collapse before they meet;
 3. within a name, every suffix that starts up to 136 bytes before the chosen position is compared over
-   200 bytes with its neighbours in sorted order: equal neighbours are repeats.
+   200 bytes with its neighbours in sorted order: equal neighbours are repeats;
+4. a name with too many places for one task is split by the longer strings that passages around it share,
+   a quarter of the distances at a time, until each group is small. At a single distance a group is one passage.
 
 Equality is decided by 64-bit hashes of the whole strings compared.
 """
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +34,8 @@ from vaultline.operators.broadcast import checked_broadcast
 PASSAGE, NAME = 200, 64
 #: Starts of names in one passage, of which the smallest is chosen.
 STRETCH = PASSAGE - NAME + 1
+#: Most places of one name that are compared in one task; larger groups are split.
+MOST_COMPARED = 10_000
 #: Most texts with repeated names that are broadcast by their digests.
 MAX_BROADCAST_TEXTS = 200_000
 
@@ -90,7 +94,11 @@ SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def _repeated_names(texts: DataFrame) -> DataFrame:
-    """Per text, the chosen positions whose name occurs at least twice."""
+    """Per text, the chosen positions whose name occurs at least twice.
+
+    Of a name that repeats within 500 texts only the first place is counted with those of other texts;
+    the others get keys of their own, so that the places of a frequent name are not gathered.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,10 +109,15 @@ def _repeated_names(texts: DataFrame) -> DataFrame:
                 keys = [part.column(k).take(pa.array(rows)) for k in KEY]
                 positions = np.concatenate([f[0] for f in found]).astype(np.int32)
                 names = np.concatenate([f[1] for f in found]).view(np.int64)
-                yield pa.RecordBatch.from_arrays([*keys, pa.array(positions), pa.array(names)], [*KEY, "at", "name"])
-
-    named = texts.mapInArrow(run, "key1 bigint, key2 bigint, at int, name bigint")
-    several = named.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("name"))).where("n > 1")
+                _, first, group, sizes = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+                repeat = np.arange(1, len(names) + 1, dtype=np.int32)
+                repeat[first] = 0
+                columns = [*keys, pa.array(positions), pa.array(names), pa.array(repeat), pa.array(sizes[group] > 1)]
+                yield pa.RecordBatch.from_arrays(columns, [*KEY, "at", "name", "repeat", "known"])
+
+    named = texts.mapInArrow(run, "key1 bigint, key2 bigint, at int, name bigint, repeat int, known boolean")
+    others = F.count(F.lit(1)).over(Window.partitionBy("name", "repeat"))
+    several = named.withColumn("n", others).where("known OR n > 1")
     return several.groupBy(*KEY).agg(F.collect_set("at").alias("places"))
 
 
@@ -160,11 +173,82 @@ def repeated_starts(before: list[bytes], after: list[bytes], several: np.ndarray
     return [r.tolist() for r in np.split(edge, np.searchsorted(row, np.arange(1, n)))]
 
 
-def _repeats(places: DataFrame) -> DataFrame:
+def _repeats(places: DataFrame, most: int) -> DataFrame:
     """``around`` and ``starts`` of the repeated passages in each distinct surrounding."""
+    places = places.select("name", "around", "before", "after", F.lit(1).alias("n"))
+    few, crowded = _by_size(places, most)
+    if crowded is None:
+        return _compared(few)
+    whole = crowded.select("*", F.lit(0).alias("first"), F.lit(STRETCH - 1).alias("last"))
+    return _compared(few).unionByName(_split_repeats(staged(_distinct(whole), "crowded_names"), most))
+
+
+def _by_size(places: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """The places of names with at most ``most`` of them, and the others, if any."""
+    sizes = places.groupBy("name").agg(F.count(F.lit(1)).alias("size"))
+    names = staged(sizes.where(F.col("size") > most).select("name"), "names")
+    if names.isEmpty():
+        return places, None
+    names = checked_broadcast(names)
+    return places.join(names, "name", "left_anti"), places.join(names, "name", "left_semi")
+
+
+def _distinct(places: DataFrame) -> DataFrame:
+    """Equal surroundings once, with the number of their places."""
+    merged = places.groupBy("name", "around", "first", "last").agg(
+        F.sum("n").alias("n"), F.max(F.struct("before", "after")).alias("bytes")
+    )
+    return merged.select("name", "around", "first", "last", "n", "bytes.*")
+
+
+def _split_repeats(places: DataFrame, most: int) -> DataFrame:
+    """The repeats of distinct surroundings, of which a name may have any number."""
+    few, crowded = _by_size(places, most)
+    if crowded is None:
+        return _compared(few)
+    parts = staged(_parts(crowded), "parts")
+    found = _split_repeats(staged(_distinct(parts), "distinct_parts"), most)
+    joined = parts.select("around", "whole").join(found, "around").groupBy("whole")
+    merged = joined.agg(F.flatten(F.collect_list("starts")).alias("starts"))  # four lists at most
+    return _compared(few).unionByName(merged.withColumnRenamed("whole", "around"))
+
+
+def _parts(places: DataFrame) -> DataFrame:
+    """Each surrounding (``whole``) cut down to the passages of a quarter of its distances, for each quarter.
+
+    Passages that start ``first`` to ``last`` bytes before the position all hold the bytes from ``first``
+    before it to 200 - ``last`` after it. Those bytes name the part, so equal passages keep equal names.
+    """
+
+    def edge(k: int) -> Column:
+        return (F.col("first") + F.floor(k * (F.col("last") - F.col("first") + 1) / 4)).cast("int")
+
+    quarters = F.array(*[F.struct(edge(k).alias("first"), (edge(k + 1) - 1).alias("last")) for k in range(4)])
+
+    def end(n: str) -> Column:
+        return F.substring("before", F.greatest(F.length("before") - F.col(n) + 1, F.lit(1)), F.col(n))
+
+    def start(n: str) -> Column:
+        return F.substring("after", F.lit(1), PASSAGE - F.col(n))
+
+    cut = places.select("before", "after", "n", F.col("around").alias("whole"), F.explode(quarters).alias("quarter"))
+    fitting = cut.select("*", "quarter.*").where(
+        (F.col("first") <= F.col("last"))
+        & (F.length("before") >= F.col("first"))
+        & (F.length("after") >= PASSAGE - F.col("last"))
+    )
+    shared = F.xxhash64("first", F.concat(end("first"), start("last")))
+    trimmed = [end("last").alias("before"), start("first").alias("after")]
+    parts = fitting.select("whole", "n", "first", "last", shared.alias("name"), *trimmed)
+    sizes = F.concat_ws(":", "first", F.length("before"), F.lit("")).cast("binary")
+    return parts.withColumn("around", F.unhex(F.sha2(F.concat(sizes, "before", "after"), 256)))
+
+
+def _compared(places: DataFrame) -> DataFrame:
+    """The repeats within each name, whose places all go to one task."""
     # Dealt by name once; equal surroundings have equal names, so they are counted without another shuffle.
-    dealt = places.select("name", "around", "before", "after").repartition("name")
-    named = dealt.groupBy("name", "around").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("before", "after")).alias("bytes"))
+    dealt = places.select("name", "around", "before", "after", "n").repartition("name")
+    named = dealt.groupBy("name", "around").agg(F.sum("n").alias("n"), F.max(F.struct("before", "after")).alias("bytes"))
     named = named.select("name", "around", "n", "bytes.*")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,19 +300,20 @@ def _spans_by_text(repeats: DataFrame) -> DataFrame:
     return gathered.mapInArrow(run, "key1 bigint, key2 bigint, spans array<struct<start:int,end:int>>")
 
 
-def remove_repeated_passages(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, text_col: str = "text", most_compared: int = MOST_COMPARED) -> DataFrame:
     """Each row as ``row`` with its ``spans`` (start, end in bytes) of repeated passages and the ``kept`` bytes.
 
     A byte goes if any string of 200 bytes that covers it also starts anywhere else, in the same text or
     another, judged on the texts as given; all occurrences go, the first included. Null texts count as
     empty, and texts under 200 bytes are kept whole. Repeated rows count as occurrences of each other.
+    ``most_compared`` bounds the memory of a task, not the result.
     """
     rows = docs.select(as_row(docs), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).cast("binary").alias("text"))
     rows = rows.select("row", "text", *_text_key())
     texts = rows.select(*KEY, "text").where(F.length("text") >= PASSAGE)
     names = checked_broadcast(staged(_repeated_names(texts), "repeated_names"), MAX_BROADCAST_TEXTS)
     places = staged(_surroundings(texts.join(names, KEY)), "surroundings")
-    repeats = places.select(*KEY, "at", "around").join(_repeats(places), "around")
+    repeats = places.select(*KEY, "at", "around").join(_repeats(places, most_compared), "around")
     found = checked_broadcast(staged(_spans_by_text(repeats), "repeated_passages"), MAX_BROADCAST_TEXTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
