@@ -2,13 +2,14 @@
 
 Fixed formats (e-mail and IP addresses, card numbers that pass their checksum, international phone
 numbers) are always taken. Beyond them, high-recall generators propose spans that merely look like a
-phone number or a credential. Gradient-boosted trees score each proposal by its format and its
-surroundings, and a threshold per kind, calibrated on texts the trees have not seen, selects the spans
-to redact; of overlapping spans the likeliest is kept.
-
-No corpus comes with labelled spans, so the trees learn from the sure cases: numbers written like the
-validated phone numbers, and values assigned to names like ``token`` or ``password``, against all other
-proposals of the same generators.
+phone number or a credential. Evidence settles some of them: known formats and checksums, a word such as
+``tel`` or ``password`` before the span, or signs that it is a date, a hash or plain words. The others are
+scored by gradient-boosted trees, and a threshold per kind, calibrated on texts the trees have not seen,
+selects the spans to redact; of overlapping spans the likeliest is kept.
+
+No corpus comes with labelled spans, so the trees learn from the settled proposals. Each positive one is
+also shown without what gave it away (its name, its ``+`` and country code), because the spans that are
+left to the trees have none of that. Unsettled proposals are not learned from.
 """
 
 from __future__ import annotations
@@ -27,10 +28,12 @@ from vaultline.llm.text import as_row, sha256_hex, table
 
 #: Kinds in the order of the results; the first four are fixed formats, ``secret`` is only proposed.
 KINDS = ["email", "ip", "card", "phone", "secret"]
-#: Most texts that the trees are fitted to.
+#: Texts that the trees are fitted to, drawn from the whole table.
 TRAINING_TEXTS = 20_000
 #: Share of calibration proposals above the threshold that must be right.
 PRECISION = 0.95
+#: Counter-examples without which the trees add nothing of a kind.
+COUNTER_EXAMPLES = 20
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -40,9 +43,28 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _NUMBER = re.compile(r"\(?[0-9][\x20().0-9-]{7,}[0-9]")
-_CREDENTIAL = re.compile(r"[A-Za-z0-9_+/=-]{16,}")
+_CREDENTIAL = re.compile(r"[A-Za-z0-9_+/-]{16,}={0,2}")
 #: Names whose values are credentials.
-_SECRET_NAME = re.compile(r"(token|key|secret|passw(or)?d|credential|auth)\W{0,3}[=:]\W{0,3}$", re.IGNORECASE)
+_SECRET_NAME = re.compile(r"((token|key|secret|passw(or)?d|credential|auth)\W{0,3}[=:]\W{0,3}|\bbearer\s+)$", re.IGNORECASE)
+#: Keys that their issuers mark by a prefix, and signed web tokens.
+_KNOWN_KEY = re.compile(
+    r"(AKIA|ASIA)[0-9A-Z]{16}|gh[opsur]_[A-Za-z0-9]{30,}|github_pat_\w{30,}|glpat-[\w-]{20,}|AIza[\w-]{35}|npm_[A-Za-z0-9]{30,}"
+    r"|[prs]k_(live|test)_[A-Za-z0-9]{16,}|sk-(proj-|ant-)?[A-Za-z0-9]{20}[\w-]*|xox[abeprs]-[\w-]{10,}|eyJ[\w-]{13,}"
+)
+_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(\x20?[A-Z0-9]{4}){2,7}(\x20?[A-Z0-9]{1,3})?\b")
+_HASH_NAME = re.compile(r"\b(commit|revision|sha-?[0-9]*|md5|hash|digest|checksum|etag)\W{0,4}$", re.IGNORECASE)
+#: National phone numbers: an area code in brackets, three groups with equal marks, or groups after a leading zero.
+_NATIONAL = re.compile(
+    r"(?<![\w+])(\([0-9]{2,5}\)[\x20-]?[0-9]{3,4}([\x20.-]?[0-9]{2,5}){1,2}|(1[\x20.-])?[2-9][0-9]{2}([.-])[0-9]{3}\4[0-9]{4}"
+    r"|(?<![0-9][\x20.-])0[0-9]{1,4}([\x20-][0-9]{2,8}){1,5}|(?<![0-9][\x20.-])0[0-9](\.[0-9]{2}){4})(?![\w]|[.-][0-9])"
+)
+_PHONE_WORD = re.compile(
+    r"\b(tel|t[eé]l[eéè](f|ph)on\w*|phone|call|fax|mobile?|mobil|cell|handy|whatsapp|sms|ring|dial|anruf\w*|appele[rz]|ll[aá]m\w+|m[oó]vil)\b[^0-9]{0,12}$",
+    re.IGNORECASE,
+)
+_OTHER_NUMBER = re.compile(r"(\b(isbn|issn|doi|order|invoice|id|version|ticket|serial)\W{0,3}(no\W{0,2})?|[#$€£])$", re.IGNORECASE)
+_DATE = re.compile(r"\b([0-9]{1,2}[.-][0-9]{1,2}[.-](19|20)[0-9]{2}|(19|20)[0-9]{2}[.-][0-9]{1,2}[.-][0-9]{1,2})\b")
+_COUNTRY_CODE = re.compile(r"[0-9]{1,3}[\x20.-]+(?=[(0-9])")
 
 Span = tuple[str, int, int]
 
@@ -84,36 +106,96 @@ def fixed_format_spans(text: str) -> list[Span]:
     return spans
 
 
-def proposals(text: str) -> list[tuple[Span, list[float], bool]]:
-    """Spans that may be phone numbers or credentials, their features, and whether they are sure cases."""
+def iban(text: str) -> bool:
+    """Whether a bank account number's check digits are right."""
+    value = text.replace(" ", "")
+    return len(value) >= 15 and int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
+
+
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Places of bank account numbers; capitals that follow one are not part of it."""
+    for m in _IBAN.finditer(text):
+        value = m[0]
+        while " " in value and not iban(value):
+            value = value.rpartition(" ")[0]
+        if iban(value):
+            yield m.start(), m.start() + len(value)
+
+
+def _phone_evidence(value: str, before: str, after: str) -> bool | None:
+    """Whether a number is a phone number, or None where nothing tells."""
+    if re.search(r"\w", before[-1:] + after):
+        return False  # a piece of a longer string
+    if before.endswith("+"):
+        return True
+    if _DATE.search(value) or _IP.fullmatch(value) or luhn(_digits(value)) and len(_digits(value)) >= 13:
+        return False
+    if _NATIONAL.fullmatch(value) or _PHONE_WORD.search(before):
+        return True
+    return False if _OTHER_NUMBER.search(before) or re.fullmatch(r"[0-9]+\.[0-9]+", value) else None
+
+
+def _secret_evidence(value: str, before: str) -> bool | None:
+    """Whether a string is a credential, or None where nothing tells."""
+    if _SECRET_NAME.search(before) or _KNOWN_KEY.fullmatch(value):
+        return True
+    letters = sum(c.isalpha() for c in value)
+    in_words = sum(map(len, re.findall(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}", value)))
+    wordlike = in_words >= 0.8 * letters and len(re.findall(r"[0-9]+", value)) <= 3
+    return False if not letters or wordlike or _HASH_NAME.search(before) else None
+
+
+def _form(kind: str, value: str) -> list[float]:
+    """Features of a span by itself."""
+    runs = re.findall(r"[0-9]+", value)
+    return [
+        float(kind == "secret"),
+        float(len(value)),
+        len(_digits(value)) / len(value),
+        len(set(value)) / len(value),
+        sum(c in "abcdefABCDEF" for c in value) / len(value),
+        sum(c.isupper() for c in value) / len(value),
+        float(len(runs)),
+        float(max(map(len, runs), default=0)),
+        float("(" in value),
+    ]
+
+
+def proposals(text: str) -> list[tuple[Span, list[float], bool | None]]:
+    """Spans that may be phone numbers or credentials, their features, and what the evidence says of them."""
     if not _DIGIT.search(text):
         return []
-    found = []
+    found = [(("secret", *at), True) for at in _accounts(text)]
+    found += [(("phone", m.start(), m.end()), None) for m in _NATIONAL.finditer(text)]
+    known = {span for span, _ in found}
     for kind, pattern in (("phone", _NUMBER), ("secret", _CREDENTIAL)):
-        for m in pattern.finditer(text):
-            value, start, end = m[0], m.start(), m.end()
-            digits = len(_digits(value))
-            if not digits or kind == "phone" and not 9 <= digits <= 15:
-                continue
-            before, after = text[max(0, start - 24) : start], text[end : end + 1]
-            named = bool(_SECRET_NAME.search(before))
-            sure = named if kind == "secret" else before.endswith("+")
-            runs = re.findall(r"[0-9]+", value)
-            features = [
-                kind == "secret",
-                len(value),
-                digits / len(value),
-                len(set(value)) / len(value),
-                sum(c in "abcdefABCDEF" for c in value) / len(value),
-                sum(c.isupper() for c in value) / len(value),
-                len(runs),
-                max(map(len, runs)),
-                "(" in value,
-                before[-1:] in ('"', "'") and after == before[-1:],
-                named,
-                before.rstrip(" \"'")[-1:] in ("=", ":"),
-            ]
-            found.append(((kind, start, end), [float(f) for f in features], sure))
+        found += [(span, None) for m in pattern.finditer(text) if (span := (kind, m.start(), m.end())) not in known]
+    proposed = []
+    for (kind, start, end), sure in found:
+        value = text[start:end]
+        digits = len(_digits(value))
+        if not digits or kind == "phone" and not 9 <= digits <= 15:
+            continue
+        before, after = text[max(0, start - 24) : start], text[end : end + 1]
+        if sure is None:
+            sure = _phone_evidence(value, before, after) if kind == "phone" else _secret_evidence(value, before)
+        quoted, assigned = before[-1:] in ('"', "'") and after == before[-1:], before.rstrip(" \"'")[-1:] in ("=", ":")
+        proposed.append(((kind, start, end), [*_form(kind, value), float(quoted), float(assigned)], sure))
+    return proposed
+
+
+def examples(text: str) -> list[tuple[str, list[float], bool]]:
+    """Kind, features and label of the settled proposals; positive ones also without what gave them away."""
+    found = []
+    for (kind, start, end), features, sure in proposals(text):
+        if sure is None:
+            continue
+        found.append((kind, features, sure))
+        value = text[start:end]
+        if sure and kind == "phone":
+            found.append((kind, [*_form(kind, _COUNTRY_CODE.sub("", value, count=1) if text[start - 1 : start] == "+" else value), 0.0, 0.0], True))
+        elif sure and _secret_evidence(value, "") is not False:
+            found.append((kind, [*_form(kind, value), 0.0, 0.0], True))
     return found
 
 
@@ -178,11 +260,14 @@ class Detector:
 
     @classmethod
     def fit(cls, texts: list[str]) -> "Detector":
-        """Trees from four fifths of the texts, thresholds from the rest; without sure cases nothing is added."""
-        rows = [(i % 5 == 0, *p) for i, text in enumerate(texts) for p in proposals(text)]
+        """Trees from four fifths of the texts, thresholds from the rest.
+
+        Of a kind without counter-examples nothing is added beyond what the evidence settles.
+        """
+        rows = [(i % 5 == 0, *e) for i, text in enumerate(texts) for e in examples(text)]
         if not rows:
             return cls(BoostedTrees(), dict.fromkeys(KINDS, 1.0))
-        held, kinds = np.array([r[0] for r in rows]), np.array([r[1][0] for r in rows])
+        held, kinds = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
         x, y = np.array([r[2] for r in rows]), np.array([r[3] for r in rows], float)
         trees = BoostedTrees().fit(x[~held], y[~held])
         p, thresholds = trees.probability(x), {}
@@ -191,7 +276,8 @@ class Detector:
             order = np.argsort(-p[at], kind="stable")
             right = np.cumsum(y[at][order]) / np.arange(1, at.sum() + 1)
             good = np.flatnonzero(right >= PRECISION)
-            thresholds[kind] = max(0.5, float(p[at][order][good[-1]])) if len(good) else 1.0
+            learned = len(good) and (y[kinds == kind] == 0).sum() >= COUNTER_EXAMPLES
+            thresholds[kind] = max(0.5, float(p[at][order][good[-1]])) if learned else 1.0
         return cls(trees, thresholds)
 
     def spans(self, text: str) -> list[Span]:
@@ -200,6 +286,7 @@ class Detector:
         proposed = proposals(text)
         if proposed:
             p = self.trees.probability(np.array([f for _, f, _ in proposed]))
+            p = np.array([q if sure is None else 2.0 * sure for q, (_, _, sure) in zip(p, proposed)])
             taken = [(s, e) for _, s, e in found]
             for i in np.argsort(-p, kind="stable"):
                 kind, start, end = proposed[i][0]
@@ -220,10 +307,10 @@ def redact(text: str, spans: list[Span]) -> str:
 
 
 def fit_detector(docs: DataFrame, text_col: str = "text") -> Detector:
-    """A detector fitted to a random sample of at most ``TRAINING_TEXTS`` texts that hold a digit."""
+    """A detector fitted to a random sample of about ``TRAINING_TEXTS`` texts that hold a digit."""
     texts = docs.select(F.col(f"`{text_col}`").alias("text")).where(F.col("text").rlike("[0-9]"))
-    share = min(1.0, 2 * TRAINING_TEXTS / max(1, docs.count()))
-    return Detector.fit([r["text"] for r in texts.sample(share, seed=7).limit(TRAINING_TEXTS).toLocalIterator()])
+    share = min(1.0, TRAINING_TEXTS / max(1, texts.count()))
+    return Detector.fit([r["text"] for r in texts.sample(share, seed=7).toLocalIterator()])
 
 
 def find_personal_data(docs: DataFrame, detector: Detector, text_col: str = "text") -> DataFrame:
