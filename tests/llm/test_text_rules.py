@@ -119,3 +119,41 @@ def test_licences_come_from_the_file_or_the_nearest_directory(spark):
         "a/b/vague.txt": ("GPL-3.0", "inherited", "a/b/"),
         None: (None, None, None),
     }
+
+
+def test_full_licence_texts_headers_and_tags_are_recognised(spark):
+    # Files made up for the test, around customary licence wording.
+    full = dict(licenses.license_templates()[len(licenses.NOTICES) :])
+    gpl = """/*
+ * Lomi, a program that sorts kalo.
+ * Copyright (C) 2019 Ren Tusa
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ */
+int main() { return 0; }
+"""
+    bsd = "\n".join(f"# {line}".rstrip() for line in full["BSD-2-Clause"].replace("<copyright holder>", "Ren Tusa").split("\n"))
+    files = [(f"{name}/LICENSE", text.replace("<year>", "2020")) for name, text in full.items()]
+    files += [(f"{name}/src/a.c", "int a;") for name in full]
+    files += [
+        ("MIT/gpl.c", gpl),
+        ("MIT/bsd.py", bsd + "\n\nimport os\n"),
+        ("MIT/tag.c", "// SPDX-License-Identifier: GPL-2.0-or-later\nint a;"),
+        ("MIT/both.rs", "// SPDX-License-Identifier: MIT OR Apache-2.0"),
+        ("MIT/own/LICENSE.txt", "Ask Ren Tusa before you use any of this."),
+        ("MIT/own/deep/a.c", "int a;"),
+        ("MIT/tools/license.py", "print(1)"),
+    ]
+    found = {r["path"]: r["license"] for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {f"{name}/{file}": name for name in full for file in ("LICENSE", "src/a.c")} | {
+        "MIT/gpl.c": "GPL-2.0",
+        "MIT/bsd.py": "BSD-2-Clause",
+        "MIT/tag.c": "GPL-2.0",
+        "MIT/both.rs": "MIT OR Apache-2.0",
+        "MIT/own/LICENSE.txt": "unknown",
+        "MIT/own/deep/a.c": "unknown",
+        "MIT/tools/license.py": "MIT",
+    }
