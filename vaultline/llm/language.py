@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from vaultline.llm.quality_classifier import held_out
 from vaultline.llm.text import table
 
-#: Most labelled texts that the model is fitted on.
-TRAINING_TEXTS = 3_000
+#: Labelled texts that the model is fitted on, shared evenly by the languages, and the least share of each.
+TRAINING_TEXTS, TEXTS_PER_LANGUAGE = 3_000, 100
 #: Hash buckets of word features.
 BUCKETS = 1 << 17
 #: Words handled at a time, and most words whose potentials a task remembers.
@@ -177,13 +177,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     return frame.mapInArrow(run, "id bigint, language string, score double, shares array<double>")
 
 
+def training_texts(labelled: DataFrame) -> list[tuple[str, str]]:
+    """(text, language) pairs drawn from the whole table, about as many of each ``lang``; rare ones in full."""
+    counts = dict(labelled.groupBy("lang").count().collect())
+    each = max(TEXTS_PER_LANGUAGE, TRAINING_TEXTS // max(1, len(counts)))
+    sample = labelled.select("text", "lang").sampleBy("lang", {lang: min(1.0, each / n) for lang, n in counts.items()}, seed=3)
+    return [(r["text"], r["lang"]) for r in sample.collect()]
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from labelled documents that are not held out."""
     docs = table(spark, folder, "documents")
     labelled = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, 1.5 * TRAINING_TEXTS / max(1, labelled.select("doc_id").count()))
-    sample = labelled.select("text", "lang").sample(share, seed=3).limit(TRAINING_TEXTS).collect()
-    found = identify_languages(docs, fit_language_model([(r["text"], r["lang"]) for r in sample]))
+    found = identify_languages(docs, fit_language_model(training_texts(labelled)))
     return found.select(
         F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), F.col("language").alias("lang_pred"), "score"
     )
