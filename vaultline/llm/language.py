@@ -1,5 +1,6 @@
 """Language of texts that may switch between languages, by a linear-chain conditional random field.
 
+Words stand between white space; scripts that write none, and very long words, are cut into pieces.
 Every word has a potential for each language, from its affixes, character n-grams and the word itself;
 neighbouring words are tied by learned transition weights, so a loan word does not end a sentence's
 language but a quoted paragraph does. Forward-backward gives each word's language probabilities, and
@@ -11,6 +12,7 @@ tasks; texts are never shuffled.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,6 +33,20 @@ BUCKETS = 1 << 17
 WORD_BLOCK, REMEMBERED_WORDS = 1_000_000, 500_000
 #: Language of texts without a letter.
 UNDETERMINED = "und"
+#: Longest word; longer ones are cut.
+LONGEST_WORD = 40
+#: About a word of the scripts without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{1,4}")
+
+
+def split_words(text: str) -> list[str]:
+    """The words of a text; together they hold all of its characters but white space."""
+    if not text.isascii() and _UNSPACED.search(text):
+        text = _UNSPACED.sub(r" \g<0> ", text)
+    words = text.split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
 
 
 def word_features(word: str) -> list[int]:
@@ -38,7 +54,7 @@ def word_features(word: str) -> list[int]:
     core = "".join(c for c in word.lower() if c.isalpha())
     if not core:
         return []
-    edged = f"^{core[:40]}$"
+    edged = f"^{core}$"
     named = {"w" + core, "p" + core[:3], "s" + core[-3:], "t" + core[-2:]} | {edged[i : i + 3] for i in range(len(edged) - 2)}
     return [zlib.crc32(f.encode()) % BUCKETS for f in named]
 
@@ -95,7 +111,7 @@ def fit_language_model(texts: list[tuple[str, str]]) -> LanguageModel:
     """
     languages = sorted({lang for _, lang in texts})
     index: dict[str, int] = {}
-    split = [[index.setdefault(w, len(index)) for w in text.split()] for text, _ in texts]
+    split = [[index.setdefault(w, len(index)) for w in split_words(text)] for text, _ in texts]
     counts = np.zeros((len(index), len(languages)))
     for words, (_, lang) in zip(split, texts):
         np.add.at(counts[:, languages.index(lang)], words, 1)
@@ -165,7 +181,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
         for batch in batches:
             at, texts, size = 0, [], 0
             for text in batch.column("text").to_pylist():
-                texts.append((text or "").split())
+                texts.append(split_words(text or ""))
                 size += len(texts[-1])
                 if size >= WORD_BLOCK:
                     yield judge(batch.column("id").slice(at, len(texts)), texts)
