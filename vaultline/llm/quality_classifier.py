@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vaultline.llm.quality_rules import measure
 from vaultline.llm.text import staged, table
 
-#: Most trusted positives, and most unlabelled documents, that the model is fitted on.
+#: About how many trusted positives, and unlabelled documents, the model is fitted on at most.
 SAMPLE = 40_000
 #: Steps per feature.
 STEPS = 8
@@ -82,8 +82,9 @@ def score(features: str, steps: np.ndarray, weights: np.ndarray, bias: float) ->
 
 
 def _sample(rows: DataFrame) -> np.ndarray:
-    share = min(1.0, 1.2 * SAMPLE / max(1, rows.count()))
-    return np.array([r[0] for r in rows.select("features").sample(share, seed=5).limit(SAMPLE).collect()], float)
+    """Features of rows from the whole table, without a limit that would leave out its end."""
+    share = min(1.0, SAMPLE / max(1, rows.count()))
+    return np.array([r[0] for r in rows.select("features").sample(share, seed=5).collect()], float)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
