@@ -259,6 +259,14 @@ def test_flows_from_record_tables_equal_the_single_pass_flows(spark, data_dir):
     assert rows and rows == sorted(map(tuple, from_tables.select(*cols).collect()), key=repr)
 
 
+def test_a_deposit_takes_the_last_mint_before_it_or_the_first_after(spark):
+    rows = [("a", 5, None), ("b", 1, 2), ("b", 4, 3), ("b", 5, None), ("b", 7, 9), ("c", 5, None), ("c", 8, 1), ("c", 9, 2)]
+    events = [("v", t, i, "o", None if m else "1", m and str(m), m is None) for t, i, m in rows]
+    schema = "vault string, tx_hash string, log_index bigint, owner string, shares_hex string, mint_hex string, is_deposit boolean"
+    found = analytics.deposit_mint_consistency(spark.createDataFrame(events, schema)).collect()
+    assert {r["tx_hash"]: (r["minted_hex"], r["matches"]) for r in found} == {"a": (None, False), "b": ("3", False), "c": ("1", True)}
+
+
 def test_deposits_and_mints_from_record_tables_equal_the_single_pass_frame(spark, data_dir):
     from vaultline.operators import enrich
     from vaultline.sources.tables import TableFolder

@@ -63,8 +63,8 @@ def test_empty_chunk_is_completed_and_events_land_in_their_chunk(spark):
 
     ranges = ch.range_bounds(chain.bounds(code, blks))
     grid = ch.block_chunks(ranges, 100)
-    stats = ch.chunk_event_stats(enrich.log_outcomes(raw, blks, b.contracts(spark), code), grid, ranges, 100)
-    totals = {r["start_block"]: r for r in ch.chunk_totals(stats).collect()}
+    found = ch.chunk_totals_of(enrich.log_outcomes(raw, blks, b.contracts(spark), code), grid, ranges, 100)
+    totals = {r["start_block"]: r for r in found.collect()}
     assert sorted(totals) == [100, 200, 300]
     assert totals[100]["status"] == "completed" and totals[100]["events_processed"] == 1
     assert totals[200]["status"] == "completed" and totals[200]["events_processed"] == 0

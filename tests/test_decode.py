@@ -78,6 +78,12 @@ def test_rejects_law_records_plus_failed_rejects_equal_decoded(spark):
     assert decoded == records + failed == 6
 
 
+def test_transfers_of_other_contracts_are_rejected_without_a_failure(spark):
+    raw = b.logs(spark, [b.transfer(1, 0, b.tx(1), address=b.OTHER_VAULT), b.transfer(1, 1, b.tx(1)), b.deposit(1, 2, b.tx(1), address=b.OTHER_VAULT)])
+    found = enrich.rejected_logs(raw, b.blocks(spark, [1]), b.contracts(spark), b.code(spark)).collect()
+    assert [(r["log_index"], r["reason"], r["counts_as_failed"]) for r in found] == [(0, "not_a_vault", False)]
+
+
 def test_repeated_block_rows_do_not_multiply_records(spark):
     raw = b.logs(spark, [b.deposit(1, 0, b.tx(1)), b.deposit(1, 0, b.tx(1))])
     blocks = b.blocks(spark, [1, 1, 1])

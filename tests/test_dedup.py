@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from vaultline.operators import dedup, enrich
 from tests import builders as b
+from vaultline import schemas
+from vaultline.operators import dedup, enrich
 
 
 def _records(spark, rows):
@@ -58,13 +59,19 @@ def test_rerun_after_append_returns_nothing(spark):
     assert dedup.new_rows(batch, stored, "deposit").count() == 0
 
 
+def _default_keys(deposits):
+    """Keys of deposits in the layout of all kinds."""
+    others = {kind: deposits.sparkSession.createDataFrame([], schemas.TABLES[t]) for kind, t in schemas.EVENT_TABLES.items()}
+    return dedup.stored_default_keys(others | {"deposit": deposits})
+
+
 def test_stored_keys_compare_without_case(spark):
     batch = _records(spark, [X()])
     from pyspark.sql import functions as F
 
     upper = _stored(spark, batch).withColumn("vault", F.upper("vault")).withColumn("tx_hash", F.concat(F.lit("0x"), "tx_hash"))
     assert dedup.new_rows(batch, upper, "deposit").count() == 0
-    assert dedup.existing_keys(batch, upper, "deposit").count() == 1
+    assert dedup.existing_keys_of(_default_keys(batch), _default_keys(upper)).count() == 1
 
 
 def test_amount_conflicts_and_orphans(spark):
@@ -75,7 +82,7 @@ def test_amount_conflicts_and_orphans(spark):
     conflicts = dedup.stored_amount_conflicts(stored, batch).collect()
     assert len(conflicts) == 1 and conflicts[0]["batch_assets_hex"] == b.word(100)
     gone = _stored(spark, _records(spark, [b.deposit(2, 0, b.tx(9))]))
-    orphans = dedup.stored_orphans(gone, batch, "deposit").collect()
+    orphans = dedup.orphans_of(_default_keys(gone), _default_keys(batch)).collect()
     assert [r["tx_hash"] for r in orphans] == [b.tx(9)[2:]]
 
 

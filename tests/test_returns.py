@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import builders as b
 from tests.compare import rows_of
@@ -58,6 +59,22 @@ def test_an_excess_never_draws_on_later_deposits(spark):
     assert sorted(int(r.shares) for r in got) == [5, 5, 10, 10, 10, 10, 15]
 
 
+def test_totals_beyond_38_digits(spark):
+    big = 6 * 10**37
+    logs = b.logs(spark, [  # made-up: three large deposits, taken out in two halves
+        *[b.deposit(200 + i, 0, b.tx(1 + i), shares=big) for i in range(3)],
+        *[b.withdrawal(203 + i, 0, b.tx(4 + i), shares=big + big // 2) for i in range(3)],
+        *[b.transfer(200 + i, 1, b.tx(1 + i), value=big) for i in range(3)],
+    ])
+    blocks = b.blocks(spark, range(200, 207))
+    flows = enrich.vault_flows(enrich.log_outcomes(logs, blocks, b.contracts(spark)))
+    got = returns.withdrawal_gains(flows).collect()
+    assert rows_of(got) == rows_of(_expected(flows.collect())) and len(got) == 5
+    moves = enrich.transfer_records(logs, blocks, b.contracts(spark), b.code(spark))
+    shares = returns.reward_shares(moves, F.timestamp_seconds(F.lit(b.BASE_TS + 12 * 203))).collect()
+    assert [(r["holder"], r["share_seconds"], r["part"]) for r in shares] == [(b.BOB, pytest.approx(12 * 6 * big), 1.0)]
+
+
 def test_parts_of_a_month_add_up_to_one(spark, data_dir):
     rows = jobs.reward_shares(spark, str(data_dir / "sf0.01")).groupBy("token", "yyyymm").sum("part").collect()
     assert rows and all(abs(r[2] - 1) < 1e-9 for r in rows)

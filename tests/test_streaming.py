@@ -23,6 +23,14 @@ def _batch_answer(t: TableFolder):
     return dedup.new_by_log_key(keys, stored)
 
 
+def test_a_single_file_is_read_under_any_form_of_its_path(spark, data_dir):
+    path = str(data_dir / "sf0.001" / "raw_logs.parquet")
+    for form in (path, f"file:{path}", f"file://{path}"):
+        query = ingest.log_stream(spark, form).writeStream.format("memory").queryName("logs_read").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert spark.table("logs_read").count() == spark.read.parquet(path).count()
+
+
 def test_stream_equals_batch_and_restart_adds_nothing(spark, data_dir, tmp_path):
     folder = str(data_dir / "sf0.001")
     t = TableFolder(spark, folder)

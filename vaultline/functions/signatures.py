@@ -11,13 +11,6 @@ WITHDRAW_TOPIC = "0xfbde797d201c681b91056529119e0b02407c7bb96a4a2c75c01fc9667232
 # Transfer(address indexed from, address indexed to, uint256 value)
 TRANSFER_TOPIC = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef"
 
-#: Event kind of each signature.
-KIND_BY_TOPIC = {
-    DEPOSIT_TOPIC: "deposit",
-    WITHDRAW_TOPIC: "withdrawal",
-    TRANSFER_TOPIC: "transfer",
-}
-
 #: The zero address, sender of mints and receiver of burns, as bare hex.
 ZERO_ADDRESS = "0" * 40
 

@@ -232,17 +232,15 @@ def deposit_mint_consistency(events: DataFrame) -> DataFrame:
 
     ``events``: deposits and mints as :func:`deposits_and_mints` gives them. The mint is the
     transfer from the zero address to the owner, emitted by the vault in the same transaction; with
-    several, the last one before the deposit's log. An as-of lookup stated as a window over
-    (vault, tx_hash, owner): mints and deposits of one transaction are ordered by log index and each
-    deposit takes the last mint seen so far, so no pairs are formed.
+    several, the last one before the deposit's log, or else the first one after it. An as-of lookup
+    stated as a window over (vault, tx_hash, owner): mints and deposits of one transaction are ordered
+    by log index and each deposit takes its nearest mint, so no pairs are formed.
     """
     merged = events.dropDuplicates(["vault", "is_deposit", "tx_hash", "log_index"])
-    w = (
-        Window.partitionBy("vault", "tx_hash", "owner")
-        .orderBy("log_index", "is_deposit")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    looked = merged.withColumn("minted_hex", F.last("mint_hex", ignorenulls=True).over(w))
+    w = Window.partitionBy("vault", "tx_hash", "owner").orderBy("log_index", "is_deposit")
+    before = F.last("mint_hex", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.first("mint_hex", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
+    looked = merged.withColumn("minted_hex", F.coalesce(before, after))
     return looked.where("is_deposit").select(
         "vault",
         "tx_hash",

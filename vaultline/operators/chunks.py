@@ -172,20 +172,6 @@ def status_of(processed, failed, writes_ok=None):
     )
 
 
-def chunk_totals(stats: DataFrame, writes_ok=None) -> DataFrame:
-    """One row per chunk: per-kind processed counts, totals and status."""
-    per_chunk = stats.groupBy("address", "start_block", "end_block").agg(
-        *[F.sum(F.when(F.col("kind") == k, F.col("processed")).otherwise(0)).alias(f"{k}s")
-          for k in KINDS],
-        F.sum("processed").alias("events_processed"),
-        F.sum("failed").alias("events_failed"),
-    )
-    return per_chunk.select(
-        "*",
-        status_of(F.col("events_processed"), F.col("events_failed"), writes_ok).alias("status"),
-    )
-
-
 def totals_on_grid(counted: DataFrame, chunks: DataFrame, writes_ok=None) -> DataFrame:
     """One row per chunk of ``chunks`` with per-kind processed counts, totals and status.
 
@@ -220,7 +206,7 @@ def chunk_totals_of(
     ranges_bounded_by: Sequence[DataFrame] | None = None,
     writes_ok=None,
 ) -> DataFrame:
-    """:func:`chunk_totals` straight from the outcomes, without per-kind statistics in between."""
+    """Totals and status of every chunk of the grid from the logs' outcomes (see :func:`totals_on_grid`)."""
     placed = assign_chunks(_counted(outcomes), ranges, chunk_blocks, ranges_bounded_by)
     counted = placed.select("address", F.col("chunk_start").alias("start_block"), "kind", "is_record")
     return totals_on_grid(counted, chunks, writes_ok)

@@ -42,17 +42,6 @@ def stored_keys(stored: DataFrame, kind: str) -> DataFrame:
     return stored.select(*[bare_hex(c).alias(c) for c in cols])
 
 
-def existing_keys(batch: DataFrame, stored: DataFrame, kind: str) -> DataFrame:
-    """Stored default keys of one kind that also occur in the batch.
-
-    The stored side is first reduced to the batch's keys (a semi-join), so a small batch never
-    drags a large stored table through more than one shuffle of its key columns.
-    """
-    cols = DEFAULT_KEYS[kind]
-    batch_keys = batch.select(*[bare_hex(c).alias(c) for c in cols])
-    return stored_keys(stored, kind).join(batch_keys, cols, "left_semi").distinct()
-
-
 def stored_default_keys(stored: dict[str, DataFrame]) -> DataFrame:
     """Rows of the three stored tables with their default keys in one layout.
 
@@ -164,23 +153,6 @@ def new_by_log_key(batch_keys: DataFrame, stored_keys_: DataFrame) -> DataFrame:
     return distinct.join(stored_keys_, key, "left_anti")
 
 
-def stored_orphans(stored: DataFrame, batch: DataFrame, kind: str) -> DataFrame:
-    """Stored rows whose default key no batch record has (repeats stay repeated)."""
-    cols = DEFAULT_KEYS[kind]
-    keyed = stored.select(
-        *[bare_hex(c).alias(f"_k_{c}") for c in cols],
-        F.lit(kind).alias("kind"),
-        bare_hex(ADDRESS_COLUMN[kind]).alias("address"),
-        bare_hex("tx_hash").alias("tx_hash"),
-        "block_number",
-        "log_index",
-    )
-    produced = batch.select(*[bare_hex(c).alias(f"_k_{c}") for c in cols])
-    return keyed.join(produced, [f"_k_{c}" for c in cols], "left_anti").select(
-        "kind", "address", "tx_hash", "block_number", "log_index"
-    )
-
-
 def stored_amount_conflicts(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Pairs of a stored deposit and a batch deposit with the same default key, other amounts."""
     cols = DEFAULT_KEYS["deposit"]

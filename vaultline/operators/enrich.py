@@ -127,9 +127,9 @@ def outcomes_of(
     """Parsed logs with their outcome.
 
     ``outcome`` is 'record', or the first reason it is not one: 'malformed' (layout), then
-    'invalid_structure' (no block number or bad hash), then 'missing_timestamp' (block time unknown).
-    Transfers of contracts outside the code history are not vault share transfers: they have outcome
-    null unless one of the reasons applies. Adds ts_seconds, contract_name and is_vault; further columns
+    'invalid_structure' (no block number or bad hash), then 'missing_timestamp' (block time unknown),
+    then 'not_a_vault' (a transfer of a contract outside the code history, so not of vault shares).
+    Adds ts_seconds, contract_name and is_vault; further columns
     of ``parsed`` stay. With ``records_only``, logs that cannot become records are dropped before they
     are joined with the block times.
     """
@@ -148,6 +148,7 @@ def outcomes_of(
         .when(~is_valid(), "invalid_structure")
         .when(F.col("ts_seconds").isNull(), "missing_timestamp")
         .when(kept, "record")
+        .otherwise("not_a_vault")
     )
     return timed.select(
         *[c for c in parsed.columns if c != "well_formed"],
@@ -306,20 +307,21 @@ def transfer_records(logs, blocks, contracts, contract_code) -> DataFrame:
 def rejected_logs(logs, blocks, contracts=None, contract_code=None) -> DataFrame:
     """Every labelled log that did not become a record, with its first reason.
 
-    ``counts_as_failed`` is false for malformed logs (a retry cannot help) and true otherwise;
-    missing-timestamp rejects are the ones a later run can retry once the block time is known.
+    ``counts_as_failed`` is false for malformed logs and for transfers of other contracts (a retry cannot
+    help) and true otherwise; missing-timestamp rejects are the ones a later run can retry once the block
+    time is known.
     """
     if contracts is None:
         contracts = logs.sparkSession.createDataFrame([], "address string, name string")
     o = log_outcomes(logs, blocks, contracts, contract_code)
-    return o.where(F.col("outcome").isNotNull() & (F.col("outcome") != "record")).select(
+    return o.where("outcome != 'record'").select(
         "address",
         "kind",
         "block_number",
         "log_index",
         F.col("tx_hash_raw").alias("tx_hash"),
         F.col("outcome").alias("reason"),
-        (F.col("outcome") != "malformed").alias("counts_as_failed"),
+        (~F.col("outcome").isin("malformed", "not_a_vault")).alias("counts_as_failed"),
     )
 
 

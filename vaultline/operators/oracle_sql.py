@@ -100,6 +100,7 @@ outcomes AS (
              WHEN p.block_number IS NULL OR p.tx_hash IS NULL THEN 'invalid_structure'
              WHEN bt.ts_seconds IS NULL THEN 'missing_timestamp'
              WHEN p.kind <> 'transfer' OR v.address IS NOT NULL THEN 'record'
+             ELSE 'not_a_vault'
         END AS outcome
     FROM parsed p
     LEFT JOIN bt ON bt.block_number = p.block_number
@@ -312,8 +313,8 @@ FROM decoded WHERE block_number IS NOT NULL AND tx_hash IS NOT NULL
 
 REJECTED_LOGS = _with(OUTCOMES) + """
 SELECT address, kind, block_number, log_index, tx_hash_raw AS tx_hash, outcome AS reason,
-    outcome <> 'malformed' AS counts_as_failed
-FROM outcomes WHERE outcome IS NOT NULL AND outcome <> 'record'
+    outcome NOT IN ('malformed', 'not_a_vault') AS counts_as_failed
+FROM outcomes WHERE outcome <> 'record'
 """
 
 DEPOSIT_RECORDS = _with(RECORDS) + "SELECT * FROM deposit_records\n"
@@ -716,9 +717,13 @@ dep AS (SELECT * FROM {_DEDUP_D}),
 mints AS (SELECT * FROM {_DEDUP_T} WHERE from_addr = '{'0' * 40}')
 SELECT *, coalesce(minted_hex = shares_hex, false) AS matches FROM (
     SELECT d.vault, d.tx_hash, d.log_index, d.owner, d.shares_hex,
-        (SELECT arg_max(m.value_hex, m.log_index) FROM mints m
-         WHERE m.token = d.vault AND m.tx_hash = d.tx_hash AND m.to_addr = d.owner
-           AND m.log_index < d.log_index) AS minted_hex
+        coalesce(
+            (SELECT arg_max(m.value_hex, m.log_index) FROM mints m
+             WHERE m.token = d.vault AND m.tx_hash = d.tx_hash AND m.to_addr = d.owner
+               AND m.log_index < d.log_index),
+            (SELECT arg_min(m.value_hex, m.log_index) FROM mints m
+             WHERE m.token = d.vault AND m.tx_hash = d.tx_hash AND m.to_addr = d.owner
+               AND m.log_index > d.log_index)) AS minted_hex
     FROM dep d
 )
 """

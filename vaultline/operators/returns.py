@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultline.functions.sums import UNIT, number, pair, pair_minus, running_pair, split_sum
 from vaultline.operators.analytics import _balance_legs, _flows_by_log
 from vaultline.operators.enrich import utc_date
 
@@ -37,36 +38,34 @@ def withdrawal_gains(flows: DataFrame) -> DataFrame:
 
     ``flows``: deposits and withdrawals as from ``vault_flows``. One row per withdrawal and deposit, and
     one without a deposit for shares that exceed what was open. Flows without shares, or with amounts over
-    38 digits, are left out. An owner's totals must fit 38 digits; beyond that the job fails.
+    38 digits, are left out.
 
     The owner's deposited shares are laid on a line, and so are the shares taken from them. Both tile
     their line without holes, so each piece between two neighbouring starts has one deposit and one withdrawal.
     """
     usable = _flows_by_log(flows).where("assets IS NOT NULL AND shares > 0")
     zero = F.lit(0).cast("decimal(38,0)")
+    origin = pair(zero, zero)
     owner = Window.partitionBy("vault", "owner")
     in_order = owner.orderBy("block_number", "log_index", "tx_hash", "dir")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     is_deposit = F.col("dir") == 1
 
-    def amount(c: Column) -> Column:
-        return c.cast("decimal(38,0)")
-
     totals = usable.select(
         "*",
-        F.sum(F.when(is_deposit, F.col("shares")).otherwise(zero)).over(so_far).alias("deposited"),
-        F.sum(F.when(is_deposit, zero).otherwise(F.col("shares"))).over(so_far).alias("withdrawn"),
+        running_pair(F.when(is_deposit, F.col("shares")).otherwise(zero), so_far).alias("deposited"),
+        running_pair(F.when(is_deposit, zero).otherwise(F.col("shares")), so_far).alias("withdrawn"),
     )
     # What withdrawals ever asked for beyond the open deposits was not taken, then or later.
-    excess = F.max(F.greatest(amount(F.col("withdrawn") - F.col("deposited")), zero)).over(so_far)
-    taken = totals.withColumn("taken", amount(F.col("withdrawn") - excess))
-    taken = taken.withColumn("taken_before", F.coalesce(F.lag("taken").over(in_order), zero))
-    unmatched = amount(F.col("shares") - (F.col("taken") - F.col("taken_before")))
+    excess = F.max(F.greatest(pair_minus(F.col("withdrawn"), F.col("deposited")), origin)).over(so_far)
+    taken = totals.withColumn("excess", excess).withColumn("taken", pair_minus(F.col("withdrawn"), F.col("excess")))
+    taken = taken.withColumn("taken_before", F.coalesce(F.lag("taken").over(in_order), origin))
+    unmatched = (F.col("shares") - number(pair_minus(F.col("taken"), F.col("taken_before")))).cast("decimal(38,0)")
     event = ["tx_hash", "log_index", "assets", "shares", "ts"]
     points = taken.select(
         "vault",
         "owner",
-        F.when(is_deposit, amount(F.col("deposited") - F.col("shares")))
+        F.when(is_deposit, pair_minus(F.col("deposited"), pair(zero, F.col("shares"))))
         .when(F.col("taken") > F.col("taken_before"), F.col("taken_before")).alias("start"),
         F.when(is_deposit, F.struct(*event, F.col("deposited").alias("end"))).alias("deposit"),
         F.when(~is_deposit & (F.col("taken") > F.col("taken_before")), F.struct(*event, F.col("taken").alias("end")))
@@ -84,7 +83,7 @@ def withdrawal_gains(flows: DataFrame) -> DataFrame:
         F.last("withdrawal", ignorenulls=True).over(upto).alias("withdrawal"),
         F.lead("start").over(line).alias("next"),
     )
-    length = amount(F.least("next", "deposit.end", "withdrawal.end") - F.col("start"))
+    length = number(pair_minus(F.least("next", "deposit.end", "withdrawal.end"), F.col("start")))
     matched = F.when(
         F.col("deposit").isNotNull() & F.col("withdrawal").isNotNull() & (length > 0),
         F.struct(F.struct(*[f"withdrawal.{c}" for c in event]).alias("w"),
@@ -121,15 +120,20 @@ def reward_shares(transfers: DataFrame, head_ts: Column) -> DataFrame:
     ``transfers``: share transfers as from ``transfer_records``. Holders with an amount over 38 digits are
     left out of that vault, balances below zero count as 0, and the zero address holds nothing.
     """
+    high, low = split_sum("amount")
     changes = _balance_legs(transfers, "ts").groupBy("token", "holder", "ts").agg(
-        F.sum("amount").alias("change"), F.max(F.col("amount").isNull()).alias("wide")
+        high.alias("high"), low.alias("low"), F.max(F.col("amount").isNull()).alias("wide")
     )
     holder = Window.partitionBy("token", "holder")
     in_order = holder.orderBy("ts")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    total = pair(F.sum("high").over(so_far), F.sum("low").over(so_far))
+    # beyond 38 digits the balance is put together in floating point
+    about = total["high"].cast("double") * float(UNIT) + total["low"].cast("double")
     balances = changes.select(
         "token",
         "holder",
-        F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("balance"),
+        F.coalesce(number(total).cast("double"), about).alias("balance"),
         F.unix_seconds("ts").alias("since"),
         F.unix_seconds(F.least(F.lead("ts").over(in_order), head_ts)).alias("until"),
         F.max("wide").over(holder).alias("wide"),
@@ -147,7 +151,7 @@ def reward_shares(transfers: DataFrame, head_ts: Column) -> DataFrame:
     held = (
         by_month.where(seconds > 0)
         .groupBy("token", "holder", (F.year("month") * 100 + F.month("month")).cast("int").alias("yyyymm"))
-        .agg(F.sum(F.col("balance").cast("double") * seconds).alias("share_seconds"))
+        .agg(F.sum(F.col("balance") * seconds).alias("share_seconds"))
     )
     totals = held.groupBy("token", "yyyymm").agg(F.sum("share_seconds").alias("total"))
     return held.join(totals, ["token", "yyyymm"]).select(

@@ -19,7 +19,6 @@ it changed, tagged with its batch id, and :func:`hourly_counts` reads the newest
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -42,7 +41,9 @@ def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     The file stream source treats a plain path as a folder, so a single file is named through a
     glob that matches only itself.
     """
-    if os.path.isfile(path):
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(file) and files.getFileStatus(file).isFile():
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(RAW_LOGS)
     if max_files_per_trigger:
