@@ -9,6 +9,7 @@ folder's stored tables, and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultline.functions.signatures import DEPOSIT_TOPIC
 from vaultline.operators import decode, enrich
@@ -602,6 +603,36 @@ def backfill_until_converged(spark: SparkSession, folder: str) -> DataFrame:
     return indexing.backfill_until_converged(_store(spark, folder), _inputs(t))
 
 
+def backfill_in_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill every vault in five waves, two in a first run and the others in a second.
+
+    The ledger's rows, and whether the second run did the chunk.
+    """
+    from vaultline.plans.store import write_time
+    from vaultline.plans.waves import backfill_in_waves as run
+
+    store, inputs = _store(spark, folder), _inputs(_t(spark, folder))
+    run(store, inputs, waves=5, most=2)
+    again = write_time()
+    run(store, inputs, waves=5)
+    return store.read_own("indexer_coverage").select(
+        "address",
+        "start_block",
+        "end_block",
+        "status",
+        "events_processed",
+        "events_failed",
+        (F.col("created_at") >= F.lit(again)).alias("resumed"),
+    )
+
+
+def repair_event_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the stored event tables in line with the raw logs."""
+    from vaultline.plans import repair
+
+    return repair.repair_event_tables(_store(spark, folder), _inputs(_t(spark, folder)))
+
+
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the raw log files as a stream into a fresh store; the appended events' log keys."""
     from vaultline import streaming

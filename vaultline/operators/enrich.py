@@ -13,6 +13,8 @@ counts below are all filters or aggregates of that one frame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -159,12 +161,12 @@ def outcomes_of(
     )
 
 
-def records(outcomes: DataFrame, kind: str) -> DataFrame:
-    """Finished rows of one kind, with the stored tables' columns (without ``created_at``)."""
+def records(outcomes: DataFrame, kind: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Finished rows of one kind, with the stored tables' columns (without ``created_at``) and ``keep``."""
     r = outcomes.where((F.col("outcome") == "record") & (F.col("kind") == kind))
     ts = utc_ts("ts_seconds").alias("ts")
     yyyymm = utc_yyyymm("ts_seconds").alias("yyyymm")
-    tail = ["block_number", "log_index", "tx_hash", ts, yyyymm]
+    tail = ["block_number", "log_index", "tx_hash", ts, yyyymm, *keep]
     if kind == "transfer":
         return r.select(
             F.col("address").alias("token"),

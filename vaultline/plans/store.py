@@ -1,12 +1,17 @@
 """The event store: monthly event tables, the coverage ledger and checkpoints as Parquet folders.
 
-Every table of a store is append-only. Event tables are partitioned by ``yyyymm`` and each write is
-range-partitioned and sorted on (yyyymm, address, block_number), so files cluster by vault and block
-and Parquet statistics skip what a block-range query does not need; a busy vault is spread over
+The ledger and the checkpoints are append-only. Event tables are partitioned by ``yyyymm`` and each
+write is range-partitioned and sorted on (yyyymm, address, block_number), so files cluster by vault and
+block and Parquet statistics skip what a block-range query does not need; a busy vault is spread over
 several ranges rather than one file. A store may sit on top of a read-only *snapshot* folder of
 earlier tables: reads see the snapshot and the store's own appends together, writes go only to the
 store, so a store can continue from existing tables without copying them.
 
+Each write of events is a folder of its own, ``write=<time>/yyyymm=<month>``, which readers take in once
+Spark has marked it as finished; a month of one write is a *part* of the table. A rewrite names the parts
+that it stands for, and from the moment it is finished, readers take it instead of them. Readers
+therefore see every row exactly once, also beside a running write and after one that was stopped.
+
 Writes follow one order: events first, then ledger rows, then checkpoints, so a stop in between
 leaves a gap to repair, never a false 'completed'. Duplicate checks read the store itself, so
 repeating a write adds nothing.
@@ -31,6 +36,12 @@ EVENT_SORT = {
 }
 
 
+#: The part of an event table that the read-only snapshot holds.
+SNAPSHOT = "snapshot"
+#: File in a write's folder that names the parts it replaces.
+REPLACED = "_replaced"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
@@ -77,19 +88,56 @@ def _delete_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+class _Files:
+    """Small files and listings of the file system that Spark uses for a path."""
+
+    def __init__(self, spark: SparkSession):
+        self.jvm, self.conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _at(self, path: str):
+        at = self.jvm.org.apache.hadoop.fs.Path(path)
+        return at, at.getFileSystem(self.conf)
+
+    def matching(self, pattern: str) -> list[str]:
+        at, files = self._at(pattern)
+        return [f.getPath().toString() for f in files.globStatus(at) or []]
+
+    def read(self, path: str) -> str:
+        at, files = self._at(path)
+        stream = files.open(at)
+        try:
+            return self.jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write(self, path: str, text: str) -> None:
+        at, files = self._at(path)
+        stream = files.create(at)
+        try:
+            stream.writeBytes(text)
+        finally:
+            stream.close()
+
+
+def _typed(name: str, rows: DataFrame) -> DataFrame:
+    """The columns of a table, in its order and types."""
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in TABLES[name].fields])
+
+
 def write_time() -> dt.datetime:
     """The time stamped on rows of one write (UTC, microseconds), also used to read them back."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
 class EventStore:
-    """Append-only tables of one chain under ``root``, optionally over a read-only snapshot."""
+    """Tables of one chain under ``root``, optionally over a read-only snapshot."""
 
     def __init__(self, spark: SparkSession, root: str, snapshot: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.snapshot = TableFolder(spark, snapshot) if snapshot else None
         self._own = TableFolder(spark, self.root, suffix="")
+        self._files = _Files(spark)
         self._versions: dict[str, list[str]] = {}
 
     @classmethod
@@ -106,13 +154,17 @@ class EventStore:
         return self._own.exists(name)
 
     def read_own(self, name: str) -> DataFrame:
-        """Rows this store appended (not the snapshot's)."""
+        """Rows this store wrote (not the snapshot's)."""
+        if name in EVENT_SORT:
+            return self.read_parts(name, [p for p in self.parts(name) if p != SNAPSHOT])
         if self._own.exists(name):
             return self._own.read(name)
         return self.spark.createDataFrame([], TABLES[name])
 
     def read(self, name: str) -> DataFrame:
-        """The table as the store sees it: snapshot rows and the store's own appends."""
+        """The table as the store sees it: snapshot rows and the store's own."""
+        if name in EVENT_SORT:
+            return self.read_parts(name, self.parts(name))
         own = self.read_own(name)
         if self.snapshot is not None and self.snapshot.exists(name):
             return self.snapshot.read(name).unionByName(own)
@@ -120,15 +172,55 @@ class EventStore:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows (with the table's columns) to a table, creating it if absent."""
-        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in TABLES[name].fields])
-        writer_input = rows
         if name in EVENT_SORT:
-            order = EVENT_SORT[name]
-            writer_input = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-            writer = writer_input.write.mode("append").partitionBy("yyyymm")
+            self.rewrite(name, [], rows)
         else:
-            writer = writer_input.write.mode("append")
-        writer.parquet(self.path(name))
+            _typed(name, rows).write.mode("append").parquet(self.path(name))
+
+    def parts(self, name: str) -> list[str]:
+        """The parts that make up an event table now, and ``SNAPSHOT`` while its rows still count."""
+        path = self.path(name)
+        done = {p.rsplit("/", 2)[1] for p in self._files.matching(f"{path}/write=*/_SUCCESS")}
+        found = ["/".join(p.rsplit("/", 2)[1:]) for p in self._files.matching(f"{path}/write=*/yyyymm=*")]
+        parts = [p for p in found if p.split("/")[0] in done]
+        if self.snapshot is not None and self.snapshot.exists(name):
+            parts.append(SNAPSHOT)
+        gone = set()
+        for p in self._files.matching(f"{path}/write=*/{REPLACED}"):
+            if p.rsplit("/", 2)[1] in done:
+                gone.update(self._files.read(p).split())
+        return [p for p in parts if p not in gone]
+
+    def read_parts(self, name: str, parts: list[str], named: bool = False) -> DataFrame:
+        """Rows of some parts of an event table; ``named`` adds the column ``part``."""
+        schema, path = TABLES[name], self.path(name)
+        part = F.regexp_extract(F.col("_metadata.file_path"), "(write=[^/]+/yyyymm=[^/]+)/[^/]*$", 1)
+        columns = [*schema.fieldNames(), *([part.alias("part")] if named else [])]
+        own = [f"{path}/{p}" for p in parts if p != SNAPSHOT]
+        out = None
+        if own:
+            out = self.spark.read.schema(schema).option("basePath", path).parquet(*own).select(*columns)
+        if SNAPSHOT in parts:
+            columns[len(schema) :] = [F.lit(SNAPSHOT).alias("part")] if named else []
+            old = self.snapshot.read(name).select(*columns)
+            out = old if out is None else old.unionByName(out)
+        if out is None:
+            out = self.spark.createDataFrame([], schema)
+            out = out.withColumn("part", F.lit("")) if named else out
+        return out
+
+    def rewrite(self, name: str, parts: list[str], rows: DataFrame, files: int | None = None) -> None:
+        """Put ``rows`` in the place of some parts of an event table, all at once for readers.
+
+        The files of replaced parts stay, for readers that still use them. ``files`` is the number of
+        ranges that the rows are written in; without it Spark decides.
+        """
+        order = EVENT_SORT[name]
+        target = f"{self.path(name)}/write={write_time():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        if parts:
+            self._files.write(f"{target}/{REPLACED}", "\n".join(parts))
+        ranges = _typed(name, rows).repartitionByRange(*([files] if files else []), *order)
+        ranges.sortWithinPartitions(*order).write.mode("append").partitionBy("yyyymm").parquet(target)
 
     def read_latest(self, name: str) -> DataFrame:
         """The newest version of a table kept by :meth:`replace`; no rows before the first."""
@@ -152,10 +244,7 @@ class EventStore:
 
     def _finished_versions(self, name: str) -> list[str]:
         """Folders of the versions whose write was finished, oldest first."""
-        jvm = self.spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/*/_SUCCESS")
-        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-        return sorted(f.getPath().getParent().toString() for f in found or [])
+        return sorted(p.rsplit("/", 1)[0] for p in self._files.matching(f"{self.path(name)}/*/_SUCCESS"))
 
     def appended_at(self, name: str, at: dt.datetime) -> DataFrame:
         """Rows of this store's table stamped with ``created_at == at`` (one write, read back)."""

@@ -134,6 +134,16 @@ NODE_LOGS = _struct(
     ("removed", T.BooleanType()),
 )
 
+QUARANTINED_EVENTS = _struct(
+    *[(c, _S) for c in ("kind", "address", "contract_name", "party_1", "party_2", "party_3", "amount_1_hex", "amount_2_hex")],
+    ("block_number", _L),
+    ("log_index", _L),
+    ("tx_hash", _S),
+    ("ts", _TS),
+    ("created_at", _TS),
+    ("removed_at", _TS),
+)
+
 #: Every table the library reads or keeps, by its name in a table folder.
 TABLES: dict[str, T.StructType] = {
     "raw_logs": RAW_LOGS,
@@ -147,6 +157,7 @@ TABLES: dict[str, T.StructType] = {
     "erc4626_withdrawals": WITHDRAWALS,
     "share_transfers": TRANSFERS,
     "pending_logs": RAW_LOGS,
+    "quarantined_events": QUARANTINED_EVENTS,
     "node_requests": NODE_REQUESTS,
     "node_logs": NODE_LOGS,
 }
