@@ -652,6 +652,19 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingested_events(store)
 
 
+def follow_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow a node's answers as a stream; every event seen, and whether it stands."""
+    from vaultline.schemas import NODE_LOGS
+    from vaultline.streaming import follow
+    from vaultline.streaming.ingest import log_stream
+
+    t = _t(spark, folder)
+    store = _store(spark, folder)
+    answers = log_stream(spark, t.path("node_logs"), schema=NODE_LOGS)
+    follow.follow_chain(store, answers, t.blocks, t.contracts, t.contract_code, store.path("_streams/follow")).awaitTermination()
+    return follow.followed_events(store, t.blocks(), t.contracts(), t.contract_code())
+
+
 def stream_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly event counts kept by a streaming query over the raw log files."""
     from vaultline import streaming

@@ -137,7 +137,7 @@ class EventStore:
         self.root = root.rstrip("/")
         self.snapshot = TableFolder(spark, snapshot) if snapshot else None
         self._own = TableFolder(spark, self.root, suffix="")
-        self._files = _Files(spark)
+        self.files = _Files(spark)
         self._versions: dict[str, list[str]] = {}
 
     @classmethod
@@ -180,15 +180,15 @@ class EventStore:
     def parts(self, name: str) -> list[str]:
         """The parts that make up an event table now, and ``SNAPSHOT`` while its rows still count."""
         path = self.path(name)
-        done = {p.rsplit("/", 2)[1] for p in self._files.matching(f"{path}/write=*/_SUCCESS")}
-        found = ["/".join(p.rsplit("/", 2)[1:]) for p in self._files.matching(f"{path}/write=*/yyyymm=*")]
+        done = {p.rsplit("/", 2)[1] for p in self.files.matching(f"{path}/write=*/_SUCCESS")}
+        found = ["/".join(p.rsplit("/", 2)[1:]) for p in self.files.matching(f"{path}/write=*/yyyymm=*")]
         parts = [p for p in found if p.split("/")[0] in done]
         if self.snapshot is not None and self.snapshot.exists(name):
             parts.append(SNAPSHOT)
         gone = set()
-        for p in self._files.matching(f"{path}/write=*/{REPLACED}"):
+        for p in self.files.matching(f"{path}/write=*/{REPLACED}"):
             if p.rsplit("/", 2)[1] in done:
-                gone.update(self._files.read(p).split())
+                gone.update(self.files.read(p).split())
         return [p for p in parts if p not in gone]
 
     def read_parts(self, name: str, parts: list[str], named: bool = False) -> DataFrame:
@@ -218,7 +218,7 @@ class EventStore:
         order = EVENT_SORT[name]
         target = f"{self.path(name)}/write={write_time():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         if parts:
-            self._files.write(f"{target}/{REPLACED}", "\n".join(parts))
+            self.files.write(f"{target}/{REPLACED}", "\n".join(parts))
         ranges = _typed(name, rows).repartitionByRange(*([files] if files else []), *order)
         ranges.sortWithinPartitions(*order).write.mode("append").partitionBy("yyyymm").parquet(target)
 
@@ -244,7 +244,7 @@ class EventStore:
 
     def _finished_versions(self, name: str) -> list[str]:
         """Folders of the versions whose write was finished, oldest first."""
-        return sorted(p.rsplit("/", 1)[0] for p in self._files.matching(f"{self.path(name)}/*/_SUCCESS"))
+        return sorted(p.rsplit("/", 1)[0] for p in self.files.matching(f"{self.path(name)}/*/_SUCCESS"))
 
     def appended_at(self, name: str, at: dt.datetime) -> DataFrame:
         """Rows of this store's table stamped with ``created_at == at`` (one write, read back)."""

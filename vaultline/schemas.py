@@ -134,6 +134,22 @@ NODE_LOGS = _struct(
     ("removed", T.BooleanType()),
 )
 
+#: Answers of a node about one log, decoded.
+FOLLOWED_LOGS = _struct(
+    ("kind", _S),
+    ("address", _S),
+    ("tx_hash", _S),
+    ("log_index", _L),
+    ("block_hash", _S),
+    ("block_number", _L),
+    ("request_id", _L),
+    ("removed", T.BooleanType()),
+    *[(c, _S) for c in ("party_1", "party_2", "party_3", "amount_1_hex", "amount_2_hex")],
+)
+
+#: Log keys of events that wait for a block time.
+WAITING_EVENTS = _struct(("kind", _S), ("address", _S), ("tx_hash", _S), ("log_index", _L))
+
 QUARANTINED_EVENTS = _struct(
     *[(c, _S) for c in ("kind", "address", "contract_name", "party_1", "party_2", "party_3", "amount_1_hex", "amount_2_hex")],
     ("block_number", _L),
@@ -157,6 +173,8 @@ TABLES: dict[str, T.StructType] = {
     "erc4626_withdrawals": WITHDRAWALS,
     "share_transfers": TRANSFERS,
     "pending_logs": RAW_LOGS,
+    "followed_logs": FOLLOWED_LOGS,
+    "waiting_events": WAITING_EVENTS,
     "quarantined_events": QUARANTINED_EVENTS,
     "node_requests": NODE_REQUESTS,
     "node_logs": NODE_LOGS,

@@ -35,8 +35,8 @@ from vaultline.schemas import EVENT_TABLES, RAW_LOGS
 LOG_KEY = ["kind", "address", "tx_hash", "log_index"]
 
 
-def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw logs arriving as Parquet files under ``path`` (a folder, a file or a glob).
+def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema=RAW_LOGS) -> DataFrame:
+    """Logs arriving as Parquet files under ``path`` (a folder, a file or a glob).
 
     The file stream source treats a plain path as a folder, so a single file is named through a
     glob that matches only itself.
@@ -45,7 +45,7 @@ def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     files = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if files.exists(file) and files.getFileStatus(file).isFile():
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(RAW_LOGS)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -55,7 +55,7 @@ def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
 Lookup = DataFrame | Callable[[], DataFrame]
 
 
-def _current(lookup: Lookup) -> DataFrame:
+def current(lookup: Lookup) -> DataFrame:
     return lookup() if callable(lookup) else lookup
 
 
@@ -142,7 +142,7 @@ def stream_ingest(
     """
 
     def each(batch: DataFrame, _epoch: int) -> None:
-        ingest_batch(store, batch, _current(blocks), _current(contracts), _current(contract_code))
+        ingest_batch(store, batch, current(blocks), current(contracts), current(contract_code))
 
     writer = logs.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer
