@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import json
 
-from vaultline.sources.chain import fetch_block_times, read_chain_logs, request_key
+from vaultline import jobs
+from vaultline.functions.hexcodec import bare_hex
+from vaultline.operators import chain
+from vaultline.sources.chain import NAME_CALL_DATA, decode_name, node_lookups, paced, read_chain_logs, request_key
+from vaultline.sources.tables import TableFolder
 
 VAULT = "0x" + "a1" * 20  # made-up address
 
@@ -33,7 +37,6 @@ def test_refused_window_is_halved_and_nothing_is_lost(spark, tmp_path):
         _get_logs(1001, 1700): {"error": "query returned more than 10000 results"},
         _get_logs(1001, 1350): [_log(1200, 3)],
         _get_logs(1351, 1700): {"error": "rate limited"},
-        request_key("eth_getBlockByNumber", [hex(10), False]): {"timestamp": hex(1704067200)},
     }
     path = tmp_path / "replies.json"
     path.write_text(json.dumps(replies))
@@ -46,31 +49,6 @@ def test_refused_window_is_halved_and_nothing_is_lost(spark, tmp_path):
     failed = [(r["window_start"], r["window_end"]) for r in rows if not r["window_ok"]]
     assert failed == [(1351, 1700)]
 
-    times = fetch_block_times(df.where("window_ok"), f"replay:{path}").collect()
-    assert [(r["block_number"], r["timestamp"]) for r in times] == [(10, 1704067200)]
-
-
-def test_archived_logs_are_read_across_folders_and_by_signature(spark, tmp_path):
-    from vaultline.sources.chain import ARCHIVE_BUCKET_BLOCKS
-
-    edge, other = ARCHIVE_BUCKET_BLOCKS, "0x" + "b2" * 20
-    # made-up logs on both sides of a folder's edge, of two contracts and signatures
-    rows = [
-        (a, b, i, "0x" + format(b, "064x"), ["0x" + t * 32], "0x", b // edge)
-        for a, b, i, t in [(VAULT, edge - 1, 0, "dd"), (VAULT, edge, 1, "ee"), (other, edge, 2, "dd"), (VAULT, 5, 0, "dd")]
-    ]
-    schema = "address string, block_number long, log_index long, tx_hash string, topics array<string>, data string, bucket long"
-    folder = str(tmp_path / "archive")
-    spark.createDataFrame(rows, schema).write.partitionBy("bucket").parquet(folder)
-
-    def read(addresses, **options):
-        df = read_chain_logs(spark, f"archive:{folder}", addresses, edge - 500, edge + 500, **options)
-        return sorted((r["block_number"], r["log_index"]) for r in df.collect() if r["window_ok"])
-
-    assert read([VAULT]) == [(edge - 1, 0), (edge, 1)]
-    assert read([VAULT, other], max_addresses=1, max_range=300) == [(edge - 1, 0), (edge, 1), (edge, 2)]
-    assert read([VAULT, other], topics="0x" + "dd" * 32) == [(edge - 1, 0), (edge, 2)]
-
 
 def test_refusals_are_halved_down_to_one_block():
     from vaultline.sources.chain import NodeError, fetch_window
@@ -122,26 +100,6 @@ def _abi_string(text: str) -> str:
     return "0x" + (32).to_bytes(32, "big").hex() + len(data).to_bytes(32, "big").hex() + padded.hex()
 
 
-def test_contract_names_are_read_once_per_address(spark, tmp_path):
-    from vaultline.sources.chain import NAME_CALL_DATA, decode_name, fetch_contract_names
-
-    other = "0x" + "b2" * 20  # made-up addresses and names
-    third = "0x" + "c3" * 20
-    replies = {
-        request_key("eth_call", [{"to": VAULT, "data": NAME_CALL_DATA}, "latest"]): _abi_string("Made-up Vault ü"),
-        request_key("eth_call", [{"to": other, "data": NAME_CALL_DATA}, "latest"]):
-            "0x" + b"OLD".hex() + "00" * 29,
-        request_key("eth_call", [{"to": third, "data": NAME_CALL_DATA}, "latest"]): {"error": "execution reverted"},
-    }
-    path = tmp_path / "replies.json"
-    path.write_text(json.dumps(replies))
-    addresses = spark.createDataFrame([(VAULT,), (other,), (VAULT,), (third,)], "address string")
-    got = {r["address"]: r["name"] for r in fetch_contract_names(addresses, f"replay:{path}").collect()}
-    assert got == {VAULT: "Made-up Vault ü", other: "OLD", third: None}
-    assert decode_name("0x") is None
-    assert decode_name(_abi_string("x")[:-64]) is None
-
-
 def test_network_errors_are_retried_on_the_same_window_then_reported():
     from vaultline.sources.chain import fetch_window
 
@@ -163,3 +121,61 @@ def test_network_errors_are_retried_on_the_same_window_then_reported():
 
     rows = list(fetch_window(down, [VAULT], 1, 1000, min_range=100, retries=2, pause=0))
     assert [(r[7], r[8], r[9]) for r in rows] == [(1, 1000, False)]
+
+
+def test_lookups_of_a_node(spark, tmp_path):
+    other, third = "0x" + "b2" * 20, "0x" + "c3" * 20  # made-up addresses and names
+    name = lambda a: request_key("eth_call", [{"to": a, "data": NAME_CALL_DATA}, "latest"])
+    replies = {
+        request_key("eth_getBlockByNumber", [hex(10), False]): {"timestamp": hex(1704067200)},
+        request_key("eth_getBlockByNumber", [hex(11), False]): None,
+        request_key("eth_getBlockByNumber", [hex(12), False]): {"error": "too many requests"},
+        name(VAULT): _abi_string("Made-up Vault ü"),
+        name(other): "0x" + b"OLD".hex() + "00" * 29,
+        name(third): {"error": "execution reverted"},
+        request_key("eth_getCode", [VAULT, hex(7)]): "0x60",
+    }
+    (tmp_path / "replies.json").write_text(json.dumps(replies))
+    node = node_lookups(f"replay:{tmp_path}/replies.json", requests_per_second=1000)
+
+    def ask(lookup, rows):
+        found = node(lookup, spark.createDataFrame(rows, "address string, block_number bigint")).collect()
+        return {(r["address"], r["block_number"]): (r["value"], r["refused"]) for r in found}
+
+    assert ask("time", [(None, 10), (None, 11), (None, 12)]) == {
+        (None, 10): ("1704067200", False), (None, 11): (None, False), (None, 12): (None, True)
+    }
+    names = {VAULT: "Made-up Vault ü", other: "OLD", third: None}
+    assert ask("name", [(a[2:], None) for a in names]) == {(a[2:], None): (n, False) for a, n in names.items()}
+    assert ask("code", [(VAULT[2:], 7)]) == {(VAULT[2:], 7): ("0x60", False)}
+    assert decode_name("0x") is None
+    assert decode_name(_abi_string("x")[:-64]) is None
+
+
+def test_all_tasks_together_keep_to_one_rate(spark, tmp_path):
+    import time
+
+    began = time.monotonic()
+    call = paced(lambda method, params: time.monotonic() - began, 0.05)
+    at = [call("m", []) for _ in range(5)]
+    assert all(b - a >= 0.049 for a, b in zip(at, at[1:]))
+
+    replies = {_get_logs(s, s + 9): [_log(s, 0)] for s in range(1, 400, 10)}
+    (tmp_path / "replies.json").write_text(json.dumps(replies))
+    for tasks in (2, 8):
+        read = read_chain_logs(spark, f"replay:{tmp_path}/replies.json", [VAULT], 1, 400, max_range=10, requests_per_second=20, max_partitions=tasks)
+        times = sorted(r["fetched_at"] for r in read.collect())
+        assert len(times) == 40
+        # each task may begin with one request at once
+        assert (times[-1] - times[0]).total_seconds() >= (40 - tasks) / 20 * 0.9
+
+
+def test_archived_logs_are_those_of_all_vaults(spark, data_dir):
+    t = TableFolder(spark, str(data_dir / "odd"))
+    found = jobs.read_chain(spark, t.folder).collect()
+    bounds = chain.bounds(t.contract_code(), t.blocks()).collect()
+    lo, hi, vaults = min(r["deployment_block"] for r in bounds), bounds[0]["head_block"], {r["address"] for r in bounds}
+    key = [bare_hex("address").alias("address"), "block_number", "log_index", "tx_hash"]
+    wanted = {tuple(r) for r in t.raw_logs().select(*key).collect() if r["address"] in vaults and r["block_number"] and lo <= r["block_number"] <= hi}
+    assert len(found) == len(wanted) and {(r["address"][2:], *r[1:4]) for r in found} == wanted
+    assert all(r["window_start"] <= r["block_number"] <= r["window_end"] <= hi for r in found)

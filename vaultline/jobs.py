@@ -71,6 +71,14 @@ def validate_events(spark: SparkSession, folder: str) -> DataFrame:
     return decode.validate_events(_t(spark, folder).raw_logs())
 
 
+def read_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """All archived logs of every vault from the first deployment to the head, as a node would return them."""
+    from vaultline.sources.chain import archived_logs
+
+    t = _t(spark, folder)
+    return archived_logs(t.raw_logs(), _bounds(t))
+
+
 # ---------------------------------------------------------------- enrichment and records
 
 

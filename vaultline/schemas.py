@@ -147,6 +147,9 @@ FOLLOWED_LOGS = _struct(
     *[(c, _S) for c in ("party_1", "party_2", "party_3", "amount_1_hex", "amount_2_hex")],
 )
 
+#: What a node answered to lookups; a null value means that it knows no answer.
+NODE_ANSWERS = _struct(("lookup", _S), ("address", _S), ("block_number", _L), ("value", _S))
+
 #: Log keys of events that wait for a block time.
 WAITING_EVENTS = _struct(("kind", _S), ("address", _S), ("tx_hash", _S), ("log_index", _L))
 
@@ -173,6 +176,7 @@ TABLES: dict[str, T.StructType] = {
     "erc4626_withdrawals": WITHDRAWALS,
     "share_transfers": TRANSFERS,
     "pending_logs": RAW_LOGS,
+    "node_answers": NODE_ANSWERS,
     "followed_logs": FOLLOWED_LOGS,
     "waiting_events": WAITING_EVENTS,
     "quarantined_events": QUARANTINED_EVENTS,

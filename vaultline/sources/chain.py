@@ -8,12 +8,14 @@ number of times. A window that still fails is not dropped silently: it comes out
 row with ``window_ok = false`` and the error, so a pipeline can leave those blocks uncovered
 and repair them later while every other window commits.
 
-Block times, contract names and code are looked up per distinct key with ``mapInPandas``, so each
-block or contract is asked for once, from the executors.
+Block times, contract names and code are looked up with :func:`node_lookups`, from the executors.
 
 The endpoint is a URL. ``http://`` and ``https://`` speak JSON-RPC. ``replay:<file>`` answers from a
 JSON file of recorded replies keyed by method and parameters, so reads can be repeated without a
-node. ``archive:<folder>`` answers log requests from archived logs (see :func:`archive_transport`).
+node. Archived logs need no node: :func:`archived_logs` gives them in the same shape.
+
+A request rate is shared by dividing it among the tasks of a read, so all of them together keep to it,
+however many run at the same time.
 """
 
 from __future__ import annotations
@@ -27,8 +29,12 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from vaultline.functions.hexcodec import bare_hex
+from vaultline.operators.decode import scan_logs
+
 LOG_WINDOW_SCHEMA = (
     "address string, block_number bigint, log_index bigint, tx_hash string, topics array<string>, "
     "data string, fetched_at timestamp, window_start bigint, window_end bigint, window_ok boolean, "
@@ -37,6 +43,9 @@ LOG_WINDOW_SCHEMA = (
 
 Transport = Callable[[str, list], object]
 
+#: Tasks that ask one node at the same time, unless another number is given.
+CONNECTIONS = 8
+
 
 class NodeError(RuntimeError):
     """An error answer of the node (the request reached it and was refused)."""
@@ -80,48 +89,20 @@ def replay_transport(path: str) -> Transport:
     return call
 
 
-#: Blocks per folder (``bucket = block_number // ARCHIVE_BUCKET_BLOCKS``) of an archive of logs.
-ARCHIVE_BUCKET_BLOCKS = 100_000
+def paced(call: Transport, seconds: float) -> Transport:
+    """``call`` with its requests at least so many seconds apart."""
+    due = time.monotonic()
 
+    def wait_and_call(method: str, params: list):
+        nonlocal due
+        time.sleep(max(0.0, due - time.monotonic()))
+        due = time.monotonic() + seconds
+        return call(method, params)
 
-def archive_transport(folder: str) -> Transport:
-    """``eth_getLogs`` answered from archived logs: Parquet in the shape of ``raw_logs``, in folders by
-    ``bucket``, with addresses as a node writes them (0x and lower case)."""
-    import pyarrow.dataset as ds
-
-    archive = ds.dataset(folder.removeprefix("file:"), format="parquet", partitioning="hive")
-    columns = ["address", "block_number", "log_index", "tx_hash", "topics", "data"]
-
-    def call(method: str, params: list):
-        if method != "eth_getLogs":
-            raise NodeError(f"an archive of logs does not answer {method}")
-        q = params[0]
-        start, end = int(q["fromBlock"], 16), int(q["toBlock"], 16)
-        wanted = (ds.field("block_number") >= start) & (ds.field("block_number") <= end)
-        buckets = range(start // ARCHIVE_BUCKET_BLOCKS, end // ARCHIVE_BUCKET_BLOCKS + 1)
-        wanted &= ds.field("bucket").isin(list(buckets)) & ds.field("address").isin([a.lower() for a in q["address"]])
-        logs = archive.to_table(columns=columns, filter=wanted).to_pylist()
-        topics = q.get("topics") or []
-        if topics and topics[0]:
-            logs = [g for g in logs if g["topics"] and g["topics"][0].lower() in topics[0]]
-        return [
-            {
-                "address": g["address"],
-                "blockNumber": g["block_number"],
-                "logIndex": g["log_index"],
-                "transactionHash": g["tx_hash"],
-                "topics": g["topics"],
-                "data": g["data"],
-            }
-            for g in logs
-        ]
-
-    return call
+    return wait_and_call
 
 
 def make_transport(endpoint: str) -> Transport:
-    if endpoint.startswith("archive:"):
-        return archive_transport(endpoint.removeprefix("archive:"))
     if endpoint.startswith("replay:"):
         return replay_transport(endpoint.removeprefix("replay:"))
     if endpoint.startswith(("http://", "https://")):
@@ -212,7 +193,8 @@ class ChainLogReader(DataSourceReader):
         self.max_addresses = int(options.get("max_addresses", 100))
         self.retries = int(options.get("retries", 3))
         self.pause = float(options.get("pause_seconds", 0.5))
-        self.max_partitions = int(options.get("max_partitions", 0))
+        self.rate = float(options.get("requests_per_second", 0))
+        self.max_partitions = int(options.get("max_partitions", CONNECTIONS if self.rate else 0))
 
     def windows(self) -> list[tuple[int, int]]:
         out, s = [], self.from_block
@@ -229,11 +211,12 @@ class ChainLogReader(DataSourceReader):
         per = 1
         if self.max_partitions and groups:
             per = max(1, -(-len(windows) * len(groups) // self.max_partitions))
-        return [InputPartition((g, windows[i : i + per])) for g in groups for i in range(0, len(windows), per)]
+        parts = [(g, windows[i : i + per]) for g in groups for i in range(0, len(windows), per)]
+        return [InputPartition((*part, len(parts) / self.rate if self.rate else 0)) for part in parts]
 
     def read(self, partition):
-        call = make_transport(self.endpoint)
-        addresses, windows = partition.value
+        addresses, windows, apart = partition.value
+        call = paced(make_transport(self.endpoint), apart)
         for s, e in windows:
             yield from fetch_window(call, addresses, s, e, self.min_range, self.retries, self.pause, self.topics)
 
@@ -241,9 +224,9 @@ class ChainLogReader(DataSourceReader):
 class ChainLogSource(DataSource):
     """``spark.read.format("chain_logs")`` with options endpoint, addresses (comma-separated),
     from_block, to_block (inclusive), and optionally topics (comma-separated event signatures),
-    max_range, min_range, max_addresses (contracts per request), retries, pause_seconds and
-    max_partitions (about this many tasks, each fetching a run of consecutive windows: it bounds
-    the requests in flight against one node)."""
+    max_range, min_range, max_addresses (contracts per request), retries, pause_seconds,
+    requests_per_second (of all tasks together) and max_partitions (about this many tasks, each
+    fetching a run of consecutive windows: it bounds the requests in flight against one node)."""
 
     @classmethod
     def name(cls) -> str:
@@ -267,49 +250,6 @@ def read_chain_logs(spark, endpoint: str, addresses: list[str], from_block: int,
     return reader.load()
 
 
-def fetch_block_times(block_numbers: DataFrame, endpoint: str) -> DataFrame:
-    """block_number, timestamp for each distinct block of ``block_numbers`` (column block_number).
-
-    Blocks the node does not answer for (refused, or no answer at all) are left out, so they stay
-    in ``blocks_to_fetch``.
-    """
-
-    def fetch(batches):
-        call = make_transport(endpoint)
-        for pdf in batches:
-            rows = []
-            for b in pdf["block_number"]:
-                try:
-                    block = call("eth_getBlockByNumber", [hex(int(b)), False])
-                except (NodeError, OSError):
-                    continue
-                if block:
-                    rows.append((int(b), _int(block.get("timestamp"))))
-            yield pd.DataFrame(rows, columns=["block_number", "timestamp"])
-
-    keys = block_numbers.select("block_number").where("block_number IS NOT NULL").distinct()
-    return keys.mapInPandas(fetch, "block_number bigint, timestamp bigint")
-
-
-def fetch_code(probes: DataFrame, endpoint: str) -> DataFrame:
-    """address, block_number, code for each distinct (address, block_number) probe (eth_getCode)."""
-
-    def fetch(batches):
-        call = make_transport(endpoint)
-        for pdf in batches:
-            rows = []
-            for a, b in zip(pdf["address"], pdf["block_number"]):
-                try:
-                    code = call("eth_getCode", [a if a.startswith("0x") else "0x" + a, hex(int(b))])
-                except (NodeError, OSError):
-                    continue
-                rows.append((a, int(b), code))
-            yield pd.DataFrame(rows, columns=["address", "block_number", "code"])
-
-    keys = probes.select("address", "block_number").distinct()
-    return keys.mapInPandas(fetch, "address string, block_number bigint, code string")
-
-
 #: Call data of the ERC-20 ``name()`` function: its 4-byte selector, with no arguments.
 NAME_CALL_DATA = "0x06fdde03"
 
@@ -333,23 +273,54 @@ def decode_name(result: str | None) -> str | None:
         return None
 
 
-def fetch_contract_names(addresses: DataFrame, endpoint: str) -> DataFrame:
-    """address, name for each distinct address of ``addresses`` (column address), by calling
-    ``name()`` at the latest block. A refused or undecodable call gives a null name, as the lookup
-    table allows."""
-
-    def fetch(batches):
-        call = make_transport(endpoint)
-        for pdf in batches:
-            rows = []
-            for a in pdf["address"]:
-                to = a if a.startswith("0x") else "0x" + a
-                try:
-                    name = decode_name(call("eth_call", [{"to": to, "data": NAME_CALL_DATA}, "latest"]))
-                except (NodeError, OSError):
-                    name = None
-                rows.append((a, name))
-            yield pd.DataFrame(rows, columns=["address", "name"])
-
-    keys = addresses.select("address").where("address IS NOT NULL").distinct()
-    return keys.mapInPandas(fetch, "address string, name string")
+def node_lookups(endpoint: str, requests_per_second: float, connections: int = CONNECTIONS):
+    """A node, as :mod:`vaultline.plans.lookups` asks it, behind an endpoint.
+
+    ``connections`` tasks ask at the same time, and together keep to ``requests_per_second``. A request that
+    gets no answer or an error counts as refused, except that a contract whose ``name()`` fails has no name.
+    """
+    requests = {
+        "time": lambda address, block: ("eth_getBlockByNumber", [hex(block), False]),
+        "name": lambda address, block: ("eth_call", [{"to": address, "data": NAME_CALL_DATA}, "latest"]),
+        "code": lambda address, block: ("eth_getCode", [address, hex(block)]),
+    }
+    values = {"time": lambda block: block and str(_int(block["timestamp"])), "name": decode_name, "code": lambda code: code}
+
+    def node(lookup: str, keys: DataFrame) -> DataFrame:
+        def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            call = paced(make_transport(endpoint), connections / requests_per_second)
+            for batch in batches:
+                rows = []
+                for address, block in zip(batch["address"], batch["block_number"]):
+                    address, block = address or None, None if pd.isna(block) else int(block)
+                    value, refused = None, False
+                    try:
+                        value = values[lookup](call(*requests[lookup](f"0x{address}", block)))
+                    except (NodeError, OSError) as error:
+                        refused = "execution reverted" not in str(error)
+                    rows.append((address, block, value, refused))
+                frame = pd.DataFrame(rows, columns=["address", "block_number", "value", "refused"])
+                yield frame.astype({"block_number": "Int64"})
+
+        spread = keys.select("address", "block_number").repartition(connections)
+        return spread.mapInPandas(ask, "address string, block_number bigint, value string, refused boolean")
+
+    return node
+
+
+def archived_logs(logs: DataFrame, bounds: DataFrame, max_range: int = 5000) -> DataFrame:
+    """Archived logs of contracts in the shape of a node's: each once, in windows of ``max_range`` blocks.
+
+    ``bounds`` has one row per contract: address, deployment_block, head_block. Windows count from the first
+    deployment.
+    """
+    first, head = bounds.agg(F.min("deployment_block"), F.max("head_block")).first()
+    start = F.lit(first) + F.floor((F.col("block_number") - F.lit(first)) / max_range) * max_range
+    once = scan_logs(logs, bounds.select("address"), F.lit(first), F.lit(head)).withColumn("address", F.concat(F.lit("0x"), bare_hex("address")))
+    return once.dropDuplicates(["address", "block_number", "log_index", "tx_hash"]).select(
+        "*",
+        start.alias("window_start"),
+        F.least(start + max_range - 1, F.lit(head)).alias("window_end"),
+        F.lit(True).alias("window_ok"),
+        F.lit(None).cast("string").alias("window_error"),
+    )
