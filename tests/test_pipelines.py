@@ -101,11 +101,11 @@ def test_event_sink_appends_new_rows_once_in_monthly_sorted_files(spark, data_di
     )
     assert sinks.write_events(store, batch, "deposit").count() == 0
     # one folder per month, and inside each file the rows are ordered by vault, then block
-    parts = sorted((tmp_path / "store" / "erc4626_deposits").glob("yyyymm=*"))
+    parts = sorted((tmp_path / "store" / "erc4626_deposits").glob("write=*/yyyymm=*"))
     assert parts and {p.name for p in parts} == {
         f"yyyymm={r.yyyymm}" for r in written.select("yyyymm").distinct().collect()
     }
-    for f in (tmp_path / "store" / "erc4626_deposits").glob("yyyymm=*/*.parquet"):
+    for f in (tmp_path / "store" / "erc4626_deposits").glob("write=*/yyyymm=*/*.parquet"):
         rows = pq.read_table(f, columns=["vault", "block_number"]).to_pylist()
         keys = [(r["vault"], r["block_number"]) for r in rows]
         assert keys == sorted(keys)

@@ -192,34 +192,39 @@ class EventStore:
         return [p for p in parts if p not in gone]
 
     def read_parts(self, name: str, parts: list[str], named: bool = False) -> DataFrame:
-        """Rows of some parts of an event table; ``named`` adds the column ``part``."""
+        """Rows of some parts of an event table; ``named`` adds their ``part``, ``file`` and ``file_bytes``."""
         schema, path = TABLES[name], self.path(name)
-        part = F.regexp_extract(F.col("_metadata.file_path"), "(write=[^/]+/yyyymm=[^/]+)/[^/]*$", 1)
-        columns = [*schema.fieldNames(), *([part.alias("part")] if named else [])]
+        file = F.col("_metadata.file_path")
+        part = F.regexp_extract(file, "(write=[^/]+/yyyymm=[^/]+)/[^/]*$", 1).alias("part")
+        source = [file.alias("file"), F.col("_metadata.file_size").alias("file_bytes")] if named else []
+        columns = [*schema.fieldNames(), *([part] if named else []), *source]
         own = [f"{path}/{p}" for p in parts if p != SNAPSHOT]
         out = None
         if own:
             out = self.spark.read.schema(schema).option("basePath", path).parquet(*own).select(*columns)
         if SNAPSHOT in parts:
-            columns[len(schema) :] = [F.lit(SNAPSHOT).alias("part")] if named else []
-            old = self.snapshot.read(name).select(*columns)
+            part = F.lit(SNAPSHOT).alias("part")
+            old = self.snapshot.read(name).select(*schema.fieldNames(), *([part] if named else []), *source)
             out = old if out is None else old.unionByName(out)
         if out is None:
             out = self.spark.createDataFrame([], schema)
-            out = out.withColumn("part", F.lit("")) if named else out
+            named_columns = {"part": F.lit(""), "file": F.lit(""), "file_bytes": F.lit(0).cast("long")}
+            out = out.withColumns(named_columns) if named else out
         return out
 
-    def rewrite(self, name: str, parts: list[str], rows: DataFrame, files: int | None = None) -> None:
+    def rewrite(self, name: str, parts: list[str], rows: DataFrame, files: int | None = None, label: str = "") -> None:
         """Put ``rows`` in the place of some parts of an event table, all at once for readers.
 
-        The files of replaced parts stay, for readers that still use them. ``files`` is the number of
-        ranges that the rows are written in; without it Spark decides.
+        The files of replaced parts stay, for readers that still use them. With ``files``, the rows are
+        written in one file for each month, or, if they are of one month, in that many ranges; without it
+        Spark decides. The write's name ends with ``label``.
         """
         order = EVENT_SORT[name]
-        target = f"{self.path(name)}/write={write_time():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        target = f"{self.path(name)}/write={write_time():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}{label}"
         if parts:
             self.files.write(f"{target}/{REPLACED}", "\n".join(parts))
-        ranges = _typed(name, rows).repartitionByRange(*([files] if files else []), *order)
+        rows = _typed(name, rows)
+        ranges = rows.repartition("yyyymm") if files == 1 else rows.repartitionByRange(*([files] if files else []), *order)
         ranges.sortWithinPartitions(*order).write.mode("append").partitionBy("yyyymm").parquet(target)
 
     def read_latest(self, name: str) -> DataFrame:
