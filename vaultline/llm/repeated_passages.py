@@ -175,12 +175,8 @@ def repeated_starts(before: list[bytes], after: list[bytes], several: np.ndarray
 
 def _repeats(places: DataFrame, most: int) -> DataFrame:
     """``around`` and ``starts`` of the repeated passages in each distinct surrounding."""
-    places = places.select("name", "around", "before", "after", F.lit(1).alias("n"))
-    few, crowded = _by_size(places, most)
-    if crowded is None:
-        return _compared(few)
-    whole = crowded.select("*", F.lit(0).alias("first"), F.lit(STRETCH - 1).alias("last"))
-    return _compared(few).unionByName(_split_repeats(staged(_distinct(whole), "crowded_names"), most))
+    whole = places.select("*", F.lit(1).alias("n"), F.lit(0).alias("first"), F.lit(STRETCH - 1).alias("last"))
+    return _split_repeats(staged(_distinct(whole), "distinct_surroundings"), most)
 
 
 def _by_size(places: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
