@@ -35,7 +35,9 @@ PASSAGE, NAME = 200, 64
 #: Starts of names in one passage, of which the smallest is chosen.
 STRETCH = PASSAGE - NAME + 1
 #: Most places of one name that are compared in one task; larger groups are split.
-MOST_COMPARED = 10_000
+MOST_COMPARED = 4_000
+#: Places that a task hands over at a time.
+PLACES_AT_ONCE = 10_000
 #: Most texts with repeated names that are broadcast by their digests.
 MAX_BROADCAST_TEXTS = 200_000
 
@@ -127,20 +129,29 @@ def _surroundings(texts: DataFrame) -> DataFrame:
     Within a batch, equal surroundings carry their bytes only once.
     """
 
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        arrays = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+        return pa.RecordBatch.from_arrays(arrays, [*KEY, "at", "name", "around", "before", "after"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, sent = [], set()
-            for key1, key2, text, places in zip(*[batch.column(c).to_pylist() for c in (*KEY, "text", "places")]):
-                for at in places:
+            for key1, key2, text, places in zip(*[batch.column(c) for c in (*KEY, "text", "places")]):
+                key1, key2, text = key1.as_py(), key2.as_py(), text.as_py()
+                for at in places.values.to_numpy().tolist():
                     before, after = text[max(0, at - STRETCH + 1) : at], text[at : at + PASSAGE]
                     digest = hashlib.blake2b(after + before, digest_size=12, salt=len(before).to_bytes(2, "big")).digest()
                     name = int.from_bytes(hashlib.blake2b(after[:NAME], digest_size=8).digest(), "big", signed=True)
                     first = digest not in sent
                     sent.add(digest)
                     rows.append((key1, key2, at, name, digest, before if first else None, after if first else None))
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
-            arrays = [pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
-            yield pa.RecordBatch.from_arrays(arrays, [*KEY, "at", "name", "around", "before", "after"])
+                    if len(rows) == PLACES_AT_ONCE:
+                        yield packed(rows)
+                        rows = []
+            if rows:
+                yield packed(rows)
 
     return texts.mapInArrow(run, "key1 bigint, key2 bigint, at int, name bigint, around binary, before binary, after binary")
 
@@ -257,8 +268,8 @@ def _compared(places: DataFrame) -> DataFrame:
         # Rows come sorted by name; the last name of a block waits for the rest of its rows.
         waiting = None
         for batch in batches:
-            for at in range(0, batch.num_rows, 4000):
-                block = pa.Table.from_batches([batch.slice(at, 4000)])
+            for at in range(0, batch.num_rows, 2000):
+                block = pa.Table.from_batches([batch.slice(at, 2000)])
                 waiting = pa.concat_tables([waiting, block]) if waiting is not None else block
                 names = waiting["name"].to_numpy()
                 whole = int(np.flatnonzero(names != names[-1])[-1]) + 1 if names[0] != names[-1] else 0
@@ -290,7 +301,7 @@ def _spans_by_text(repeats: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = [[{"start": a, "end": b} for a, b in _covered(found)] for found in batch.column("found").to_pylist()]
+            spans = [[{"start": a, "end": b} for a, b in _covered(found.as_py())] for found in batch.column("found")]
             yield pa.RecordBatch.from_arrays([*[batch.column(k) for k in KEY], pa.array(spans, SPANS)], [*KEY, "spans"])
 
     return gathered.mapInArrow(run, "key1 bigint, key2 bigint, spans array<struct<start:int,end:int>>")
