@@ -2,19 +2,19 @@
 
 Fixed formats (e-mail and IP addresses, card numbers that pass their checksum, international phone
 numbers) are always taken. Beyond them, high-recall generators propose spans that merely look like a
-phone number or a credential. Evidence settles some of them: known formats and checksums, a word such as
-``tel`` or ``password`` before the span, or signs that it is a date, a hash or plain words. The others are
-scored by gradient-boosted trees, and a threshold per kind, calibrated on texts the trees have not seen,
-selects the spans to redact; of overlapping spans the likeliest is kept.
-
-No corpus comes with labelled spans, so the trees learn from the settled proposals. Each positive one is
-also shown without what gave it away (its name, its ``+`` and country code), because the spans that are
-left to the trees have none of that. Unsettled proposals are not learned from.
+phone number or a credential. Gradient-boosted trees score all of them by their form and context: how many
+signs speak for the kind (a known format or checksum, a word such as ``tel`` or ``password`` before it) and
+how many against it (a date, a hash, plain words). A threshold per kind, calibrated on texts the trees have
+not seen, selects the spans to redact; of overlapping spans the likeliest is kept.
+
+No corpus comes with labelled spans, so the trees learn from the proposals whose signs tell what they are.
+Each is also shown without these signs, because many spans have none.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -32,8 +32,8 @@ KINDS = ["email", "ip", "card", "phone", "secret"]
 TRAINING_TEXTS = 20_000
 #: Share of calibration proposals above the threshold that must be right.
 PRECISION = 0.95
-#: Counter-examples without which the trees add nothing of a kind.
-COUNTER_EXAMPLES = 20
+#: Features of a span's context, which come after those of its form.
+CONTEXT = 4
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -122,27 +122,35 @@ def _accounts(text: str) -> Iterator[tuple[int, int]]:
             yield m.start(), m.start() + len(value)
 
 
-def _phone_evidence(value: str, before: str, after: str) -> bool | None:
-    """Whether a number is a phone number, or None where nothing tells."""
-    if re.search(r"\w", before[-1:] + after):
-        return False  # a piece of a longer string
-    if before.endswith("+"):
-        return True
-    if _DATE.search(value) or _IP.fullmatch(value) or luhn(_digits(value)) and len(_digits(value)) >= 13:
-        return False
-    if _NATIONAL.fullmatch(value) or _PHONE_WORD.search(before):
-        return True
-    return False if _OTHER_NUMBER.search(before) or re.fullmatch(r"[0-9]+\.[0-9]+", value) else None
+Signs = tuple[bool | None, int, int]
+
 
+def _phone_signs(value: str, before: str, after: str) -> Signs:
+    """What a number's surroundings say of it, or None where nothing tells; and how many signs speak for and
+    against a phone number."""
+    piece = bool(re.search(r"\w", before[-1:] + after))
+    abroad = before.endswith("+")
+    other = bool(_DATE.search(value) or _IP.fullmatch(value) or luhn(_digits(value)) and len(_digits(value)) >= 13)
+    national, called = bool(_NATIONAL.fullmatch(value)), bool(_PHONE_WORD.search(before))
+    counted = bool(_OTHER_NUMBER.search(before) or re.fullmatch(r"[0-9]+\.[0-9]+", value))
+    label = None
+    if piece or (other and not abroad):
+        label = False
+    elif abroad or national or called:
+        label = True
+    elif counted:
+        label = False
+    return label, abroad + national + called, piece + other + counted
 
-def _secret_evidence(value: str, before: str) -> bool | None:
-    """Whether a string is a credential, or None where nothing tells."""
-    if _SECRET_NAME.search(before) or _KNOWN_KEY.fullmatch(value):
-        return True
+
+def _secret_signs(value: str, before: str) -> Signs:
+    """The same for a credential."""
+    named, known = bool(_SECRET_NAME.search(before)), bool(_KNOWN_KEY.fullmatch(value) or _IBAN.fullmatch(value) and iban(value))
     letters = sum(c.isalpha() for c in value)
     in_words = sum(map(len, re.findall(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}", value)))
     wordlike = in_words >= 0.8 * letters and len(re.findall(r"[0-9]+", value)) <= 3
-    return False if not letters or wordlike or _HASH_NAME.search(before) else None
+    against = (not letters or wordlike) + bool(_HASH_NAME.search(before))
+    return True if named or known else False if against else None, named + known, against
 
 
 def _form(kind: str, value: str) -> list[float]:
@@ -162,40 +170,39 @@ def _form(kind: str, value: str) -> list[float]:
 
 
 def proposals(text: str) -> list[tuple[Span, list[float], bool | None]]:
-    """Spans that may be phone numbers or credentials, their features, and what the evidence says of them."""
+    """Spans that may be phone numbers or credentials, their features, and what they are where signs tell."""
     if not _DIGIT.search(text):
         return []
-    found = [(("secret", *at), True) for at in _accounts(text)]
-    found += [(("phone", m.start(), m.end()), None) for m in _NATIONAL.finditer(text)]
-    known = {span for span, _ in found}
-    for kind, pattern in (("phone", _NUMBER), ("secret", _CREDENTIAL)):
-        found += [(span, None) for m in pattern.finditer(text) if (span := (kind, m.start(), m.end())) not in known]
+    found = {("secret", *at) for at in _accounts(text)}
+    found |= {("phone", m.start(), m.end()) for p in (_NATIONAL, _NUMBER) for m in p.finditer(text)}
+    found |= {("secret", m.start(), m.end()) for m in _CREDENTIAL.finditer(text)}
     proposed = []
-    for (kind, start, end), sure in found:
+    for kind, start, end in sorted(found):
         value = text[start:end]
         digits = len(_digits(value))
         if not digits or kind == "phone" and not 9 <= digits <= 15:
             continue
         before, after = text[max(0, start - 24) : start], text[end : end + 1]
-        if sure is None:
-            sure = _phone_evidence(value, before, after) if kind == "phone" else _secret_evidence(value, before)
+        label, good, bad = _phone_signs(value, before, after) if kind == "phone" else _secret_signs(value, before)
         quoted, assigned = before[-1:] in ('"', "'") and after == before[-1:], before.rstrip(" \"'")[-1:] in ("=", ":")
-        proposed.append(((kind, start, end), [*_form(kind, value), float(quoted), float(assigned)], sure))
+        context = [float(quoted), float(assigned), float(good), float(bad)]
+        proposed.append(((kind, start, end), [*_form(kind, value), *context], label))
     return proposed
 
 
 def examples(text: str) -> list[tuple[str, list[float], bool]]:
-    """Kind, features and label of the settled proposals; positive ones also without what gave them away."""
+    """Kind, features and label of the proposals whose signs tell what they are.
+
+    Each is also given without its context, and phone numbers without their country code, so that the trees
+    learn to tell spans by their form where there are no signs.
+    """
     found = []
-    for (kind, start, end), features, sure in proposals(text):
-        if sure is None:
-            continue
-        found.append((kind, features, sure))
-        value = text[start:end]
-        if sure and kind == "phone":
-            found.append((kind, [*_form(kind, _COUNTRY_CODE.sub("", value, count=1) if text[start - 1 : start] == "+" else value), 0.0, 0.0], True))
-        elif sure and _secret_evidence(value, "") is not False:
-            found.append((kind, [*_form(kind, value), 0.0, 0.0], True))
+    for (kind, start, end), features, label in proposals(text):
+        if label is not None:
+            value = text[start:end]
+            if label and kind == "phone" and text[start - 1 : start] == "+":
+                value = _COUNTRY_CODE.sub("", value, count=1)
+            found += [(kind, features, label), (kind, [*_form(kind, value), *[0.0] * CONTEXT], label)]
     return found
 
 
@@ -262,22 +269,25 @@ class Detector:
     def fit(cls, texts: list[str]) -> "Detector":
         """Trees from four fifths of the texts, thresholds from the rest.
 
-        Of a kind without counter-examples nothing is added beyond what the evidence settles.
+        Of a kind without positive examples, nothing is added.
         """
         rows = [(i % 5 == 0, *e) for i, text in enumerate(texts) for e in examples(text)]
         if not rows:
             return cls(BoostedTrees(), dict.fromkeys(KINDS, 1.0))
         held, kinds = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
         x, y = np.array([r[2] for r in rows]), np.array([r[3] for r in rows], float)
-        trees = BoostedTrees().fit(x[~held], y[~held])
+        # Signs must count for forms, too, that no text of the sample has: show them with the forms of others.
+        mixed = x.copy()
+        mixed[:, 1:-CONTEXT] = x[np.random.default_rng(5).permutation(len(x)), 1:-CONTEXT]
+        shown = ~held & (x[:, -CONTEXT:] != 0).any(axis=1)
+        trees = BoostedTrees().fit(np.concatenate([x[~held], mixed[shown]]), np.concatenate([y[~held], y[shown]]))
         p, thresholds = trees.probability(x), {}
         for kind in ("phone", "secret"):
             at = (held if held.sum() > 50 else np.ones_like(held)) & (kinds == kind)
             order = np.argsort(-p[at], kind="stable")
             right = np.cumsum(y[at][order]) / np.arange(1, at.sum() + 1)
             good = np.flatnonzero(right >= PRECISION)
-            learned = len(good) and (y[kinds == kind] == 0).sum() >= COUNTER_EXAMPLES
-            thresholds[kind] = max(0.5, float(p[at][order][good[-1]])) if learned else 1.0
+            thresholds[kind] = max(0.5, float(p[at][order][good[-1]])) if len(good) else 1.0
         return cls(trees, thresholds)
 
     def spans(self, text: str) -> list[Span]:
@@ -286,13 +296,19 @@ class Detector:
         proposed = proposals(text)
         if proposed:
             p = self.trees.probability(np.array([f for _, f, _ in proposed]))
-            p = np.array([q if sure is None else 2.0 * sure for q, (_, _, sure) in zip(p, proposed)])
-            taken = [(s, e) for _, s, e in found]
+            # Fixed spans may overlap each other; merged, they are in order by start and by end.
+            taken: list[tuple[int, int]] = []
+            for _, start, end in sorted(found, key=lambda s: s[1:]):
+                if taken and start < taken[-1][1]:
+                    start, end = taken[-1][0], max(end, taken.pop()[1])
+                taken.append((start, end))
             for i in np.argsort(-p, kind="stable"):
                 kind, start, end = proposed[i][0]
-                if p[i] >= self.thresholds[kind] and all(end <= s or start >= e for s, e in taken):
+                at = bisect(taken, (start, end))
+                free = (at == 0 or taken[at - 1][1] <= start) and (at == len(taken) or end <= taken[at][0])
+                if p[i] >= self.thresholds[kind] and free:
                     found.append((kind, start, end))
-                    taken.append((start, end))
+                    taken.insert(at, (start, end))
         return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
