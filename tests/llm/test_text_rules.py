@@ -32,11 +32,21 @@ def test_rule_metrics_equal_plain_python(documents, odd_texts):
 
 def test_host_record_decides_for_large_hosts_only(spark):
     hosts = [("farm", i >= 5) for i in range(100)] + [("tiny", True)] + [("fair", i < 5) for i in range(200)] + [(None, False)]
-    measured = spark.createDataFrame([(i, h, bad) for i, (h, bad) in enumerate(hosts)], "id int, site string, base_failed boolean")
+    rows = [(i, h, bad, 0, 100) for i, (h, bad) in enumerate(hosts)]
+    measured = spark.createDataFrame(rows, "id int, site string, base_failed boolean, n_symbols int, n_words int")
     kept = Counter((r["site"], r["kept"]) for r in quality_rules.judge(measured, F.col("site")).collect())
     assert kept == {("farm", False): 100, ("tiny", False): 1, ("fair", True): 195, ("fair", False): 5, (None, True): 1}
 
 
+def test_many_tiny_hosts_do_not_weaken_the_prior(spark):
+    # few documents fail, wherever they are from, but all of one host are full of symbols
+    hosts = [(f"h{i % 1000}", i // 1000 == i % 10 and i % 3 > 0) for i in range(3000)] + [("noisy", None)] * 400
+    rows = [(h, bool(bad), 50 if bad is None else 0, 100) for h, bad in hosts]
+    measured = spark.createDataFrame(rows, "site string, base_failed boolean, n_symbols int, n_words int")
+    rates = {r["host"]: r["failure_rate"] for r in quality_rules.host_rates(measured, F.col("site")).collect()}
+    assert rates["noisy"] > 0.5 and max(r for h, r in rates.items() if h[0] == "h") < 0.5
+
+
 def test_empty_table_has_no_verdicts(documents):
     assert quality_rules.judge(quality_rules.measure(documents([])), F.col("row.source")).count() == 0
 
@@ -78,6 +88,16 @@ def test_hit_words_are_cut_with_what_follows_them(spark):
     assert [r[0] for r in cut.collect()] == ["(One) four.", "two", "One two", None]
 
 
+def test_cutting_equals_a_walk_over_the_words(spark):
+    text = " ".join(f"w{i}," for i in range(30_000))
+    hits = [i for i in range(30_000) if i % 7 < 3 or i > 29_990]
+    cut = spark.createDataFrame([(text, hits), ("-" + text, hits)], "text string, at array<int>").select(
+        decontaminate.without_hit_words(F.col("text"), F.col("at"))
+    )
+    kept = "".join(f"w{i}, " for i in range(30_000) if i not in set(hits))
+    assert [r[0] for r in cut.collect()] == [kept, "-" + kept]
+
+
 def test_url_rules(spark):
     urls = {
         "http://WWW.Example.com/en/1": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
@@ -108,6 +128,8 @@ def test_licences_come_from_the_file_or_the_nearest_directory(spark):
         ("a/b/own.txt", "Licensed under CC BY-NC 4.0."),
         ("a/b/vague.txt", "ask for permission to enter"),
         (None, ""),
+        ("a/b/NOTICE", "Parts are released under the MIT License."),
+        ("a/b/license.py", "# Released under the MIT License."),
     ]
     rows = licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()
     assert {r["path"]: tuple(r)[1:] for r in rows} == {
@@ -118,6 +140,8 @@ def test_licences_come_from_the_file_or_the_nearest_directory(spark):
         "a/b/own.txt": ("CC-BY-NC-4.0", "own", None),
         "a/b/vague.txt": ("GPL-3.0", "inherited", "a/b/"),
         None: (None, None, None),
+        "a/b/NOTICE": ("MIT", "own", None),
+        "a/b/license.py": ("MIT", "own", None),
     }
 
 

@@ -128,10 +128,14 @@ def find_benchmark_passages(
 
 
 def without_hit_words(text: Column, hit_words: Column) -> Column:
-    """The text without the words at the given positions and the punctuation or space after each."""
+    """The text without the words at the given positions, given in order, and the punctuation or space after each."""
     pieces = F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0))
     shift = F.when(text.rlike(_STARTS_WITH_WORD), 0).otherwise(1)
-    kept = F.filter(pieces, lambda piece, i: ~F.array_contains(hit_words, i - shift))
+    # Hits are in order, so what is kept are the pieces between neighbours.
+    first = F.lit(0)
+    starts = F.concat(F.array(first), F.transform(hit_words, lambda h: h + shift + 1))
+    ends = F.concat(F.transform(hit_words, lambda h: h + shift), F.array(F.size(pieces)))
+    kept = F.flatten(F.zip_with(starts, ends, lambda s, e: F.slice(pieces, s + 1, e - s)))
     return F.when(F.size(hit_words) > 0, F.array_join(kept, "")).otherwise(text)
 
 

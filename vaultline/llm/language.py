@@ -1,7 +1,8 @@
 """Language of texts that may switch between languages, by a linear-chain conditional random field.
 
 Words stand between white space; scripts that write none, and very long words, are cut into pieces.
-Every word has a potential for each language, from its affixes, character n-grams and the word itself;
+Every word has a potential for each language, from its affixes, character n-grams, the word itself and the
+languages in whose lexicon of frequent words it stands;
 neighbouring words are tied by learned transition weights, so a loan word does not end a sentence's
 language but a quoted paragraph does. Forward-backward gives each word's language probabilities, and
 the text's language is that of most of its words.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +29,8 @@ from vaultline.llm.text import table
 
 #: Labelled texts that the model is fitted on, shared evenly by the languages, and the least share of each.
 TRAINING_TEXTS, TEXTS_PER_LANGUAGE = 3_000, 100
+#: Most frequent words of each language that make its lexicon.
+LEXICON = 300
 #: Hash buckets of word features.
 BUCKETS = 1 << 17
 #: Words handled at a time, and most words whose potentials a task remembers.
@@ -49,13 +53,14 @@ def split_words(text: str) -> list[str]:
     return [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
 
 
-def word_features(word: str) -> list[int]:
-    """Buckets of a word's features; none for a word without letters."""
+def word_features(word: str, lexicon: dict[str, list[str]]) -> list[int]:
+    """Buckets of a word's features; none for a word without letters. ``lexicon``: languages by frequent word."""
     core = "".join(c for c in word.lower() if c.isalpha())
     if not core:
         return []
     edged = f"^{core}$"
     named = {"w" + core, "p" + core[:3], "s" + core[-3:], "t" + core[-2:]} | {edged[i : i + 3] for i in range(len(edged) - 2)}
+    named.update(f"l{lang}" for lang in lexicon.get(core, ()))
     return [zlib.crc32(f.encode()) % BUCKETS for f in named]
 
 
@@ -66,10 +71,11 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
     transitions: np.ndarray
+    lexicon: dict[str, list[str]]
 
     def potentials(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Language potentials of words (equal for words without letters), and whether they have letters."""
-        buckets = [word_features(w) for w in words]
+        buckets = [word_features(w, self.lexicon) for w in words]
         sizes = np.array([len(b) for b in buckets], np.int64)
         totals = np.zeros((len(words), len(self.languages)), np.float32)
         if sizes.any():
@@ -79,8 +85,11 @@ class LanguageModel:
         totals = np.exp(totals - totals.max(axis=1, keepdims=True))
         return np.maximum(totals / totals.sum(axis=1, keepdims=True), 1e-6).astype(np.float32), sizes > 0
 
-    def marginals(self, potentials: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Language probabilities of each word, by forward-backward over all texts at once."""
+    def marginals(self, potentials: np.ndarray, lengths: np.ndarray, pairs: np.ndarray | None = None) -> np.ndarray:
+        """Language probabilities of each word, by forward-backward over all texts at once.
+
+        The expected numbers of steps from one language to another are added to ``pairs``.
+        """
         order = np.argsort(-lengths, kind="stable")
         starts = (np.cumsum(lengths) - lengths)[order]
         longest = int(lengths.max(initial=0))
@@ -96,20 +105,40 @@ class LanguageModel:
         back = np.ones((len(lengths), len(self.languages)), np.float32)
         for t in range(longest - 2, -1, -1):
             n = going[t + 1]
-            onward = (potentials[starts[:n] + t + 1] * back[:n]) @ self.transitions.T
+            ahead = potentials[starts[:n] + t + 1] * back[:n]
+            onward = ahead @ self.transitions.T
+            if pairs is not None:
+                here = forward[starts[:n] + t]
+                pairs += self.transitions * ((here / (here * onward).sum(axis=1, keepdims=True)).T @ ahead)
             back[:n] = onward / onward.sum(axis=1, keepdims=True)
             forward[starts[:n] + t] *= back[:n]
         return forward / forward.sum(axis=1, keepdims=True)
 
 
+def frequent_words(texts: list[tuple[str, str]]) -> dict[str, list[str]]:
+    """The languages in which a word is among the ``LEXICON`` most frequent ones."""
+    counts: dict[str, Counter] = {}
+    for text, lang in texts:
+        counts.setdefault(lang, Counter()).update("".join(c for c in w if c.isalpha()) for w in text.lower().split())
+    lexicon: dict[str, list[str]] = {}
+    for lang, words in sorted(counts.items()):
+        for word, _ in words.most_common(LEXICON):
+            lexicon.setdefault(word, []).append(lang)
+    return lexicon
+
+
 def fit_language_model(texts: list[tuple[str, str]]) -> LanguageModel:
     """A model from (text, language) pairs.
 
     The words of a text start with its language as their label. Weights are fitted to that by gradient
-    descent on the distinct words; transitions are then re-estimated from the model's own posteriors,
-    which lets words of another language in a text keep it.
+    descent on the distinct words; transitions are then re-estimated from the steps between languages that
+    the chain expects, which lets words of another language in a text keep it. Without texts, the model
+    knows no language.
     """
     languages = sorted({lang for _, lang in texts})
+    if not languages:
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros((0, 0)), {})
+    lexicon = frequent_words(texts)
     index: dict[str, int] = {}
     split = [[index.setdefault(w, len(index)) for w in split_words(text)] for text, _ in texts]
     counts = np.zeros((len(index), len(languages)))
@@ -118,7 +147,7 @@ def fit_language_model(texts: list[tuple[str, str]]) -> LanguageModel:
     counts /= np.maximum(counts.sum(axis=0), 1)  # a language counts as much with few texts as with many
     weight = np.sqrt(counts.sum(axis=1) * len(index))[:, None]
     target = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1e-12)
-    buckets = [word_features(w) for w in index]
+    buckets = [word_features(w, lexicon) for w in index]
     word = np.repeat(np.arange(len(index)), [len(b) for b in buckets])
     bucket = np.array([f for b in buckets for f in b], np.int64)
     weights = np.zeros((BUCKETS, len(languages)))
@@ -131,17 +160,14 @@ def fit_language_model(texts: list[tuple[str, str]]) -> LanguageModel:
         scale += (gradient**2).sum(axis=1)
         weights += 0.5 * gradient / np.sqrt(scale)[:, None]
     k = len(languages)
-    model = LanguageModel(languages, weights.astype(np.float32), np.full((k, k), 0.05 / max(1, k - 1), np.float32))
+    model = LanguageModel(languages, weights.astype(np.float32), np.full((k, k), 0.05 / max(1, k - 1), np.float32), lexicon)
     np.fill_diagonal(model.transitions, 0.95)
     known, _ = model.potentials(list(index))
     lengths = np.array([len(s) for s in split])
     flat = np.array([w for s in split for w in s], np.int64)
-    inside = np.ones(len(flat), bool)
-    inside[np.cumsum(lengths)[lengths > 0] - 1] = False
     for _ in range(3):
-        marginal = model.marginals(known[flat], lengths)
-        after = np.flatnonzero(inside)
-        pairs = marginal[after].T @ marginal[after + 1] + np.eye(k) + 0.1
+        pairs = np.eye(k) + 0.1
+        model.marginals(known[flat], lengths, pairs)
         model.transitions = (pairs / pairs.sum(axis=1, keepdims=True)).astype(np.float32)
     return model
 
@@ -149,7 +175,8 @@ def fit_language_model(texts: list[tuple[str, str]]) -> LanguageModel:
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``language``, its ``score`` (share of the words' probability) and ``shares`` of all languages.
 
-    Texts that are null or have no letter are ``und`` with score 0. Repeated rows are judged each.
+    Texts that are null or have no letter are ``und`` with score 0, and so are all where the model knows no
+    language. Repeated rows are judged each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -190,9 +217,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                 yield judge(batch.column("id").slice(at, len(texts)), texts)
 
     frame = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    if not model.languages:
+        nothing = F.array().cast("array<double>").alias("shares")
+        return frame.select("id", F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"), nothing)
     return frame.mapInArrow(run, "id bigint, language string, score double, shares array<double>")
 
 
+def language_runs(text: str, model: LanguageModel) -> list[tuple[str, str]]:
+    """A text that switches between languages, cut into runs of words of one language: (language, words)."""
+    words = split_words(text)
+    if not words or not model.languages:
+        return [(UNDETERMINED, " ".join(words))] if words else []
+    best = model.marginals(model.potentials(words)[0], np.array([len(words)])).argmax(axis=1)
+    runs = np.split(np.arange(len(words)), np.flatnonzero(np.diff(best)) + 1)
+    return [(model.languages[best[run[0]]], " ".join(words[i] for i in run)) for run in runs]
+
+
 def training_texts(labelled: DataFrame) -> list[tuple[str, str]]:
     """(text, language) pairs drawn from the whole table, about as many of each ``lang``; rare ones in full."""
     counts = dict(labelled.groupBy("lang").count().collect())

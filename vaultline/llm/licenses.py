@@ -157,7 +157,8 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     The whole of every text is searched. A licence file counts as a whole first, then an SPDX tag, then any
     statement. Of several statements or licence files at one place, the one that fits best counts, then the
     last identifier in order. Null and empty texts state nothing; files without
-    a path can only have a licence of their own; rows that share a path share its licence.
+    a path can only have a licence of their own; rows that share a path share its licence. Only licence
+    files proper set the licence of the files below them, not notices or program files.
     """
     texts = files.select(F.col(f"`{path_col}`").alias("path"), F.col(f"`{text_col}`").alias("text"))
     lines = staged(_statements(texts), "license_statements")
@@ -171,7 +172,7 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     def folder(path: str):
         return F.regexp_replace(path, r"[^/]*$", "")
 
-    granted = own.where(F.col("path").rlike(_LICENCE_FILE)).groupBy(folder("path").alias("directory")).agg(F.max("own").alias("granted"))
+    granted = own.where(F.col("path").rlike(_LICENCE_TEXT)).groupBy(folder("path").alias("directory")).agg(F.max("own").alias("granted"))
     directories = texts.select(folder("path").alias("folder")).where("folder is not null").distinct()
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda n: F.concat(F.array_join(F.slice(parts, 1, n), "/"), F.when(n > 0, "/").otherwise("")))

@@ -1,8 +1,8 @@
 """Quality rules per document, backed by the record of the document's host.
 
-A document fails outright when it has few words or repeats itself. The failures are then counted per
-host (a site or source), and each host's failure rate is shrunk towards the rate of all hosts with a
-beta prior fitted to the hosts' own rates, so a host with three pages is not condemned for one bad
+A document fails outright when it has few words or repeats itself. Failures, also of rules too weak to
+reject a single document (many symbols), are then counted per host (a site or source), and each host's
+failure rate is shrunk towards the rate of all hosts with a beta prior fitted to the hosts' own rates, so a host with three pages is not condemned for one bad
 page while a large spam farm is. Documents of a host whose shrunk rate is too high are rejected even
 where they pass the rules themselves.
 
@@ -24,6 +24,10 @@ MIN_WORDS = 10
 REPEAT_WINDOW = 5
 #: Highest share of words inside repeated windows, in percent.
 MAX_REPEATED_PERCENT = 20
+#: Symbols for every hundred words that count against a document's host.
+MAX_SYMBOLS_PERCENT = 10
+#: Documents that the prior counts for at most, so that many failures of one host always tell.
+STRONGEST_PRIOR = 100.0
 #: Highest shrunk failure rate of a host whose documents are still accepted.
 MAX_HOST_FAILURE_RATE = 0.5
 
@@ -95,17 +99,21 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def host_rates(measured: DataFrame, host: Column) -> DataFrame:
     """Per host: documents, failures, and the failure rate shrunk with the fitted beta prior."""
+    poor = F.col("base_failed") | (100 * F.col("n_symbols") > MAX_SYMBOLS_PERCENT * F.col("n_words"))
     counts = measured.groupBy(host.alias("host")).agg(
-        F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed")
+        F.count(F.lit(1)).alias("n_docs"), F.sum(poor.cast("long")).alias("n_failed")
     )
     counts = staged(counts.where(F.col("host").isNotNull()), "host_counts")
     rate = F.col("n_failed") / F.col("n_docs")
     total = counts.agg(
-        (F.sum("n_failed") / F.sum("n_docs")).alias("mean"), F.var_samp(rate).alias("variance")
+        (F.sum("n_failed") / F.sum("n_docs")).alias("mean"), F.var_samp(rate).alias("variance"), F.avg(1 / F.col("n_docs")).alias("chance")
     ).first()
-    mean, variance = total["mean"] or 0.0, total["variance"] or 0.0
-    # Method of moments; hosts that all agree give a strong prior, hosts that differ wildly a weak one.
-    strength = min(max(mean * (1 - mean) / variance - 1, 2.0), 1000.0) if variance else 1000.0
+    mean, variance, chance = (total[c] or 0.0 for c in ("mean", "variance", "chance"))
+    # Moments of the beta-binomial distribution: rates of small hosts also differ by chance, which says
+    # nothing of the prior. Hosts that really differ give a weak prior, others a strong one.
+    spread = variance / (mean * (1 - mean)) if 0 < mean < 1 else 0.0
+    differing = (spread - chance) / (1 - chance) if chance < 1 else 0.0
+    strength = min(max(1 / differing - 1, 2.0), STRONGEST_PRIOR) if differing > 0 else STRONGEST_PRIOR
     shrunk = (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength)
     return counts.withColumn("failure_rate", shrunk)
 
