@@ -121,3 +121,17 @@ def test_staged_batches_are_removed_after_the_run(spark, data_dir, tmp_path):
     store, inputs = _setup(spark, data_dir, tmp_path)
     indexing.backfill(store, inputs).collect()
     assert set(folder.glob("vaultline-stage-*/*")) <= before
+
+
+def test_recorded_coverage_is_one_row_per_chunk(spark, data_dir, tmp_path):
+    store, inputs = _setup(spark, data_dir, tmp_path)
+    key = ["address", "start_block", "end_block", "events_processed", "events_failed", "status"]
+    written = sorted(map(tuple, sinks.record_coverage(store, inputs).select(*key).collect()))
+    assert written == sorted(map(tuple, store.read_own("indexer_coverage").select(*key).collect()))
+    expected = set()
+    for b in inputs.bounds().collect():
+        for start in range(b["deployment_block"], b["head_block"] + 1, 5000):
+            expected.add((b["address"], start, min(start + 4999, b["head_block"])))
+    assert len(written) == len(expected) and {r[:3] for r in written} == expected
+    rule = {(True, True): "completed", (False, True): "completed", (True, False): "partial", (False, False): "failed"}
+    assert all(r[5] == rule[r[3] > 0, r[4] == 0] for r in written)
