@@ -428,6 +428,27 @@ def reward_shares(spark: SparkSession, folder: str) -> DataFrame:
     return returns.reward_shares(_records(t, "transfer"), head_ts)
 
 
+def holder_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each holder's position in each vault is worth, beside what the holder paid in and took out."""
+    from vaultline.operators import positions
+
+    return positions.holder_positions(enrich.vault_moves(_record_outcomes(_t(spark, folder))))
+
+
+def deposit_shortfalls(spark: SparkSession, folder: str) -> DataFrame:
+    """Shares each deposit got against the share price just before it, to find robbed depositors."""
+    from vaultline.operators import positions
+
+    return positions.deposit_shortfalls(enrich.vault_flows(_record_outcomes(_t(spark, folder))))
+
+
+def withdrawal_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The most that was withdrawn from each vault within any day, week and 30 days."""
+    from vaultline.operators import positions
+
+    return positions.withdrawal_peaks(enrich.vault_flows(_record_outcomes(_t(spark, folder))))
+
+
 def top_depositors(spark: SparkSession, folder: str) -> DataFrame:
     from vaultline.operators import analytics
 

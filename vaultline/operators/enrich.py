@@ -244,6 +244,26 @@ def vault_flows(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def vault_moves(outcomes: DataFrame) -> DataFrame:
+    """Records of every kind in one pass, by who gives and who takes.
+
+    Columns: vault, kind, giver (a withdrawal's owner, a transfer's sender), taker (a deposit's owner, a
+    transfer's receiver), assets (null for transfers), shares, block_number, log_index, tx_hash.
+    """
+    kind, transfer = F.col("kind"), F.col("kind") == "transfer"
+    return outcomes.where(F.col("outcome") == "record").select(
+        F.col("address").alias("vault"),
+        "kind",
+        F.when(transfer, F.col("party_1")).when(kind == "withdrawal", F.col("party_3")).alias("giver"),
+        F.when(kind != "withdrawal", F.col("party_2")).alias("taker"),
+        word_to_decimal(F.when(~transfer, F.col("amount_1_hex"))).alias("assets"),
+        word_to_decimal(F.when(transfer, F.col("amount_1_hex")).otherwise(F.col("amount_2_hex"))).alias("shares"),
+        "block_number",
+        "log_index",
+        "tx_hash",
+    )
+
+
 def deposits_and_mints(outcomes: DataFrame) -> DataFrame:
     """Deposit records and mint records (transfers from the zero address) in one pass.
 
