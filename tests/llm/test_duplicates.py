@@ -7,7 +7,10 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from tests.llm.conftest import prose
+from vaultline.llm import near_duplicates
 from vaultline.llm.components import connected_components
 from vaultline.llm.near_duplicates import near_duplicate_components, one_of_each_group
 from vaultline.llm.repeated_passages import remove_repeated_passages
@@ -45,7 +48,9 @@ def test_components_of_a_path_and_a_star(spark):
     assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
 
 
-def test_near_duplicates_equal_all_pairs(documents, odd_texts):
+@pytest.mark.parametrize("block_shingles", [near_duplicates.BLOCK_SHINGLES, 400])
+def test_near_duplicates_equal_all_pairs(documents, odd_texts, monkeypatch, block_shingles):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block_shingles)  # the second splits the clusters
     base = [prose(s, 80) for s in range(20, 24)]
     texts = odd_texts + base + [altered(b, s, s % 6) for b in base for s in range(12)] + ["one two three", "One two THREE", "one two"]
     found = {r["id"]: (r["n_shingles"], r["component"]) for r in near_duplicate_components(documents(texts)).collect()}
@@ -60,6 +65,16 @@ def test_near_duplicates_equal_all_pairs(documents, odd_texts):
     assert found == {i: (len(s), best[i]) for i, s in enumerate(sets)}
 
 
+def test_members_far_from_the_representatives_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 300)
+    # made-up sets of 20 along a line: each is similar to its two neighbours on either side only
+    chain = [(i, 20, list(range(i, i + 20))) for i in range(0, 120)] + [(500 + i, 20, list(range(1000, 1019)) + [2000 + i]) for i in range(60)]
+    sets = spark.createDataFrame(chain, "id bigint, size int, hashes array<bigint>")
+    members = sets.selectExpr("id", "size AS shingles", "if(id < 500, 0L, 500L) AS cluster")
+    found = connected_components(near_duplicates._verified_links(sets, members)).collect()
+    assert {r["node"]: r["component"] for r in found} == {i: 0 if i < 500 else 500 for i, _, _ in chain}
+
+
 def test_one_document_of_each_group_stays(documents):
     text = prose(30, 50)
     docs = documents([text, text, altered(text, 1, 1), prose(31, 50), text, None, prose(32, 9), prose(32, 9)], [4, 2, 9, 5, None, None, 7, 7])

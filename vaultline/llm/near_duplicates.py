@@ -9,7 +9,7 @@
    by a common prefix shingle, with sizes and positions that still allow enough overlap. Matches are
    kept as spanning links, not as all pairs, so a group of ten thousand copies costs ten thousand rows.
 3. The matched groups are expanded and their members compared exactly, equal sets only once. Members of
-   a large cluster are compared in pairs of blocks of bounded size.
+   a large cluster are compared in blocks of bounded size, which a few representatives connect.
 
 The links found make components; copies are never expanded into pairs.
 """
@@ -32,6 +32,8 @@ from vaultline.operators.broadcast import checked_broadcast
 SHINGLE = 5
 #: Shingle hashes of one block of documents that are compared with another block in one task.
 BLOCK_SHINGLES = 1 << 18
+#: Documents of a large cluster that are compared with all its blocks at first.
+REPRESENTATIVES = 4
 
 
 def similar(common, size_a, size_b):
@@ -199,22 +201,56 @@ def similar_links(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray]) ->
     return links
 
 
-def _verified_links(sets: DataFrame, members: DataFrame) -> DataFrame:
-    """Links between similar ``members`` (id, cluster, shingles) of each cluster, by their ``sets``."""
-    totals = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("shingles").alias("total")).where("n > 1")
-    dealt = members.join(totals, "cluster").withColumn("blocks", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int"))
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != F.col("block")) | (F.col("blocks") == 1))
-    dealt = dealt.select("id", "cluster", "block", F.explode(others).alias("other"))
-    dealt = dealt.select("id", "cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        links = similar_links(block["id"].to_numpy(), block["size"].to_numpy(np.int64), list(block["hashes"]))
+def _compared(sets: DataFrame, dealt: DataFrame) -> DataFrame:
+    """Links between similar documents of the same part, by their ``sets``; ``dealt``: ``id`` and ``part``."""
+
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        links = similar_links(part["id"].to_numpy(), part["size"].to_numpy(np.int64), list(part["hashes"]))
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    dealt = checked_broadcast(staged(dealt, "blocks"))
-    compared = sets.select("id", "size", "hashes").join(dealt, "id").groupBy("cluster", "i", "j")
-    return compared.applyInPandas(compare, "a bigint, b bigint")
+    dealt = checked_broadcast(staged(dealt.distinct(), "parts"))
+    together = sets.select("id", "size", "hashes").join(dealt, "id").groupBy("part")
+    return staged(together.applyInPandas(compare, "a bigint, b bigint"), "similar")
+
+
+def _every(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+
+def _verified_links(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Links that connect all similar ``members`` (id, cluster, shingles) of each cluster, by their ``sets``.
+
+    A large cluster is compared block by block, each block together with the cluster's few representatives.
+    In a cluster of near copies that connects nearly all members. Only the others are then compared with
+    every block, so the work grows with the cluster's size and not with its square.
+    """
+
+    def in_blocks(rows: DataFrame, block: str) -> DataFrame:
+        totals = rows.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.ceil(F.sum("shingles") / BLOCK_SHINGLES).cast("int").alias(f"{block}s"))
+        return rows.join(totals, "cluster").withColumn(block, F.pmod(F.xxhash64("id"), F.col(f"{block}s")).cast("int"))
+
+    dealt = staged(in_blocks(members, "block").where("n > 1").drop("n"), "blocks")
+    large = dealt.where("blocks > 1")
+    chosen = [F.min_by("id", F.xxhash64(F.lit(seed), "id")) for seed in range(REPRESENTATIVES)]
+    chosen = large.groupBy("cluster", "blocks").agg(F.array_distinct(F.array(*chosen)).alias("ids"))
+    chosen = chosen.select("cluster", "ids", _every("blocks").alias("block")).select(F.explode("ids").alias("id"), "cluster", "block")
+    part = F.struct("cluster", "block").alias("part")
+    links = _compared(sets, dealt.select("id", part).unionByName(chosen.select("id", part)))
+    if large.isEmpty():
+        return links
+
+    reached = connected_components(links.join(large.select(F.col("id").alias("a")), "a", "left_semi")).withColumnRenamed("node", "id")
+    reached = large.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    main = reached.groupBy("cluster", "component").count().groupBy("cluster").agg(F.max_by("component", "count").alias("main"))
+    others = reached.join(main, "cluster").where("component <> main").select("id", "cluster", "shingles", "blocks")
+    others = staged(in_blocks(others, "lot"), "unconnected")
+    if others.isEmpty():
+        return links
+    lots = others.select("cluster", "lots").distinct()
+    part = F.struct("cluster", "block", "lot").alias("part")
+    with_lots = large.join(lots, "cluster").select("id", "cluster", "block", _every("lots").alias("lot"))
+    with_blocks = others.select("id", "cluster", "lot", _every("blocks").alias("block"))
+    return links.unionByName(_compared(sets, with_lots.select("id", part).unionByName(with_blocks.select("id", part))))
 
 
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
