@@ -65,7 +65,7 @@ def test_near_duplicates_equal_all_pairs(documents, odd_texts, monkeypatch, bloc
     assert found == {i: (len(s), best[i]) for i, s in enumerate(sets)}
 
 
-def test_members_far_from_the_representatives_are_linked(spark, monkeypatch):
+def test_a_chain_of_similar_sets_is_linked_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 300)
     # made-up sets of 20 along a line: each is similar to its two neighbours on either side only
     chain = [(i, 20, list(range(i, i + 20))) for i in range(0, 120)] + [(500 + i, 20, list(range(1000, 1019)) + [2000 + i]) for i in range(60)]
