@@ -47,6 +47,17 @@ def test_bucketed_range_join_equals_brute_force(spark, blocks, ranges):
     assert sorted((r["block_number"], r["range_start"], r["range_end"]) for r in got.collect()) == want
 
 
+def test_ranges_of_very_different_lengths_in_one_join(spark, monkeypatch):
+    rng = [("a", 0, 20_600_000), ("a", 4_999, 5_000), ("a", 100, 80_099), ("a", 100, 80_100), ("b", 7, 2_000_000), ("b", 9, 8)]
+    events = [(x, n) for x in "abc" for n in (0, 7, 100, 4_999, 5_000, 5_001, 80_099, 80_100, 2_000_001, 20_600_000)]
+    want = sorted((x, n, s, e) for x, n in events for y, s, e in rng if x == y and s <= n <= e)
+    for most in (ch.MAX_BROADCAST_KEYS, 0):
+        monkeypatch.setattr(ch, "MAX_BROADCAST_KEYS", most)
+        got = ch.assign_to_ranges(spark.createDataFrame(events, "address string, block_number bigint"), _ranges(spark, rng))
+        assert got.columns == ["address", "block_number", "range_start", "range_end"]
+        assert sorted(tuple(r) for r in got.collect()) == want
+
+
 def test_status_rule(spark):
     cases = [(True, 0, 0, "completed"), (True, 5, 0, "completed"), (True, 5, 1, "partial"),
              (True, 0, 1, "failed"), (False, 5, 0, "partial"), (False, 0, 0, "failed")]

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from vaultline import jobs
+from vaultline.operators.chunks import assign_to_ranges
 
 #: Jobs that write or run a stream when called; their plans are checked through their parts.
 WRITING = {
@@ -71,8 +72,8 @@ def test_the_plan_walk_finds_a_global_window_and_a_cross_join(spark):
     assert kinds & {"CartesianProductExec", "BroadcastNestedLoopJoinExec"}
 
 
-def _scan_rows(df, table: str) -> list[int]:
-    """Rows read by each executed scan of ``table`` (after the query ran; reused stages count once)."""
+def _rows_out(df, operator: str, text: str = "") -> list[int]:
+    """Rows put out by each executed ``operator`` with that text (after the query ran; reused stages count once)."""
     out, todo = [], [df._jdf.queryExecution().executedPlan()]
     while todo:
         node = todo.pop()
@@ -83,13 +84,26 @@ def _scan_rows(df, table: str) -> list[int]:
         if kind.endswith("QueryStageExec"):
             todo.append(node.plan())
             continue
-        if kind == "FileSourceScanExec" and f"/{table}.parquet" in node.toString():
+        if kind == operator and text in node.toString():
             out.append(node.metrics().get("numOutputRows").get().value())
         children = node.children()
         todo.extend(children.apply(i) for i in range(children.size()))
     return out
 
 
+def _scan_rows(df, table: str) -> list[int]:
+    return _rows_out(df, "FileSourceScanExec", f"/{table}.parquet")
+
+
+def test_ranges_over_a_whole_chain_are_listed_a_few_times_each(spark):
+    ranges = spark.range(50).selectExpr("string(id) AS address", "0L AS start_block", "20600000L AS end_block")
+    events = spark.range(0, 20_600_000, 10_007).selectExpr("string(id % 60) AS address", "id AS block_number")
+    placed = assign_to_ranges(events, ranges)
+    assert len(placed.collect()) == events.where("address < 50").count()
+    listed = _rows_out(placed, "GenerateExec")
+    assert listed and sum(listed) <= 50 * 17
+
+
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_raw_logs_are_read_at_most_once(spark, data_dir, name):
     df = getattr(jobs, name)(spark, str(data_dir / "sf0.001"))

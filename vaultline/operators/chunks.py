@@ -6,7 +6,7 @@ is one plan. Events are put into chunks *arithmetically*, ``start + ((block - st
 the per-vault bounds, which hold one row per vault and are broadcast behind a size check. No range
 join and no shuffle by address is needed, so a vault holding a third of all logs is no hot key. For
 arbitrary ranges (gaps, ledger rows) :func:`assign_to_ranges` joins on (address, bucket), where the
-bucket is a fixed block window, which spreads a busy vault over many keys.
+bucket is a block window that suits the range's length, which spreads a busy vault over many keys.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultline.operators.broadcast import checked_broadcast
+from vaultline.operators.broadcast import MAX_BROADCAST_KEYS, checked_broadcast
 from vaultline.operators.decode import KINDS
 
 #: Default chunk size in blocks.
 CHUNK_BLOCKS = 5000
+#: By how much the windows of longer ranges are wider; a range touches at most one window more than this.
+WINDOW_STEP = 16
 
 
 def block_chunks(ranges: DataFrame, chunk_blocks: int = CHUNK_BLOCKS) -> DataFrame:
@@ -91,30 +93,40 @@ def assign_to_ranges(
 ) -> DataFrame:
     """Events joined to every (address, start_block, end_block) range that holds their block.
 
-    A range join stated as an equi-join: each range is listed once per ``bucket_blocks`` window it
-    touches, each event looks up its own window, and the exact bounds are checked after the join.
-    Ranges may overlap; an event then meets each of them. Adds range_start, range_end and any other
-    columns of ``ranges``. The join key (address, bucket) spreads a busy address over its block
-    windows, so a shuffled join has no hot key; Spark broadcasts the ranges when they are small.
+    A range join stated as an equi-join: each range is listed once per window of blocks it touches, each
+    event looks up its own window, and the exact bounds are checked after the join. Windows have
+    ``bucket_blocks`` blocks, or that times a power of ``WINDOW_STEP`` for longer ranges, so that a range
+    over a whole chain is listed a few times, not once per ``bucket_blocks``; each event looks up one
+    window of every width in use. Ranges may overlap; an event then meets each of them. Adds
+    range_start, range_end and any other columns of ``ranges``.
+
+    The listed ranges are counted first (which also tells the widths) and broadcast if they are few. Spark
+    takes the size of a listing for that of the ranges, so for many it is told not to broadcast them;
+    the key (address, window) then spreads a busy address over its windows.
     """
     extra = [c for c in ranges.columns if c not in ("address", "start_block", "end_block")]
-    r = ranges.where(F.col("start_block") <= F.col("end_block")).select(
+    valid = ranges.where(F.col("start_block") <= F.col("end_block"))
+    steps = F.ceil(F.log(float(WINDOW_STEP), (F.col("end_block") - F.col("start_block") + 1) / bucket_blocks)) - 1
+    width = (F.lit(bucket_blocks) * F.pow(F.lit(WINDOW_STEP), F.greatest(steps, F.lit(0)))).cast("long")
+    first, last = (F.floor(F.col(c) / F.col("_width")).cast("long") for c in ("start_block", "end_block"))
+    sized = valid.withColumn("_width", width)
+    listed = {r["_width"]: r["n"] for r in sized.groupBy("_width").agg(F.sum(last - first + 1).alias("n")).collect()}
+    r = sized.select(
         "address",
         F.col("start_block").alias("range_start"),
         F.col("end_block").alias("range_end"),
         *extra,
-        F.explode(
-            F.sequence(
-                F.floor(F.col("start_block") / bucket_blocks).cast("long"),
-                F.floor(F.col("end_block") / bucket_blocks).cast("long"),
-            )
-        ).alias("_bucket"),
+        "_width",
+        F.explode(F.sequence(first, last)).alias("_bucket"),
     )
-    e = events.withColumn("_bucket", F.floor(F.col("block_number") / bucket_blocks).cast("long"))
-    joined = e.join(r, ["address", "_bucket"], "inner")
+    r = F.broadcast(r) if sum(listed.values()) <= MAX_BROADCAST_KEYS else r.hint("merge")
+    widths = F.array(*[F.lit(w).cast("long") for w in sorted(listed) or [bucket_blocks]])
+    e = events.withColumn("_width", F.explode(widths) if len(listed) > 1 else widths[0])
+    e = e.withColumn("_bucket", F.floor(F.col("block_number") / F.col("_width")).cast("long"))
+    joined = e.join(r, ["address", "_width", "_bucket"], "inner")
     return joined.where(
         F.col("block_number").between(F.col("range_start"), F.col("range_end"))
-    ).drop("_bucket")
+    ).drop("_width", "_bucket")
 
 
 def _counted(outcomes: DataFrame) -> DataFrame:
