@@ -52,6 +52,10 @@ def test_duplicate_cases(spark):
         assert got == [k for k, _ in by_log]
 
 
+def test_a_batch_of_many_keys_is_not_small(spark):
+    assert not dedup.small_batch([spark.range(200_000)])
+
+
 def test_rerun_after_append_returns_nothing(spark):
     batch = _records(spark, [X(), Y(), b.deposit(2, 0, b.tx(2))])
     first = dedup.new_rows(batch, _stored(spark, batch.limit(0)), "deposit")

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tests import builders as b
 from vaultline import schemas
 from vaultline.functions.hexcodec import bare_hex
-from vaultline.operators import enrich
+from vaultline.operators import broadcast, enrich
 from vaultline.operators.decode import parse_logs
 from vaultline.plans.store import EventStore
 from vaultline.schemas import EVENT_TABLES
 from vaultline.sources.tables import TableFolder
 from vaultline.streaming import follow
-from vaultline.streaming.ingest import log_stream
+from vaultline.streaming.ingest import ingest_batch, log_stream
 
 ADDRESS = {"deposit": "vault", "withdrawal": "vault", "transfer": "token"}
 
@@ -103,3 +103,13 @@ def test_events_without_a_block_time_are_kept_for_later(spark, tmp_path, late):
         again = _run(spark, store, t, t.path("node_logs"), tmp_path / "c", blocks=lambda: times)
         assert again == expected | {("transfer", vault, b.tx(3)[2:], 2, True, 202, False)}
         assert len(_held(store)) == 2
+
+
+def test_keys_of_large_batches_are_not_broadcast(spark, data_dir, tmp_path, monkeypatch):
+    t = TableFolder(spark, str(data_dir / "sf0.001"))
+    expected, plain, sent = _expected(t), F.broadcast, []
+    monkeypatch.setattr(broadcast, "row_bound", lambda frames: 200_000)  # as if every batch had so many rows
+    monkeypatch.setattr(F, "broadcast", lambda df: sent.append(df.columns) or plain(df))
+    assert _run(spark, EventStore.fresh(spark, t.folder), t, t.path("node_logs"), tmp_path / "position") == expected
+    ingest_batch(EventStore.fresh(spark, t.folder), t.raw_logs(), t.blocks(), t.contracts(), t.contract_code())
+    assert sent and not [columns for columns in sent if "tx_hash" in columns]

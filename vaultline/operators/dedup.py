@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.functions.hexcodec import bare_hex
-from vaultline.operators.broadcast import MAX_BROADCAST_ROWS, row_bound
+from vaultline.operators.broadcast import MAX_BROADCAST_KEYS, row_bound
 
 #: Default duplicate key of each event kind, in stored column names.
 DEFAULT_KEYS: dict[str, list[str]] = {
@@ -105,7 +105,7 @@ def orphans_of(stored_rows: DataFrame, batch_keys: DataFrame) -> DataFrame:
 
 def small_batch(bounded_by: Sequence[DataFrame]) -> bool:
     """Whether frames with at least as many rows as a batch hold at most the broadcast limit."""
-    return row_bound(bounded_by) <= MAX_BROADCAST_ROWS
+    return row_bound(bounded_by) <= MAX_BROADCAST_KEYS
 
 
 def new_rows(batch: DataFrame, stored: DataFrame, kind: str, broadcast_batch: bool = False) -> DataFrame:

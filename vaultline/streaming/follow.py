@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vaultline.functions.hexcodec import bare_hex
 from vaultline.operators import enrich
-from vaultline.operators.broadcast import checked_broadcast
+from vaultline.operators.broadcast import MAX_BROADCAST_KEYS, checked_broadcast
 from vaultline.operators.decode import is_valid, parse_logs
 from vaultline.operators.dedup import ADDRESS_COLUMN
 from vaultline.plans.store import EventStore, Staged, write_time
@@ -61,7 +61,8 @@ def _apply(store: EventStore, events: DataFrame, kind: str) -> None:
     table, address = EVENT_TABLES[kind], ADDRESS_COLUMN[kind]
     key = ["address", "tx_hash", "log_index"]
     mine = events.where((F.col("kind") == kind) & F.col("stands").isNotNull())
-    wanted = checked_broadcast(mine.select(*key, F.col("block_number").alias("standing_block")), bounded_by=[mine])
+    wanted = mine.select(*key, F.col("block_number").alias("standing_block"))
+    wanted = checked_broadcast(wanted, MAX_BROADCAST_KEYS, bounded_by=[mine])
 
     def stored(parts: list[str]) -> DataFrame:
         rows = store.read_parts(table, parts, named=True)
@@ -88,7 +89,7 @@ def follow_batch(store: EventStore, node_logs: DataFrame, blocks: DataFrame, con
     waiting = store.read_latest("waiting_events")
     store.append("followed_logs", staged.frame)
     touched = staged.frame.select(*LOG_KEY).unionByName(waiting).distinct()
-    answers = store.read("followed_logs").join(checked_broadcast(touched), LOG_KEY, "left_semi")
+    answers = store.read("followed_logs").join(checked_broadcast(touched, MAX_BROADCAST_KEYS), LOG_KEY, "left_semi")
     events = Staged(_events(answers, blocks, contracts, contract_code), "followed_events")
     for kind in EVENT_TABLES:
         _apply(store, events.frame, kind)
